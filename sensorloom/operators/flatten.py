@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
 def flatten_structs(frame: DataFrame, separator: str = ".") -> DataFrame:
@@ -25,30 +25,30 @@ def flatten_structs(frame: DataFrame, separator: str = ".") -> DataFrame:
 
 
 def flatten_to_cells(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``column_name`` and ``cell_value`` per non-null leaf of the columns other than ``keys``.
+    """One ``column_name`` and ``cell_value`` per non-null field of the nested columns.
 
-    A name joins the leaf's path with ``_``. Array positions count from 0, and position 0 is left
-    out, so that a document with a single element reads as if it had no array.
+    Every column but ``keys`` is a struct or an array of structs. A name joins the field's path
+    with ``_``. Array positions count from 0, and position 0 is left out, so that a document with
+    a single element reads as if it had no array.
     """
-    nested = [field for field in frame.schema if field.name not in keys]
-    cells = F.concat(*(_cells(F.col(top.name), top.dataType, F.lit(top.name)) for top in nested))
-    return frame.select(*keys, F.inline(cells)).where(F.col("cell_value").isNotNull())
-
-
-def _cells(value: Column, kind: DataType, path: Column) -> Column:
-    """An array of the name and text of every leaf below ``value``."""
-    if isinstance(kind, StructType):
-        return F.concat(
-            *(
-                _cells(value[field.name], field.dataType, F.concat(path, F.lit(f"_{field.name}")))
-                for field in kind
-            )
-        )
-    if isinstance(kind, ArrayType):
-
-        def element_cells(element: Column, position: Column) -> Column:
-            shown = F.when(position > 0, position.cast("string"))
-            return _cells(element, kind.elementType, F.concat_ws("_", path, shown))
-
-        return F.flatten(F.transform(F.coalesce(value, F.array()), element_cells))
-    return F.array(F.struct(path.alias("column_name"), value.cast("string").alias("cell_value")))
+    parts = [_parts(field) for field in frame.schema if field.name not in keys]
+    cells = frame.select(*keys, F.inline(F.concat(*parts))).select("*", F.explode("_leaves"))
+    return cells.where(F.isnotnull("value")).select(
+        *keys,
+        F.concat_ws("_", "_path", "key").alias("column_name"),
+        F.col("value").alias("cell_value"),
+    )
+
+
+def _parts(field: StructField) -> Column:
+    """An array with the path and the leaves of a struct column, or of each of its elements."""
+    is_array = isinstance(field.dataType, ArrayType)
+    names = (field.dataType.elementType if is_array else field.dataType).names
+    records = F.coalesce(field.name, F.array()) if is_array else F.array(field.name)
+
+    def part(record: Column, position: Column) -> Column:
+        path = F.concat_ws("_", F.lit(field.name), F.when(position > 0, position.cast("string")))
+        values = F.array(*(record[name].cast("string") for name in names))
+        return F.struct(path.alias("_path"), F.map_from_arrays(F.lit(names), values).alias("_leaves"))
+
+    return F.transform(records, part)

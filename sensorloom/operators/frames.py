@@ -43,6 +43,11 @@ def on_network(frame: DataFrame, network_id: int | None) -> DataFrame:
     return frame.where(F.col("network_id") == wanted)
 
 
+def over_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
+    """Repartition without later coalescing, for a step that costs more than its input suggests."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeat_rows(frame: DataFrame, times: str, counter: str, *, spread: bool = False) -> DataFrame:
     """Give each row ``times`` times (at least once), with ``counter`` running from 0.
 
@@ -52,7 +57,6 @@ def repeat_rows(frame: DataFrame, times: str, counter: str, *, spread: bool = Fa
     last = F.greatest(F.col(times).cast("bigint"), F.lit(1)) - 1
     chunks = frame.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last, F.lit(REPEAT_CHUNK))))
     if spread:
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunks = chunks.repartition(partitions)
+        chunks = over_all_tasks(chunks)
     chunk_end = F.least(F.col("_chunk") + (REPEAT_CHUNK - 1), last)
     return chunks.withColumn(counter, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")

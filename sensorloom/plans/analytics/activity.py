@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import day_of, within
@@ -23,8 +23,10 @@ SKETCH_TABLES = {
     )
 }
 
-# HyperLogLog sketches with 2^14 buckets have a standard error of 0.8 percent.
-_LOG2_BUCKETS = 14
+# A theta sketch keeps the 2^14 lowest hashes: it is exact up to that count, and has a standard
+# error of 0.8 percent beyond. Unlike a HyperLogLog sketch's, its estimate never depends on the
+# order of the rows.
+_LOG2_ENTRIES = 14
 
 
 def daily_sketches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -34,15 +36,15 @@ def daily_sketches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     sensor_days = readings.groupBy("sensor_id", day_of("message_date").alias("reading_day")).agg(
         F.count("*").alias("readings"),
-        F.hll_sketch_agg(F.xxhash64(GUID), _LOG2_BUCKETS).alias("messages"),
+        F.theta_sketch_agg(F.xxhash64(GUID), _LOG2_ENTRIES).alias("messages"),
     )
     return (
         sensor_days.join(sensors.select("sensor_id", "network_id"), "sensor_id")
         .groupBy("network_id", "reading_day")
         .agg(
             F.sum("readings").alias("reading_count"),
-            F.hll_union_agg("messages").alias("message_sketch"),
-            F.hll_sketch_agg(F.xxhash64("sensor_id"), _LOG2_BUCKETS).alias("sensor_sketch"),
+            _merged("messages").alias("message_sketch"),
+            F.theta_sketch_agg(F.xxhash64("sensor_id"), _LOG2_ENTRIES).alias("sensor_sketch"),
         )
     )
 
@@ -61,6 +63,10 @@ def distinct_estimates(sketches: DataFrame, days: DayRange | None = None) -> Dat
     keys = ["network_id", "reading_day"]
     return sketches.groupingSets([keys, keys[:1]], *keys).agg(
         F.sum("reading_count").alias("reading_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("message_sketch")).alias("approx_messages"),
-        F.hll_sketch_estimate(F.hll_union_agg("sensor_sketch")).alias("approx_sensors"),
+        F.theta_sketch_estimate(_merged("message_sketch")).alias("approx_messages"),
+        F.theta_sketch_estimate(_merged("sensor_sketch")).alias("approx_sensors"),
     )
+
+
+def _merged(sketches: str) -> Column:
+    return F.theta_union_agg(sketches, _LOG2_ENTRIES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import HOUR_SECONDS, day_of, seconds_between, whole_second
 from sensorloom.operators.frames import require
 from sensorloom.operators.joins import lookup
-from sensorloom.operators.medians import WEIGHT, medians, value_counts
+from sensorloom.operators.medians import medians, value_counts
 from sensorloom.operators.ordered import hour_blocks, runs, with_next
 from sensorloom.plans.analytics.values import SERIES, distinct_values, numeric_values, points
 from sensorloom.plans.store.status import matched_status

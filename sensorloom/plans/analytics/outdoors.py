@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.statistics import correlation
-from sensorloom.functions.times import HOUR_MINUTES, minutes, period_start
+from sensorloom.functions.times import HOUR_MINUTES, day_of, minutes, period_start
+from sensorloom.operators.frames import require
 from sensorloom.operators.joins import lookup
 from sensorloom.operators.pivot import spread
 from sensorloom.operators.time_joins import join_as_of
@@ -31,20 +32,44 @@ def hourly_beside_weather(
     readings: DataFrame, plot_labels: DataFrame, polls: DataFrame, station: str = SITE_STATION
 ) -> DataFrame:
     """Each sensor's hourly temperature and humidity, with that hour's weather if there is any."""
-    keys = ["sensor_id", "hour_start"]
-    values = distinct_values(readings, plot_labels, list(_INDOOR_COLUMNS))
-    timed = values.withColumn("hour_start", period_start("message_date"))
-    indoors = spread(timed, keys, "plot_label", "value", _INDOOR_COLUMNS, F.avg)
+    indoors = _hourly_columns(readings, plot_labels, _INDOOR_COLUMNS)
     weather = hourly_weather(polls, ["temperature", "humidity", "solar"], station)
     return lookup(indoors, weather, ["hour_start"]).select(
-        *keys,
-        *_INDOOR_COLUMNS.values(),
+        *indoors.columns,
         F.col("temperature").alias("outdoor_temperature"),
         F.col("humidity").alias("outdoor_humidity"),
         "solar",
     )
 
 
+def condensation_risk(
+    readings: DataFrame,
+    plot_labels: DataFrame,
+    polls: DataFrame,
+    station: str = SITE_STATION,
+    temperature_factor: float = 0.5,
+) -> DataFrame:
+    """Per sensor and day: how close the room's coldest surface came to the dew point.
+
+    That surface is taken to lie ``temperature_factor`` of the way from the outdoor temperature to
+    the room's; 0.5 suits an old window. ``risk_hours`` counts the hours with no margin left.
+    """
+    columns = {"Celsius": "indoors", "DewPoint": "dew_point"}
+    rooms = _hourly_columns(readings, plot_labels, columns)
+    hours = lookup(rooms, hourly_weather(polls, ["temperature"], station), ["hour_start"], "inner")
+    outdoors = F.col("temperature")
+    surface = outdoors + temperature_factor * (F.col("indoors") - outdoors)
+    return (
+        require(hours.withColumn("margin", F.round(surface - F.col("dew_point"), 9)), "margin")
+        .groupBy("sensor_id", day_of("hour_start").alias("reading_day"))
+        .agg(
+            F.count("*").alias("covered_hours"),
+            F.count_if(F.col("margin") <= 0).alias("risk_hours"),
+            F.min("margin").alias("min_margin"),
+        )
+    )
+
+
 def with_latest_temperature(
     readings: DataFrame, polls: DataFrame, station: str = SITE_STATION, max_age_minutes: int = 120
 ) -> DataFrame:
@@ -80,3 +105,12 @@ def lagged_correlations(
         )
         .where(F.col("pair_count") >= _FEWEST_PAIRS)
     )
+
+
+def _hourly_columns(
+    readings: DataFrame, plot_labels: DataFrame, columns: Mapping[str, str]
+) -> DataFrame:
+    """Each sensor's hourly means, with a column for each label in ``columns``."""
+    values = distinct_values(readings, plot_labels, list(columns))
+    timed = values.withColumn("hour_start", period_start("message_date"))
+    return spread(timed, ["sensor_id", "hour_start"], "plot_label", "value", columns, F.avg)

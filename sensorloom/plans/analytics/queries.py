@@ -55,6 +55,11 @@ def light_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rooms.light_exposure(*read_tables(spark, data_dir, *_LABELLED))
 
 
+def co2_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each room was ventilated: its mean CO2 and its hours of stale air per day."""
+    return rooms.co2_exposure(*read_tables(spark, data_dir, *_LABELLED))
+
+
 def motion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each motion sensor's detections into periods of room use."""
     return rooms.use_sessions(*read_tables(spark, data_dir, *_LABELLED))
@@ -85,6 +90,11 @@ def indoor_outdoor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return outdoors.hourly_beside_weather(*read_tables(spark, data_dir, *_LABELLED, "weather_polls"))
 
 
+def condensation_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per room and day whether its coldest surface fell to the dew point."""
+    return outdoors.condensation_risk(*read_tables(spark, data_dir, *_LABELLED, "weather_polls"))
+
+
 def indoor_outdoor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each room's temperature with the outdoor one up to twelve hours earlier."""
     return outdoors.lagged_correlations(*read_tables(spark, data_dir, *_LABELLED, "weather_polls"))

@@ -1,4 +1,4 @@
-"""Conditions in the rooms: humidity, light and use."""
+"""Conditions in the rooms: humidity, light, air and use."""
 
 from __future__ import annotations
 
@@ -112,6 +112,24 @@ def light_exposure(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
     return daily.withColumn("total_lux_hours", F.sum("lux_hours").over(so_far))
 
 
+def co2_exposure(
+    readings: DataFrame, plot_labels: DataFrame, stuffy_ppm: float = 1000, poor_ppm: float = 1500
+) -> DataFrame:
+    """Per sensor and day: the time-weighted mean CO2, and the hours spent above two levels."""
+    ppm, hours = F.col("value"), F.col("hours")
+    return (
+        held_values(readings, plot_labels, "CO2")
+        .groupBy(*SENSOR, "reading_day")
+        .agg(
+            F.sum(hours).alias("covered_hours"),
+            (F.sum(ppm * hours) / F.sum(hours)).alias("mean_ppm"),
+            F.max(ppm).alias("peak_ppm"),
+            F.sum(F.when(ppm > stuffy_ppm, hours).otherwise(0.0)).alias("stuffy_hours"),
+            F.sum(F.when(ppm > poor_ppm, hours).otherwise(0.0)).alias("poor_hours"),
+        )
+    )
+
+
 def use_sessions(readings: DataFrame, plot_labels: DataFrame, pause_minutes: int = 45) -> DataFrame:
     """Periods of room use: motion detections less than ``pause_minutes`` apart."""
     motion = with_label(readings, plot_labels, ["Motion"]).where(F.col("plot_value") == "1")

@@ -98,6 +98,13 @@ DAILY_LIGHT_EXPOSURE = f"""
         SELECT sensor_id, reading_day, sum(hours) AS covered_hours, sum(value * hours) AS lux_hours
         FROM {_HELD_VALUES} WHERE plot_label = 'Lux' GROUP BY ALL)"""
 
+DAILY_CO2_EXPOSURE = f"""
+    SELECT sensor_id, reading_day, sum(hours) AS covered_hours,
+           weighted_avg(value, hours) AS mean_ppm, max(value) AS peak_ppm,
+           coalesce(sum(hours) FILTER (value > 1000), 0) AS stuffy_hours,
+           coalesce(sum(hours) FILTER (value > 1500), 0) AS poor_hours
+    FROM {_HELD_VALUES} WHERE plot_label = 'CO2' GROUP BY sensor_id, reading_day"""
+
 MOTION_SESSIONS = f"""
     WITH detections AS (
         SELECT DISTINCT sensor_id, plot_label, message_date
@@ -155,6 +162,16 @@ HOURS_BESIDE_WEATHER = f"""
         FROM {_HOURLY_VALUES} WHERE plot_label IN ('Celsius', 'Humidity') GROUP BY ALL)
     LEFT JOIN {SITE_WEATHER} USING (hour_start)"""
 
+DAILY_CONDENSATION_RISK = f"""
+    SELECT sensor_id, hour_start::DATE AS reading_day, count(*) AS covered_hours,
+           count(*) FILTER (margin <= 0) AS risk_hours, min(margin) AS min_margin
+    FROM (
+        SELECT sensor_id, hour_start,
+               round((avg(value) FILTER (plot_label = 'Celsius') + max(outdoor_temperature)) / 2
+                     - avg(value) FILTER (plot_label = 'DewPoint'), 9) AS margin
+        FROM {_HOURLY_VALUES} JOIN {SITE_WEATHER} USING (hour_start) GROUP BY ALL)
+    WHERE margin IS NOT NULL GROUP BY ALL"""
+
 LAGGED_CORRELATIONS = f"""
     SELECT sensor_id, date_diff('hour', w.hour_start, i.hour_start)::INTEGER AS lag_hours,
            count(*) AS pair_count,

@@ -72,6 +72,22 @@ def coverage_zones(pages: DataFrame) -> DataFrame:
     )
 
 
+def radio_links(pages: DataFrame) -> DataFrame:
+    """Per sensor and gateway that heard it: messages and signal, each message counting once."""
+    route = [SENSOR, "gateway_id"]
+    heard = require(history_records(pages, [*route, GUID, "signal_strength"]), SENSOR, GUID)
+    messages = (
+        heard.where(F.col("gateway_id") > 0)
+        .groupBy(*route, F.lower(GUID))
+        .agg(F.max("signal_strength").alias("signal"))
+    )
+    return messages.groupBy(*route).agg(
+        F.count("*").alias("messages"),
+        F.min("signal").alias("min_signal"),
+        F.avg("signal").alias("mean_signal"),
+    )
+
+
 def _calendar(fetched: DataFrame) -> DataFrame:
     """Every request that the pulls should have made."""
     spans = (

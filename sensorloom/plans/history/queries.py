@@ -8,6 +8,7 @@ from sensorloom.plans.history import backfill, coverage, export, merge, pivot, r
 from sensorloom.plans.store.load import readings_added
 from sensorloom.plans.webhook.ingest import ingest_posts, open_for_posts
 from sensorloom.runtime.scratch import new_folder
+from sensorloom.sources.history import gateway_list, sensor_list
 from sensorloom.sources.tables import read_table, read_tables
 
 
@@ -49,6 +50,21 @@ def history_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.day_coverage(read_table(spark, data_dir, "history_pages"))
 
 
+def vendor_sensor_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's current sensor list: the latest entry of each sensor."""
+    return sensor_list(read_table(spark, data_dir, "device_lists"))
+
+
+def vendor_gateway_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's current gateway list: the latest entry of each gateway."""
+    return gateway_list(read_table(spark, data_dir, "device_lists"))
+
+
+def radio_link_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how strongly each gateway hears each sensor."""
+    return coverage.radio_links(read_table(spark, data_dir, "history_pages"))
+
+
 def sensor_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the vendor's sensor list with the sensors that the history has heard."""
     return coverage.registry_audit(*read_tables(spark, data_dir, "device_lists", "history_pages"))

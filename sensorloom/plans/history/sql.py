@@ -150,6 +150,16 @@ COVERAGE_ZONES = f"""{sql.linked_members(_ROUTES)}
            count(*) FILTER (gateways = 1) OVER (PARTITION BY member) AS sole_sensors
     FROM (SELECT *, count(*) OVER (PARTITION BY link) AS gateways FROM grouped)"""
 
+RADIO_LINKS = f"""
+    SELECT vendor_sensor_id, gateway_id, count(*) AS messages, min(signal) AS min_signal,
+           avg(signal) AS mean_signal
+    FROM (
+        SELECT vendor_sensor_id, gateway_id, lower(data_message_guid), max(signal_strength) AS signal
+        FROM {_ALL_RECORDS}
+        WHERE vendor_sensor_id IS NOT NULL AND gateway_id > 0 AND data_message_guid IS NOT NULL
+        GROUP BY ALL)
+    GROUP BY ALL"""
+
 RECONCILED_MESSAGES = f"""
     SELECT lower(data_message_guid) AS data_message_guid,
            count(*) FILTER (from_webhook) AS webhook_copies,

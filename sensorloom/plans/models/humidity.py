@@ -31,33 +31,35 @@ _RIDGE_PENALTY = 0.01
 def forecast_cases(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
     """One case per sensor and hour that follows an hour with values.
 
-    Apart from ``actual_mean``, a case holds nothing measured at or after its ``hour_start``.
+    Apart from ``actual_mean``, which is null until the hour has values of its own, a case holds
+    nothing measured at or after its ``hour_start``.
     """
     hourly = (
         distinct_values(readings, plot_labels, ["Humidity"])
-        .withColumn("hour_start", period_start("message_date"))
-        .groupBy("sensor_id", "hour_start")
+        .withColumn("hour", period_start("message_date"))
+        .groupBy("sensor_id", "hour")
         .agg(
-            F.avg("value").alias("actual_mean"),
+            F.avg("value").alias("mean"),
             F.max(F.struct("message_date", "value"))["value"].alias("closing_value"),
         )
     )
-    previous = _hours_ago("actual_mean", 1)
+    mean = F.col("mean")
     cases = hourly.select(
         "sensor_id",
-        "hour_start",
-        "actual_mean",
-        previous.alias("previous_mean"),
-        _ordinary(previous - _hours_ago("actual_mean", 2)).alias("momentum"),
-        _ordinary(_hours_ago("closing_value", 1) - previous).alias("closing_offset"),
+        (F.col("hour") + minutes(HOUR_MINUTES)).alias("hour_start"),
+        _neighbouring_mean(+1).alias("actual_mean"),
+        mean.alias("previous_mean"),
+        _ordinary(mean - _neighbouring_mean(-1)).alias("momentum"),
+        _ordinary(F.col("closing_value") - mean).alias("closing_offset"),
     )
-    return require(cases, "previous_mean").withColumns(daily_cycle("hour_start"))
+    return cases.withColumns(daily_cycle("hour_start"))
 
 
 def train_forecaster(cases: DataFrame, until: date, model_path: str) -> None:
     """Fit on the cases before ``until``, in one pass, and save the model to a new path."""
     change = clamp(F.col("actual_mean") - F.col("previous_mean"), -LARGEST_STEP, LARGEST_STEP)
-    past = cases.where(F.col("hour_start") < moment(until)).select(*FEATURES, change.alias("change"))
+    known = require(cases, "actual_mean").where(F.col("hour_start") < moment(until))
+    past = known.select(*FEATURES, change.alias("change"))
     # The prior that humidity at rest stays at rest; without any past, it is all the model knows.
     at_rest = cases.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in past.columns))
     regression = LinearRegression(
@@ -79,11 +81,12 @@ def forecast(cases: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def _hours_ago(name: str, hours: int) -> Column:
-    """The value so many rows earlier, provided that no hour is missing in between."""
-    in_order = Window.partitionBy("sensor_id").orderBy("hour_start")
-    expected = F.col("hour_start") - minutes(hours * HOUR_MINUTES)
-    return F.when(F.lag("hour_start", hours).over(in_order) == expected, F.lag(name, hours).over(in_order))
+def _neighbouring_mean(direction: int) -> Column:
+    """The mean of the very next (+1) or previous (-1) clock hour, if it has one."""
+    in_order = Window.partitionBy("sensor_id").orderBy("hour")
+    neighbour = F.lead(F.struct("hour", "mean"), direction).over(in_order)
+    adjacent = neighbour["hour"] == F.col("hour") + minutes(direction * HOUR_MINUTES)
+    return F.when(adjacent, neighbour["mean"])
 
 
 def _ordinary(step: Column) -> Column:

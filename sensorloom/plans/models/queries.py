@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import moment
+from sensorloom.operators.frames import require
 from sensorloom.plans.models import battery, faults, humidity, imputation, profiles, temperature
 from sensorloom.runtime.scratch import checkpoint, new_folder
 from sensorloom.sources.tables import read_tables
@@ -25,7 +26,7 @@ def indoor_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def humidity_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the humidity forecaster, and forecast the held-out hours from the copy."""
     tables = read_tables(spark, data_dir, "readings", "plot_labels")
-    cases = checkpoint(humidity.forecast_cases(*tables))
+    cases = checkpoint(require(humidity.forecast_cases(*tables), "actual_mean"))
     model_path = new_folder(spark, "forecaster")
     humidity.train_forecaster(cases, HELD_OUT_FROM, model_path)
     return humidity.forecast(cases.where(F.col("hour_start") >= moment(HELD_OUT_FROM)), model_path)

@@ -1,4 +1,4 @@
-"""Deleting rows together with everything that depends on them."""
+"""Deleting or renumbering rows together with everything that depends on them."""
 
 from __future__ import annotations
 
@@ -7,10 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.dedupe import first_per_key
 from sensorloom.operators.frames import union_all
 from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.runtime.scratch import checkpoint
-from sensorloom.sinks.star import FOREIGN_KEYS, PRIMARY_KEYS, READING_KEY, StarStore
+from sensorloom.sinks.star import (
+    FOREIGN_KEYS,
+    NUMBERED_DIMENSIONS,
+    PRIMARY_KEYS,
+    READING_KEY,
+    StarStore,
+)
 
 
 def delete_parents(
@@ -67,6 +74,25 @@ def cascade_delete(store: StarStore, conditions: Mapping[str, Column]) -> DataFr
     return union_all(report)
 
 
+def renumber(store: StarStore, table: str, new_ids: Mapping[int, int]) -> None:
+    """Give applications or networks new ids, and let their sensors follow, in one commit.
+
+    A row whose new id is in use merges into the row that has it.
+    """
+    if table not in NUMBERED_DIMENSIONS:
+        raise ValueError(f"only {NUMBERED_DIMENSIONS} can be renumbered, not {table!r}")
+    id_column, name_column = store.tables[table].schema.names
+    old_id = F.col(id_column)
+    new_id = F.coalesce(*(F.when(old_id == old, new) for old, new in new_ids.items()), old_id)
+    moved = store.read(table).withColumns({id_column: new_id, "moved": new_id != old_id})
+    store.commit(
+        replace={
+            table: first_per_key(moved, [id_column], ["moved", name_column]),
+            "sensors": store.read("sensors").withColumn(id_column, new_id),
+        }
+    )
+
+
 def _row_key(table: str) -> list[str]:
     """The columns by which a table's rows are pointed to."""
     is_dimension = table in PRIMARY_KEYS and table != "readings"

@@ -31,25 +31,24 @@ def create_tables(store: StarStore) -> None:
 
 
 def load_tables(store: StarStore, source: Frames) -> None:
-    """Replace the store's content by the five stored input tables in ``source``.
+    """Replace the store's content by the five stored input tables in ``source``, parents first.
 
-    Each child is checked against its parents as they are loaded. Rows that would break a foreign
+    Each child is checked against its parents as they were loaded. Rows that would break a foreign
     key go to ``ORPHAN_TABLES``, with which the store must have been opened.
     """
     if missing := [name for name in store.star_tables if not store.exists(name)]:
         raise ValueError(f"create the tables before loading them; missing: {missing}")
-    loaded = {name: numbered_rows(source["sensors"], name) for name in NUMBERED_DIMENSIONS}
-    loaded |= {dimension.table: source[dimension.table] for dimension in NAMED_DIMENSIONS}
-    sound = F.col("reason").isNull()
+    numbered = {name: numbered_rows(source["sensors"], name) for name in NUMBERED_DIMENSIONS}
+    store.commit(replace=numbered | {named.table: source[named.table] for named in NAMED_DIMENSIONS})
 
-    readings = _with_missing_parent(source["readings"], "readings", loaded)
-    loaded["readings"] = readings.where(sound).withColumn("measurand_pos", F.lit(None))
-    loaded["orphaned_readings"] = readings.where(~sound)
+    sound = F.isnull("reason")
+    readings = _with_missing_parent(store, source["readings"], "readings")
+    placed = readings.where(sound).withColumn("measurand_pos", F.lit(None))
+    store.commit(replace={"readings": placed, "orphaned_readings": readings.where(~sound)})
 
-    with staged(_with_missing_parent(source["reading_status"], "reading_status", loaded)) as status:
-        loaded |= dict.fromkeys(store.status_tables, status.where(sound))
-        loaded["orphaned_status"] = status.where(~sound)
-        store.commit(replace=loaded)
+    with staged(_with_missing_parent(store, source["reading_status"], "reading_status")) as status:
+        loaded = dict.fromkeys(store.status_tables, status.where(sound))
+        store.commit(replace=loaded | {"orphaned_status": status.where(~sound)})
 
 
 def empty_tables(store: StarStore) -> None:
@@ -84,11 +83,11 @@ def row_counts(store: StarStore) -> DataFrame:
     return tallies.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
-def _with_missing_parent(rows: DataFrame, table: str, parents: Frames) -> DataFrame:
+def _with_missing_parent(store: StarStore, rows: DataFrame, table: str) -> DataFrame:
     """Add a ``reason`` to the rows for which one of the table's parents has no row."""
     columns, lacking = rows.columns, {}
     for parent, keys in FOREIGN_KEYS[table].items():
-        present = parents[parent].select(*keys, F.lit(True).alias(f"_in_{parent}"))
+        present = store.read(parent).select(*keys, F.lit(True).alias(f"_in_{parent}"))
         rows = rows.join(present, keys, "left")
         lacking[f"not_in_{parent}"] = F.col(f"_in_{parent}").isNull()
     return rows.select(*columns, first_that_holds(lacking).alias("reason"))

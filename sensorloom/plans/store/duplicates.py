@@ -14,14 +14,17 @@ from sensorloom.sinks.star import READING_CONTENT, READING_KEY, StarStore
 def surplus_copies(readings: DataFrame) -> DataFrame:
     """Every reading that repeats one with a lower id, with ``kept_id`` and the group's ``copies``.
 
-    Groups are found by an aggregate, so no task has to hold all copies of one reading.
+    Only readings whose content hash repeats can be copies, so for most of the table just that
+    hash is shuffled. The candidates are then compared exactly, by an aggregate, so that no task
+    has to hold all copies of one reading.
     """
-    repeated = (
-        readings.groupBy(*READING_CONTENT)
-        .agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    hashed = readings.withColumn("_hash", F.xxhash64(*READING_CONTENT))
+    repeated_hashes = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    candidates = checkpoint(lookup(hashed, repeated_hashes, ["_hash"], "left_semi").drop("_hash"))
+    groups = candidates.groupBy(*READING_CONTENT).agg(
+        F.min("reading_id").alias("kept_id"), F.count("*").alias("copies")
     )
-    members = lookup(readings, repeated, READING_CONTENT, "inner", null_safe=True)
+    members = lookup(candidates, groups, READING_CONTENT, "inner", null_safe=True)
     return members.where(F.col("reading_id") != F.col("kept_id"))
 
 

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.schemas import TEXT, TIMESTAMP, struct
-from sensorloom.sinks.table_set import Table, TableSet
+from sensorloom.sinks.table_set import TableSet, write_table
 
 FLAT_VIEW = "readings_flat"
 
-FLAT_READINGS = struct(
-    sensor_name=TEXT,
-    message_date=TIMESTAMP,
-    raw_data=TEXT,
-    data_value=TEXT,
-    data_type=TEXT,
-    plot_value=TEXT,
-    plot_label=TEXT,
+FLAT_COLUMNS = (
+    "sensor_name",
+    "message_date",
+    "raw_data",
+    "data_value",
+    "data_type",
+    "plot_value",
+    "plot_label",
 )
 
 
@@ -29,7 +28,7 @@ def named_readings(
         readings.join(data_types, "data_type_id")
         .join(plot_labels, "plot_label_id")
         .join(sensors, "sensor_id")
-        .select("reading_id", *FLAT_READINGS.names)
+        .select("reading_id", *FLAT_COLUMNS)
     )
 
 
@@ -43,8 +42,6 @@ def export_readings(named: DataFrame, target: str, view: str = FLAT_VIEW) -> Tab
 
     The reading id is part of the sort, so that even one crowded instant spreads over many tasks.
     """
-    named.select(*FLAT_READINGS.names).createOrReplaceTempView(view)
-    in_order = named.orderBy(F.desc("message_date"), "reading_id")
-    output = TableSet(named.sparkSession, target, {"readings": Table(FLAT_READINGS, "csv")})
-    output.commit(replace={"readings": in_order})
-    return output
+    named.drop("reading_id").createOrReplaceTempView(view)
+    in_order = named.orderBy(F.desc("message_date"), "reading_id").drop("reading_id")
+    return write_table(in_order, target, "readings", "csv")

@@ -12,9 +12,17 @@ from sensorloom.functions.text import all_that_hold
 from sensorloom.operators.frames import union_all
 from sensorloom.plans.store.twins import twins
 from sensorloom.runtime.concurrent import run_each
-from sensorloom.sinks.star import NAMED_DIMENSIONS, PRIMARY_KEYS, READING_KEY, NamedDimension
+from sensorloom.sinks.star import (
+    FOREIGN_KEYS,
+    NAMED_DIMENSIONS,
+    PRIMARY_KEYS,
+    READING_KEY,
+    NamedDimension,
+)
 
 REQUIRED_COLUMNS = {
+    "applications": ("application_id",),
+    "networks": ("network_id",),
     "sensors": ("sensor_id", "application_id", "network_id"),
     "data_types": tuple(schemas.DATA_TYPES.names),
     "plot_labels": tuple(schemas.PLOT_LABELS.names),
@@ -29,7 +37,7 @@ class BrokenStoreError(ValueError):
 def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every ``violation`` with its ``table_name`` and ``row_key``; a sound store gives no rows.
 
-    ``tables`` holds sensors, data_types, plot_labels and readings; any other is a status table.
+    ``tables`` holds the star tables by name; applications and networks may be left out.
     Raises ``BrokenStoreError`` if primary keys or required columns do not hold.
     """
     verify_keys(tables)
@@ -39,11 +47,12 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         found = twins(tables[dimension.table], dimension)
         return _listed(found, dimension.table, dimension.id_column, {"twin_name": F.lit(True)})
 
+    children = [name for name in ("sensors", "readings") if FOREIGN_KEYS[name].keys() <= set(tables)]
     nameless = {"null_name": F.col("sensor_name").isNull()}
     statuses = {name: rows for name, rows in tables.items() if name not in REQUIRED_COLUMNS}
     return union_all(
         [
-            _unknown_dimensions(tables),
+            *(_unknown_parents(tables, child) for child in children),
             *(_status_mismatches(readings, name, rows) for name, rows in statuses.items()),
             *run_each(readings.sparkSession, twin_names, NAMED_DIMENSIONS).values(),
             _listed(tables["sensors"], "sensors", "sensor_id", nameless),
@@ -77,14 +86,13 @@ def _listed(rows: DataFrame, table: str, key: str, rules: Mapping[str, Column])
     )
 
 
-def _unknown_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows, rules = tables["readings"], {}
-    for dimension in NAMED_DIMENSIONS:
-        id_column, found = dimension.id_column, f"_in_{dimension.table}"
-        ids = tables[dimension.table].select(id_column, F.lit(True).alias(found))
+def _unknown_parents(tables: Mapping[str, DataFrame], child: str) -> DataFrame:
+    rows, rules = tables[child], {}
+    for parent, (id_column,) in FOREIGN_KEYS[child].items():
+        ids = tables[parent].select(id_column, F.lit(True).alias(f"_in_{parent}"))
         rows = rows.join(ids, id_column, "left")
-        rules[f"unknown_{id_column.removesuffix('_id')}"] = F.col(found).isNull()
-    return _listed(rows, "readings", "reading_id", rules)
+        rules[f"unknown_{id_column.removesuffix('_id')}"] = F.isnull(f"_in_{parent}")
+    return _listed(rows, child, PRIMARY_KEYS[child], rules)
 
 
 def _status_mismatches(readings: DataFrame, table: str, status: DataFrame) -> DataFrame:

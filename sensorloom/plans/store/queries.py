@@ -22,6 +22,7 @@ from sensorloom.sources.tables import read_stored_tables, read_table, read_table
 
 PREVIEW_ROWS = 1000
 RETIRED_APPLICATION = 206
+MERGED_APPLICATIONS = {202: 201}
 
 
 def readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,13 @@ def store_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return deleted.where(F.col("table_name") != "applications")
 
 
+def store_cascade_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold one application into another, and list the sensors afterwards."""
+    store = _working_copy(spark, data_dir)
+    cascade.renumber(store, "applications", MERGED_APPLICATIONS)
+    return store.read("sensors")
+
+
 def store_merge_twin_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge twin dimension rows, and show each reading's ids and whether they changed."""
     store = _working_copy(spark, data_dir)

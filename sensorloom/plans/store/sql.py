@@ -123,6 +123,9 @@ CASCADED_DELETIONS = """
         FROM reading_status SEMI JOIN gone_readings USING (reading_id, data_message_guid))
     GROUP BY ALL"""
 
+SENSORS_AFTER_RENUMBERING = """
+    SELECT * REPLACE (if(application_id = 202, 201, application_id) AS application_id) FROM sensors"""
+
 IDS_AFTER_TWIN_MERGE = f"""
     SELECT reading_id, coalesce(s.kept_id, r.sensor_id) AS sensor_id,
            coalesce(t.kept_id, r.data_type_id) AS data_type_id,

@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.text import finite
 from sensorloom.operators.dedupe import all_equal
-from sensorloom.schemas import BOOLEAN, LONG, STATUS_VALUES, TEXT, struct
+from sensorloom.schemas import STATUS_VALUES
 from sensorloom.sinks.star import READING_KEY
-from sensorloom.sinks.table_set import Table, TableSet
-
-MESSAGE_STATUS = Table(
-    struct(struct(data_message_guid=TEXT, status_rows=LONG), STATUS_VALUES, uniform=BOOLEAN)
-)
+from sensorloom.sinks.table_set import TableSet, write_table
 
 
 def matched_status(readings: DataFrame, status: DataFrame) -> DataFrame:
@@ -41,9 +37,7 @@ def message_status(readings: DataFrame, status: DataFrame) -> DataFrame:
 
 def compact_status(readings: DataFrame, status: DataFrame, target: str) -> TableSet:
     """Write ``message_status`` as the table of that name."""
-    output = TableSet(readings.sparkSession, target, {"message_status": MESSAGE_STATUS})
-    output.commit(replace={"message_status": message_status(readings, status)})
-    return output
+    return write_table(message_status(readings, status), target, "message_status")
 
 
 def with_status_rows(readings: DataFrame, status: DataFrame) -> DataFrame:

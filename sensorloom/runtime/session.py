@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the step after the join then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that the default of 1 MB would leave small loads on one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams checkpoint small frames in every batch; let Spark clear those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A star load compiles more classes than the default cache holds, in every batch anew.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
+from sensorloom.operators.frames import union_all
 from sensorloom.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, struct, texts
 from sensorloom.sinks.table_set import Snapshot, Table, TableSet
 from sensorloom.sources.tables import STORED_TABLES, read_table, table_path
@@ -100,6 +101,13 @@ class StarStore(TableSet):
         """This store's star tables, parents first."""
         return [*PRIMARY_KEYS, *self.status_tables]
 
+    def status_values(self) -> DataFrame:
+        """The four status values side by side. Separate tables give one row per reading."""
+        if self.exists(JOINT_STATUS):
+            return self.read(JOINT_STATUS)
+        greatest = (F.max(name).alias(name) for name in schemas.STATUS_VALUES.names)
+        return union_all(map(self.read, STATUS_TABLES)).groupBy(*READING_KEY).agg(*greatest)
+
     def start_from(self, data_dir: str, *, joint_status: bool = False) -> Snapshot:
         """Make a store without readings a writable copy of the stored input tables.
 

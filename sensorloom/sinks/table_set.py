@@ -29,6 +29,9 @@ Frames = Mapping[str, DataFrame]
 # CSV files with line breaks in values cannot be split, so none may grow too long for one reader.
 MAX_CSV_ROWS_PER_FILE = 2_000_000
 
+_LOAD = "load="
+_MERGED = "-merged"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -92,7 +95,7 @@ class TableSet:
         """The folders that make up a table, or only those added after ``since``."""
         earlier = set(since.folders.get(name, ())) if since else set()
         return [
-            folder if ":/" in folder else f"{self.root}/{name}/{folder}"
+            folder if _is_linked(folder) else f"{self.root}/{name}/{folder}"
             for folder in self.snapshot.folders.get(name, ())
             if folder not in earlier
         ]
@@ -141,6 +144,36 @@ class TableSet:
             folders[name] = kept + written
         self._publish(folders, load)
 
+    def compact(self) -> None:
+        """Merge the many small folders that loads have added to each Parquet table.
+
+        Linked files and folders merged before are left alone, so the cost is that of the rows
+        loaded since the last time. To ``read(since=...)`` the merged rows then look new.
+        """
+        settled = Snapshot(
+            folders={
+                name: [folder for folder in folders if _is_linked(folder) or _MERGED in folder]
+                for name, folders in self.snapshot.folders.items()
+            }
+        )
+        frames = {
+            name: self.read(name, since=settled).hint("rebalance")
+            for name, table in self.tables.items()
+            if table.format == "parquet" and len(self.paths(name, settled)) > 1
+        }
+        written = self._write_all(frames, _MERGED)
+        self._publish(self.snapshot.folders | {n: settled.folders[n] + written[n] for n in frames})
+
+    def unused_paths(self) -> list[str]:
+        """The folders left by replaced tables and stopped jobs, for an operator to clear away."""
+        unused = []
+        for name in files.names_in(self.spark, self.root):
+            in_use = {folder.partition("/")[0] for folder in self.snapshot.folders.get(name, ())}
+            present = files.names_in(self.spark, f"{self.root}/{name}")
+            loads = (folder for folder in present if folder.startswith(_LOAD))
+            unused += [f"{self.root}/{name}/{folder}" for folder in loads if folder not in in_use]
+        return unused
+
     def link(self, sources: Mapping[str, str]) -> None:
         """Start tables from existing files, which are then read in place and never changed."""
         linked = {name: [files.qualified(self.spark, path)] for name, path in sources.items()}
@@ -175,8 +208,8 @@ class TableSet:
             raise RuntimeError(f"another job has written to {self.root}; run again") from error
         self.snapshot = snapshot
 
-    def _write_all(self, frames: Frames) -> dict[str, list[str]]:
-        prefix = f"load={self.snapshot.version + 1:06d}"
+    def _write_all(self, frames: Frames, mark: str = "") -> dict[str, list[str]]:
+        prefix = f"{_LOAD}{self.snapshot.version + 1:06d}{mark}"
         targets = {n: files.OwnFolder(self.spark, f"{self.root}/{n}", prefix) for n in frames}
         try:
             return run_each(self.spark, lambda n: self._write(n, frames[n], targets[n]), frames)
@@ -199,5 +232,16 @@ class TableSet:
         return [target.name]
 
 
+def write_table(rows: DataFrame, root: str, name: str, file_format: str = "parquet") -> TableSet:
+    """Publish a frame as one table, in place of any earlier table of that name."""
+    output = TableSet(rows.sparkSession, root, {name: Table(rows.schema, file_format)})
+    output.commit(replace={name: rows})
+    return output
+
+
+def _is_linked(folder: str) -> bool:
+    return ":/" in folder
+
+
 def _day_of_folder(folder: str) -> str:
     return folder.rpartition("=")[2]

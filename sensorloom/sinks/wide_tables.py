@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorloom.operators.frames import over_all_tasks
 from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.runtime.scratch import checkpoint
 from sensorloom.schemas import LONG, TEXT, TIMESTAMP, struct, texts
@@ -47,7 +48,7 @@ def wide_table_lines(
     layout = checkpoint(_layout(cells, cells_per_part))
     lines = _header_lines(layout, values).unionByName(_data_lines(cells, layout, values))
     return (
-        lines.repartition(SENSOR, "part")
+        over_all_tasks(lines, SENSOR, "part")
         .sortWithinPartitions(SENSOR, "part", F.col(TIME).asc_nulls_first())
         .drop(TIME)
     )

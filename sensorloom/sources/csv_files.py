@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorloom.operators.frames import union_all
+from sensorloom.operators.frames import empty_frame, union_all
 from sensorloom.runtime import files
-from sensorloom.schemas import texts
+from sensorloom.schemas import TEXT, struct, texts
 
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -29,9 +30,9 @@ WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Spark reads "" as null unless some other text is declared to mean null. The one named here is
 # made of Unicode non-characters and is never written.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "﷐null﷐"}
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0"}
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
@@ -56,7 +57,7 @@ def read_csv_by_name(
         if header := _header(spark, path):
             paths_by_header[tuple((renames or {}).get(name, name) for name in header)].append(path)
     if not paths_by_header:
-        raise FileNotFoundError(f"no CSV file with a header in {list(paths)}")
+        return empty_frame(spark, struct(schema, source_file=TEXT))
     return union_all(
         _read_headed(spark, alike, header, schema) for header, alike in paths_by_header.items()
     )

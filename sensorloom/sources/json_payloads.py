@@ -19,11 +19,12 @@ def parse_payloads(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     # On its own the parser ignores whatever follows an object. Inside an envelope, only a payload
     # that ends where its object ends lets the parser reach the closing mark.
-    envelope = F.concat(F.lit('{"document":'), "payload", F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, struct(document=schema, closed=BOOLEAN), _OPTIONS)
+    envelope = F.concat(F.lit('{"documents":['), "payload", F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, struct(documents=ArrayType(schema), closed=BOOLEAN), _OPTIONS)
     # Filters are not pushed through a generator, so each payload is parsed only once.
     opened = rows.withColumn("_parsed", F.explode(F.array(parsed)))
-    document = F.when(F.col("_parsed.closed"), F.col("_parsed.document"))
+    whole = F.col("_parsed.closed") & (F.size("_parsed.documents") == 1)
+    document = F.when(whole, F.get("_parsed.documents", 0))
     return opened.select(
         *rows.columns,
         document.isNotNull().alias("is_json"),

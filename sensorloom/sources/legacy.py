@@ -43,6 +43,8 @@ def read_sheets(spark: SparkSession, workbook: str) -> DataFrame:
     The unnamed index column becomes ``row_id``. Sheets may reuse index values, so
     ``source_file`` is kept to tell their rows apart.
     """
+    if not files.is_folder(spark, workbook):
+        raise FileNotFoundError(f"no workbook folder at {workbook}")
     sheets = [f"{workbook}/{name}" for name in files.names_in(spark, workbook)]
     rows = read_csv_by_name(spark, sheets, LEGACY_MESSAGES, SHEET_HEADINGS)
     return _as_declared(rows, "source_file")
