@@ -54,7 +54,9 @@ def together(*options: Option) -> Option:
     return lambda parser: [add(parser) for add in options]
 
 
-def named_paths(flag: str, names: Collection[str], purpose: str, *, required: bool = False) -> Option:
+def named_paths(
+    flag: str, names: Collection[str], purpose: str, *, required: bool = False
+) -> Option:
     """An option that may be repeated, each time with one ``NAME=PATH``."""
 
     def parse(text: str) -> tuple[str, str]:

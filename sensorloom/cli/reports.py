@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.cli.options import INPUTS, STATION, TARGET, Commands, day, inputs, option
+from sensorloom.cli.options import INPUTS, STATION, TARGET, Commands, day, day_range, inputs, option
 from sensorloom.functions.times import moment
 from sensorloom.operators import packed
 from sensorloom.plans.access import allowlist
@@ -126,6 +126,20 @@ def sketch_days(spark: SparkSession, args: Namespace) -> TableSet:
     return activity.store_daily_sketches(*inputs(spark, args, "readings", "sensors"), args.target)
 
 
+@commands.add(
+    option("--sketches", required=True, help="target of sketch-days"),
+    TARGET,
+    _FORMAT,
+    day("--from-day", "first day"),
+    day("--until-day", "first day no longer wanted"),
+)
+def count_distinct(spark: SparkSession, args: Namespace) -> TableSet:
+    """Estimate each network's messages and sensors in a range of days, from stored sketches."""
+    sketches = TableSet(spark, args.sketches, activity.SKETCH_TABLES).read(activity.SKETCHES)
+    estimates = activity.distinct_estimates(sketches, day_range(args))
+    return write_table(estimates, args.target, "distinct_counts", args.format)
+
+
 @commands.add(INPUTS, TARGET, STATION, _FORMAT, day("--test-from", "first day held out"))
 def fit_temperature(spark: SparkSession, args: Namespace) -> TableSet:
     """Fit each room's temperature to the weather."""

@@ -8,11 +8,13 @@ passes, each on a smaller graph than the one before.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.operators.joins import broadcast_if_small, lookup
-from sensorloom.runtime.scratch import checkpoint
+from sensorloom.runtime.scratch import checkpoint, staged
 
 
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
@@ -42,14 +44,9 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to some ``other`` node: the ``lowest`` that it can reach."""
-    merges = []
-    remaining = _simplified(edges)
-    while not remaining.isEmpty():
-        merges.append(checkpoint(_choose_leaders(remaining, seed=len(merges))))
-        merge = broadcast_if_small(merges[-1])
-        remaining = _simplified(_follow(_follow(remaining, "node", merge), "other", merge))
+    merges = _merge_until_apart(edges)
     if not merges:
-        return remaining.withColumnRenamed("other", "lowest")
+        return edges.select("node", F.col("other").alias("lowest")).limit(0)
 
     roots = merges.pop()
     for merge in reversed(merges):
@@ -59,10 +56,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, lowest, ["leader"], "inner").select("node", "lowest")
 
 
+def _merge_until_apart(edges: DataFrame) -> list[DataFrame]:
+    """Each pass's ``leader`` per ``node``, until no edge is left.
+
+    The edges of each pass are a written table. A checkpoint would inherit the size estimate of
+    the joins that made it, and those estimates multiply from pass to pass until planning stalls.
+    """
+    merges = []
+    with ExitStack() as passes:
+        while not (remaining := passes.enter_context(staged(_simplified(edges)))).isEmpty():
+            merges.append(checkpoint(_choose_leaders(remaining, seed=len(merges))))
+            merge = broadcast_if_small(merges[-1])
+            edges = _follow(_follow(remaining, "node", merge), "other", merge)
+    return merges
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return checkpoint(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -49,6 +49,8 @@ def _parts(field: StructField) -> Column:
     def part(record: Column, position: Column) -> Column:
         path = F.concat_ws("_", F.lit(field.name), F.when(position > 0, position.cast("string")))
         values = F.array(*(record[name].cast("string") for name in names))
-        return F.struct(path.alias("_path"), F.map_from_arrays(F.lit(names), values).alias("_leaves"))
+        return F.struct(
+            path.alias("_path"), F.map_from_arrays(F.lit(names), values).alias("_leaves")
+        )
 
     return F.transform(records, part)

@@ -45,7 +45,8 @@ def on_network(frame: DataFrame, network_id: int | None) -> DataFrame:
 
 def over_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition without later coalescing, for a step that costs more than its input suggests."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)
 
 
 def repeat_rows(frame: DataFrame, times: str, counter: str, *, spread: bool = False) -> DataFrame:

@@ -29,7 +29,9 @@ def balanced_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The cuts come from sampling, so they are checkpointed: every reader sees the same blocks.
     """
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    return checkpoint(
+        rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    )
 
 
 def with_next(
@@ -100,7 +102,10 @@ def runs(
     points = blocked.withColumns({"first_time": time, "last_time": time, "point_count": F.lit(1)})
     local_runs = (
         points.withColumns(
-            {"_starts": _breaks(in_block, same, gap_below), "next_time": F.lead(time).over(in_block)}
+            {
+                "_starts": _breaks(in_block, same, gap_below),
+                "next_time": F.lead(time).over(in_block),
+            }
         )
         .withColumn(RUN_IN_BLOCK, _starts_so_far(in_block))
         .groupBy(*keys, BLOCK, RUN_IN_BLOCK, *same)

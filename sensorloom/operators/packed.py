@@ -57,7 +57,9 @@ def split_rows(
     exploded = messages.select(
         *copied, F.posexplode(F.arrays_zip(*lists)).alias("measurand_pos", "_pieces")
     )
-    padded = (F.coalesce(F.col("_pieces")[name], F.lit("")).alias(name) for name in columns.values())
+    padded = (
+        F.coalesce(F.col("_pieces")[name], F.lit("")).alias(name) for name in columns.values()
+    )
     return exploded.select(*copied, "measurand_pos", *padded)
 
 

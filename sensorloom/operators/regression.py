@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,17 +25,17 @@ def with_linear_fit(
     varies gets no weight. Each series passes through one window, so give one row per period.
     """
     series = Window.partitionBy(*keys)
-    known = F.col(target).isNotNull()
-    terms = [F.when(known if trains is None else known & trains, F.col(n)) for n in (*features, target)]
+    learned_from = F.isnotnull(target) if trains is None else F.isnotnull(target) & trains
+    terms = [F.when(learned_from, F.col(name)) for name in (*features, target)]
     size = len(features)
 
-    moments = {f"_mean_{i}": F.avg(term).over(series) for i, term in enumerate(terms)}
+    moments = {f"_mean_{row}": F.avg(term).over(series) for row, term in enumerate(terms)}
     for row in range(size):
-        for column in range(size + 1):
-            first, second = sorted((row, column))
-            covariance = F.covar_pop(terms[first], terms[second]).over(series)
-            moments[_entry(row, column)] = covariance * (1 + shrinkage) if row == column else covariance
-    solved = _eliminate(cases.withColumns(moments), size)
+        moments[_entry(row, row)] = F.var_pop(terms[row]).over(series) * (1 + shrinkage)
+        for column in range(row + 1, size + 1):
+            moments[_entry(row, column)] = F.covar_pop(terms[row], terms[column]).over(series)
+    mirrored = {_entry(b, a): F.col(_entry(a, b)) for a, b in combinations(range(size), 2)}
+    solved = _eliminate(cases.withColumns(moments).withColumns(mirrored), size)
 
     weights = [F.col(_entry(row, size)) for row in range(size)]
     explained = sum(weight * F.col(f"_mean_{row}") for row, weight in enumerate(weights))

@@ -17,7 +17,9 @@ from sensorloom.sinks.upsert import upsert
 
 COUNTERS = "blocked_addresses"
 COUNTER_TABLES = {
-    COUNTERS: Table(struct(client_ip=TEXT, attempts=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP))
+    COUNTERS: Table(
+        struct(client_ip=TEXT, attempts=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
+    )
 }
 
 # The sketch tracks this many addresses for each one that could reach the wanted share, which
@@ -61,7 +63,9 @@ def merge_attempts(tables: TableSet, logons: DataFrame, load: Load, allowlist: D
     upsert(tables, COUNTERS, _add_up(single), _add_up, load)
 
 
-def heavy_blocked_addresses(logons: DataFrame, allowlist: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_blocked_addresses(
+    logons: DataFrame, allowlist: DataFrame, share: float = 0.01
+) -> DataFrame:
     """All addresses with more than ``share`` of the blocked logons, and none with under half that.
 
     Each task keeps a frequent-items sketch of fixed size, so nothing is shuffled by address.

@@ -19,7 +19,8 @@ SKETCH_TABLES = {
             reading_count=LONG,
             message_sketch=BINARY,
             sensor_sketch=BINARY,
-        )
+        ),
+        day_column="reading_day",
     )
 }
 
@@ -50,9 +51,9 @@ def daily_sketches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def store_daily_sketches(readings: DataFrame, sensors: DataFrame, target: str) -> TableSet:
-    """Write ``daily_sketches``, in place of any earlier ones."""
+    """Write the sketches of the days that ``readings`` covers; other days keep theirs."""
     output = TableSet(readings.sparkSession, target, SKETCH_TABLES)
-    output.commit(replace={SKETCHES: daily_sketches(readings, sensors)})
+    output.commit(replace_days={SKETCHES: daily_sketches(readings, sensors)})
     return output
 
 

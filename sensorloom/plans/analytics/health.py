@@ -95,7 +95,9 @@ def outliers(readings: DataFrame, plot_labels: DataFrame, threshold: float = 3.5
 def _medians_and_spreads(values: DataFrame) -> DataFrame:
     """Each series' exact median and median absolute deviation, both from one count of values."""
     counts = value_counts(values, [*SERIES, "value"])
-    centres = medians(counts, SERIES, "value").select(*SERIES, F.col("median").alias("median_value"))
+    centres = medians(counts, SERIES, "value").select(
+        *SERIES, F.col("median").alias("median_value")
+    )
     deviations = lookup(counts, centres, SERIES, "inner").withColumn(
         "deviation", F.abs(F.col("value") - F.col("median_value"))
     )

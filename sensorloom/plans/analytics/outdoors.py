@@ -22,10 +22,16 @@ _FEWEST_PAIRS = 3
 _LEAST_RANGE = 1e-6
 
 
-def hourly_weather(polls: DataFrame, metrics: Sequence[str], station: str = SITE_STATION) -> DataFrame:
+def hourly_weather(
+    polls: DataFrame, metrics: Sequence[str], station: str = SITE_STATION
+) -> DataFrame:
     """One station's hourly means, with a column per metric."""
-    hourly = station_polls(polls, station, metrics).withColumn("hour_start", period_start("poll_time"))
-    return spread(hourly, ["hour_start"], "metric", "value", {name: name for name in metrics}, F.avg)
+    hourly = station_polls(polls, station, metrics).withColumn(
+        "hour_start", period_start("poll_time")
+    )
+    return spread(
+        hourly, ["hour_start"], "metric", "value", {name: name for name in metrics}, F.avg
+    )
 
 
 def hourly_beside_weather(

@@ -18,7 +18,9 @@ def readings_hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of every measurand per sensor, per network and overall."""
-    return summaries.daily_rollup(*read_tables(spark, data_dir, "readings", "sensors", "plot_labels"))
+    return summaries.daily_rollup(
+        *read_tables(spark, data_dir, "readings", "sensors", "plot_labels")
+    )
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,9 @@ def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indoor_outdoor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each sensor's hourly temperature and humidity beside the site's weather."""
-    return outdoors.hourly_beside_weather(*read_tables(spark, data_dir, *_LABELLED, "weather_polls"))
+    return outdoors.hourly_beside_weather(
+        *read_tables(spark, data_dir, *_LABELLED, "weather_polls")
+    )
 
 
 def condensation_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:

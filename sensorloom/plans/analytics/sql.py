@@ -10,7 +10,8 @@ _POINTS = f"""(
 
 _IN_ORDER = "(PARTITION BY sensor_id, plot_label ORDER BY message_date)"
 
-_HOURLY_VALUES = f"(SELECT *, date_trunc('hour', message_date) AS hour_start FROM {sql.DISTINCT_VALUES})"
+_HOURLY_VALUES = f"""(
+    SELECT *, date_trunc('hour', message_date) AS hour_start FROM {sql.DISTINCT_VALUES})"""
 
 HOURLY_MEANS = f"""(
     SELECT sensor_id, plot_label, hour_start, count(*) AS value_count, avg(value) AS mean_value
@@ -36,7 +37,8 @@ def _in_runs(points: str, state: str) -> str:
 RESAMPLED_HOURS = f"""
     WITH grid AS (
         SELECT sensor_id, plot_label,
-               unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+               unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+                   AS hour_start
         FROM {HOURLY_MEANS} GROUP BY sensor_id, plot_label)
     SELECT * REPLACE (coalesce(value_count, 0) AS value_count)
     FROM grid LEFT JOIN {HOURLY_MEANS} USING (sensor_id, plot_label, hour_start)"""
@@ -51,10 +53,12 @@ DAILY_ROLLUP = f"""
 
 MESSAGE_QUANTITIES = f"""
     FROM (
-        SELECT data_message_guid, sensor_id, message_date, plot_label, value FROM {sql.NUMERIC_VALUES})
+        SELECT data_message_guid, sensor_id, message_date, plot_label, value
+        FROM {sql.NUMERIC_VALUES})
     PIVOT (max(value) FOR plot_label IN (
         'Humidity' AS humidity, 'Celsius' AS celsius, 'DewPoint' AS dew_point,
-        'GramsPerKilogram' AS grams_per_kilogram, 'Lux' AS lux, 'Light' AS light, 'Motion' AS motion,
+        'GramsPerKilogram' AS grams_per_kilogram, 'Lux' AS lux, 'Light' AS light,
+        'Motion' AS motion,
         'PM1' AS pm1, 'PM2.5' AS pm2_5, 'PM10' AS pm10, 'CO2' AS co2,
         'CO2TimeWeightedAvera' AS co2_average, 'AirVelocity' AS air_velocity))
     WHERE coalesce(humidity, celsius, dew_point, grams_per_kilogram, lux, light, motion, pm1, pm2_5,
@@ -77,7 +81,8 @@ ROLLING_HUMIDITY = f"""
            min(value) OVER period AS min_value, max(value) OVER period AS max_value,
            avg(value) OVER period AS mean_value
     FROM {_HOURLY_VALUES} WHERE plot_label = 'Humidity'
-    WINDOW period AS (PARTITION BY sensor_id ORDER BY hour_start RANGE INTERVAL 23 HOURS PRECEDING)"""
+    WINDOW period
+        AS (PARTITION BY sensor_id ORDER BY hour_start RANGE INTERVAL 23 HOURS PRECEDING)"""
 
 _HELD_VALUES = f"""(
     WITH spans AS (
@@ -88,7 +93,8 @@ _HELD_VALUES = f"""(
            date_diff('microsecond', greatest(message_date, day),
                      least(held_until, day + INTERVAL 1 DAY)) / 3600e6 AS hours
     FROM (
-        SELECT *, unnest(generate_series(message_date::DATE, held_until::DATE, INTERVAL 1 DAY)) AS day
+        SELECT *,
+               unnest(generate_series(message_date::DATE, held_until::DATE, INTERVAL 1 DAY)) AS day
         FROM spans)
     WHERE hours > 0)"""
 
@@ -129,7 +135,8 @@ DAILY_HEALTH = f"""
     GROUP BY ALL"""
 
 OUTAGES = """
-    WITH times AS (SELECT DISTINCT sensor_id, date_trunc('second', message_date) AS time FROM readings),
+    WITH times
+        AS (SELECT DISTINCT sensor_id, date_trunc('second', message_date) AS time FROM readings),
     gaps AS (
         SELECT sensor_id, time AS last_before,
                lead(time) OVER (PARTITION BY sensor_id ORDER BY time) AS first_after,
@@ -152,12 +159,14 @@ OUTLIERS = f"""
         FROM {sql.DISTINCT_VALUES})
     SELECT reading_id, sensor_id, plot_label, message_date, value AS reading_value, median_value,
            (value - median_value) / (1.4826 * nullif(
-               median(abs(value - median_value)) OVER (PARTITION BY sensor_id, plot_label), 0)) AS score
+               median(abs(value - median_value)) OVER (PARTITION BY sensor_id, plot_label),
+               0)) AS score
     FROM centred QUALIFY abs(score) > 3.5"""
 
 HOURS_BESIDE_WEATHER = f"""
     FROM (
-        SELECT sensor_id, hour_start, avg(value) FILTER (plot_label = 'Celsius') AS indoor_temperature,
+        SELECT sensor_id, hour_start,
+               avg(value) FILTER (plot_label = 'Celsius') AS indoor_temperature,
                avg(value) FILTER (plot_label = 'Humidity') AS indoor_humidity
         FROM {_HOURLY_VALUES} WHERE plot_label IN ('Celsius', 'Humidity') GROUP BY ALL)
     LEFT JOIN {SITE_WEATHER} USING (hour_start)"""

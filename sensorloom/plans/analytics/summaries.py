@@ -55,7 +55,9 @@ def daily_rollup(readings: DataFrame, sensors: DataFrame, plot_labels: DataFrame
     return (
         series_days.join(sensors.select("sensor_id", "network_id"), "sensor_id")
         .groupingSets([keys, keys[:3], keys[:2]], *keys)
-        .agg(level.alias("rollup_level"), *(value.alias(name) for name, value in statistics.items()))
+        .agg(
+            level.alias("rollup_level"), *(value.alias(name) for name, value in statistics.items())
+        )
         .select("rollup_level", *keys, *statistics)
     )
 

@@ -39,7 +39,8 @@ def numeric_values(
     readings: DataFrame, plot_labels: DataFrame, labels: Sequence[str] | None = None
 ) -> DataFrame:
     """The labelled readings whose plot value is a plain number, with that number as ``value``."""
-    numeric = with_label(readings, plot_labels, labels).where(matches("plot_value", DECIMAL_PATTERN))
+    labelled = with_label(readings, plot_labels, labels)
+    numeric = labelled.where(matches("plot_value", DECIMAL_PATTERN))
     return numeric.withColumn("value", F.col("plot_value").try_cast("double"))
 
 
@@ -61,4 +62,5 @@ def hourly_means(
     readings: DataFrame, plot_labels: DataFrame, labels: Sequence[str] | None = None
 ) -> DataFrame:
     """``value_count`` and ``mean_value`` of the distinct values per series and clock hour."""
-    return period_means(distinct_values(readings, plot_labels, labels), SERIES, "message_date", "value")
+    values = distinct_values(readings, plot_labels, labels)
+    return period_means(values, SERIES, "message_date", "value")

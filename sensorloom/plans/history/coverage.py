@@ -36,7 +36,8 @@ def day_coverage(pages: DataFrame) -> DataFrame:
         .when(F.col("bad_pages") > 0, "partial")
         .otherwise("complete")
     )
-    return _calendar(fetched).join(fetched, request, "left").fillna(0).withColumn("coverage", coverage)
+    counted = _calendar(fetched).join(fetched, request, "left").fillna(0)
+    return counted.withColumn("coverage", coverage)
 
 
 def registry_audit(device_lists: DataFrame, pages: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def export_history(pages: DataFrame, target: str, days: DayRange = HISTORY_DAYS)
     Failed and unreadable pages do not stop the export; they are listed in ``bad_pages``.
     """
     output = TableSet(pages.sparkSession, target, EXPORT_TABLES)
-    new_pages = output.unseen("exported_pages", pages.where(within("request_day", days)), ["page_id"])
+    new_pages = output.unseen(
+        "exported_pages", pages.where(within("request_day", days)), ["page_id"]
+    )
     good = F.col("problem").isNull()
     with staged(parse_pages(new_pages).drop("payload")) as parsed:
         output.commit(

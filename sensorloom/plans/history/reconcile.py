@@ -26,7 +26,9 @@ _LOGGED = struct(
 )
 
 # Where in its source a row lies; each source fills only its own columns.
-_PLACE = struct(row_id=LONG, post_id=LONG, message_pos=INT, pull_no=INT, page_id=LONG, record_pos=INT)
+_PLACE = struct(
+    row_id=LONG, post_id=LONG, message_pos=INT, pull_no=INT, page_id=LONG, record_pos=INT
+)
 
 LOG_TABLES = {
     "messages": Table(struct(_LOGGED, copies=LONG, message_day=DATE), day_column="message_day"),
@@ -58,7 +60,11 @@ def reconcile(posts: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def write_message_log(
-    legacy: DataFrame, posts: DataFrame, pages: DataFrame, target: str, days: DayRange = HISTORY_DAYS
+    legacy: DataFrame,
+    posts: DataFrame,
+    pages: DataFrame,
+    target: str,
+    days: DayRange = HISTORY_DAYS,
 ) -> TableSet:
     """Write each message once, in a folder per day, in place of any earlier log.
 

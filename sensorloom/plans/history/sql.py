@@ -31,13 +31,15 @@ _ALL_RECORDS = f"""(
     SELECT page_id, record_pos, pull_no, request_day, r->>'DataMessageGUID' AS data_message_guid,
            {_number("SensorID", "BIGINT")} AS vendor_sensor_id,
            make_timestamp(1000000 * try_cast(
-               regexp_extract(r->>'MessageDate', '^[^(]*[(]([0-9]{{10}})', 1) AS BIGINT)) AS message_date,
+               regexp_extract(r->>'MessageDate', '^[^(]*[(]([0-9]{{10}})', 1) AS BIGINT))
+                   AS message_date,
            {_number("State", "INTEGER")} AS sensor_state,
            {_number("SignalStrength", "DOUBLE")} AS signal_strength,
            {_number("Voltage", "DOUBLE")} AS voltage, {_number("Battery", "INTEGER")} AS battery,
            r->>'Data' AS raw_data, r->>'DisplayData' AS display_data, r->>'PlotValue' AS plot_value,
            CASE WHEN json_type(r, 'MetNotificationRequirements') = 'BOOLEAN'
-                THEN (r->>'MetNotificationRequirements')::BOOLEAN END AS met_notification_requirements,
+                THEN (r->>'MetNotificationRequirements')::BOOLEAN END
+                    AS met_notification_requirements,
            {_number("GatewayID", "BIGINT")} AS gateway_id, r->>'DataValues' AS data_value,
            r->>'DataTypes' AS data_type, r->>'PlotValues' AS plot_values,
            r->>'PlotLabels' AS plot_labels
@@ -91,7 +93,8 @@ SUM_PIVOT_CELLS = f"""
 _TO_BACKFILL = f"""(
     {_MAIN_NETWORK} AND application_id IS NOT NULL AND {sql.NOT_STORED}
       AND regexp_full_match(data_message_guid, {sql.GUID_PATTERN})
-      AND data_message_guid NOT IN (SELECT lower(w.data_message_guid) FROM {ACCEPTED_MESSAGES} w))"""
+      AND data_message_guid
+          NOT IN (SELECT lower(w.data_message_guid) FROM {ACCEPTED_MESSAGES} w))"""
 
 BACKFILLED_READINGS = sql.as_stored(
     sql.split(sql.air_quality_repaired(sql.stripped(_TO_BACKFILL))), "false"
@@ -113,15 +116,18 @@ OVERLAID_PULLS = f"""
                 raw_data: o.raw_data, gateway_id: o.gateway_id}} AS base,
                CASE WHEN n.pull_no IS NULL THEN 'older' WHEN o.pull_no IS NULL THEN 'newer'
                     ELSE 'both' END AS origin
-        FROM (FROM firsts WHERE pull_no = 1) o FULL JOIN (FROM firsts WHERE pull_no = 2) n USING (guid))"""
+        FROM (FROM firsts WHERE pull_no = 1) o
+        FULL JOIN (FROM firsts WHERE pull_no = 2) n USING (guid))"""
 
 DAY_COVERAGE = f"""
     WITH days AS (
         SELECT pull_no,
-               unnest(generate_series(min(request_day), max(request_day), INTERVAL 1 DAY))::DATE AS request_day
+               unnest(generate_series(min(request_day), max(request_day), INTERVAL 1 DAY))::DATE
+                   AS request_day
         FROM history_pages GROUP BY pull_no),
     calendar AS (
-        SELECT *, unnest((SELECT list(DISTINCT network_id) FROM history_pages)) AS network_id FROM days)
+        SELECT *, unnest((SELECT list(DISTINCT network_id) FROM history_pages)) AS network_id
+        FROM days)
     SELECT pull_no, network_id, request_day, count(page_id) AS page_count,
            count(page_id) - count(records) AS bad_pages,
            coalesce(sum(len(records)), 0)::BIGINT AS record_count,
@@ -134,8 +140,10 @@ SENSOR_STANDINGS = f"""
     WITH heard AS (
         SELECT vendor_sensor_id, count(DISTINCT lower(data_message_guid)) AS guids
         FROM {_ALL_RECORDS} WHERE vendor_sensor_id IS NOT NULL GROUP BY ALL)
-    SELECT vendor_sensor_id, sensor_name, application_id, account_id, coalesce(guids, 0) AS messages,
-           CASE WHEN listed.vendor_sensor_id IS NULL THEN 'unlisted' WHEN guids IS NULL THEN 'silent'
+    SELECT vendor_sensor_id, sensor_name, application_id, account_id,
+           coalesce(guids, 0) AS messages,
+           CASE WHEN listed.vendor_sensor_id IS NULL THEN 'unlisted' WHEN guids IS NULL
+               THEN 'silent'
                 ELSE 'active' END AS standing
     FROM ({LISTED_SENSORS}) listed FULL JOIN heard USING (vendor_sensor_id)"""
 
@@ -154,7 +162,8 @@ RADIO_LINKS = f"""
     SELECT vendor_sensor_id, gateway_id, count(*) AS messages, min(signal) AS min_signal,
            avg(signal) AS mean_signal
     FROM (
-        SELECT vendor_sensor_id, gateway_id, lower(data_message_guid), max(signal_strength) AS signal
+        SELECT vendor_sensor_id, gateway_id, lower(data_message_guid),
+               max(signal_strength) AS signal
         FROM {_ALL_RECORDS}
         WHERE vendor_sensor_id IS NOT NULL AND gateway_id > 0 AND data_message_guid IS NOT NULL
         GROUP BY ALL)
@@ -164,7 +173,8 @@ RECONCILED_MESSAGES = f"""
     SELECT lower(data_message_guid) AS data_message_guid,
            count(*) FILTER (from_webhook) AS webhook_copies,
            count(*) FILTER (NOT from_webhook) AS history_copies,
-           CASE WHEN history_copies = 0 THEN 'webhook_only' WHEN webhook_copies = 0 THEN 'history_only'
+           CASE WHEN history_copies = 0 THEN 'webhook_only' WHEN webhook_copies = 0
+               THEN 'history_only'
                 WHEN count(DISTINCT [raw_data]) = 1 THEN 'same' ELSE 'different' END AS outcome
     FROM (
         SELECT data_message_guid, raw_data, true AS from_webhook FROM {TYPED_MESSAGES}

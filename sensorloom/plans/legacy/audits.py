@@ -40,10 +40,11 @@ def row_problems(messages: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+    lacks_id = F.isnull("vendor_sensor_id") | F.isnull("application_id") | F.isnull("network_id")
     problems = {
         "bad_guid": F.isnull("guid"),
         "repeated_guid": F.col("row_id") > F.col("first_row_id"),
-        "null_id": F.isnull("vendor_sensor_id") | F.isnull("application_id") | F.isnull("network_id"),
+        "null_id": lacks_id,
         "null_name": F.isnull("sensor_name"),
         "null_date": F.isnull("message_date"),
         "null_raw_data": F.isnull("raw_data"),
@@ -57,7 +58,10 @@ def order_conflicts(
     messages: DataFrame, name_prefixes: Sequence[str] = TRAILING_VALUE_PREFIXES
 ) -> DataFrame:
     """The messages whose raw data comes out differently in the two orders of the repairs."""
-    outcomes = {"strip_first": RepairOrder.STRIP_FIRST, "repair_first": RepairOrder.AIR_QUALITY_FIRST}
+    outcomes = {
+        "strip_first": RepairOrder.STRIP_FIRST,
+        "repair_first": RepairOrder.AIR_QUALITY_FIRST,
+    }
     rows = messages.where(F.col("plot_labels").isin(*PARTICLE_LABELS))
     rows = rows.withColumn("original", F.col("raw_data"))
     for name, order in outcomes.items():
@@ -77,7 +81,10 @@ def length_audit(messages: DataFrame, settings: MessageSettings = LOAD_SETTINGS)
     return (
         repair(messages, settings)
         .groupBy("application_id", *sizes)
-        .agg(F.count("*").alias("messages"), F.countDistinct("vendor_sensor_id").alias("sensor_count"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.countDistinct("vendor_sensor_id").alias("sensor_count"),
+        )
         .withColumn("aligned", F.least(*counts) == F.greatest(*counts))
     )
 

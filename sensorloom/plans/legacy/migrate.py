@@ -45,7 +45,9 @@ def bulk_normalise(
 
     Every network is kept, nothing is repaired, and any flag but ``False`` counts as pending.
     """
-    store = StarStore(messages.sparkSession, target, {**QUARANTINE_TABLES, LOAD_LOG: LOAD_LOG_TABLE})
+    store = StarStore(
+        messages.sparkSession, target, {**QUARANTINE_TABLES, LOAD_LOG: LOAD_LOG_TABLE}
+    )
     store.create(*store.star_tables)
     rows = _prepared(messages, settings, loose_flag)
     load_or_quarantine(store, rows, ["row_id"], settings, ROW_QUARANTINE)

@@ -54,7 +54,8 @@ def legacy_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_sensor_pivot_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a wide table of texts per sensor, and return their cells."""
-    return export.pivot_as_text(_messages(spark, data_dir), new_folder(spark, "pivot")).read("cells")
+    output = export.pivot_as_text(_messages(spark, data_dir), new_folder(spark, "pivot"))
+    return output.read("cells")
 
 
 def legacy_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ STRIPPED_RAW_DATA = f"""
 
 REPAIRED_AIR_QUALITY = f"""
     WITH flagged AS (
-        SELECT *, {sql.PARTICLE} AND coalesce(len(string_split(raw_data, '%7c')), 0) < 3 AS aq_malformed
+        SELECT *, {sql.PARTICLE}
+            AND coalesce(len(string_split(raw_data, '%7c')), 0) < 3 AS aq_malformed
         FROM legacy_messages)
     SELECT row_id, raw_data, data_value, data_type, aq_malformed
     FROM {sql.air_quality_repaired("flagged")}"""
@@ -60,7 +61,8 @@ TEXT_PIVOT_CELLS = f"""
 
 ROW_PROBLEMS = f"""
     WITH checked AS (
-        SELECT *, coalesce(regexp_full_match(data_message_guid, {sql.GUID_PATTERN}), false) AS well_formed,
+        SELECT *, coalesce(regexp_full_match(data_message_guid, {sql.GUID_PATTERN}), false)
+            AS well_formed,
                min(row_id) OVER (PARTITION BY lower(data_message_guid)) AS first_row_id
         FROM legacy_messages)
     FROM (
@@ -111,13 +113,15 @@ NAME_PERIODS = f"""
                sensor_key IS DISTINCT FROM lag(sensor_key) OVER (
                    PARTITION BY vendor_sensor_id ORDER BY message_date, row_id) AS renamed
         FROM legacy_messages
-        WHERE vendor_sensor_id IS NOT NULL AND sensor_name IS NOT NULL AND message_date IS NOT NULL),
+        WHERE vendor_sensor_id IS NOT NULL AND sensor_name IS NOT NULL
+            AND message_date IS NOT NULL),
     numbered AS (
         SELECT *, count(*) FILTER (renamed) OVER (
             PARTITION BY vendor_sensor_id ORDER BY message_date, row_id) AS version_no
         FROM marked)
     SELECT vendor_sensor_id, version_no, sensor_key, min(message_date) AS valid_from,
-           lead(min(message_date)) OVER (PARTITION BY vendor_sensor_id ORDER BY version_no) AS valid_to,
+           lead(min(message_date)) OVER (PARTITION BY vendor_sensor_id ORDER BY version_no)
+               AS valid_to,
            count(*) AS messages
     FROM numbered GROUP BY vendor_sensor_id, version_no, sensor_key"""
 

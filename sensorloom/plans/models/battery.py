@@ -49,7 +49,9 @@ def _current_battery_levels(readings: DataFrame, status: DataFrame) -> DataFrame
         .groupBy("sensor_id", TIME)
         .agg(F.max("battery_level").cast("double").alias("level"))
     )
-    changed_at = F.when(F.col("next_level") - F.col("level") > NEW_BATTERY_RISE, F.col(f"next_{TIME}"))
+    changed_at = F.when(
+        F.col("next_level") - F.col("level") > NEW_BATTERY_RISE, F.col(f"next_{TIME}")
+    )
     starts = (
         with_next(hour_blocks(levels, TIME), ["sensor_id"], TIME, ["level"])
         .groupBy("sensor_id")

@@ -60,7 +60,10 @@ def fault_scores(
     both = values.join(_status_symptoms(daily_health(readings, status)), SENSOR_DAY, "full")
     scores = {name: F.greatest(name, F.lit(0.0)) for name in symptoms}
     worst = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
+        *(
+            F.struct(score.alias("score"), F.lit(name).alias("name"))
+            for name, score in scores.items()
+        )
     )
     suspect = worst["score"] > threshold
     return both.select(
@@ -78,7 +81,9 @@ def _series_hours(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
     return (
         labelled.select(*READING_CONTENT, "plot_label")
         .distinct()
-        .withColumns({"value": decimal_number("plot_value"), "hour_start": period_start("message_date")})
+        .withColumns(
+            {"value": decimal_number("plot_value"), "hour_start": period_start("message_date")}
+        )
         .groupBy(*SERIES, "hour_start")
         .agg(
             F.count("*").alias("readings"),
@@ -149,7 +154,7 @@ def _status_symptoms(health: DataFrame) -> DataFrame:
         return below / F.greatest(spread, F.lit(least_spread))
 
     # A sensor's first and last day are partial by nature.
-    whole_day = (F.col("day") > F.min("day").over(sensor)) & (F.col("day") < F.max("day").over(sensor))
+    whole_day = ~F.col("day").isin(F.min("day").over(sensor), F.max("day").over(sensor))
     message_spread = F.greatest(F.col("usual_messages") * _LEAST_MESSAGE_SHARE, F.lit(1.0))
     return typical.select(
         "sensor_id",

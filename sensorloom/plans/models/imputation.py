@@ -101,7 +101,9 @@ def _with_gap_edges(grid: DataFrame) -> DataFrame:
     carried = F.try_divide(F.sum(residual * earlier).over(series), F.sum(residual**2).over(series))
     hourly_carry = F.pow(F.greatest(carried, F.lit(0.0)), 1 / usual_step)
     return (
-        grid.withColumns({"before": nearest(F.asc("hour_start")), "after": nearest(F.desc("hour_start"))})
+        grid.withColumns(
+            {"before": nearest(F.asc("hour_start")), "after": nearest(F.desc("hour_start"))}
+        )
         .withColumns(
             {
                 "since": hours_between("before.hour_start", "hour_start"),

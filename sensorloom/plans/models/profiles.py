@@ -19,7 +19,9 @@ SLOT_HOURS = 3
 SLOTS = tuple(f"from_{hour:02d}h" for hour in range(0, 24, SLOT_HOURS))
 
 CENTRES = "cluster_centres"
-CENTRE_TABLES = {CENTRES: Table(struct(cluster_id=INT, sensors=LONG, **dict.fromkeys(SLOTS, DOUBLE)))}
+CENTRE_TABLES = {
+    CENTRES: Table(struct(cluster_id=INT, sensors=LONG, **dict.fromkeys(SLOTS, DOUBLE)))
+}
 
 # k-means only finds a local optimum, so the best of several seeded runs is taken.
 RESTARTS = 10
@@ -36,7 +38,10 @@ def daily_profiles(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("value_count"),
-            *(F.avg(F.when(slot == at, F.col("value"))).alias(name) for at, name in enumerate(SLOTS)),
+            *(
+                F.avg(F.when(slot == at, F.col("value"))).alias(name)
+                for at, name in enumerate(SLOTS)
+            ),
         )
     )
     level = sum(F.col(name) for name in SLOTS) / len(SLOTS)
@@ -71,7 +76,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(SLOTS), outputCol="features").transform(profiles)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(vectors)
+        search = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed)
+        return search.setPredictionCol("cluster_id").fit(vectors)
 
     models = run_each(profiles.sparkSession, fit, range(RESTARTS)).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

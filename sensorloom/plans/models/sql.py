@@ -20,7 +20,8 @@ TEMPERATURE_FITS = f"""
                avg(y) - temperature_weight * avg(t) - solar_weight * avg(s) AS intercept
         FROM cases WHERE trains GROUP BY sensor_id
         HAVING count(*) >= 12 AND max(t) > min(t) AND max(s) > min(s) AND abs(corr(t, s)) < 0.999)
-    SELECT sensor_id, count(*) FILTER (trains) AS train_hours, count(*) FILTER (NOT trains) AS test_hours,
+    SELECT sensor_id, count(*) FILTER (trains) AS train_hours,
+           count(*) FILTER (NOT trains) AS test_hours,
            intercept, temperature_weight, solar_weight,
            sqrt(avg((y - intercept - temperature_weight * t - solar_weight * s) ** 2)
                 FILTER (NOT trains)) AS test_rmse
@@ -34,12 +35,14 @@ BATTERY_FORECASTS = f"""
         SELECT *, level - lag(level) OVER (PARTITION BY sensor_id ORDER BY message_date) AS rise
         FROM levels),
     current_battery AS (
-        SELECT *, epoch(message_date - max(message_date) OVER (PARTITION BY sensor_id)) / 86400 AS day
+        SELECT *,
+               epoch(message_date - max(message_date) OVER (PARTITION BY sensor_id)) / 86400 AS day
         FROM rises
         QUALIFY message_date >= max(message_date) FILTER (rise IS NULL OR rise > 20)
                                 OVER (PARTITION BY sensor_id))
     SELECT sensor_id, count(*) AS point_count, min(message_date) AS fitted_from,
-           CASE WHEN min(level) = max(level) THEN 0 ELSE -regr_slope(level, day) END AS drain_per_day,
+           CASE WHEN min(level) = max(level) THEN 0
+               ELSE -regr_slope(level, day) END AS drain_per_day,
            CASE WHEN drain_per_day > 0.001
                 THEN greatest(regr_intercept(level, day), 0) / drain_per_day END AS days_left
     FROM current_battery GROUP BY sensor_id HAVING count(*) >= 10"""

@@ -37,7 +37,9 @@ def temperature_fits(
     Rooms whose training hours do not determine both weights are left out.
     """
     weather = require(hourly_weather(polls, FEATURES, station), *FEATURES)
-    cases = lookup(hourly_means(readings, plot_labels, ["Celsius"]), weather, ["hour_start"], "inner")
+    cases = lookup(
+        hourly_means(readings, plot_labels, ["Celsius"]), weather, ["hour_start"], "inner"
+    )
     trains = F.col("hour_start") < moment(test_from)
     overlap = correlation(*(F.when(trains, F.col(name)) for name in FEATURES), _ROUNDING_NOISE)
     test_error = F.when(~trains, F.col("mean_value") - F.col("fitted"))

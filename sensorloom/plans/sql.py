@@ -19,7 +19,8 @@ def decimal(text: str) -> str:
 
 def whole(text: str, data_type: str = "INTEGER", pattern: str = "-?[0-9]+") -> str:
     """The text as a whole number if it matches the pattern and fits the type."""
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
+        THEN try_cast({text} AS {data_type}) END"""
 
 
 def vendor_id(text: str) -> str:
@@ -31,7 +32,8 @@ def timestamp(text: str, separator: str = " ") -> str:
     """The text as a timestamp if writing that timestamp out again gives the same text."""
     layout = f"'%Y-%m-%d{separator}%H:%M:%S'"
     parsed = f"try_strptime({text}, {layout})"
-    return f"CASE WHEN strftime({parsed}, {layout}) = {text} AND year({parsed}) > 0 THEN {parsed} END"
+    return f"""CASE WHEN strftime({parsed}, {layout}) = {text} AND year({parsed}) > 0
+        THEN {parsed} END"""
 
 
 def pieces(text: str) -> str:
@@ -110,7 +112,8 @@ def documents(table: str) -> str:
         SELECT *, CASE WHEN json_valid(payload) THEN payload ELSE array_to_string(list_transform(
             regexp_extract_all(payload, $$(?s)"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[^"']+|.$$),
             lambda token: CASE WHEN token LIKE $$'%'$$
-                THEN '"' || replace(regexp_replace(token[2:-2], '\\?"', '\\"', 'g'), $$\'$$, $$'$$) || '"'
+                THEN '"' || replace(regexp_replace(token[2:-2], '\\?"', '\\"', 'g'), $$\'$$, $$'$$)
+                    || '"'
                 ELSE token END), '') END AS requoted
         FROM {table}))"""
 
@@ -119,12 +122,14 @@ def linked_members(pairs: str) -> str:
     """Common table expressions ending in ``grouped``: each (member, link) with its group's id."""
     return f"""
     WITH RECURSIVE pairs(member, link) AS ({pairs}),
-    neighbours AS (SELECT DISTINCT a.member, b.member AS other FROM pairs a JOIN pairs b USING (link)),
+    neighbours
+        AS (SELECT DISTINCT a.member, b.member AS other FROM pairs a JOIN pairs b USING (link)),
     reach(member, other) AS (
         FROM neighbours
         UNION SELECT r.member, n.other FROM reach r JOIN neighbours n ON n.member = r.other),
     grouped AS (
-        FROM pairs JOIN (SELECT member, min(other) AS group_id FROM reach GROUP BY 1) USING (member))"""
+        FROM pairs
+        JOIN (SELECT member, min(other) AS group_id FROM reach GROUP BY 1) USING (member))"""
 
 
 STRICT_FLAG = "CASE pending_change WHEN 'True' THEN true WHEN 'False' THEN false END"
@@ -141,11 +146,13 @@ USABLE_POLLS = f"(FROM {TIMED_POLLS} WHERE poll_time IS NOT NULL AND value IS NO
 SITE_POLLS = f"(FROM {USABLE_POLLS} WHERE device_guid = '5E1F0C7A9B3D4E26A8C4D07B61F3E952')"
 
 NUMERIC_VALUES = f"""(
-    FROM (SELECT *, {decimal("plot_value")} AS value FROM readings JOIN plot_labels USING (plot_label_id))
+    FROM (SELECT *, {decimal("plot_value")} AS value FROM readings
+        JOIN plot_labels USING (plot_label_id))
     WHERE value IS NOT NULL)"""
 
 DISTINCT_VALUES = f"""(
-    SELECT * EXCLUDE (reading_id), min(reading_id) AS reading_id FROM {NUMERIC_VALUES} GROUP BY ALL)"""
+    SELECT * EXCLUDE (reading_id), min(reading_id) AS reading_id
+    FROM {NUMERIC_VALUES} GROUP BY ALL)"""
 
 MATCHED_STATUS = """(
     SELECT reading_id, data_message_guid, sensor_id, message_date, battery_level, pending_change,

@@ -39,7 +39,9 @@ def load_tables(store: StarStore, source: Frames) -> None:
     if missing := [name for name in store.star_tables if not store.exists(name)]:
         raise ValueError(f"create the tables before loading them; missing: {missing}")
     numbered = {name: numbered_rows(source["sensors"], name) for name in NUMBERED_DIMENSIONS}
-    store.commit(replace=numbered | {named.table: source[named.table] for named in NAMED_DIMENSIONS})
+    store.commit(
+        replace=numbered | {named.table: source[named.table] for named in NAMED_DIMENSIONS}
+    )
 
     sound = F.isnull("reason")
     readings = _with_missing_parent(store, source["readings"], "readings")

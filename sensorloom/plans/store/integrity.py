@@ -47,7 +47,9 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         found = twins(tables[dimension.table], dimension)
         return _listed(found, dimension.table, dimension.id_column, {"twin_name": F.lit(True)})
 
-    children = [name for name in ("sensors", "readings") if FOREIGN_KEYS[name].keys() <= set(tables)]
+    children = [
+        name for name in ("sensors", "readings") if FOREIGN_KEYS[name].keys() <= set(tables)
+    ]
     nameless = {"null_name": F.col("sensor_name").isNull()}
     statuses = {name: rows for name, rows in tables.items() if name not in REQUIRED_COLUMNS}
     return union_all(

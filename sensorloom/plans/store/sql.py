@@ -14,7 +14,8 @@ def _derived_guid(namespace: str, key: str) -> str:
 
 def _with_twins(table: str, id_column: str, name: str) -> str:
     return f"""(
-    SELECT {id_column} AS id, min({id_column}) OVER alike AS kept_id, count(*) OVER alike AS namesakes
+    SELECT {id_column} AS id, min({id_column}) OVER alike AS kept_id,
+           count(*) OVER alike AS namesakes
     FROM {table} WHERE {name} IS NOT NULL WINDOW alike AS (PARTITION BY {sql.name_key(name)}))"""
 
 
@@ -23,7 +24,8 @@ _TYPE_TWINS = _with_twins("data_types", "data_type_id", "data_type")
 _LABEL_TWINS = _with_twins("plot_labels", "plot_label_id", "plot_label")
 
 _NAMED_READINGS = """
-    SELECT reading_id, sensor_name, message_date, raw_data, data_value, data_type, plot_value, plot_label
+    SELECT reading_id, sensor_name, message_date, raw_data, data_value, data_type, plot_value,
+           plot_label
     FROM readings JOIN sensors USING (sensor_id) JOIN data_types USING (data_type_id)
     JOIN plot_labels USING (plot_label_id)"""
 
@@ -40,8 +42,10 @@ SURPLUS_COPIES = f"""
 READINGS_WITHOUT_COPIES = f"""
     SELECT *, (
         SELECT count(*) FROM reading_status s
-        WHERE s.reading_id = r.reading_id AND s.data_message_guid = r.data_message_guid) AS status_rows
-    FROM (FROM readings QUALIFY row_number() OVER (PARTITION BY {_CONTENT} ORDER BY reading_id) = 1) r"""
+        WHERE s.reading_id = r.reading_id
+            AND s.data_message_guid = r.data_message_guid) AS status_rows
+    FROM (FROM readings
+        QUALIFY row_number() OVER (PARTITION BY {_CONTENT} ORDER BY reading_id) = 1) r"""
 
 RESOLVED_SENSORS = f"""
     WITH incoming AS (
@@ -55,7 +59,8 @@ RESOLVED_SENSORS = f"""
     SELECT sensor_key, coalesce(existing_id, {_derived_guid("sensors", "sensor_key")}) AS sensor_id,
            existing_id, sensor_name, application_id, network_id
     FROM candidates WHERE sensor_key IN (SELECT sensor_key FROM incoming)
-    QUALIFY row_number() OVER (PARTITION BY sensor_key ORDER BY existing_id NULLS LAST, row_id) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY sensor_key ORDER BY existing_id NULLS LAST,
+        row_id) = 1"""
 
 
 def _resolved_terms(dimension: str, packed: str) -> str:
@@ -63,7 +68,8 @@ def _resolved_terms(dimension: str, packed: str) -> str:
     WITH incoming AS (
         SELECT *, {sql.name_key("term_name")} AS term_key
         FROM (
-            SELECT row_id, left(unnest(terms), 20) AS term_name, generate_subscripts(terms, 1) AS place
+            SELECT row_id, left(unnest(terms), 20) AS term_name,
+                   generate_subscripts(terms, 1) AS place
             FROM (SELECT row_id, {sql.pieces(packed)} AS terms FROM legacy_messages))),
     candidates AS (
         FROM incoming
@@ -80,7 +86,8 @@ def _resolved_terms(dimension: str, packed: str) -> str:
 
 
 RESOLVED_TERMS = f"""
-    {_resolved_terms("data_type", "data_type")} UNION ALL {_resolved_terms("plot_label", "plot_labels")}"""
+    {_resolved_terms("data_type", "data_type")}
+    UNION ALL {_resolved_terms("plot_label", "plot_labels")}"""
 
 NETWORKS_AND_APPLICATIONS = """
     SELECT dimension, dimension_id, NOT bool_or(is_stored) AS created,
@@ -124,7 +131,8 @@ CASCADED_DELETIONS = """
     GROUP BY ALL"""
 
 SENSORS_AFTER_RENUMBERING = """
-    SELECT * REPLACE (if(application_id = 202, 201, application_id) AS application_id) FROM sensors"""
+    SELECT * REPLACE (if(application_id = 202, 201, application_id) AS application_id)
+    FROM sensors"""
 
 IDS_AFTER_TWIN_MERGE = f"""
     SELECT reading_id, coalesce(s.kept_id, r.sensor_id) AS sensor_id,
@@ -146,7 +154,8 @@ ROW_COUNTS_BY_PHASE = f"""
         UNION ALL SELECT 'plot_labels', count(*) FROM plot_labels
         UNION ALL SELECT 'readings', count(*) FROM loaded
         UNION ALL
-        SELECT unnest(['signal_status', 'battery_status', 'pending_changes', 'sensor_voltage']), count(*)
+        SELECT unnest(['signal_status', 'battery_status', 'pending_changes', 'sensor_voltage']),
+               count(*)
         FROM reading_status SEMI JOIN loaded USING (reading_id, data_message_guid))
     SELECT unnest(['created', 'loaded', 'emptied', 'dropped']) AS phase, table_name,
            unnest([0, size, 0, NULL]) AS row_count
@@ -156,5 +165,6 @@ MESSAGE_STATUS = f"""
     SELECT data_message_guid, count(*) AS status_rows, max(s.signal_strength) AS signal_strength,
            max(s.battery_level) AS battery_level, max(s.pending_change) AS pending_change,
            max(s.voltage) AS voltage,
-           count(DISTINCT (s.signal_strength, s.battery_level, s.pending_change, s.voltage)) = 1 AS uniform
+           count(DISTINCT (s.signal_strength, s.battery_level, s.pending_change, s.voltage)) = 1
+               AS uniform
     FROM {sql.MATCHED_STATUS} s GROUP BY ALL"""

@@ -12,7 +12,7 @@ from sensorloom.sources.weather import timed_polls, usable_polls
 
 # Winds that cancel out to a mean vector shorter than this have no direction.
 _SHORTEST_WIND_VECTOR = 1e-6
-# Directions this close below 360 degrees are north, put there by rounding.
+# Directions this close to north are north; rounding must not turn 0 into nearly 360.
 _NORTH_TOLERANCE = 1e-9
 
 
@@ -67,7 +67,7 @@ def mean_direction(degrees: Column) -> Column:
     """An aggregate: the direction of the mean unit vector, so that 340 and 40 give 10."""
     east, north = F.avg(F.sin(F.radians(degrees))), F.avg(F.cos(F.radians(degrees)))
     signed = F.degrees(F.atan2(east, north))
-    compass = F.when(signed < -_NORTH_TOLERANCE, signed + 360).when(signed > 0, signed).otherwise(0.0)
+    compass = F.when(F.abs(signed) < _NORTH_TOLERANCE, 0.0).otherwise(F.pmod(signed, 360))
     return F.when(F.hypot(east, north) >= _SHORTEST_WIND_VECTOR, compass)
 
 

@@ -14,7 +14,8 @@ HOURLY_WIDE = f"""
         WHERE metric IN {_METRICS} AND poll_time >= '2021-03-01' AND poll_time < '2021-09-08'),
     spans AS (
         SELECT device_guid,
-               unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+               unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+                   AS hour_start
         FROM polls GROUP BY device_guid, metric)
     SELECT device_guid, hour_start, {_METRIC_MEANS}
     FROM (SELECT DISTINCT * FROM spans) LEFT JOIN polls USING (device_guid, hour_start)
@@ -24,13 +25,15 @@ HOURLY_MEANS_AFTER_MERGE = f"""
     SELECT device_guid, metric, date_trunc('hour', poll_time) AS hour_start, count(*) AS poll_count,
            avg(value) AS mean_value,
            CASE WHEN max(request_day) < '2021-09-07' THEN 'kept'
-                WHEN min(request_day) >= '2021-09-07' THEN 'inserted' ELSE 'updated' END AS merge_action
+                WHEN min(request_day) >= '2021-09-07' THEN 'inserted'
+                    ELSE 'updated' END AS merge_action
     FROM {sql.USABLE_POLLS} GROUP BY ALL"""
 
 REQUEST_COVERAGE = f"""
     WITH days AS (
         SELECT device_guid,
-               unnest(generate_series(min(request_day), max(request_day), INTERVAL 1 DAY))::DATE AS request_day
+               unnest(generate_series(min(request_day), max(request_day), INTERVAL 1 DAY))::DATE
+                   AS request_day
         FROM weather_polls GROUP BY device_guid)
     SELECT device_guid, metric, request_day, count(rec_id) AS polls,
            count(value) FILTER (poll_time::DATE = request_day) AS usable_polls, polls = 0 AS missing

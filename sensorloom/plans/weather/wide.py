@@ -28,7 +28,9 @@ HOURLY_WIDE_TABLES = {
 }
 
 
-def hourly_wide(polls: DataFrame, days: DayRange = WEATHER_DAYS, period_minutes: int = 60) -> DataFrame:
+def hourly_wide(
+    polls: DataFrame, days: DayRange = WEATHER_DAYS, period_minutes: int = 60
+) -> DataFrame:
     """One row of plain means per station and period, with a column per metric.
 
     Each metric spans the periods from its first poll to its last, empty ones included. A period
@@ -41,7 +43,9 @@ def hourly_wide(polls: DataFrame, days: DayRange = WEATHER_DAYS, period_minutes:
     wanted = polls.where(F.col("metric").isin(*WEATHER_METRICS) & in_range)
     timed = require(timed_polls(wanted), "poll_time")
     # One shuffle by station serves both the gap filling and the spreading.
-    means = period_means(timed, series, "poll_time", "value", period_minutes).repartition("device_guid")
+    means = period_means(timed, series, "poll_time", "value", period_minutes).repartition(
+        "device_guid"
+    )
     grid = fill_periods(means, series, "hour_start", period_minutes)
     columns = {metric: metric for metric in WEATHER_METRICS}
     return spread(grid, ["device_guid", "hour_start"], "metric", "mean_value", columns)

@@ -6,7 +6,8 @@ from sensorloom.plans import sql
 
 USABLE_POSTS = f"""(
     FROM {sql.documents("webhook_posts")}
-    WHERE json_type(doc, 'gatewayMessage') = 'OBJECT' AND json_type(doc, 'sensorMessages') = 'ARRAY')"""
+    WHERE json_type(doc, 'gatewayMessage') = 'OBJECT'
+        AND json_type(doc, 'sensorMessages') = 'ARRAY')"""
 
 _MESSAGE_TEXTS = f"""(
     SELECT post_id, received_at, gateway_id, (place - 1)::INTEGER AS message_pos,
@@ -19,7 +20,8 @@ _MESSAGE_TEXTS = f"""(
            m->>'batteryLevel' AS battery_level, m->>'signalStrength' AS signal_strength,
            m->>'pendingChange' AS pending_change, m->>'voltage' AS voltage
     FROM (
-        SELECT * EXCLUDE (messages), unnest(messages) AS m, generate_subscripts(messages, 1) AS place
+        SELECT * EXCLUDE (messages), unnest(messages) AS m,
+               generate_subscripts(messages, 1) AS place
         FROM (
             SELECT post_id, received_at, doc->>'$.gatewayMessage.gatewayID' AS gateway_id,
                    json_extract(doc, '$.sensorMessages[*]') AS messages
@@ -43,15 +45,18 @@ RAW_SENSOR_MESSAGES = f"SELECT * EXCLUDE (received_at, gateway_id) FROM {_MESSAG
 POST_VERDICTS = f"""
     WITH kept AS (
         SELECT post_id, count(*) AS kept_count,
-               bool_or(regexp_full_match(data_message_guid, {sql.GUID_PATTERN}) IS NOT TRUE) AS bad_guid,
+               bool_or(regexp_full_match(data_message_guid, {sql.GUID_PATTERN}) IS NOT TRUE)
+                   AS bad_guid,
                bool_or(message_date IS NULL) AS bad_date, bool_or(sensor_name IS NULL) AS no_name,
                bool_or(application_id IS NULL) AS bad_application
         FROM {TYPED_MESSAGES} WHERE network_id = '4100' GROUP BY post_id),
     shapes AS (
         SELECT post_id, json_array_length(doc, 'sensorMessages') AS messages,
                CASE WHEN doc IS NULL THEN 'not_json'
-                    WHEN json_type(doc, 'gatewayMessage') IS DISTINCT FROM 'OBJECT' THEN 'no_gateway'
-                    WHEN json_type(doc, 'sensorMessages') IS DISTINCT FROM 'ARRAY' THEN 'no_messages'
+                    WHEN json_type(doc, 'gatewayMessage') IS DISTINCT
+                    FROM 'OBJECT' THEN 'no_gateway'
+                    WHEN json_type(doc, 'sensorMessages') IS DISTINCT
+                    FROM 'ARRAY' THEN 'no_messages'
                END AS fault
         FROM {sql.documents("webhook_posts")})
     SELECT post_id,
@@ -83,7 +88,8 @@ POST_CELLS = f"""
                 'batteryLevel', 'date', 'count', 'signalStrength', 'pendingChange'] AS fields
         FROM posts
         UNION ALL
-        SELECT post_id, concat_ws('_', 'sensorMessages', nullif(generate_subscripts(messages, 1) - 1, 0)),
+        SELECT post_id,
+               concat_ws('_', 'sensorMessages', nullif(generate_subscripts(messages, 1) - 1, 0)),
                unnest(messages),
                ['sensorID', 'sensorName', 'applicationID', 'networkID', 'dataMessageGUID', 'state',
                 'messageDate', 'rawData', 'dataType', 'dataValue', 'plotValues', 'plotLabels',
@@ -98,12 +104,14 @@ GATEWAY_LOG = f"""
            g->>'gatewayName' AS gateway_name,
            {sql.whole("(g->>'accountID')", "BIGINT")} AS account_id,
            {sql.whole("(g->>'networkID')", "BIGINT")} AS network_id,
-           {sql.whole("(g->>'messageType')")} AS message_type, {sql.whole("(g->>'power')")} AS power,
+           {sql.whole("(g->>'messageType')")} AS message_type,
+           {sql.whole("(g->>'power')")} AS power,
            {sql.whole("(g->>'batteryLevel')")} AS battery_level,
            {sql.timestamp("(g->>'date')")} AS gateway_date,
            {sql.whole("(g->>'count')")} AS announced_count,
            {sql.whole("(g->>'signalStrength')")} AS signal_strength,
-           CASE g->>'pendingChange' WHEN 'True' THEN true WHEN 'False' THEN false END AS pending_change,
+           CASE g->>'pendingChange' WHEN 'True' THEN true WHEN 'False'
+               THEN false END AS pending_change,
            message_count, message_count = announced_count AS count_matches
     FROM (
         SELECT post_id, doc->'gatewayMessage' AS g,
@@ -112,7 +120,8 @@ GATEWAY_LOG = f"""
 
 DAILY_DELIVERY_LAGS = f"""
     SELECT gateway_id, received_at::DATE AS received_day, count(*) AS messages,
-           count(*) FILTER (lag > 3600) AS late_messages, count(*) FILTER (lag < 0) AS future_messages,
+           count(*) FILTER (lag > 3600) AS late_messages,
+           count(*) FILTER (lag < 0) AS future_messages,
            median(lag)::DOUBLE AS median_lag, max(lag) AS max_lag
     FROM (
         SELECT *, date_diff('second', message_date, date_trunc('second', received_at)) AS lag

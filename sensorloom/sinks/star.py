@@ -117,7 +117,9 @@ class StarStore(TableSet):
         """
         if not self.paths("readings"):
             sensors = read_table(self.spark, data_dir, "sensors")
-            self.commit(replace={name: numbered_rows(sensors, name) for name in NUMBERED_DIMENSIONS})
+            self.commit(
+                replace={name: numbered_rows(sensors, name) for name in NUMBERED_DIMENSIONS}
+            )
             sources = {name: name for name in STORED_TABLES}
             if not joint_status:
                 sources |= dict.fromkeys(STATUS_TABLES, sources.pop(JOINT_STATUS))

@@ -33,7 +33,7 @@ WIDE_TABLES = Table(
     rebalance=False,
 )
 
-CELLS_PER_PART = 5_000_000
+CELLS_PER_PART = 1_000_000
 
 
 def wide_table_lines(

@@ -41,5 +41,7 @@ def _field(document: Column, field: StructField) -> Column:
     if not isinstance(field.dataType, ArrayType):
         return document[field.name]
     loose = F.from_json("payload", struct(**{field.name: ArrayType(TEXT)}), _OPTIONS)[field.name]
-    elements = F.transform(loose, lambda text: F.from_json(text, field.dataType.elementType, _OPTIONS))
+    elements = F.transform(
+        loose, lambda text: F.from_json(text, field.dataType.elementType, _OPTIONS)
+    )
     return F.coalesce(document[field.name], F.when(document.isNotNull(), elements))

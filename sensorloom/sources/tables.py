@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.runtime import files
 from sensorloom.schemas import INPUT_TABLES
 
 STORED_TABLES = ("sensors", "data_types", "plot_labels", "readings", "reading_status")
 
+_PAYLOAD_TABLES = ("webhook_posts", "history_pages")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies; it may be one file or a folder of files."""
@@ -15,8 +18,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema.
+
+    Payloads are few but costly rows, so a lone file of them is often a single row group that one
+    task would have to parse. Such a file is dealt out over all cores; a folder of files never is.
+    """
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    rows = spark.read.schema(schema).parquet(path)
+    if name in _PAYLOAD_TABLES and not files.is_folder(spark, path):
+        return rows.repartition(spark.sparkContext.defaultParallelism, schema.names[0])
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -16,7 +16,9 @@ from sensorloom.sources.csv_files import read_csv
 
 def timed_polls(polls: DataFrame) -> DataFrame:
     """Every poll with ``poll_time`` and ``value``, which are null where they are unusable."""
-    return polls.withColumns({"poll_time": iso_time("poll_time_stamp"), "value": finite("var_value")})
+    return polls.withColumns(
+        {"poll_time": iso_time("poll_time_stamp"), "value": finite("var_value")}
+    )
 
 
 def usable_polls(polls: DataFrame) -> DataFrame:

@@ -14,7 +14,18 @@ from sensorloom.operators.dedupe import first_per_key, last_per_key
 from sensorloom.operators.frames import on_network, require
 from sensorloom.operators.packed import split_rows
 from sensorloom.runtime.scratch import staged
-from sensorloom.schemas import BOOLEAN, DATE, DOUBLE, GUID, INT, LONG, TEXT, TIMESTAMP, struct, texts
+from sensorloom.schemas import (
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    GUID,
+    INT,
+    LONG,
+    TEXT,
+    TIMESTAMP,
+    struct,
+    texts,
+)
 from sensorloom.settings import MAIN_NETWORK
 from sensorloom.sinks.table_set import Load, Table, TableSet
 from sensorloom.sinks.upsert import upsert

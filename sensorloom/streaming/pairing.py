@@ -67,6 +67,11 @@ def append_pairs(
         old_indoor = tables.read("indoor", days=days_in_reach(new_outdoor, "poll_time"))
         old_outdoor = tables.read("outdoor", days=days_in_reach(new_indoor, "message_date"))
         found = union_all(
-            [pairs(new_indoor, union_all([old_outdoor, new_outdoor])), pairs(old_indoor, new_outdoor)]
+            [
+                pairs(new_indoor, union_all([old_outdoor, new_outdoor])),
+                pairs(old_indoor, new_outdoor),
+            ]
+        )
+        tables.commit(
+            append={PAIRS: found, "indoor": new_indoor, "outdoor": new_outdoor}, load=load
         )
-        tables.commit(append={PAIRS: found, "indoor": new_indoor, "outdoor": new_outdoor}, load=load)

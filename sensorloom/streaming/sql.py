@@ -18,7 +18,8 @@ SENSOR_STATES = f"""
            battery_level, signal_strength, voltage, pending_change
     FROM {TYPED_MESSAGES} WHERE vendor_sensor_id IS NOT NULL AND message_date IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY vendor_sensor_id ORDER BY message_date DESC, post_id DESC, message_pos DESC) = 1"""
+        PARTITION BY vendor_sensor_id ORDER BY message_date DESC, post_id DESC,
+        message_pos DESC) = 1"""
 
 HOURLY_MEASURANDS = f"""
     WITH firsts AS (

@@ -25,8 +25,29 @@ PIECES = [
     *("1", "20", "20.0", "-3.5", "5.22857142857143", "", " 7", "1e3", "NaN", "1,5", "7\n", ".5"),
     *("a%2Cb", "🙂" * 11, "Humidity", "Celsius", " celsius ", "AVeryLongLabelThatIsCutShort"),
 ]
-NUMBER_TEXTS = ["5", "-5", "007", "2.5", "", " 5", "5\n", "+5", "1e3", "NaN", "9" * 12, "9" * 20, None]
-DATE_TEXTS = ["2021-09-31 00:00:00", "2021-9-1 0:0:0", "2021-09-01T00:00:00", "2021-09-01", "", None]
+NUMBER_TEXTS = [
+    "5",
+    "-5",
+    "007",
+    "2.5",
+    "",
+    " 5",
+    "5\n",
+    "+5",
+    "1e3",
+    "NaN",
+    "9" * 12,
+    "9" * 20,
+    None,
+]
+DATE_TEXTS = [
+    "2021-09-31 00:00:00",
+    "2021-9-1 0:0:0",
+    "2021-09-01T00:00:00",
+    "2021-09-01",
+    "",
+    None,
+]
 FLAGS = ["True", "False", "true", "maybe", "", None]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
 LABELS = ["Humidity", "Celsius", "Lux", "Motion", "CO2", "DewPoint", "PM2.5", "celsius", ""]
@@ -37,8 +58,12 @@ class _Dice(Random):
         return self.choice(odd) if self.random() < share else usual
 
     def packed(self) -> str | None:
-        parts = [self.choice(PIECES) + self.choice(["%2c", "|", "%7c"]) for _ in range(self.randrange(4))]
-        return self.mostly("".join(parts) + self.choice(PIECES), [None, "", "1%7c2%7c3%7c0", "1%7c2"], 0.3)
+        parts = [
+            self.choice(PIECES) + self.choice(["%2c", "|", "%7c"]) for _ in range(self.randrange(4))
+        ]
+        return self.mostly(
+            "".join(parts) + self.choice(PIECES), [None, "", "1%7c2%7c3%7c0", "1%7c2"], 0.3
+        )
 
     def packed_labels(self) -> str | None:
         return self.mostly(self.packed(), [*PARTICLE_LABELS, "Humidity|Celsius"], 0.5)
@@ -82,7 +107,14 @@ def write_awkward_tables(folder: str, seed: int = 0) -> None:
         logon_events=[_logon(dice, number) for number in range(400)],
         ip_allowlist=[
             {"ip_address": address}
-            for address in ("10.0.0.1", "10.0.0.1", "10.0.1.* ", "10.*.*.*", "<LOCAL machine>", None)
+            for address in (
+                "10.0.0.1",
+                "10.0.0.1",
+                "10.0.1.* ",
+                "10.*.*.*",
+                "<LOCAL machine>",
+                None,
+            )
         ],
     )
 
@@ -140,7 +172,13 @@ def _page(dice: _Dice, page_id: int) -> dict:
             PlotLabels=dice.packed_labels(),
             **{name: dice.packed() for name in ("Data", "DataValues", "PlotValues")},
         )
-        odd_dates = [None, "", "/Date(-1630454400000)/", "/Date(1630454400123+0100)/", "(x)(1630454400)"]
+        odd_dates = [
+            None,
+            "",
+            "/Date(-1630454400000)/",
+            "/Date(1630454400123+0100)/",
+            "(x)(1630454400)",
+        ]
         fields["MessageDate"] = dice.mostly(fields["MessageDate"], odd_dates)
         return dice.mostly(fields, [None, 5, {}], 0.04)
 
@@ -173,7 +211,9 @@ def _device_lists(dice: _Dice) -> list[dict]:
 
     kinds = [("SensorList", sensor), ("GatewayList", gateway), ("sensorlist", sensor)] * 4
     return [
-        rows.list_page(number, endpoint, [entry() for _ in range(20)], http_status=dice.mostly(200, [429]))
+        rows.list_page(
+            number, endpoint, [entry() for _ in range(20)], http_status=dice.mostly(200, [429])
+        )
         for number, (endpoint, entry) in enumerate(kinds)
     ]
 
@@ -199,7 +239,9 @@ def _legacy_row(dice: _Dice, row_id: int) -> dict:
 
 def _sensors(dice: _Dice) -> list[dict]:
     return [
-        rows.sensor(f"s{number}", name, application_id=204 + number % 3, network_id=dice.choice([9, 4100]))
+        rows.sensor(
+            f"s{number}", name, application_id=204 + number % 3, network_id=dice.choice([9, 4100])
+        )
         for number, name in enumerate(["HALL", "Hall ", None, None, "café 東 🙂", "", " ", "a\r\nb"])
     ]
 
@@ -207,7 +249,9 @@ def _sensors(dice: _Dice) -> list[dict]:
 def _readings(dice: _Dice) -> list[dict]:
     usual_values = {
         "Humidity": lambda hour: dice.mostly([35, 40, 50, 60, 61.5][int(hour / 9) % 5], [39.9, 99]),
-        "Celsius": lambda hour: dice.mostly(dice.choice(["20", "20.0"]), [dice.uniform(-5, 30)], hour % 50 / 50),
+        "Celsius": lambda hour: dice.mostly(
+            dice.choice(["20", "20.0"]), [dice.uniform(-5, 30)], hour % 50 / 50
+        ),
         "Motion": lambda hour: dice.choice(["1", "1", "0", "1.0"]),
         "CO2": lambda hour: dice.randrange(400, 1700, 100),
     }
@@ -223,7 +267,9 @@ def _readings(dice: _Dice) -> list[dict]:
                 label,
                 time,
                 dice.mostly(value, PIECES, 0.05),
-                data_message_guid=dice.mostly(guid(2000 + number), [guid(number % 60).upper()], 0.05),
+                data_message_guid=dice.mostly(
+                    guid(2000 + number), [guid(number % 60).upper()], 0.05
+                ),
                 data_type_id=dice.mostly("type-1", ["type-0", "TYPE-1"]),
                 plot_label_id=dice.mostly(f"label-{label}", ["Twin", "unknown"], 0.03),
             )
@@ -267,6 +313,15 @@ def _polls(dice: _Dice) -> list[dict]:
 
 
 def _logon(dice: _Dice, logon_id: int) -> dict:
-    odd = [None, "", " ", "<local MACHINE>", "10.0.0.1 ", " 10.0.0.1", "10.0.1.", "10.0.1.2222222222.7"]
+    odd = [
+        None,
+        "",
+        " ",
+        "<local MACHINE>",
+        "10.0.0.1 ",
+        " 10.0.0.1",
+        "10.0.1.",
+        "10.0.1.2222222222.7",
+    ]
     host = dice.mostly(f"10.0.{dice.randrange(3)}.{dice.randrange(30)}", odd, 0.3)
     return {"logon_id": logon_id, "logon_at": dice.time(), "client_host": host}

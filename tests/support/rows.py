@@ -74,13 +74,19 @@ def message(number: int, **changes: object) -> dict:
     }
 
 
-def post(post_id: int, messages: list, received_at: datetime | None = None, **gateway: object) -> dict:
+def post(
+    post_id: int, messages: list, received_at: datetime | None = None, **gateway: object
+) -> dict:
     """A webhook post that relays the messages."""
     halves = {
         "gatewayMessage": {"gatewayID": "50", "count": str(len(messages)), **gateway},
         "sensorMessages": messages,
     }
-    return {"post_id": post_id, "received_at": received_at or at(post_id), "payload": json.dumps(halves)}
+    return {
+        "post_id": post_id,
+        "received_at": received_at or at(post_id),
+        "payload": json.dumps(halves),
+    }
 
 
 def record(number: int, **changes: object) -> dict:
@@ -123,7 +129,12 @@ def page(page_id: int, records: object, **changes: object) -> dict:
 def list_page(list_page_id: int, endpoint: str, entries: list, **changes: object) -> dict:
     """A page of the sensor or gateway list."""
     payload = json.dumps({"Method": endpoint, "Result": entries})
-    row = {"list_page_id": list_page_id, "endpoint": endpoint, "http_status": 200, "payload": payload}
+    row = {
+        "list_page_id": list_page_id,
+        "endpoint": endpoint,
+        "http_status": 200,
+        "payload": payload,
+    }
     return row | changes
 
 
@@ -161,7 +172,12 @@ def legacy_row(row_id: int, **changes: object) -> dict:
 
 def sensor(sensor_id: str, name: str | None, **changes: object) -> dict:
     """A stored sensor."""
-    row = {"sensor_id": sensor_id, "application_id": 201, "network_id": MAIN_NETWORK, "sensor_name": name}
+    row = {
+        "sensor_id": sensor_id,
+        "application_id": 201,
+        "network_id": MAIN_NETWORK,
+        "sensor_name": name,
+    }
     return row | changes
 
 

@@ -138,7 +138,12 @@ def test_the_life_of_a_store(spark, run, target, tmp_path):
     run("ingest-posts --data @ --network 9 --name-prefixes Hal")
     assert rows_of(readings().where("measurand_pos IS NOT NULL"), "raw_data") == [("",), ("1",)]
 
-    for command in ("delete-duplicates", "merge-twins", "renumber networks 4100 1", "compact-store"):
+    for command in (
+        "delete-duplicates",
+        "merge-twins",
+        "renumber networks 4100 1",
+        "compact-store",
+    ):
         run(command)
     assert readings().count() == 62
     assert "/sensors/load=" in run("list-unused")
@@ -168,6 +173,13 @@ def test_forecasting_from_a_saved_model(spark, run, data_dir, tmp_path):
     assert spark.read.parquet(forecasts).count() == 7
 
 
+def test_counting_from_stored_sketches(spark, run, target):
+    run("sketch-days --data @")
+    days = "--from-day 2021-09-02 --until-day 2021-09-09"
+    counts = run(f"count-distinct --sketches {target} {days}").split()[1]
+    assert rows_of(spark.read.parquet(counts), "approx_messages") == [(6,), (6,)]
+
+
 def test_a_missing_input_is_named(run):
     with pytest.raises(SystemExit, match="reads webhook_posts"):
         run("archive-posts")

@@ -34,7 +34,9 @@ def crowded_dir(tmp_path_factory):
         sensors=(rows.sensor(f"s{number}", "") for number in range(3000)),
         plot_labels=rows.labels("Lux"),
         readings=(
-            rows.reading(f"s{dice.randrange(3100)}", "Lux", at(seconds=4 * n), dice.expovariate(0.01))
+            rows.reading(
+                f"s{dice.randrange(3100)}", "Lux", at(seconds=4 * n), dice.expovariate(0.01)
+            )
             for n in range(60_000)
         ),
     )
@@ -50,11 +52,15 @@ def close_count(true_count):
 
 
 def test_heavy_addresses(spark, data_dir):
-    exact = Counter(address for (address,) in sql_rows(f"SELECT client_ip FROM {BLOCKED_LOGONS}", data_dir))
+    exact = Counter(
+        address for (address,) in sql_rows(f"SELECT client_ip FROM {BLOCKED_LOGONS}", data_dir)
+    )
     total = exact.total()
     reported = rows_of(access.approx_top_blocked_addresses(spark, data_dir))
 
-    assert {address for address in exact if exact[address] > 0.01 * total} <= {row[0] for row in reported}
+    assert {address for address in exact if exact[address] > 0.01 * total} <= {
+        row[0] for row in reported
+    }
     for address, estimate, blocked_total in reported:
         assert exact[address] >= 0.005 * total
         assert abs(estimate - exact[address]) <= 0.005 * total
@@ -68,7 +74,8 @@ def test_no_blocked_logons_give_no_heavy_addresses(spark):
 
 
 def test_quantiles(spark, data_dir):
-    groups = f"SELECT plot_label, message_date::DATE, list(value) FROM {sql.NUMERIC_VALUES} GROUP BY ALL"
+    groups = f"""
+        SELECT plot_label, message_date::DATE, list(value) FROM {sql.NUMERIC_VALUES} GROUP BY ALL"""
     estimated = rows_of(analytics.approx_value_quantiles(spark, data_dir))
     for row, (*group, values) in zip(estimated, sql_rows(groups, data_dir), strict=True):
         assert row[:3] == (*group, len(values))
@@ -89,7 +96,9 @@ def exact_distinct_counts(data_dir, condition="true"):
 
 
 def test_distinct_counts(spark, data_dir):
-    assert rows_of(analytics.approx_daily_distinct(spark, data_dir)) == exact_distinct_counts(data_dir)
+    assert rows_of(analytics.approx_daily_distinct(spark, data_dir)) == exact_distinct_counts(
+        data_dir
+    )
 
 
 def test_stored_sketches_answer_any_range_and_ignore_repeats(spark, crowded_dir, target):
@@ -100,6 +109,8 @@ def test_stored_sketches_answer_any_range_and_ignore_repeats(spark, crowded_dir,
         stored = activity.store_daily_sketches(given, sensors, target).read(activity.SKETCHES)
         return activity.distinct_estimates(stored, later_days)
 
-    once, repeated = estimates(readings), estimates(readings.union(readings.sample(0.3, 1)).repartition(5))
+    once, repeated = estimates(readings), estimates(
+        readings.union(readings.sample(0.3, 1)).repartition(5)
+    )
     assert rows_of(once) == exact_distinct_counts(crowded_dir, f"day >= '{later_days.start}'")
     assert rows_of(repeated.drop("reading_count")) == rows_of(once.drop("reading_count"))

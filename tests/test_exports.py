@@ -47,13 +47,18 @@ def posts(spark):
 @pytest.mark.parametrize("job", [archive_posts, flatten_posts, validate_posts])
 def test_posts_given_again_are_appended_once(posts, tmp_path, job):
     job(posts.where("post_id <> 2"), str(tmp_path / "twice"))
-    assert contents(job(posts, str(tmp_path / "twice"))) == contents(job(posts, str(tmp_path / "once")))
+    assert contents(job(posts, str(tmp_path / "twice"))) == contents(
+        job(posts, str(tmp_path / "once"))
+    )
 
 
 def test_the_archive_has_every_payload_and_a_gateway_row_per_usable_post(posts, target):
     archive = archive_posts(posts, target)
     assert rows_of(archive.read("payloads")) == rows_of(posts)
-    assert sorted(row["announced_count"] for row in csv_rows(archive, "gateway_messages")) == ["0", "2"]
+    assert sorted(row["announced_count"] for row in csv_rows(archive, "gateway_messages")) == [
+        "0",
+        "2",
+    ]
 
 
 def test_validation_quarantines_with_the_verdict(posts, target):
@@ -76,7 +81,9 @@ def test_history_export_resumes_and_reports_bad_pages(spark, target):
 
 
 def test_merged_history_is_in_time_order_with_undated_messages_last(spark, awkward_dir, target):
-    output = merge_history(*read_tables(spark, awkward_dir, "history_pages", "device_lists"), target)
+    output = merge_history(
+        *read_tables(spark, awkward_dir, "history_pages", "device_lists"), target
+    )
     dates = [row["message_date"] for row in csv_rows(output, "messages")]
     assert dates == sorted(dates, key=lambda date: (not date, date))
     assert dates[0] and not dates[-1]
@@ -132,7 +139,9 @@ def test_a_long_wide_table_is_divided_into_complete_parts(spark, target, tmp_pat
     whole = pivot_as_text(table(spark, "legacy_messages", map(legacy_row, range(60))), target)
     values = ["raw_text", "value_text", "plot_text"]
     divided = TableSet(spark, str(tmp_path / "divided"), {"wide": WIDE_TABLES})
-    divided.commit(replace={"wide": wide_table_lines(whole.read("cells"), values, cells_per_part=30)})
+    divided.commit(
+        replace={"wide": wide_table_lines(whole.read("cells"), values, cells_per_part=30)}
+    )
 
     parts = [csv_rows(divided, "wide", f"vendor_sensor_id=7/part={part}") for part in range(4)]
     assert all(0 < len(part) < 30 for part in parts)
@@ -201,5 +210,11 @@ def test_each_quantity_table_holds_only_its_own_messages(spark, target):
     readings = table(spark, "readings", [rows.reading(*series, at(0), 1) for series in measured])
     labels = table(spark, "plot_labels", rows.labels("Humidity", "Celsius", "Lux"))
     output = write_quantity_tables(readings, labels, target)
-    sensors = {name: "".join(s for (s,) in rows_of(output.read(name), "sensor_id")) for name in QUANTITIES}
-    assert sensors == dict.fromkeys(QUANTITIES, "") | {"humidity": "a", "temperature": "ab", "light": "c"}
+    sensors = {
+        name: "".join(s for (s,) in rows_of(output.read(name), "sensor_id")) for name in QUANTITIES
+    }
+    assert sensors == dict.fromkeys(QUANTITIES, "") | {
+        "humidity": "a",
+        "temperature": "ab",
+        "light": "c",
+    }

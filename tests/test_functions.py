@@ -30,7 +30,10 @@ CASES = {
     text.loose_flag: {"False": False, **dict.fromkeys(["True", "false", "maybe", None], True)},
     text.name_key: {"  CAFÉ 1 ": "café 1", "\tA": "\ta", " ": "", None: None},
     text.alphanumeric: {"Café 1/2 [x]": "Café12x"},
-    ids.valid_guid: {guid(1).upper(): guid(1), **dict.fromkeys([f"{guid(1)}\n", guid(1)[1:], None])},
+    ids.valid_guid: {
+        guid(1).upper(): guid(1),
+        **dict.fromkeys([f"{guid(1)}\n", guid(1)[1:], None]),
+    },
     times.message_time: {
         "2021-09-05 00:30:00": SKIPPED_HOUR,
         "2020-02-29 23:59:59": datetime(2020, 2, 29, 23, 59, 59),

@@ -44,17 +44,27 @@ def test_every_held_out_hour_gets_a_finite_forecast(spark, request, tables):
 
 def test_the_forecast_beats_the_previous_hour(spark, sample_dir):
     forecasts = queries.humidity_next_hour_forecast(spark, sample_dir)
-    learned, naive = (mean_error(forecasts, name, "actual_mean") for name in ("forecast_mean", "previous_mean"))
+    learned, naive = (
+        mean_error(forecasts, name, "actual_mean") for name in ("forecast_mean", "previous_mean")
+    )
     assert learned < 0.9 * naive
 
 
 def test_a_forecast_does_not_see_its_own_hour_or_later(spark, tmp_path):
     def forecasts(name, later_shift):
-        values = {hour: 50 + 5 * daily_wave(hour) + later_shift * (hour >= 60) for hour in range(72)}
-        readings = table(spark, "readings", [reading("a", "Humidity", at(h), v) for h, v in values.items()])
-        cases = humidity.forecast_cases(readings, table(spark, "plot_labels", rows.labels("Humidity")))
+        values = {
+            hour: 50 + 5 * daily_wave(hour) + later_shift * (hour >= 60) for hour in range(72)
+        }
+        readings = table(
+            spark, "readings", [reading("a", "Humidity", at(h), v) for h, v in values.items()]
+        )
+        cases = humidity.forecast_cases(
+            readings, table(spark, "plot_labels", rows.labels("Humidity"))
+        )
         humidity.train_forecaster(cases, at(48).date(), str(tmp_path / name))
-        return dict(rows_of(humidity.forecast(cases, str(tmp_path / name)), "hour_start", "forecast_mean"))
+        return dict(
+            rows_of(humidity.forecast(cases, str(tmp_path / name)), "hour_start", "forecast_mean")
+        )
 
     plain, shifted = forecasts("plain", 0), forecasts("shifted", 2)
     assert all(plain[at(hour)] == pytest.approx(shifted[at(hour)]) for hour in range(1, 61))
@@ -123,14 +133,21 @@ def test_fewer_shapes_than_clusters_give_one_cluster_each(spark, target):
 
 def test_planted_faults_are_named_and_a_hot_day_is_no_fault(spark):
     dice, faulty_day, hot_day = Random(1), 6, 3
-    outdoors = {hour: 12 + 4 * daily_wave(hour) + 12 * (hour // 24 == hot_day) for hour in range(14 * 24)}
+    outdoors = {
+        hour: 12 + 4 * daily_wave(hour) + 12 * (hour // 24 == hot_day) for hour in range(14 * 24)
+    }
     symptoms = (*faults.VALUE_SYMPTOMS, *faults.STATUS_SYMPTOMS)
     readings, status = [], []
     for room in ("healthy", *symptoms):
         for hour, outdoor in outdoors.items():
             fault = room if hour // 24 == faulty_day else None
             value = 16 + 0.3 * outdoor + dice.gauss(0, 0.2)
-            wrong = {"drift": value + 3, "spike": value + 9 * (hour % 24 == 5), "stuck": 19.6, "garbled": "Error"}
+            wrong = {
+                "drift": value + 3,
+                "spike": value + 9 * (hour % 24 == 5),
+                "stuck": 19.6,
+                "garbled": "Error",
+            }
             if fault != "silence":
                 readings.append(reading(room, "Celsius", at(hour), wrong.get(fault, value)))
                 signal = dice.gauss(40 if fault == "weak_signal" else 80, 4)
@@ -148,7 +165,9 @@ def test_planted_faults_are_named_and_a_hot_day_is_no_fault(spark):
 
 
 def test_fault_scores_are_finite_on_awkward_tables(spark, awkward_dir):
-    scores = rows_of(queries.sensor_fault_scores(spark, awkward_dir), *faults.SENSOR_DAY, "fault_score")
+    scores = rows_of(
+        queries.sensor_fault_scores(spark, awkward_dir), *faults.SENSOR_DAY, "fault_score"
+    )
     assert len({row[:2] for row in scores}) == len(scores) > 0
     assert all(0 <= row[2] < math.inf for row in scores)
 
@@ -158,20 +177,27 @@ def test_an_outage_is_filled_from_what_the_peers_saw(spark):
     heating = np.cumsum([dice.gauss(0, 0.5) for _ in range(240)])
     outage, short_gap = range(100, 130), (50, 51)
     truth = {hour: float(18 + 2 * heating[hour]) for hour in range(240)}
-    readings = [reading("a", "Celsius", at(h), v) for h, v in truth.items() if h not in (*outage, *short_gap)]
+    readings = [
+        reading("a", "Celsius", at(h), v)
+        for h, v in truth.items()
+        if h not in (*outage, *short_gap)
+    ]
     readings += [
         reading(peer, "Celsius", at(hour), float(level + heating[hour] + dice.gauss(0, 0.1)))
         for peer, level in (("b", 15), ("c", 25), ("elsewhere", 20))
         for hour in truth
     ]
-    sensors = [*(rows.sensor(name, name) for name in "abc"), rows.sensor("elsewhere", "", network_id=9)]
+    sensors = [
+        *(rows.sensor(name, name) for name in "abc"),
+        rows.sensor("elsewhere", "", network_id=9),
+    ]
     estimates = imputation.outage_estimates(
         table(spark, "readings", readings),
         table(spark, "sensors", sensors),
         table(spark, "plot_labels", rows.labels("Celsius")),
         table(spark, "weather_polls", []),
     )
-    assert rows_of(estimates, "sensor_id", "hour_start", "estimated_value", "outage_hours", "peer_count") == [
+    assert rows_of(estimates.drop("plot_label", "expected_error")) == [
         ("a", at(hour), pytest.approx(truth[hour], abs=0.7), 30, 2) for hour in outage
     ]
 
@@ -188,7 +214,9 @@ def test_estimates_of_hidden_hours_beat_the_series_mean(spark, sample_dir):
         .join(hourly_means(readings.where(hidden), labels, ["Celsius"]), [*SERIES, "hour_start"])
         .join(usual.toDF(*SERIES, "usual"), list(SERIES))
     )
-    assert mean_error(judged, "estimated_value", "mean_value") < 0.7 * mean_error(judged, "usual", "mean_value")
+    assert mean_error(judged, "estimated_value", "mean_value") < 0.7 * mean_error(
+        judged, "usual", "mean_value"
+    )
 
 
 def test_estimates_are_finite_on_awkward_tables(spark, awkward_dir):

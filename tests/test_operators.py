@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import minutes
 from sensorloom.operators import frames, ordered, pivot, series_join
-from sensorloom.operators.components import linked_groups
+from sensorloom.operators.components import connected_components, linked_groups
 from sensorloom.operators.flatten import flatten_structs
 from sensorloom.operators.joins import lookup, without_known
 from sensorloom.operators.medians import medians, value_counts
@@ -39,7 +39,12 @@ def points():
     dice = Random(1)
     return [
         (key, at(minutes=minute), int(dice.random() < share))
-        for key, count, share in (("dense", 900, 0.2), ("sparse", 30, 0.4), ("flat", 80, 0), ("one", 1, 0))
+        for key, count, share in (
+            ("dense", 900, 0.2),
+            ("sparse", 30, 0.4),
+            ("flat", 80, 0),
+            ("one", 1, 0),
+        )
         for minute in sorted(dice.sample(range(2000), count))
     ]
 
@@ -93,7 +98,9 @@ def test_runs_cross_blocks(blocked, points, gap_minutes, min_points):
             if len(run) >= min_points
         ]
     gap = minutes(gap_minutes) if gap_minutes else None
-    runs = ordered.runs(blocked, ["key"], ["time"], same=["state"], gap_below=gap, min_points=min_points)
+    runs = ordered.runs(
+        blocked, ["key"], ["time"], same=["state"], gap_below=gap, min_points=min_points
+    )
     assert_same_rows(rows_of(runs.drop(ordered.BLOCK, ordered.RUN_IN_BLOCK)), expected)
 
 
@@ -127,9 +134,21 @@ def test_linked_groups_follow_a_long_chain_and_a_crowded_link(spark):
     )
 
 
+def test_a_chain_that_needs_many_passes_finishes(spark):
+    chain = spark.range(200_000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
+    assert rows_of(connected_components(chain).groupBy("lowest").count()) == [(0, 200_001)]
+
+
+def test_unlinked_members_are_groups_of_one(spark):
+    groups = linked_groups(frame(spark, "member link", [(1, "a"), (2, "b")]), "member", "link")
+    assert rows_of(groups, "member", "group_id") == [(1, 1), (2, 2)]
+
+
 def test_time_joins(spark):
     dice = Random(4)
-    times = [at(minutes=dice.randrange(600), microseconds=dice.choice([-1, 0, 1])) for _ in range(600)]
+    times = [
+        at(minutes=dice.randrange(600), microseconds=dice.choice([-1, 0, 1])) for _ in range(600)
+    ]
     stamps = [at(minutes=minute) for minute in dice.sample(range(600), 40)]
     rows, polls = frame(spark, "time", zip(times)), frame(spark, "stamp", zip(stamps))
     reach = timedelta(minutes=12)
@@ -147,7 +166,14 @@ def test_time_joins(spark):
 def test_series_join_multiplies_repeated_keys(spark, monkeypatch, values_per_lane):
     monkeypatch.setattr(series_join, "VALUES_PER_LANE", values_per_lane)
     series = {
-        "a": [(1, 1.0), (1, 1.0), (2, None), (2, 2.0), (None, 5.0), *((3, n / 2) for n in range(9))],
+        "a": [
+            (1, 1.0),
+            (1, 1.0),
+            (2, None),
+            (2, 2.0),
+            (None, 5.0),
+            *((3, n / 2) for n in range(9)),
+        ],
         "b": [(1, 7.0), (1, 7.0), (1, 7.0), (3, 1.0), (3, 2.0), (3, 2.0), (4, None), (None, 6.0)],
         "c": [(2, 9.0), (5, 9.0)],
     }
@@ -168,7 +194,9 @@ def test_rows_repeat_beyond_one_chunk(spark):
 
 
 def test_resampling_keeps_empty_periods(spark):
-    rows = frame(spark, "key time value", [("a", at(10.1), 1.0), ("a", at(10.4), 2.0), ("a", at(11.5), 5.0)])
+    rows = frame(
+        spark, "key time value", [("a", at(10.1), 1.0), ("a", at(10.4), 2.0), ("a", at(11.5), 5.0)]
+    )
     assert rows_of(resample_mean(rows, ["key"], "time", "value", 30).drop("key")) == [
         (at(10), 2, 1.5),
         (at(10.5), 0, None),
@@ -178,7 +206,9 @@ def test_resampling_keeps_empty_periods(spark):
 
 
 def test_only_short_gaps_are_interpolated(spark):
-    hours = frame(spark, "key time value", [("a", at(0), 0.0), ("a", at(3), 3.0), ("a", at(7), 9.0)])
+    hours = frame(
+        spark, "key time value", [("a", at(0), 0.0), ("a", at(3), 3.0), ("a", at(7), 9.0)]
+    )
     assert rows_of(interpolate_hours(hours, ["key"], "time", "value", 2).drop("key")) == [
         (at(0), 0.0, False),
         (at(1), 1.0, True),
@@ -190,7 +220,9 @@ def test_only_short_gaps_are_interpolated(spark):
 
 def test_shared_cells_are_summed_or_strung_together_in_order(spark):
     far = 3 * pivot.STRETCH_ROWS
-    rows = frame(spark, "cell row text", [(1, far, "2.5"), (1, -1, "1.5"), (1, far + 1, "x"), (2, 0, "")])
+    rows = frame(
+        spark, "cell row text", [(1, far, "2.5"), (1, -1, "1.5"), (1, far + 1, "x"), (2, 0, "")]
+    )
     names = {"text": "result"}
     assert rows_of(pivot.text_cells(rows, ["cell"], names, ["row"])) == [(1, "1.52.5x"), (2, "")]
     assert rows_of(pivot.numeric_cells(rows, ["cell"], names)) == [(1, 4.0, 3), (2, None, 1)]
@@ -210,16 +242,22 @@ def test_linear_fit_equals_least_squares_and_ignores_a_constant_feature(spark):
 
 
 def test_null_keys_match_only_on_request(spark):
-    rows, names = frame(spark, "key", [(1,), (None,)]), frame(spark, "key name", [(1, "a"), (None, "b")])
+    rows, names = frame(spark, "key", [(1,), (None,)]), frame(
+        spark, "key name", [(1, "a"), (None, "b")]
+    )
     assert rows_of(lookup(rows, names, ["key"])) == [(1, "a"), (None, None)]
     assert rows_of(lookup(rows, names, ["key"], null_safe=True)) == [(1, "a"), (None, "b")]
 
 
 def test_known_keys_are_left_out_and_repeats_of_new_ones_stay(spark):
-    rows, stored = frame(spark, "key", zip([1, 2, 2, None])), frame(spark, "key", zip([1, 1, 3, None]))
+    rows, stored = frame(spark, "key", zip([1, 2, 2, None])), frame(
+        spark, "key", zip([1, 1, 3, None])
+    )
     assert rows_of(without_known(rows, stored, ["key"])) == [(2,), (2,)]
 
 
 def test_structs_flatten_to_dotted_columns(spark):
-    nested = spark.sql("SELECT 1 AS id, named_struct('b', named_struct('c', 2), 'd', array(3)) AS a")
+    nested = spark.sql(
+        "SELECT 1 AS id, named_struct('b', named_struct('c', 2), 'd', array(3)) AS a"
+    )
     assert flatten_structs(nested).first().asDict() == {"id": 1, "a.b.c": 2, "a.d": [3]}

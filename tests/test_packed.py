@@ -18,7 +18,12 @@ def one_message(spark, **changes):
 
 def test_shorter_lists_are_padded_and_null_is_one_empty_piece(spark):
     uneven = one_message(
-        spark, raw_data="1%2c2%7c3", data_value="a|b", data_type="x", plot_values="", plot_labels=None
+        spark,
+        raw_data="1%2c2%7c3",
+        data_value="a|b",
+        data_type="x",
+        plot_values="",
+        plot_labels=None,
     )
     assert rows_of(packed.split_rows(uneven), "measurand_pos", *PACKED_COLUMNS.values()) == [
         (0, "1", "a", "x", "", ""),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +18,22 @@ from sensorloom.plans.store import queries as store
 from sensorloom.plans.weather.wide import hourly_wide
 from sensorloom.plans.webhook import queries as webhook
 from sensorloom.runtime.scratch import checkpoint
-from sensorloom.sources.tables import read_table, read_tables
+from sensorloom.schemas import INPUT_TABLES
+from sensorloom.sources.tables import read_table, read_tables, table_path
 from tests.support.compare import rows_of
 from tests.support.session import plan_of, settings
 
 
+@pytest.fixture(scope="module")
+def folders_dir(sample_dir, tmp_path_factory):
+    """The sample tables as folders of files, which is how large tables come."""
+    data_dir = str(tmp_path_factory.mktemp("folders"))
+    for name in INPUT_TABLES:
+        os.mkdir(table_path(data_dir, name))
+        shutil.copy(table_path(sample_dir, name), table_path(data_dir, name))
+    return data_dir
+
+
 def shuffles(plan):
     return len(re.findall(r"\bExchange \w+partitioning", plan))
 
@@ -39,8 +52,13 @@ def shuffles(plan):
         (analytics.approx_value_quantiles, 1),
     ],
 )
-def test_number_of_shuffles(spark, sample_dir, query, expected):
-    assert shuffles(plan_of(query(spark, sample_dir))) == expected
+def test_number_of_shuffles(spark, folders_dir, query, expected):
+    assert shuffles(plan_of(query(spark, folders_dir))) == expected
+
+
+def test_a_lone_file_of_payloads_is_dealt_out_over_all_cores(spark, sample_dir):
+    posts = read_table(spark, sample_dir, "webhook_posts")
+    assert posts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_wide_weather_is_one_filtered_scan_without_a_join(spark, sample_dir):
@@ -72,7 +90,9 @@ def test_many_label_ids_are_joined_with_the_same_result(spark, sample_dir, monke
 
 
 @pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (10_000, False)])
-def test_a_side_is_broadcast_only_if_it_measures_small(spark, without_broadcasts, text_length, broadcast):
+def test_a_side_is_broadcast_only_if_it_measures_small(
+    spark, without_broadcasts, text_length, broadcast
+):
     side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))
     with settings(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
         assert ("Broadcast" in plan_of(lookup(spark.range(100), side, ["id"]))) is broadcast
@@ -95,7 +115,9 @@ def test_a_small_load_does_not_shuffle_the_stored_keys(spark, sample_dir, monkey
 
 def test_the_hot_key_of_a_large_lookup_is_split(spark, without_broadcasts):
     hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(0, 60_000, 1, 8).select(hot_third.alias("key"), F.md5(F.col("id").cast("string")))
+    rows = spark.range(0, 60_000, 1, 8).select(
+        hot_third.alias("key"), F.md5(F.col("id").cast("string"))
+    )
     small_scale = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",

@@ -33,7 +33,9 @@ def test_only_one_whole_object_is_json(spark):
         "{}": True,
         " {'a': 'b'}\n": True,
         '{"sensorMessages": "text"}': True,
-        **dict.fromkeys([None, "", "null", "5", "[{}]", "{", "{} x", "{}{}", "{}}", '{"a": NaN}'], False),
+        **dict.fromkeys(
+            [None, "", "null", "5", "[{}]", "{", "{} x", "{}{}", "{}}", '{"a": NaN}'], False
+        ),
         **dict.fromkeys(['{"a": tru}', '{"a": {"b": 1}', '{"a": 1,}', '{}, "a": 1'], False),
     }
     posts = table(spark, "webhook_posts", [{"payload": payload} for payload in payloads])
@@ -47,14 +49,17 @@ def test_elements_that_are_no_objects_keep_their_positions(spark):
 
 
 def test_text_where_a_number_belongs_spoils_only_its_field(spark):
-    pages = table(spark, "history_pages", [page(1, [record(1, Battery="90", Voltage="NaN", Data="")])])
+    pages = table(
+        spark, "history_pages", [page(1, [record(1, Battery="90", Voltage="NaN", Data="")])]
+    )
     found = rows_of(history_records(pages), "battery", "voltage", "raw_data", "gateway_id")
     assert found == [(None, None, "", 50)]
 
 
 def test_pages_name_their_problem(spark):
     given = [page(1, []), page(2, [], http_status=500), page(3, [], payload="{"), page(4, "denied")]
-    assert dict(rows_of(parse_pages(table(spark, "history_pages", given)), "page_id", "problem")) == {
+    parsed = parse_pages(table(spark, "history_pages", given))
+    assert dict(rows_of(parsed, "page_id", "problem")) == {
         1: None,
         2: "request_failed",
         3: "not_json",
@@ -66,14 +71,20 @@ def test_pages_name_their_problem(spark):
 @example(texts=NAMES)
 @given(texts=st.lists(st.none() | st.text(' ,"\'\\\r\n\t#\0aé🙂\ufeff'), min_size=200, max_size=200))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
-    entries = [{"ip_address": text, "ip_id": str(n), "ip_description": text} for n, text in enumerate(texts)]
+    entries = [
+        {"ip_address": text, "ip_id": str(n), "ip_description": text}
+        for n, text in enumerate(texts)
+    ]
     rows = table(spark, "ip_allowlist", entries)
     written = write_table(rows, str(tmp_path_factory.mktemp("csv")), "rows", "csv")
     assert rows_of(written.read("rows")) == rows_of(rows)
 
 
 def test_all_forms_of_the_flat_table_read_alike(spark, target):
-    given = [legacy_row(n, sensor_name=name, message_date=at(96.5, microseconds=n)) for n, name in enumerate(NAMES)]
+    given = [
+        legacy_row(n, sensor_name=name, message_date=at(96.5, microseconds=n))
+        for n, name in enumerate(NAMES)
+    ]
     rows = table(spark, "legacy_messages", [*given, {"row_id": 99}])
     rows.createOrReplaceTempView("flat_table")
     assert rows_of(read_legacy(spark, "flat_table", "table")) == rows_of(rows)
@@ -134,7 +145,9 @@ def test_landed_history_and_lists(spark, tmp_path):
 
 
 def test_landed_polls(spark, tmp_path):
-    polls = [{"RECID": n, "PollTimeStamp": at(n).isoformat(), "VarValue": 1.5, "RV": 0} for n in (1, 2)]
+    polls = [
+        {"RECID": n, "PollTimeStamp": at(n).isoformat(), "VarValue": 1.5, "RV": 0} for n in (1, 2)
+    ]
     series = "device_guid=007/metric=solar"
     land(tmp_path, f"{series}/request_day=2021-09-01/polls.json", json.dumps(polls, indent=1))
     land(tmp_path, f"{series}/request_day=2021-09-02/polls.json", "<html>")

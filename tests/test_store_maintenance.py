@@ -28,7 +28,10 @@ def data_dir(tmp_path):
         data_types=[{"data_type_id": "type-1", "data_type": "LuxData"}],
         plot_labels=rows.labels("Lux", "LUX"),
         readings=readings,
-        reading_status=[*map(rows.status, readings), rows.status(readings[1], data_message_guid="x")],
+        reading_status=[
+            *map(rows.status, readings),
+            rows.status(readings[1], data_message_guid="x"),
+        ],
     )
 
 
@@ -109,14 +112,18 @@ def test_the_check_covers_the_parents_of_sensors(store):
 
 
 def test_deployment_sets_orphans_aside_and_every_phase_may_be_repeated(spark, data_dir, target):
-    store, source = StarStore(spark, target, deploy.ORPHAN_TABLES), read_stored_tables(spark, data_dir)
+    store, source = StarStore(spark, target, deploy.ORPHAN_TABLES), read_stored_tables(
+        spark, data_dir
+    )
     with pytest.raises(ValueError, match="create the tables"):
         deploy.load_tables(store, source)
 
     deploy.create_tables(store)
     deploy.load_tables(store, source)
     loaded = contents(store)
-    assert rows_of(store.read("orphaned_readings"), "reading_id", "reason") == [("r5", "not_in_sensors")]
+    assert rows_of(store.read("orphaned_readings"), "reading_id", "reason") == [
+        ("r5", "not_in_sensors")
+    ]
     assert reading_ids(store, "orphaned_status") == "r2 r5"
 
     deploy.load_tables(store, source)

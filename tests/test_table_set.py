@@ -74,7 +74,9 @@ def test_an_upsert_rewrites_only_touched_days_and_counts_a_load_once(spark, reop
         return rows.groupBy("day").agg(F.sum("id").alias("id"))
 
     one = spark.range(1, 2)
-    upsert(reopen(), "daily", on_day(one, FIRST).union(on_day(one, SECOND)), add_up, Load("feed", 0))
+    upsert(
+        reopen(), "daily", on_day(one, FIRST).union(on_day(one, SECOND)), add_up, Load("feed", 0)
+    )
     untouched = reopen().read("daily", days=[FIRST]).inputFiles()
     for number in (1, 1, 0):
         upsert(reopen(), "daily", on_day(one, SECOND), add_up, Load("feed", number))
@@ -103,7 +105,11 @@ def test_emptying_and_dropping_remove_no_file(spark, reopen):
     tables.commit(append={"plain": spark.range(1)})
     [folder] = tables.paths("plain")
     tables.empty("plain", "text")
-    assert (tables.exists("plain"), tables.exists("text"), ids(tables.read("plain"))) == (True, False, [])
+    assert (tables.exists("plain"), tables.exists("text"), ids(tables.read("plain"))) == (
+        True,
+        False,
+        [],
+    )
     tables.drop("plain")
     assert not reopen().exists("plain")
     assert Path(folder).is_dir()
