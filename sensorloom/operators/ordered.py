@@ -20,7 +20,11 @@ RUN_IN_BLOCK = "_run_in_block"
 
 
 def hour_blocks(points: DataFrame, time: str) -> DataFrame:
-    """Cut series into clock hours. For series with one row per instant, which bounds a block."""
+    """Cut series that have one row per instant into clock hours, at no cost.
+
+    Sensors stamp whole seconds, so a block has at most 3,600 rows. Where the time does not bound
+    the rows, use ``balanced_blocks``.
+    """
     return points.withColumn(BLOCK, period_start(time))
 
 

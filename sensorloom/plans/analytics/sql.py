@@ -58,8 +58,7 @@ MESSAGE_QUANTITIES = f"""
     PIVOT (max(value) FOR plot_label IN (
         'Humidity' AS humidity, 'Celsius' AS celsius, 'DewPoint' AS dew_point,
         'GramsPerKilogram' AS grams_per_kilogram, 'Lux' AS lux, 'Light' AS light,
-        'Motion' AS motion,
-        'PM1' AS pm1, 'PM2.5' AS pm2_5, 'PM10' AS pm10, 'CO2' AS co2,
+        'Motion' AS motion, 'PM1' AS pm1, 'PM2.5' AS pm2_5, 'PM10' AS pm10, 'CO2' AS co2,
         'CO2TimeWeightedAvera' AS co2_average, 'AirVelocity' AS air_velocity))
     WHERE coalesce(humidity, celsius, dew_point, grams_per_kilogram, lux, light, motion, pm1, pm2_5,
                    pm10, co2, co2_average, air_velocity) IS NOT NULL"""
@@ -81,8 +80,8 @@ ROLLING_HUMIDITY = f"""
            min(value) OVER period AS min_value, max(value) OVER period AS max_value,
            avg(value) OVER period AS mean_value
     FROM {_HOURLY_VALUES} WHERE plot_label = 'Humidity'
-    WINDOW period
-        AS (PARTITION BY sensor_id ORDER BY hour_start RANGE INTERVAL 23 HOURS PRECEDING)"""
+    WINDOW period AS (
+        PARTITION BY sensor_id ORDER BY hour_start RANGE INTERVAL 23 HOURS PRECEDING)"""
 
 _HELD_VALUES = f"""(
     WITH spans AS (
@@ -135,8 +134,8 @@ DAILY_HEALTH = f"""
     GROUP BY ALL"""
 
 OUTAGES = """
-    WITH times
-        AS (SELECT DISTINCT sensor_id, date_trunc('second', message_date) AS time FROM readings),
+    WITH times AS (
+        SELECT DISTINCT sensor_id, date_trunc('second', message_date) AS time FROM readings),
     gaps AS (
         SELECT sensor_id, time AS last_before,
                lead(time) OVER (PARTITION BY sensor_id ORDER BY time) AS first_after,
@@ -159,8 +158,8 @@ OUTLIERS = f"""
         FROM {sql.DISTINCT_VALUES})
     SELECT reading_id, sensor_id, plot_label, message_date, value AS reading_value, median_value,
            (value - median_value) / (1.4826 * nullif(
-               median(abs(value - median_value)) OVER (PARTITION BY sensor_id, plot_label),
-               0)) AS score
+               median(abs(value - median_value)) OVER (PARTITION BY sensor_id, plot_label), 0)
+           ) AS score
     FROM centred QUALIFY abs(score) > 3.5"""
 
 HOURS_BESIDE_WEATHER = f"""

@@ -142,9 +142,8 @@ SENSOR_STANDINGS = f"""
         FROM {_ALL_RECORDS} WHERE vendor_sensor_id IS NOT NULL GROUP BY ALL)
     SELECT vendor_sensor_id, sensor_name, application_id, account_id,
            coalesce(guids, 0) AS messages,
-           CASE WHEN listed.vendor_sensor_id IS NULL THEN 'unlisted' WHEN guids IS NULL
-               THEN 'silent'
-                ELSE 'active' END AS standing
+           CASE WHEN listed.vendor_sensor_id IS NULL THEN 'unlisted'
+                WHEN guids IS NULL THEN 'silent' ELSE 'active' END AS standing
     FROM ({LISTED_SENSORS}) listed FULL JOIN heard USING (vendor_sensor_id)"""
 
 _ROUTES = f"""
@@ -173,8 +172,8 @@ RECONCILED_MESSAGES = f"""
     SELECT lower(data_message_guid) AS data_message_guid,
            count(*) FILTER (from_webhook) AS webhook_copies,
            count(*) FILTER (NOT from_webhook) AS history_copies,
-           CASE WHEN history_copies = 0 THEN 'webhook_only' WHEN webhook_copies = 0
-               THEN 'history_only'
+           CASE WHEN history_copies = 0 THEN 'webhook_only'
+                WHEN webhook_copies = 0 THEN 'history_only'
                 WHEN count(DISTINCT [raw_data]) = 1 THEN 'same' ELSE 'different' END AS outcome
     FROM (
         SELECT data_message_guid, raw_data, true AS from_webhook FROM {TYPED_MESSAGES}

@@ -21,6 +21,8 @@ SHEET_SETTINGS = MessageSettings(network_id=None, repair_order=RepairOrder.AIR_Q
 
 ROW_QUARANTINE = "quarantined_rows"
 SHEET_QUARANTINE = "quarantined_sheet_rows"
+
+# pending_text is the flag as it was written, whatever pending_change made of it.
 _REJECTED_ROW = struct(LEGACY_MESSAGES, pending_text=TEXT, reason=TEXT)
 QUARANTINE_TABLES = {
     ROW_QUARANTINE: Table(_REJECTED_ROW),

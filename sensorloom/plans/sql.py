@@ -122,8 +122,8 @@ def linked_members(pairs: str) -> str:
     """Common table expressions ending in ``grouped``: each (member, link) with its group's id."""
     return f"""
     WITH RECURSIVE pairs(member, link) AS ({pairs}),
-    neighbours
-        AS (SELECT DISTINCT a.member, b.member AS other FROM pairs a JOIN pairs b USING (link)),
+    neighbours AS (
+        SELECT DISTINCT a.member, b.member AS other FROM pairs a JOIN pairs b USING (link)),
     reach(member, other) AS (
         FROM neighbours
         UNION SELECT r.member, n.other FROM reach r JOIN neighbours n ON n.member = r.other),
@@ -146,8 +146,9 @@ USABLE_POLLS = f"(FROM {TIMED_POLLS} WHERE poll_time IS NOT NULL AND value IS NO
 SITE_POLLS = f"(FROM {USABLE_POLLS} WHERE device_guid = '5E1F0C7A9B3D4E26A8C4D07B61F3E952')"
 
 NUMERIC_VALUES = f"""(
-    FROM (SELECT *, {decimal("plot_value")} AS value FROM readings
-        JOIN plot_labels USING (plot_label_id))
+    FROM (
+        SELECT *, {decimal("plot_value")} AS value
+        FROM readings JOIN plot_labels USING (plot_label_id))
     WHERE value IS NOT NULL)"""
 
 DISTINCT_VALUES = f"""(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.functions.text import first_that_holds
-from sensorloom.operators.frames import union_all
+from sensorloom.operators.frames import union_all, with_defaults
 from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import TEXT, struct
 from sensorloom.sinks.star import (
@@ -45,7 +45,7 @@ def load_tables(store: StarStore, source: Frames) -> None:
 
     sound = F.isnull("reason")
     readings = _with_missing_parent(store, source["readings"], "readings")
-    placed = readings.where(sound).withColumn("measurand_pos", F.lit(None))
+    placed = with_defaults(readings.where(sound), {"measurand_pos": F.lit(None)})
     store.commit(replace={"readings": placed, "orphaned_readings": readings.where(~sound)})
 
     with staged(_with_missing_parent(store, source["reading_status"], "reading_status")) as status:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.frames import union_all
+from sensorloom.operators.joins import lookup
 from sensorloom.plans.store import (
     cascade,
     deploy,
@@ -91,10 +92,9 @@ def store_merge_twin_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge twin dimension rows, and show each reading's ids and whether they changed."""
     store = _working_copy(spark, data_dir)
     ids = [dimension.id_column for dimension in NAMED_DIMENSIONS]
-    before = store.read("readings").select("reading_id", F.struct(*ids).alias("ids_before"))
-    twins.merge_twins(store)
-    changed = (F.struct(*ids) != F.col("ids_before")).alias("changed")
-    return store.read("readings").join(before, "reading_id").select("reading_id", *ids, changed)
+    repointed = twins.merge_twins(store).withColumn("changed", F.lit(True))
+    readings = store.read("readings").select("reading_id", *ids)
+    return lookup(readings, repointed, ["reading_id"]).fillna({"changed": False})
 
 
 def store_deploy_reset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ READINGS_WITHOUT_COPIES = f"""
         SELECT count(*) FROM reading_status s
         WHERE s.reading_id = r.reading_id
             AND s.data_message_guid = r.data_message_guid) AS status_rows
-    FROM (FROM readings
+    FROM (
+        FROM readings
         QUALIFY row_number() OVER (PARTITION BY {_CONTENT} ORDER BY reading_id) = 1) r"""
 
 RESOLVED_SENSORS = f"""
@@ -59,8 +60,8 @@ RESOLVED_SENSORS = f"""
     SELECT sensor_key, coalesce(existing_id, {_derived_guid("sensors", "sensor_key")}) AS sensor_id,
            existing_id, sensor_name, application_id, network_id
     FROM candidates WHERE sensor_key IN (SELECT sensor_key FROM incoming)
-    QUALIFY row_number() OVER (PARTITION BY sensor_key ORDER BY existing_id NULLS LAST,
-        row_id) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY sensor_key ORDER BY existing_id NULLS LAST, row_id) = 1"""
 
 
 def _resolved_terms(dimension: str, packed: str) -> str:

@@ -26,21 +26,28 @@ def twins(rows: DataFrame, dimension: NamedDimension) -> DataFrame:
     return lookup(keyed, shared, ["_key"], "inner").select(dimension.id_column, "kept_id")
 
 
-def merge_twins(store: StarStore) -> None:
-    """Merge twins into the one with the lowest id and repoint their readings, in one commit."""
+def merge_twins(store: StarStore) -> DataFrame:
+    """Merge twins into the one with the lowest id and repoint their readings, in one commit.
+
+    Returns the ``reading_id`` of every reading that was repointed.
+    """
 
     def merged_away(dimension: NamedDimension) -> DataFrame | None:
         found = twins(store.read(dimension.table), dimension)
         moves = checkpoint(found.where(F.col(dimension.id_column) != F.col("kept_id")))
         return None if moves.isEmpty() else broadcast_if_small(moves)
 
-    dimensions, readings = {}, store.read("readings")
+    dimensions, readings = {}, store.read("readings").withColumn("repointed", F.lit(False))
     for dimension, moves in run_each(store.spark, merged_away, NAMED_DIMENSIONS).items():
         if moves is None:
             continue
         table, id_column = dimension.table, dimension.id_column
         dimensions[table] = store.read(table).join(moves, id_column, "left_anti")
-        moved = readings.join(moves, id_column, "left")
-        readings = moved.withColumn(id_column, F.coalesce("kept_id", id_column)).drop("kept_id")
+        changes = {
+            id_column: F.coalesce("kept_id", id_column),
+            "repointed": F.col("repointed") | F.isnotnull("kept_id"),
+        }
+        readings = readings.join(moves, id_column, "left").withColumns(changes).drop("kept_id")
     if dimensions:
         store.commit(replace={**dimensions, "readings": readings})
+    return readings.where("repointed").select("reading_id")

@@ -53,10 +53,10 @@ POST_VERDICTS = f"""
     shapes AS (
         SELECT post_id, json_array_length(doc, 'sensorMessages') AS messages,
                CASE WHEN doc IS NULL THEN 'not_json'
-                    WHEN json_type(doc, 'gatewayMessage') IS DISTINCT
-                    FROM 'OBJECT' THEN 'no_gateway'
-                    WHEN json_type(doc, 'sensorMessages') IS DISTINCT
-                    FROM 'ARRAY' THEN 'no_messages'
+                    WHEN json_type(doc, 'gatewayMessage') IS DISTINCT FROM 'OBJECT'
+                        THEN 'no_gateway'
+                    WHEN json_type(doc, 'sensorMessages') IS DISTINCT FROM 'ARRAY'
+                        THEN 'no_messages'
                END AS fault
         FROM {sql.documents("webhook_posts")})
     SELECT post_id,
@@ -110,8 +110,8 @@ GATEWAY_LOG = f"""
            {sql.timestamp("(g->>'date')")} AS gateway_date,
            {sql.whole("(g->>'count')")} AS announced_count,
            {sql.whole("(g->>'signalStrength')")} AS signal_strength,
-           CASE g->>'pendingChange' WHEN 'True' THEN true WHEN 'False'
-               THEN false END AS pending_change,
+           CASE g->>'pendingChange' WHEN 'True' THEN true WHEN 'False' THEN false END
+               AS pending_change,
            message_count, message_count = announced_count AS count_matches
     FROM (
         SELECT post_id, doc->'gatewayMessage' AS g,

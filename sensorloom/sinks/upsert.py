@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from sensorloom.runtime.scratch import checkpoint
 from sensorloom.sinks.table_set import Frames, Load, TableSet
 
+log = logging.getLogger(__name__)
+
 
 def days_in(rows: DataFrame, day: Column | str) -> set[date]:
     """The calendar days that occur in the rows."""
@@ -30,6 +33,7 @@ def upsert(
     table with a day column, only the days that the load touches are read and written.
     """
     if tables.has_load(load):
+        log.warning("%s already has %s or a later one; nothing was merged", tables.root, load)
         return
     day_column = tables.tables[name].day_column
     if day_column is None:
