@@ -17,6 +17,11 @@ SERIES = ("sensor_id", "plot_label")
 MAX_INLINED_LABEL_IDS = 32
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Each reading's content once. Spark moves later filters on it ahead of the shuffle."""
+    return readings.select(*READING_CONTENT).distinct()
+
+
 def with_label(
     readings: DataFrame, plot_labels: DataFrame, labels: Sequence[str] | None = None
 ) -> DataFrame:
@@ -48,8 +53,7 @@ def distinct_values(
     readings: DataFrame, plot_labels: DataFrame, labels: Sequence[str] | None = None
 ) -> DataFrame:
     """``numeric_values`` in which a reading that was stored several times counts once."""
-    values = numeric_values(readings, plot_labels, labels)
-    return values.select(*READING_CONTENT, "plot_label", "value").distinct()
+    return numeric_values(distinct_readings(readings), plot_labels, labels)
 
 
 def points(readings: DataFrame, plot_labels: DataFrame, labels: Sequence[str]) -> DataFrame:

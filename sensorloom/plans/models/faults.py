@@ -22,10 +22,9 @@ from sensorloom.functions.text import decimal_number
 from sensorloom.functions.times import DAY_MINUTES, day_of, period_start
 from sensorloom.operators.resample import fill_periods
 from sensorloom.plans.analytics.health import MAD_TO_SIGMA, daily_health
-from sensorloom.plans.analytics.values import SERIES, with_label
+from sensorloom.plans.analytics.values import SERIES, distinct_readings, with_label
 from sensorloom.plans.models.expectation import with_expectation
 from sensorloom.settings import SITE_STATION
-from sensorloom.sinks.star import READING_CONTENT
 
 VALUE_SYMPTOMS = ("drift", "spike", "stuck", "garbled")
 STATUS_SYMPTOMS = ("silence", "weak_signal", "low_voltage")
@@ -77,10 +76,8 @@ def fault_scores(
 
 def _series_hours(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
     """Hourly summaries that include unreadable values. The empty label only holds padding."""
-    labelled = with_label(readings, plot_labels.where(F.col("plot_label") != ""))
     return (
-        labelled.select(*READING_CONTENT, "plot_label")
-        .distinct()
+        with_label(distinct_readings(readings), plot_labels.where(F.col("plot_label") != ""))
         .withColumns(
             {"value": decimal_number("plot_value"), "hour_start": period_start("message_date")}
         )

@@ -14,9 +14,9 @@ from sensorloom.sinks.star import READING_CONTENT, READING_KEY, StarStore
 def surplus_copies(readings: DataFrame) -> DataFrame:
     """Every reading that repeats one with a lower id, with ``kept_id`` and the group's ``copies``.
 
-    Only readings whose content hash repeats can be copies, so for most of the table just that
-    hash is shuffled. The candidates are then compared exactly, by an aggregate, so that no task
-    has to hold all copies of one reading.
+    Only readings whose content hash repeats can be copies. While such hashes are few enough to
+    broadcast, nothing else of the other readings is shuffled. The candidates are then compared
+    exactly, by an aggregate, so that no task has to hold all copies of one reading.
     """
     hashed = readings.withColumn("_hash", F.xxhash64(*READING_CONTENT))
     repeated_hashes = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
