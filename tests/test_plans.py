@@ -74,10 +74,16 @@ def test_a_payload_is_parsed_once_and_only_as_far_as_needed(spark, sample_dir):
     assert "DisplayData" not in plan
 
 
-@pytest.mark.parametrize("query", [analytics.stuck_value_runs, analytics.humidity_rolling_range])
-def test_labels_and_columns_reach_the_scan(spark, sample_dir, query):
+@pytest.mark.parametrize(
+    ("query", "pushed_filter"),
+    [
+        (analytics.stuck_value_runs, "In(plot_label_id,"),
+        (analytics.humidity_rolling_range, "EqualTo(plot_label_id,"),
+    ],
+)
+def test_labels_and_columns_reach_the_scan(spark, sample_dir, query, pushed_filter):
     plan = plan_of(query(spark, sample_dir), "formatted")
-    assert "In(plot_label_id," in plan
+    assert pushed_filter in plan
     assert "reading_id" not in plan and "Join" not in plan
 
 
