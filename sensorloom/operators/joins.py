@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from sensorloom.runtime.scratch import checkpoint
 
@@ -17,22 +17,29 @@ _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """The uncompressed size of a frame of flat columns, added up over all its rows."""
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
+def row_bytes(frame: DataFrame) -> Column:
+    """The uncompressed size of each row of a frame of flat columns and lists of numbers."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
     for field in frame.schema:
-        if not isinstance(field.dataType, AtomicType):
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint") * _FIELD_BYTES
+        elif not isinstance(kind, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return size
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """The :func:`row_bytes` of a frame, added up over all its rows."""
+    return frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Mark a join side for broadcast, but only if it measures below the limit.
 
-    This is the library's only broadcast hint. Measuring reads the side, so it should be a
-    checkpoint or a table.
+    Measuring reads the side, so it should be a checkpoint or a table.
     """
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(side) if measured_bytes(side) <= limit else side

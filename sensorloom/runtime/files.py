@@ -60,12 +60,17 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file under a name that is not taken."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def publish_line(spark: SparkSession, folder: str, name: str, line: str) -> None:
     """Create a one-line file that readers see whole or not at all. The name must be free."""
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    with closing(system.create(location, False)) as stream:
-        stream.write(f"{line}\n".encode())
+    write_bytes(spark, draft, f"{line}\n".encode())
     move(spark, draft, f"{folder}/{name}")
 
 

@@ -10,8 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.runtime.files import OwnFolder
+from sensorloom.runtime.session import setting_by_default
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +54,22 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     spark = frame.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "staged")
     try:
-        frame.write.parquet(folder.path)
-        yield spark.read.schema(frame.schema).parquet(folder.path)
+        yield _write_and_read(frame, folder.path)
     finally:
         folder.discard()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` into a Parquet table that stays in the shared folder.
+
+    Unlike a checkpoint, it is stored by column and has a true size for the planner to go by.
+    """
+    return _write_and_read(frame, new_folder(frame.sparkSession, "table"))
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Write a table. Unless the session says otherwise, the shuffle files behind it go at once."""
+    spark = frame.sparkSession
+    with setting_by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
