@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import Ragged, pack_varints, struct_of, unpack_varints
+from sensorloom.llm.arrays import Ragged, list_offsets, pack_varints, struct_of, unpack_varints
 from sensorloom.llm.corpus import ROW_KEY, keyed
 from sensorloom.llm.lexicon import (
     FREQUENT_WORDS_BYTES,
@@ -112,14 +112,12 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     prepare_workers(spark)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
     rows = encoded.drop("decoded")
-    boxes = rows.select(F.struct("*").alias("row"), "ids")
-    ids = boxes.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    position = F.coalesce("position", F.lit(0))
-    tokens = ids.join(F.broadcast(spark.createDataFrame(table)), "id", "left").select(
-        position.alias("position"),
-        F.when(F.col("position").isNull(), b"").otherwise(F.col("token")).alias("token"),
-        F.when(position == 0, F.array("row")).alias("row"),
+    # A row's columns ride with its first id only, so they are not copied for each token.
+    entries = F.arrays_zip(
+        F.coalesce("ids", F.array()).alias("id"), F.array(F.struct("*")).alias("row")
     )
+    ids = rows.select(F.posexplode(entries).alias("position", "entry")).select("position", "entry.*")
+    tokens = ids.join(F.broadcast(spark.createDataFrame(table)), "id", "left").drop("id")
     schema = rows.withColumn("decoded", F.lit(None).cast("binary")).schema.toNullable()
     return tokens.mapInArrow(_concatenate_tokens, schema)
 
@@ -175,7 +173,8 @@ def _decoded_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
     if rows.offsets[0] or not np.array_equal(positions, rows.positions()):
         raise RuntimeError("the tokens of a row did not arrive in order of position")
     decoded = Ragged.of_bytes(tokens["token"]).merged(rows.offsets).to_binary()
-    unknown = rows.with_values(tokens["token"].is_null().to_numpy(zero_copy_only=False)).sums()
     carried = pa.RecordBatch.from_struct_array(tokens["row"].flatten())
+    unmatched = rows.with_values(tokens["token"].is_null().to_numpy(zero_copy_only=False)).sums()
+    unknown = unmatched & (np.diff(list_offsets(carried["ids"])) > 0)
     known_only = decoded.take(pa.array(np.arange(len(rows)), mask=unknown))
     return carried.append_column("decoded", known_only)
