@@ -140,6 +140,12 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
+def leading_bytes(rows: Ragged) -> np.ndarray:
+    """The first eight bytes of each row, as numbers that sort like the rows."""
+    firsts = eight_bytes_from(rows.values)[rows.offsets[:-1]]
+    return (firsts & _LOW_BYTES[np.minimum(rows.lengths, 8)]).byteswap()
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, the same in every process."""
     lanes, lengths = eight_bytes_from(data), ends - starts
