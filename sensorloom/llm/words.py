@@ -38,7 +38,7 @@ class Words:
         return lists_of(self.spellings.to_binary(), self.offsets)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True) -> Words:
     """The longest runs without any of the ``separators``; a null text has none."""
     raw = Ragged.of_bytes(texts)
     content = raw.values.tobytes()
@@ -51,5 +51,6 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
 
-    letters = np.frombuffer(content.translate(bytes(range(256)).lower(), separators), np.uint8)
+    folding = bytes(range(256)).lower() if fold_case else None
+    letters = np.frombuffer(content.translate(folding, separators), np.uint8)
     return Words(Ragged(letters, offsets_of(ends - starts)), np.searchsorted(starts, raw.offsets))
