@@ -15,9 +15,18 @@ from sensorloom.llm import bpe
 from sensorloom.llm.boilerplate import remove_boilerplate
 from sensorloom.llm.corpus import read_corpus_table, read_documents
 from sensorloom.llm.decontamination import contamination
+from sensorloom.llm.language_id import identify_language, train_identifier
+from sensorloom.llm.language_model import score_texts, train_language_model
+from sensorloom.llm.near_duplicates import near_duplicate_groups
 from sensorloom.llm.personal_data import KINDS, find_personal_data
+from sensorloom.llm.token_store import keys_of, read_tokens, write_token_store
+from sensorloom.llm.tokenizer import DocumentTokenizer
+from sensorloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from sensorloom.runtime.scratch import new_folder
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def vocabulary_path(name: str) -> str:
@@ -25,6 +34,11 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def in_fold(fold: int, *, of: int) -> Column:
+    """Whether the CRC-32 of a document's id puts it in the fold; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def round_trip(docs: DataFrame, ranks_path: str, *kept: str) -> DataFrame:
     """Encode and decode documents; give digests of both, and the ``kept`` columns of the encoding."""
     ranks = bpe.load_ranks(ranks_path)
@@ -80,3 +94,53 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(item_list, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 75 % of five-word shingles, and who stays."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's toxicity, from a model that never saw the labels of a third of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, of=3)
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language, from a network that never saw a quarter of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, of=4)
+    return identify_language(docs, train_identifier(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability, from a model that never saw a seventh of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as a token store in the shared folder, and fetch every document by key."""
+    docs, store = read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    path = vocabulary_path(WORD_VOCABULARY_FILE)
+    write_token_store(docs, DocumentTokenizer(path, END_OF_DOCUMENT, by_word=True), store)
+    fetched = read_tokens(keys_of(docs), store)
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
