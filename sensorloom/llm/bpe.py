@@ -114,7 +114,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     rows = encoded.drop("decoded")
     # A row's columns ride with its first id only, so they are not copied for each token.
     entries = F.arrays_zip(
-        F.coalesce("ids", F.array()).alias("id"), F.array(F.struct("*")).alias("row")
+        F.coalesce("ids", F.array()).alias("id"), F.array(F.array(F.struct("*"))).alias("row")
     )
     ids = rows.select(F.posexplode(entries).alias("position", "entry")).select("position", "entry.*")
     tokens = ids.join(F.broadcast(spark.createDataFrame(table)), "id", "left").drop("id")
