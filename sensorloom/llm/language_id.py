@@ -103,7 +103,7 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     likeliest = F.element_at(languages, F.array_position("pooled", best).cast("int"))
     return unboxed(
         rows,
-        lang_pred=F.coalesce(likeliest, F.lit(UNDETERMINED)),
+        lang_pred=F.when(F.isnull("pooled"), UNDETERMINED).otherwise(likeliest),
         lang_score=F.coalesce(best, F.lit(0.0)),
         lang_probabilities=F.map_from_arrays(languages, "pooled"),
     )
