@@ -17,6 +17,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class TokenFiles:
     """Keyed access to a finished store: one probe of an index, and one read of a shard."""
 
     def __init__(self, uri: str, manifest: Manifest | None = None) -> None:
-        self._system, self._folder = fs.FileSystem.from_uri(uri)
+        self._system, self._folder = _locate(uri)
         self.manifest = manifest or Manifest(**json.loads(self._content(MANIFEST)))
         self._index = lru_cache(_CACHED_INDEXES)(self._load_index)
 
@@ -93,7 +94,7 @@ class TokenFiles:
 
 def create_file(uri: str, kind: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a file of the store under a fresh name, and give that name too."""
-    system, folder = fs.FileSystem.from_uri(uri)
+    system, folder = _locate(uri)
     name = f"{kind}-{number:06d}-{uuid.uuid4().hex}.{suffix}"
     return name, system.open_output_stream(f"{folder}/{name}", compression=None)
 
@@ -111,3 +112,10 @@ def write_index(uri: str, part: int, keys: np.ndarray, places: pa.Table) -> str:
     with file:
         file.write(content.getbuffer())
     return name
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Spark writes locations without percent-encoding, and Arrow expects it."""
+    if not urlsplit(uri).scheme:
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
