@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,22 +105,23 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``decoded``: the bytes that the ``ids`` of each row stand for.
 
     Null and empty lists give no bytes. A list with an id that is null or not in the vocabulary
-    gives null. The token table is joined by broadcast, so a row's tokens stay together, and they
-    are put together again without a shuffle.
+    gives null. The ids meet the token table in a map-side join, a whole Arrow batch at a time,
+    since a Spark row for each token would cost several times as much as all the encoding.
     """
     _check_vocabulary(ranks)
-    spark = encoded.sparkSession
-    prepare_workers(spark)
+    prepare_workers(encoded.sparkSession)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    rows = encoded.drop("decoded")
-    # A row's columns ride with its first id only, so they are not copied for each token.
-    entries = F.arrays_zip(
-        F.coalesce("ids", F.array()).alias("id"), F.array(F.array(F.struct("*"))).alias("row")
-    )
-    ids = rows.select(F.posexplode(entries).alias("position", "entry")).select("position", "entry.*")
-    tokens = ids.join(F.broadcast(spark.createDataFrame(table)), "id", "left").drop("id")
-    schema = rows.withColumn("decoded", F.lit(None).cast("binary")).schema.toNullable()
-    return tokens.mapInArrow(_concatenate_tokens, schema)
+    token_table = encoded.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("binary")
+    def join_tokens(ids: pa.Array) -> pa.Array:
+        offsets = list_offsets(ids)
+        matches = pc.index_in(ids.flatten(), value_set=token_table.value["id"])
+        tokens = token_table.value["token"].combine_chunks().take(matches)
+        unknown = Ragged(matches.is_null().to_numpy(zero_copy_only=False), offsets).sums()
+        return pc.if_else(unknown, None, Ragged.of_bytes(tokens).merged(offsets).to_binary())
+
+    return encoded.withColumn("decoded", join_tokens("ids"))
 
 
 def _check_vocabulary(ranks: Ranks) -> None:
@@ -151,30 +153,3 @@ def _fill_outlines(
     rows[rows == RARE] = len(frequent_ids) + np.arange(len(rare_ids))
     all_ids = pa.concat_arrays([*frequent_ids.chunks, rare_ids.cast(frequent_ids.type)])
     return struct_of(**id_columns(Ragged.of_lists(all_ids.take(rows)).merged(words.offsets)))
-
-
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a stream of tokens back into rows; one row's tokens may span several batches."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(firsts):
-            yield _decoded_rows(pa.concat_batches([*waiting, batch[: firsts[-1]]]))
-            waiting = [batch[firsts[-1] :]]
-        else:
-            waiting.append(batch)
-    if waiting:
-        yield _decoded_rows(pa.concat_batches(waiting))
-
-
-def _decoded_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    rows = Ragged(positions, np.append(np.flatnonzero(positions == 0), len(positions)))
-    if rows.offsets[0] or not np.array_equal(positions, rows.positions()):
-        raise RuntimeError("the tokens of a row did not arrive in order of position")
-    decoded = Ragged.of_bytes(tokens["token"]).merged(rows.offsets).to_binary()
-    carried = pa.RecordBatch.from_struct_array(tokens["row"].flatten())
-    unmatched = rows.with_values(tokens["token"].is_null().to_numpy(zero_copy_only=False)).sums()
-    unknown = unmatched & (np.diff(list_offsets(carried["ids"])) > 0)
-    known_only = decoded.take(pa.array(np.arange(len(rows)), mask=unknown))
-    return carried.append_column("decoded", known_only)
