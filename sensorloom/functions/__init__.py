@@ -11,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def exact_column(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_defaults_lock = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     app_name: str = "sensorloom", overrides: Mapping[str, str] | None = None
@@ -38,12 +43,20 @@ def build_session(
 
 @contextmanager
 def setting_by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a ``with`` block, unless the session has its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Apply a setting for the length of a ``with`` block, unless the session has its own.
+
+    Blocks may overlap in several threads; the setting then lasts until the last one has ended.
+    """
+    with _defaults_lock:
+        applies = _open_blocks[spark, key] > 0 or spark.conf.get(key, None) is None
+        if applies:
+            _open_blocks[spark, key] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _defaults_lock:
+            if applies and (others := _open_blocks.pop((spark, key)) - 1):
+                _open_blocks[spark, key] = others
+            elif applies:
+                spark.conf.unset(key)

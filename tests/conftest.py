@@ -11,12 +11,14 @@ from tests.support.session import NO_BROADCASTS, local_session, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session()
+def spark(tmp_path_factory):
+    return local_session(str(tmp_path_factory.getbasetemp() / "shared"))
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -15,12 +15,13 @@ from sensorloom.runtime.session import build_session
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
 
 
-def local_session() -> SparkSession:
+def local_session(shared_folder: str) -> SparkSession:
     """A small session. Its time zone is far from UTC, to show that no result depends on it."""
     spark = build_session(
         "sensorloom-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": shared_folder,
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
