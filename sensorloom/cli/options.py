@@ -111,22 +111,20 @@ def message_settings(arguments: Namespace) -> MessageSettings:
     )
 
 
-def day(flag: str, purpose: str, default: date | None = None) -> Option:
-    """A date, which is required unless it has a default."""
-    details = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": default is None}
-    return option(flag, default=default, help=purpose, **details)
+def day(flag: str, purpose: str, *, required: bool = True) -> Option:
+    """A date."""
+    details = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": required}
+    return option(flag, help=purpose, **details)
 
 
-def day_options(defaults: DayRange) -> Option:
-    """The options that ``day_range`` reads."""
-    return together(
-        day("--from-day", "first day (default: %(default)s)", defaults.start),
-        day("--until-day", "first day no longer wanted (default: %(default)s)", defaults.end),
-    )
+DAYS = together(
+    day("--from-day", "first day (default: no limit)", required=False),
+    day("--until-day", "first day no longer wanted (default: no limit)", required=False),
+)
 
 
 def day_range(arguments: Namespace) -> DayRange:
-    """The range given by ``day_options``."""
+    """The range given by ``DAYS``."""
     return DayRange(arguments.from_day, arguments.until_day)
 
 

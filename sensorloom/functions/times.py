@@ -83,7 +83,10 @@ def whole_second(time: ColumnOrName) -> Column:
 
 
 def within(day: ColumnOrName, days: DayRange) -> Column:
-    """Whether a date lies in the half-open range."""
-    day = as_column(day)
-    start, end = (F.lit(edge.isoformat()).cast("date") for edge in (days.start, days.end))
-    return (day >= start) & (day < end)
+    """Whether a date, or a text that starts with one in ISO form, lies in the half-open range."""
+    day, inside = as_column(day), F.lit(True)
+    if days.start is not None:
+        inside &= day >= days.start.isoformat()
+    if days.end is not None:
+        inside &= day < days.end.isoformat()
+    return inside

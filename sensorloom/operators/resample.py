@@ -27,13 +27,21 @@ def period_means(
 
 
 def fill_periods(
-    periods: DataFrame, keys: Sequence[str], time: str, period_minutes: int = HOUR_MINUTES
+    periods: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    period_minutes: int = HOUR_MINUTES,
+    *,
+    spread: bool = False,
 ) -> DataFrame:
-    """Add a row of nulls for every period missing between a series' first and last row."""
+    """Add a row of nulls for every period missing between a series' first and last row.
+
+    With ``spread``, at the price of a shuffle, many tasks share the rows of one long gap.
+    """
     stepped = periods.withColumn("_steps", _steps_to_next(keys, time, period_minutes))
     step = F.col("_step")
     values = [name for name in periods.columns if name not in (*keys, time)]
-    return repeat_rows(stepped, "_steps", "_step").select(
+    return repeat_rows(stepped, "_steps", "_step", spread=spread).select(
         *keys,
         (F.col(time) + minutes(step * period_minutes)).alias(time),
         *(F.when(step == 0, F.col(name)).alias(name) for name in values),
@@ -45,7 +53,8 @@ def resample_mean(
 ) -> DataFrame:
     """Period means on a gap-free grid; an empty period has a count of 0 and no mean."""
     means = period_means(rows, keys, time, value, period_minutes)
-    return fill_periods(means, keys, "hour_start", period_minutes).fillna({"value_count": 0})
+    grid = fill_periods(means, keys, "hour_start", period_minutes, spread=True)
+    return grid.fillna({"value_count": 0})
 
 
 def interpolate_hours(

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.operators.frames import on_network
-from sensorloom.plans.history.export import HISTORY_DAYS
 from sensorloom.plans.history.merge import MERGED_MESSAGE, merged_messages
 from sensorloom.plans.store.load import load_or_quarantine
 from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import INT, LONG, TEXT, struct
-from sensorloom.settings import LOAD_SETTINGS, DayRange, MessageSettings
+from sensorloom.settings import ALL_DAYS, LOAD_SETTINGS, DayRange, MessageSettings
 from sensorloom.sinks.star import StarStore
 from sensorloom.sinks.table_set import Table
 from sensorloom.sources.history import FETCH_ORDER
@@ -25,7 +24,7 @@ def backfill(
     device_lists: DataFrame,
     target: str,
     settings: MessageSettings = LOAD_SETTINGS,
-    days: DayRange = HISTORY_DAYS,
+    days: DayRange = ALL_DAYS,
 ) -> StarStore:
     """Load the network's history messages that the store lacks; quarantine unloadable ones.
 

@@ -90,7 +90,10 @@ def radio_links(pages: DataFrame) -> DataFrame:
 
 
 def _calendar(fetched: DataFrame) -> DataFrame:
-    """Every request that the pulls should have made."""
+    """Every request that the pulls should have made.
+
+    This is by definition the product of pulls, networks and days. Lanes share it among tasks.
+    """
     spans = (
         fetched.groupBy("pull_no")
         .agg(F.min("request_day").alias("first_day"), F.max("request_day").alias("last_day"))

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import within
 from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import DATE, INT, LONG, TEXT, struct
-from sensorloom.settings import DayRange
+from sensorloom.settings import ALL_DAYS, DayRange
 from sensorloom.sinks.table_set import Table, TableSet
 from sensorloom.sources.history import RECORD, page_records, parse_pages
 
-# The days for which the site's history is wanted.
-HISTORY_DAYS = DayRange(date(2019, 9, 3), date(2022, 1, 13))
-
 _REQUEST = struct(page_id=LONG, pull_no=INT, network_id=LONG, request_day=DATE)
 
 EXPORT_TABLES = {
@@ -31,7 +26,7 @@ EXPORT_TABLES = {
 }
 
 
-def export_history(pages: DataFrame, target: str, days: DayRange = HISTORY_DAYS) -> TableSet:
+def export_history(pages: DataFrame, target: str, days: DayRange = ALL_DAYS) -> TableSet:
     """Append the records of pages not exported before, each pull in a CSV folder of its own.
 
     Failed and unreadable pages do not stop the export; they are listed in ``bad_pages``.

@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.plans.history import backfill, coverage, export, merge, pivot, reconcile
 from sensorloom.plans.store.load import readings_added
 from sensorloom.plans.webhook.ingest import ingest_posts, open_for_posts
 from sensorloom.runtime.scratch import new_folder
+from sensorloom.settings import DayRange
 from sensorloom.sources.history import gateway_list, sensor_list
 from sensorloom.sources.tables import read_table, read_tables
 
+# The days for which the site's history is wanted.
+HISTORY_DAYS = DayRange(date(2019, 9, 3), date(2022, 1, 13))
+
 
 def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pages as flat CSV records, and read the files back."""
     pages = read_table(spark, data_dir, "history_pages")
-    return export.export_history(pages, new_folder(spark, "export")).read("records")
+    return export.export_history(pages, new_folder(spark, "export"), HISTORY_DAYS).read("records")
 
 
 def history_merge_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both pulls, add device details, and read the written files back."""
     tables = read_tables(spark, data_dir, "history_pages", "device_lists")
-    return merge.merge_history(*tables, new_folder(spark, "merged")).read("messages")
+    return merge.merge_history(*tables, new_folder(spark, "merged"), HISTORY_DAYS).read("messages")
 
 
 def history_sensor_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a wide table of sums per sensor, and return their cells."""
     tables = read_tables(spark, data_dir, "history_pages", "device_lists")
-    return pivot.pivot_history(*tables, new_folder(spark, "pivot")).read("cells")
+    return pivot.pivot_history(*tables, new_folder(spark, "pivot"), days=HISTORY_DAYS).read("cells")
 
 
 def history_backfill_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +43,7 @@ def history_backfill_star(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_posts(store, read_table(spark, data_dir, "webhook_posts"))
     before = store.snapshot
     tables = read_tables(spark, data_dir, "history_pages", "device_lists")
-    return readings_added(backfill.backfill(*tables, store.root), before)
+    return readings_added(backfill.backfill(*tables, store.root, days=HISTORY_DAYS), before)
 
 
 def history_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +89,5 @@ def webhook_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite all three sources in one log with each message once, and read the log back."""
     tables = read_tables(spark, data_dir, "legacy_messages", "webhook_posts", "history_pages")
-    output = reconcile.write_message_log(*tables, new_folder(spark, "log"))
+    output = reconcile.write_message_log(*tables, new_folder(spark, "log"), HISTORY_DAYS)
     return output.read("messages").drop("message_day")

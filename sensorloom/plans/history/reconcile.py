@@ -10,10 +10,9 @@ from sensorloom.functions.text import first_that_holds
 from sensorloom.functions.times import day_of, within
 from sensorloom.operators.dedupe import all_equal, first_per_key
 from sensorloom.operators.frames import require, union_all
-from sensorloom.plans.history.export import HISTORY_DAYS
 from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import DATE, GUID, INT, LONG, TEXT, TIMESTAMP, struct, texts
-from sensorloom.settings import PACKED_COLUMNS, DayRange
+from sensorloom.settings import ALL_DAYS, PACKED_COLUMNS, DayRange
 from sensorloom.sinks.table_set import Table, TableSet
 from sensorloom.sources.history import history_records
 from sensorloom.sources.webhook import parse_posts, sensor_messages, typed_messages
@@ -64,7 +63,7 @@ def write_message_log(
     posts: DataFrame,
     pages: DataFrame,
     target: str,
-    days: DayRange = HISTORY_DAYS,
+    days: DayRange = ALL_DAYS,
 ) -> TableSet:
     """Write each message once, in a folder per day, in place of any earlier log.
 

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from sensorloom.plans.weather import daily, hourly, wide
 from sensorloom.runtime.scratch import new_folder
+from sensorloom.settings import DayRange
 from sensorloom.sinks.table_set import Load, TableSet
 from sensorloom.sources.tables import read_table
 
+# The days for which the site's hourly weather is wanted.
+WEATHER_DAYS = DayRange(date(2021, 3, 1), date(2021, 9, 8))
+
 # The first request day of the newer of two fetches.
 NEWER_FETCH_FROM = date(2021, 9, 7)
 
 
 def weather_hourly_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table of hourly means per station, and read the files back."""
-    output = wide.write_hourly_wide(_polls(spark, data_dir), new_folder(spark, "weather"))
-    return output.read("hourly")
+    polls, target = _polls(spark, data_dir), new_folder(spark, "weather")
+    return wide.write_hourly_wide(polls, target, WEATHER_DAYS).read("hourly")
 
 
 def weather_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,11 +80,19 @@ EXPORT_SETTINGS = MessageSettings(repair_order=RepairOrder.AIR_QUALITY_FIRST)
 
 @dataclass(frozen=True)
 class DayRange:
-    """The days from ``start`` up to, but not including, ``end``."""
+    """The days from ``start`` up to, but not including, ``end``; None leaves that side open."""
 
-    start: date
-    end: date
+    start: date | None = None
+    end: date | None = None
 
     def __post_init__(self) -> None:
-        if self.end < self.start:
+        if self.is_closed and self.end < self.start:
             raise ValueError(f"day range ends ({self.end}) before it starts ({self.start})")
+
+    @property
+    def is_closed(self) -> bool:
+        """Whether the range has both ends."""
+        return self.start is not None and self.end is not None
+
+
+ALL_DAYS = DayRange()

@@ -15,6 +15,7 @@ from sensorloom.plans.analytics import values
 from sensorloom.plans.history import queries as history
 from sensorloom.plans.legacy import queries as legacy
 from sensorloom.plans.store import queries as store
+from sensorloom.plans.weather.queries import WEATHER_DAYS
 from sensorloom.plans.weather.wide import hourly_wide
 from sensorloom.plans.webhook import queries as webhook
 from sensorloom.runtime.scratch import checkpoint
@@ -62,7 +63,7 @@ def test_a_lone_file_of_payloads_is_dealt_out_over_all_cores(spark, sample_dir):
 
 
 def test_wide_weather_is_one_filtered_scan_without_a_join(spark, sample_dir):
-    wide = hourly_wide(read_table(spark, sample_dir, "weather_polls"))
+    wide = hourly_wide(read_table(spark, sample_dir, "weather_polls"), WEATHER_DAYS)
     plan = plan_of(wide)
     assert (plan.count("FileScan"), shuffles(plan), "Join" in plan) == (1, 2, False)
     assert "LessThan(poll_time_stamp,2021-09-08)" in plan_of(wide, "formatted")
