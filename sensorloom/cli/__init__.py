@@ -21,9 +21,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, and print the folders that its tables now consist of."""
+    """Run one command, fold any partial rows, and print the folders of its tables."""
     arguments = build_parser().parse_args(argv)
     if output := arguments.run(spark or build_session(), arguments):
+        if partial := [name for name, table in output.tables.items() if table.combine]:
+            output.compact(*partial)
         for name in output.tables:
             for path in output.paths(name):
                 print(f"{name}\t{path}")

@@ -15,10 +15,20 @@ from sensorloom.schemas import LONG, TEXT, TIMESTAMP, struct
 from sensorloom.sinks.table_set import Load, Table, TableSet
 from sensorloom.sinks.upsert import upsert
 
+
+def _add_up(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("client_ip").agg(
+        F.sum("attempts").alias("attempts"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 COUNTERS = "blocked_addresses"
 COUNTER_TABLES = {
     COUNTERS: Table(
-        struct(client_ip=TEXT, attempts=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
+        struct(client_ip=TEXT, attempts=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP),
+        combine=_add_up,
     )
 }
 
@@ -60,7 +70,7 @@ def merge_attempts(tables: TableSet, logons: DataFrame, load: Load, allowlist: D
         F.col("logon_at").alias("first_seen"),
         F.col("logon_at").alias("last_seen"),
     )
-    upsert(tables, COUNTERS, _add_up(single), _add_up, load)
+    upsert(tables, COUNTERS, single, load)
 
 
 def heavy_blocked_addresses(
@@ -79,11 +89,3 @@ def heavy_blocked_addresses(
         .select(F.inline("top").alias("client_ip", "estimated_attempts"), "blocked_total")
         .where(F.col("estimated_attempts") >= F.col("blocked_total") * threshold)
     )
-
-
-def _add_up(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("client_ip").agg(
-        F.sum("attempts").alias("attempts"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )

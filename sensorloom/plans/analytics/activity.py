@@ -8,7 +8,25 @@ from pyspark.sql import functions as F
 from sensorloom.functions.times import day_of, within
 from sensorloom.schemas import BINARY, DATE, GUID, LONG, struct
 from sensorloom.settings import DayRange
-from sensorloom.sinks.table_set import Table, TableSet
+from sensorloom.sinks.table_set import Load, Table, TableSet
+from sensorloom.sinks.upsert import upsert
+
+# A theta sketch keeps the 2^14 lowest hashes: it is exact up to that count, and has a standard
+# error of 0.8 percent beyond. Unlike a HyperLogLog sketch's, its estimate never depends on the
+# order of the rows.
+_LOG2_ENTRIES = 14
+
+
+def _merged(sketches: str) -> Column:
+    return F.theta_union_agg(sketches, _LOG2_ENTRIES)
+
+
+def _unite(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("network_id", "reading_day").agg(
+        F.sum("reading_count").alias("reading_count"),
+        *(_merged(name).alias(name) for name in ("message_sketch", "sensor_sketch")),
+    )
+
 
 SKETCHES = "daily_sketches"
 SKETCH_TABLES = {
@@ -21,14 +39,10 @@ SKETCH_TABLES = {
             sensor_sketch=BINARY,
         ),
         day_column="reading_day",
+        combine=_unite,
     )
 }
 
-# A theta sketch keeps the 2^14 lowest hashes: it is exact up to that count, and has a standard
-# error of 0.8 percent beyond. Unlike a HyperLogLog sketch's, its estimate never depends on the
-# order of the rows.
-_LOG2_ENTRIES = 14
-
 
 def daily_sketches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per network and day: the exact number of readings, and sketches of messages and sensors.
@@ -50,10 +64,12 @@ def daily_sketches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def store_daily_sketches(readings: DataFrame, sensors: DataFrame, target: str) -> TableSet:
-    """Write the sketches of the days that ``readings`` covers; other days keep theirs."""
+def store_daily_sketches(
+    readings: DataFrame, sensors: DataFrame, target: str, load: Load
+) -> TableSet:
+    """Add a load of readings, however late, to the sketches of their days, once."""
     output = TableSet(readings.sparkSession, target, SKETCH_TABLES)
-    output.commit(replace_days={SKETCHES: daily_sketches(readings, sensors)})
+    upsert(output, SKETCHES, daily_sketches(readings, sensors), load)
     return output
 
 
@@ -67,7 +83,3 @@ def distinct_estimates(sketches: DataFrame, days: DayRange | None = None) -> Dat
         F.theta_sketch_estimate(_merged("message_sketch")).alias("approx_messages"),
         F.theta_sketch_estimate(_merged("sensor_sketch")).alias("approx_sensors"),
     )
-
-
-def _merged(sketches: str) -> Column:
-    return F.theta_union_agg(sketches, _LOG2_ENTRIES)

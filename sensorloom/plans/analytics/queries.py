@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.plans.analytics import activity, health, outdoors, quantities, rooms, summaries
 from sensorloom.runtime.scratch import new_folder
+from sensorloom.sinks.table_set import Load
 from sensorloom.sources.tables import read_table, read_tables
 
 _LABELLED = ("readings", "plot_labels")
@@ -31,7 +32,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate each network's messages and sensors from them."""
     tables = read_tables(spark, data_dir, "readings", "sensors")
-    output = activity.store_daily_sketches(*tables, new_folder(spark, "sketches"))
+    output = activity.store_daily_sketches(*tables, new_folder(spark, "sketches"), Load("store"))
     return activity.distinct_estimates(output.read(activity.SKETCHES))
 
 

@@ -15,12 +15,27 @@ from sensorloom.sources.weather import usable_polls
 HOURLY = "hourly_weather"
 _HOUR = struct(device_guid=TEXT, metric=TEXT, hour_start=TIMESTAMP)
 
+
+def _add_up(partials: DataFrame) -> DataFrame:
+    return (
+        partials.groupBy(*_HOUR.names)
+        .agg(
+            F.sum("poll_count").alias("poll_count"),
+            F.sum("value_sum").alias("value_sum"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+        )
+        .withColumn("day", day_of("hour_start"))
+    )
+
+
 # Sums are stored, not means, so that a later load can add to an hour with every poll at the same
 # weight. The two load numbers tell when an hour was first and last added to.
 HOURLY_TABLES = {
     HOURLY: Table(
         struct(_HOUR, poll_count=LONG, value_sum=DOUBLE, first_load=LONG, last_load=LONG, day=DATE),
         day_column="day",
+        combine=_add_up,
     )
 }
 
@@ -36,7 +51,7 @@ def merge_polls(tables: TableSet, polls: DataFrame, load: Load) -> None:
         F.lit(load.number).alias("first_load"),
         F.lit(load.number).alias("last_load"),
     )
-    upsert(tables, HOURLY, _add_up(single), _add_up, load)
+    upsert(tables, HOURLY, single, load)
 
 
 def stored_means(tables: TableSet) -> DataFrame:
@@ -62,16 +77,3 @@ def gap_filled_hours(polls: DataFrame, longest_gap: int = 6) -> DataFrame:
     means = period_means(linear, series, "poll_time", "value")
     filled = interpolate_hours(means, series, "hour_start", "mean_value", longest_gap)
     return filled.withColumnRenamed("mean_value", "hourly_value")
-
-
-def _add_up(partials: DataFrame) -> DataFrame:
-    return (
-        partials.groupBy(*_HOUR.names)
-        .agg(
-            F.sum("poll_count").alias("poll_count"),
-            F.sum("value_sum").alias("value_sum"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-        .withColumn("day", day_of("hour_start"))
-    )

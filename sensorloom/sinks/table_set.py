@@ -3,21 +3,24 @@
 Spark writes every change into fresh folders, ``<root>/<table>/load=<n>-<random>``. One small
 file, ``<root>/_commits/<n>.json``, then names the folders that make up each table from now on.
 A job that stops before that file exists has changed nothing. Published folders are never
-altered or removed, so a reader keeps a consistent view while a job runs.
+altered or removed, so a reader keeps a consistent view while a job runs. Only the replaced
+version of an export changes place (see :class:`Table`).
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorloom.functions import exact_column
 from sensorloom.operators.frames import empty_frame
 from sensorloom.operators.joins import without_known
 from sensorloom.runtime import files
@@ -31,6 +34,7 @@ MAX_CSV_ROWS_PER_FILE = 2_000_000
 
 _LOAD = "load="
 _MERGED = "-merged"
+_REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,10 @@ class Table:
     ``folder_by`` gives each value of those columns its own folder. ``day_column`` does so for a
     date, and also lets single days be read and replaced. With ``rebalance``, rows are first
     regrouped so that a small folder gets one file and a large one is written by many tasks.
+
+    An ``export`` is meant for readers without this library: ``<root>/<table>`` holds its current
+    rows only, and replaced versions are kept under ``<root>/_replaced``. A table with ``combine``
+    has one row per key. Loads append partial rows, which that function reduces when they are read.
     """
 
     schema: StructType
@@ -47,6 +55,8 @@ class Table:
     folder_by: tuple[str, ...] = ()
     day_column: str | None = None
     rebalance: bool = True
+    export: bool = False
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
@@ -55,7 +65,7 @@ class Table:
 
 
 class Load(NamedTuple):
-    """One delivery of rows. Each source numbers its loads upward."""
+    """One delivery of rows. Each source numbers its loads, which may arrive in any order."""
 
     source: str
     number: int = 0
@@ -63,11 +73,24 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What one commit file says: each table's folders, and each source's last load."""
+    """What one commit file says.
+
+    That is each table's folders and schema, each source's committed loads as ranges of numbers,
+    and the source that last changed any rows (None for a job that names no load).
+    """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
+    loads: dict[str, list[list[int]]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    last_source: str | None = None
+
+    @classmethod
+    def parse(cls, line: str) -> Snapshot:
+        """Read a commit file. Early ones hold only the highest load of each source."""
+        stored = json.loads(line)
+        loads = {s: [[0, n]] if isinstance(n, int) else n for s, n in stored["loads"].items()}
+        return cls(**stored | {"loads": loads})
 
 
 class TableSet:
@@ -89,33 +112,32 @@ class TableSet:
 
     def has_load(self, load: Load) -> bool:
         """Whether a load has been committed before, so that replaying it must change nothing."""
-        return self.snapshot.loads.get(load.source, -1) >= load.number
+        ranges = self.snapshot.loads.get(load.source, ())
+        return any(first <= load.number <= last for first, last in ranges)
+
+    def highest_load(self, source: str) -> int:
+        """The highest number that a source has committed, or -1."""
+        return max((last for _, last in self.snapshot.loads.get(source, ())), default=-1)
+
+    def stored_schema(self, name: str) -> StructType:
+        """The schema with which an existing table was created or last written."""
+        return StructType.fromJson(self.snapshot.schemas[name])
 
     def paths(self, name: str, since: Snapshot | None = None) -> list[str]:
         """The folders that make up a table, or only those added after ``since``."""
         earlier = set(since.folders.get(name, ())) if since else set()
-        return [
-            folder if _is_linked(folder) else f"{self.root}/{name}/{folder}"
-            for folder in self.snapshot.folders.get(name, ())
-            if folder not in earlier
-        ]
+        folders = self.snapshot.folders.get(name, ())
+        return [self._path(name, folder) for folder in folders if folder not in earlier]
 
     def read(
         self, name: str, *, days: Collection[date] | None = None, since: Snapshot | None = None
     ) -> DataFrame:
         """A table's rows: all, those of some days, or those written after ``since``."""
-        table, paths = self.tables[name], self.paths(name, since)
+        paths = self.paths(name, since)
         if days is not None:
             wanted = {day.isoformat() for day in days}
             paths = [path for path in paths if _day_of_folder(path) in wanted]
-        if not paths:
-            return empty_frame(self.spark, table.schema)
-        reader = self.spark.read.format(table.format).schema(table.schema)
-        if table.format == "csv":
-            reader = reader.options(**READ_OPTIONS)
-        if table.partition_columns:
-            reader = reader.option("basePath", f"{self.root}/{name}")
-        return reader.load(paths).select(*table.schema.names)
+        return self._read_paths(name, paths)
 
     def unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
@@ -126,43 +148,36 @@ class TableSet:
         *,
         append: Frames | None = None,
         replace: Frames | None = None,
-        replace_days: Frames | None = None,
         load: Load | None = None,
     ) -> None:
-        """Write to several tables side by side, then publish all of it at once.
-
-        ``replace_days`` replaces only the days for which it brings rows.
-        """
-        replace, replace_days = replace or {}, replace_days or {}
-        frames = {**(append or {}), **replace, **replace_days}
-        folders = dict(self.snapshot.folders)
-        for name, written in self._write_all(frames).items():
-            kept = [] if name in replace else folders.get(name, [])
-            if name in replace_days:
-                new_days = {_day_of_folder(folder) for folder in written}
-                kept = [folder for folder in kept if _day_of_folder(folder) not in new_days]
-            folders[name] = kept + written
+        """Write to several tables side by side, then publish all of it at once."""
+        replace, before = replace or {}, self.snapshot.folders
+        folders = dict(before)
+        for name, written in self._write_all({**(append or {}), **replace}).items():
+            folders[name] = written if name in replace else before.get(name, []) + written
         self._publish(folders, load)
+        for name in replace:
+            if self.tables[name].export:
+                self._set_aside_replaced(name)
 
-    def compact(self) -> None:
-        """Merge the many small folders that loads have added to each Parquet table.
+    def compact(self, *names: str) -> None:
+        """Merge the many small folders that loads have added to the named, or all, Parquet tables.
 
         Linked files and folders merged before are left alone, so the cost is that of the rows
-        loaded since the last time. To ``read(since=...)`` the merged rows then look new.
+        loaded since the last time. Partial rows are folded into the earlier rows of their table,
+        or of their days. To ``read(since=...)`` the merged rows then look new.
         """
-        settled = Snapshot(
-            folders={
-                name: [folder for folder in folders if _is_linked(folder) or _MERGED in folder]
-                for name, folders in self.snapshot.folders.items()
-            }
-        )
+        loose = {n: self._loose_folders(n) for n in names or self.tables if self.exists(n)}
         frames = {
-            name: self.read(name, since=settled).hint("rebalance")
-            for name, table in self.tables.items()
-            if table.format == "parquet" and len(self.paths(name, settled)) > 1
+            name: self._read_paths(name, [self._path(name, f) for f in folders]).hint("rebalance")
+            for name, folders in loose.items()
+            if self.tables[name].format == "parquet" and len(folders) > 1
         }
-        written = self._write_all(frames, _MERGED)
-        self._publish(self.snapshot.folders | {n: settled.folders[n] + written[n] for n in frames})
+        folders = dict(self.snapshot.folders)
+        for name, written in self._write_all(frames, _MERGED).items():
+            folders[name] = [kept for kept in folders[name] if kept not in loose[name]] + written
+        if frames:
+            self._publish(folders, same_rows=True)
 
     def unused_paths(self) -> list[str]:
         """The folders left by replaced tables and stopped jobs, for an operator to clear away."""
@@ -172,15 +187,16 @@ class TableSet:
             present = files.names_in(self.spark, f"{self.root}/{name}")
             loads = (folder for folder in present if folder.startswith(_LOAD))
             unused += [f"{self.root}/{name}/{folder}" for folder in loads if folder not in in_use]
-        return unused
+        replaced = f"{self.root}/{_REPLACED}"
+        return unused + [f"{replaced}/{name}" for name in files.names_in(self.spark, replaced)]
 
-    def link(self, sources: Mapping[str, str]) -> None:
+    def link(self, sources: Mapping[str, str], load: Load | None = None) -> None:
         """Start tables from existing files, which are then read in place and never changed."""
         linked = {name: [files.qualified(self.spark, path)] for name, path in sources.items()}
-        self._publish({**self.snapshot.folders, **linked})
+        self._publish({**self.snapshot.folders, **linked}, load)
 
     def create(self, *names: str) -> None:
-        """Create those of the tables that do not exist."""
+        """Create those of the tables that do not exist, with their declared schemas."""
         self._publish({**{name: [] for name in names}, **self.snapshot.folders})
 
     def empty(self, *names: str) -> None:
@@ -191,17 +207,63 @@ class TableSet:
         """Drop those of the tables that exist."""
         self._publish({n: kept for n, kept in self.snapshot.folders.items() if n not in names})
 
+    def _path(self, name: str, folder: str) -> str:
+        return folder if _is_linked(folder) else f"{self.root}/{name}/{folder}"
+
+    def _read_paths(self, name: str, paths: list[str]) -> DataFrame:
+        table = self.tables[name]
+        if not paths:
+            return empty_frame(self.spark, table.schema)
+        reader = self.spark.read.format(table.format).schema(table.schema)
+        if table.format == "csv":
+            reader = reader.options(**READ_OPTIONS)
+        if table.partition_columns:
+            reader = reader.option("basePath", f"{self.root}/{name}")
+        rows = _as_declared(reader.load(paths), table)
+        if table.combine and _sharing_keys(paths, table):
+            return _as_declared(table.combine(rows), table)
+        return rows
+
+    def _loose_folders(self, name: str) -> list[str]:
+        table, folders = self.tables[name], self.snapshot.folders[name]
+        if table.combine:
+            return _sharing_keys(folders, table)
+        return [folder for folder in folders if not _is_linked(folder) and _MERGED not in folder]
+
+    def _set_aside_replaced(self, name: str) -> None:
+        current = {folder.partition("/")[0] for folder in self.snapshot.folders[name]}
+        aside = f"{self.root}/{_REPLACED}/{name}"
+        for folder in files.names_in(self.spark, f"{self.root}/{name}"):
+            if folder.startswith(_LOAD) and folder not in current:
+                files.make_folder(self.spark, aside)
+                files.move(self.spark, self._path(name, folder), f"{aside}/{folder}")
+
     def _latest_snapshot(self) -> Snapshot:
-        commits = files.names_in(self.spark, self._commits)
-        if not commits:
+        """Commits are numbered without gaps, so bisection finds the last without listing them."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, f"{self._commits}/{_commit_name(version)}")
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, beyond // 2, key=is_unused)
+        if not latest:
             return Snapshot()
-        line = files.first_line(self.spark, f"{self._commits}/{commits[-1]}")
-        return Snapshot(**json.loads(line))
+        line = files.first_line(self.spark, f"{self._commits}/{_commit_name(latest)}")
+        return Snapshot.parse(line)
 
-    def _publish(self, folders: dict[str, list[str]], load: Load | None = None) -> None:
-        loads = {**self.snapshot.loads, **({load.source: load.number} if load else {})}
-        snapshot = Snapshot(self.snapshot.version + 1, folders, loads)
-        name, line = f"{snapshot.version:012d}.json", json.dumps(asdict(snapshot))
+    def _publish(
+        self, folders: dict[str, list[str]], load: Load | None = None, *, same_rows: bool = False
+    ) -> None:
+        earlier, loads = self.snapshot, dict(self.snapshot.loads)
+        if load:
+            loads[load.source] = _with_number(loads.get(load.source, []), load.number)
+        known = earlier.schemas | {n: table.schema.jsonValue() for n, table in self.tables.items()}
+        schemas = {name: schema for name, schema in known.items() if name in folders}
+        source = earlier.last_source if same_rows else load and load.source
+        snapshot = Snapshot(earlier.version + 1, folders, loads, schemas, source)
+        name, line = _commit_name(snapshot.version), json.dumps(asdict(snapshot))
         try:
             files.publish_line(self.spark, self._commits, name, line)
         except FileExistsError as error:
@@ -220,7 +282,7 @@ class TableSet:
 
     def _write(self, name: str, rows: DataFrame, target: files.OwnFolder) -> list[str]:
         table = self.tables[name]
-        declared = rows.select(*(F.col(f.name).cast(f.dataType) for f in table.schema))
+        declared = _as_declared(rows, table)
         if table.partition_columns and table.rebalance:
             declared = declared.hint("rebalance", *table.partition_columns)
         writer = declared.write.format(table.format).partitionBy(*table.partition_columns)
@@ -234,11 +296,38 @@ class TableSet:
 
 def write_table(rows: DataFrame, root: str, name: str, file_format: str = "parquet") -> TableSet:
     """Publish a frame as one table, in place of any earlier table of that name."""
-    output = TableSet(rows.sparkSession, root, {name: Table(rows.schema, file_format)})
+    output = TableSet(rows.sparkSession, root, {name: Table(rows.schema, file_format, export=True)})
     output.commit(replace={name: rows})
     return output
 
 
+def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*(exact_column(f.name).cast(f.dataType) for f in table.schema))
+
+
+def _sharing_keys(folders: list[str], table: Table) -> list[str]:
+    """The folders that may hold rows with the same key as another of them."""
+    if table.day_column is None:
+        return folders if len(folders) > 1 else []
+    per_day = Counter(map(_day_of_folder, folders))
+    return [folder for folder in folders if per_day[_day_of_folder(folder)] > 1]
+
+
+def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to sorted ranges. The consecutive batches of a stream stay a single range."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return merged
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _is_linked(folder: str) -> bool:
     return ":/" in folder
 

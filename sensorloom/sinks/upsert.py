@@ -3,43 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from sensorloom.runtime.scratch import checkpoint
 from sensorloom.sinks.table_set import Frames, Load, TableSet
 
 log = logging.getLogger(__name__)
 
 
-def days_in(rows: DataFrame, day: Column | str) -> set[date]:
-    """The calendar days that occur in the rows."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
-
-
 def upsert(
-    tables: TableSet,
-    name: str,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    load: Load,
-    also_append: Frames | None = None,
+    tables: TableSet, name: str, changes: DataFrame, load: Load, also_append: Frames | None = None
 ) -> None:
-    """Merge ``changes`` into a table, unless this load is already in it.
+    """Merge ``changes`` into a table that declares how to combine rows, once per load.
 
-    ``combine`` receives stored and new rows together and reduces them to one row per key. Of a
-    table with a day column, only the days that the load touches are read and written.
+    Only the load's own rows, reduced to one per key, are written, and nothing stored is read. They
+    meet the earlier rows of their keys when the table is read or compacted.
     """
     if tables.has_load(load):
-        log.warning("%s already has %s or a later one; nothing was merged", tables.root, load)
+        log.warning("%s already has %s; nothing was merged", tables.root, load)
         return
-    day_column = tables.tables[name].day_column
-    if day_column is None:
-        merged = combine(tables.read(name).unionByName(changes))
-        tables.commit(replace={name: merged}, append=also_append, load=load)
-    else:
-        changes = checkpoint(changes)
-        merged = combine(tables.read(name, days=days_in(changes, day_column)).unionByName(changes))
-        tables.commit(replace_days={name: merged}, append=also_append, load=load)
+    reduced = tables.tables[name].combine(changes)
+    tables.commit(append={name: reduced, **(also_append or {})}, load=load)

@@ -19,7 +19,6 @@ from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import DATE, DOUBLE, TEXT, TIMESTAMP, struct
 from sensorloom.settings import SITE_STATION
 from sensorloom.sinks.table_set import Load, Table, TableSet
-from sensorloom.sinks.upsert import days_in
 from sensorloom.sources.weather import station_polls
 
 REACH_MINUTES = 15
@@ -56,7 +55,7 @@ def append_pairs(
 
     def days_in_reach(rows: DataFrame, time: str) -> set[date]:
         edges = (day_of(F.col(time) + minutes(shift)) for shift in (-reach_minutes, reach_minutes))
-        return days_in(rows, F.explode(F.sequence(*edges)))
+        return {day for (day,) in rows.select(F.explode(F.sequence(*edges))).distinct().collect()}
 
     def pairs(indoor: DataFrame, outdoor: DataFrame) -> DataFrame:
         sides = indoor.select(*_INDOOR.names), outdoor.select(*_OUTDOOR.names)

@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.plans import sql
 from sensorloom.plans.access import queries as access
@@ -15,6 +16,7 @@ from sensorloom.plans.analytics import activity
 from sensorloom.plans.analytics import queries as analytics
 from sensorloom.plans.analytics.summaries import QUANTILES
 from sensorloom.settings import DayRange
+from sensorloom.sinks.table_set import Load
 from sensorloom.sources.tables import read_tables
 from tests.support import rows
 from tests.support.compare import rows_of, sql_rows
@@ -105,12 +107,14 @@ def test_stored_sketches_answer_any_range_and_ignore_repeats(spark, crowded_dir,
     readings, sensors = read_tables(spark, crowded_dir, "readings", "sensors")
     later_days = DayRange(at(24).date(), at(240).date())
 
-    def estimates(given):
-        stored = activity.store_daily_sketches(given, sensors, target).read(activity.SKETCHES)
-        return activity.distinct_estimates(stored, later_days)
+    def estimates(given, name):
+        stored = activity.store_daily_sketches(given, sensors, target, Load(name))
+        return activity.distinct_estimates(stored.read(activity.SKETCHES), later_days)
 
-    once, repeated = estimates(readings), estimates(
-        readings.union(readings.sample(0.3, 1)).repartition(5)
-    )
+    is_late = F.pmod(F.hash("reading_id"), 10) == 0
+    estimates(readings.where(~is_late), "on time")
+    for _ in range(2):
+        once = estimates(readings.where(is_late), "late")
     assert rows_of(once) == exact_distinct_counts(crowded_dir, f"day >= '{later_days.start}'")
+    repeated = estimates(readings.sample(0.3, 1).repartition(5), "stored again")
     assert rows_of(repeated.drop("reading_count")) == rows_of(once.drop("reading_count"))

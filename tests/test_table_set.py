@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from sensorloom.runtime import files
 from sensorloom.runtime.scratch import shared_folder, staged
 from sensorloom.schemas import DATE, LONG, struct
 from sensorloom.sinks.table_set import Load, Table, TableSet
@@ -69,22 +73,48 @@ def test_a_stale_writer_cannot_commit(spark, reopen):
     assert ids(reopen().read("plain")) == [0]
 
 
-def test_an_upsert_rewrites_only_touched_days_and_counts_a_load_once(spark, reopen):
+def test_an_upsert_writes_only_its_own_rows_and_counts_a_load_once(spark, target):
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("id").alias("id"))
 
-    one = spark.range(1, 2)
-    upsert(
-        reopen(), "daily", on_day(one, FIRST).union(on_day(one, SECOND)), add_up, Load("feed", 0)
-    )
-    untouched = reopen().read("daily", days=[FIRST]).inputFiles()
-    for number in (1, 1, 0):
-        upsert(reopen(), "daily", on_day(one, SECOND), add_up, Load("feed", number))
+    def reopen():
+        return TableSet(spark, target, {"daily": replace(TABLES["daily"], combine=add_up)})
 
-    assert rows_of(reopen().read("daily")) == [(1, FIRST), (2, SECOND)]
+    one = spark.range(1, 2)
+    upsert(reopen(), "daily", on_day(one, FIRST).union(on_day(one, SECOND)), Load("feed", 0))
+    before, untouched = reopen().snapshot, reopen().read("daily", days=[FIRST]).inputFiles()
+    for number in (2, 2, 0, 1, 1):
+        upsert(reopen(), "daily", on_day(one, SECOND), Load("feed", number))
+
+    assert reopen().snapshot.loads == {"feed": [[0, 2]]}
+    assert ids(spark.read.parquet(*reopen().paths("daily", before))) == [1, 1]
+    assert rows_of(reopen().read("daily")) == [(1, FIRST), (3, SECOND)]
+    reopen().compact()
+    assert ids(spark.read.parquet(*reopen().paths("daily"))) == [1, 3]
     assert reopen().read("daily", days=[FIRST]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("commits", [1, 2, 3, 8, 10_000])
+def test_the_latest_commit_is_found_in_a_few_steps(reopen, target, monkeypatch, commits):
+    folder = Path(target, "_commits")
+    folder.mkdir(parents=True)
+    for version in range(1, commits + 1):
+        early_form = {"version": version, "folders": {}, "loads": {"feed": version}}
+        (folder / f"{version:012d}.json").write_text(json.dumps(early_form))
+    probe = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probe)
+    monkeypatch.delattr(files, "names_in")
+
+    tables = reopen()
+    assert tables.snapshot.version == commits and probe.call_count < 30
+    assert tables.has_load(Load("feed", 1)) and not tables.has_load(Load("feed", commits + 1))
+
+
+def test_a_created_table_has_its_schema_in_the_target(spark, reopen, target):
+    reopen().create("daily")
+    assert TableSet(spark, target, {}).stored_schema("daily") == TABLES["daily"].schema
+
+
 def test_compacting_merges_only_new_folders_and_keeps_every_row(spark, reopen, tmp_path):
     spark.range(100, 101).write.parquet(str(tmp_path / "outside"))
     tables = reopen()
