@@ -10,10 +10,9 @@ from sensorloom.operators.dedupe import first_per_key
 from sensorloom.operators.frames import require
 from sensorloom.operators.joins import lookup
 from sensorloom.operators.overlay import overlay
-from sensorloom.plans.history.export import HISTORY_DAYS
 from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import GUID, INT, LONG, TEXT, struct
-from sensorloom.settings import DayRange
+from sensorloom.settings import ALL_DAYS, DayRange
 from sensorloom.sinks.table_set import Table, TableSet
 from sensorloom.sources.history import (
     FETCH_ORDER,
@@ -36,7 +35,7 @@ MERGED_MESSAGE = struct(
 )
 
 MERGE_TABLES = {
-    "messages": Table(MERGED_MESSAGE, "csv"),
+    "messages": Table(MERGED_MESSAGE, "csv", export=True),
     "records_without_guid": Table(struct(MERGED_MESSAGE, page_id=LONG, record_pos=INT)),
 }
 
@@ -44,7 +43,7 @@ _CORRECTABLE = ("sensor_state", "battery", "voltage", "raw_data", "gateway_id")
 
 
 def merged_messages(
-    pages: DataFrame, device_lists: DataFrame, days: DayRange = HISTORY_DAYS
+    pages: DataFrame, device_lists: DataFrame, days: DayRange = ALL_DAYS
 ) -> DataFrame:
     """Each message once, as first fetched, with the listed details of its sensor and gateway.
 
@@ -60,7 +59,7 @@ def merged_messages(
 
 
 def merge_history(
-    pages: DataFrame, device_lists: DataFrame, target: str, days: DayRange = HISTORY_DAYS
+    pages: DataFrame, device_lists: DataFrame, target: str, days: DayRange = ALL_DAYS
 ) -> TableSet:
     """Write the merged messages as CSV files in time order; set records without a GUID aside."""
     output = TableSet(pages.sparkSession, target, MERGE_TABLES)

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from sensorloom.operators.frames import on_network, require
 from sensorloom.operators.packed import measurands
 from sensorloom.operators.pivot import CELL_AGGREGATES, numeric_cells
-from sensorloom.plans.history.export import HISTORY_DAYS
 from sensorloom.plans.history.merge import merged_messages
 from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import DOUBLE, GUID, INT, LONG, TEXT, struct, texts
-from sensorloom.settings import EXPORT_SETTINGS, DayRange, MessageSettings
+from sensorloom.settings import ALL_DAYS, EXPORT_SETTINGS, DayRange, MessageSettings
 from sensorloom.sinks.table_set import Table, TableSet
 from sensorloom.sinks.wide_tables import CELL, SENSOR, WIDE_TABLES, wide_table_lines
 
@@ -31,6 +30,7 @@ SENSOR_ROWS = Table(
     ),
     "csv",
     folder_by=(SENSOR,),
+    export=True,
 )
 
 
@@ -40,7 +40,7 @@ def pivot_history(
     target: str,
     aggregate: str = "sum",
     settings: MessageSettings = EXPORT_SETTINGS,
-    days: DayRange = HISTORY_DAYS,
+    days: DayRange = ALL_DAYS,
 ) -> TableSet:
     """Merge, repair, split and pivot one network's history, in place of any earlier output.
 
@@ -51,7 +51,8 @@ def pivot_history(
     if aggregate not in CELL_AGGREGATES:
         raise ValueError(f"aggregate must be one of {list(CELL_AGGREGATES)}, not {aggregate!r}")
     values = {source: f"{prefix}_{aggregate}" for source, prefix in _VALUE_PREFIXES.items()}
-    cell_table = Table(struct(CELL, **dict.fromkeys(values.values(), DOUBLE), measurands=LONG))
+    cell = struct(CELL, **dict.fromkeys(values.values(), DOUBLE), measurands=LONG)
+    cell_table = Table(cell, export=True)
     tables = {"sensor_rows": SENSOR_ROWS, "cells": cell_table, "wide_tables": WIDE_TABLES}
     output = TableSet(pages.sparkSession, target, tables)
 

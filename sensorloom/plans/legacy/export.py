@@ -23,11 +23,12 @@ SENSOR_ROWS = Table(
     ),
     "csv",
     folder_by=(SENSOR,),
+    export=True,
 )
 
 _CELL_TEXTS = {"raw_data": "raw_text", "data_value": "value_text", "plot_value": "plot_text"}
 TEXT_PIVOT_TABLES = {
-    "cells": Table(struct(CELL, texts(*_CELL_TEXTS.values()))),
+    "cells": Table(struct(CELL, texts(*_CELL_TEXTS.values())), export=True),
     "wide_tables": WIDE_TABLES,
 }
 

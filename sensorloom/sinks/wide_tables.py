@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorloom.functions.times import epoch_seconds, period_start
 from sensorloom.operators.frames import over_all_tasks
-from sensorloom.operators.joins import broadcast_if_small
+from sensorloom.operators.joins import broadcast_if_small, lookup
 from sensorloom.runtime.scratch import checkpoint
 from sensorloom.schemas import LONG, TEXT, TIMESTAMP, struct, texts
 from sensorloom.sinks.table_set import Table
@@ -31,6 +32,7 @@ WIDE_TABLES = Table(
     "text",
     folder_by=(SENSOR, "part"),
     rebalance=False,
+    export=True,
 )
 
 CELLS_PER_PART = 1_000_000
@@ -43,19 +45,20 @@ def wide_table_lines(
 
     ``cells`` has one row per ``CELL`` that is filled. A sensor's table has a row per time and a
     column per value and column key, headed ``value / data type / label / sensor name``; absent
-    cells are null. A busy sensor's table is divided into parts, each complete with its header.
+    cells are null. A busy sensor's table is divided, at whole minutes, into consecutive parts of
+    about ``cells_per_part``, each complete with its header.
     """
-    layout = checkpoint(_layout(cells, cells_per_part))
+    layout = _with_cuts(checkpoint(_layout(cells)), cells, cells_per_part)
     lines = _header_lines(layout, values).unionByName(_data_lines(cells, layout, values))
     return (
-        over_all_tasks(lines, SENSOR, "part")
+        over_all_tasks(lines.withColumn("part", F.col("part").cast(LONG)), SENSOR, "part")
         .sortWithinPartitions(SENSOR, "part", F.col(TIME).asc_nulls_first())
         .drop(TIME)
     )
 
 
-def _layout(cells: DataFrame, cells_per_part: int) -> DataFrame:
-    """Each column key's position in its sensor's table, with that table's width and parts."""
+def _layout(cells: DataFrame) -> DataFrame:
+    """Each column key's position in its sensor's table, with that table's width and size."""
     table = Window.partitionBy(SENSOR)
     return (
         cells.groupBy(SENSOR, *COLUMN_KEY)
@@ -65,20 +68,39 @@ def _layout(cells: DataFrame, cells_per_part: int) -> DataFrame:
             *COLUMN_KEY,
             F.row_number().over(table.orderBy(*COLUMN_KEY)).alias("position"),
             F.count("*").over(table).cast("int").alias("width"),
-            F.ceil(F.sum("count").over(table) / cells_per_part).alias("parts"),
+            F.sum("count").over(table).alias("size"),
         )
     )
 
 
+def _with_cuts(layout: DataFrame, cells: DataFrame, cells_per_part: int) -> DataFrame:
+    """Add ``cuts``: the seconds since 1970 at which the table's second and later parts begin."""
+    long_tables = layout.where(F.col("size") > cells_per_part).select(SENSOR)
+    no_cuts = F.array().cast("array<bigint>")
+    if long_tables.isEmpty():
+        return layout.withColumn("cuts", no_cuts)
+    minutes = (
+        lookup(cells, long_tables, [SENSOR], "left_semi")
+        .groupBy(SENSOR, epoch_seconds(period_start(TIME, 1)).alias("start"))
+        .count()
+    )
+    before = F.sum("count").over(Window.partitionBy(SENSOR).orderBy("start")) - F.col("count")
+    later = minutes.withColumn("part", F.floor(before / cells_per_part)).where(F.col("part") > 0)
+    starts = later.groupBy(SENSOR, "part").agg(F.min("start").alias("start"))
+    cuts = starts.groupBy(SENSOR).agg(F.collect_list("start").alias("cuts"))
+    cut_layout = layout.join(cuts, SENSOR, "left").withColumn("cuts", F.coalesce("cuts", no_cuts))
+    return checkpoint(cut_layout)
+
+
 def _header_lines(layout: DataFrame, values: Sequence[str]) -> DataFrame:
     headings = _csv(*(F.concat_ws(" / ", F.lit(value), *COLUMN_KEY) for value in values))
     in_order = F.sort_array(F.collect_list(F.struct("position", headings.alias("text"))))["text"]
     return (
-        layout.groupBy(SENSOR, "parts")
+        layout.groupBy(SENSOR, "cuts")
         .agg(F.concat_ws(",", F.lit(TIME), in_order).alias("line"))
         .select(
             SENSOR,
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            F.explode(F.sequence(F.lit(0), F.array_size("cuts"))).alias("part"),
             F.lit(None).cast("timestamp_ntz").alias(TIME),
             "line",
         )
@@ -92,16 +114,12 @@ def _data_lines(cells: DataFrame, layout: DataFrame, values: Sequence[str]) -> D
         F.sequence(F.lit(1), "width"),
         lambda position: F.coalesce(F.try_element_at("present", position), absent),
     )
+    cuts_passed = F.filter("cuts", lambda cut: cut <= epoch_seconds(TIME))
     return (
         cells.join(broadcast_if_small(layout), [SENSOR, *COLUMN_KEY])
-        .groupBy(SENSOR, TIME, "width", "parts")
+        .groupBy(SENSOR, TIME, "width", F.array_size(cuts_passed).alias("part"))
         .agg(present.alias("present"))
-        .select(
-            SENSOR,
-            F.pmod(F.xxhash64(TIME), "parts").alias("part"),
-            TIME,
-            F.concat_ws(",", _csv(TIME), fields).alias("line"),
-        )
+        .select(SENSOR, "part", TIME, F.concat_ws(",", _csv(TIME), fields).alias("line"))
     )
 
 
