@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from sensorloom.operators.frames import union_all
+from sensorloom.runtime.scratch import checkpoint
+
 
 def flatten_structs(frame: DataFrame, separator: str = ".") -> DataFrame:
     """Replace every struct column by its leaves, each named by its path. Arrays stay whole."""
@@ -40,6 +43,64 @@ def flatten_to_cells(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def json_fields(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value at any depth of the variant ``document``, if that is an object.
+
+    ``field_path`` joins the keys that lead to the value with dots, and ``is_member`` tells a member
+    of an object from an element of an array. ``places`` are its positions in the arrays on the way.
+    It also has a ``json_type``, ``is_empty`` and, unless it is null or nested, a ``text``. No
+    schema is needed: each level is one step, and only what is nested goes on to the next.
+    """
+    value, path, places = F.col("value"), F.col("field_path"), F.col("places")
+    nested = documents.select(
+        *keys,
+        F.lit(None).cast("string").alias("field_path"),
+        F.array().cast("array<int>").alias("places"),
+        _members(F.col("document")).alias("members"),
+        F.lit(None).cast("array<variant>").alias("elements"),
+    )
+    no_key, is_member = F.lit(None).alias("key"), F.isnotnull("key")
+    unnamed = F.transform("elements", lambda element: F.struct(no_key, element.alias("value")))
+    entries = F.posexplode(F.coalesce(F.map_entries("members"), unnamed)).alias("place", "entry")
+    deeper = F.when(is_member, places).otherwise(F.array_append(places, F.col("place")))
+    levels = []
+    while not levels or not nested.isEmpty():
+        children = nested.select(*keys, path, places, entries).select("*", "entry.*")
+        opened = children.select(
+            *keys,
+            F.concat_ws(".", path, "key").alias("field_path"),
+            deeper.alias("places"),
+            is_member.alias("is_member"),
+            _members(value).alias("members"),
+            F.try_variant_get(value, "$", "array<variant>").alias("elements"),
+            value,
+        )
+        level = checkpoint(opened.withColumns(_described(value)).drop("value"))
+        levels.append(level.drop("members", "elements"))
+        nested = level.where(F.col("json_type").isin("object", "array") & ~F.col("is_empty"))
+    return union_all(levels)
+
+
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def _described(value: Column) -> dict[str, Column]:
+    is_object, is_array = F.isnotnull("members"), F.isnotnull("elements")
+    plain = F.schema_of_variant(value)
+    json_type = (
+        F.when(is_object, "object")
+        .when(is_array, "array")
+        .when(plain == "STRING", "string")
+        .when(plain == "BOOLEAN", "boolean")
+        .when(plain == "VOID", "null")
+        .otherwise("number")
+    )
+    text = F.when(~is_object & ~is_array, F.try_variant_get(value, "$", "string"))
+    size = F.coalesce(F.array_size(F.map_keys("members")), F.array_size("elements"), F.length(text))
+    return {"json_type": json_type, "is_empty": size.eqNullSafe(0), "text": text}
+
+
 def _parts(field: StructField) -> Column:
     """An array with the path and the leaves of a struct column, or of each of its elements."""
     is_array = isinstance(field.dataType, ArrayType)

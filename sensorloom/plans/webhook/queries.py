@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.plans.store.load import readings_added
-from sensorloom.plans.webhook import archive, gateways, ingest, validation
+from sensorloom.plans.webhook import archive, fields, gateways, ingest, validation
 from sensorloom.runtime.scratch import new_folder
 from sensorloom.sources.tables import read_table
 
@@ -47,3 +47,9 @@ def delivery_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "webhook_posts")
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten all landed JSON to dotted names, and read back the profile of every field."""
+    sources = {name: read_table(spark, data_dir, name) for name in fields.PAYLOAD_SOURCES}
+    return fields.profile_payloads(sources, new_folder(spark, "fields")).read(fields.PROFILE)

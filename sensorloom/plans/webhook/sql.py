@@ -129,3 +129,29 @@ DAILY_DELIVERY_LAGS = f"""
         WHERE data_message_guid IS NOT NULL AND message_date IS NOT NULL
         QUALIFY {FIRST_COPY})
     GROUP BY ALL"""
+
+_ALL_PAYLOADS = """(
+    SELECT 'webhook_posts' AS source_table, post_id AS payload_id, payload FROM webhook_posts
+    UNION ALL SELECT 'history_pages', page_id, payload FROM history_pages
+    UNION ALL SELECT 'device_lists', list_page_id, payload FROM device_lists)"""
+
+FIELD_PROFILE = f"""
+    WITH RECURSIVE nested(source_table, payload_id, place, field_path, is_member, content) AS (
+        SELECT source_table, payload_id, '', NULL::VARCHAR, false, doc
+        FROM {sql.documents(_ALL_PAYLOADS)} WHERE doc IS NOT NULL
+        UNION ALL
+        SELECT source_table, payload_id, place || '/' || child.id,
+               if(json_type(content) = 'OBJECT', concat_ws('.', field_path, child.key), field_path),
+               json_type(content) = 'OBJECT', child.value
+        FROM (FROM nested WHERE json_type(content) IN ('OBJECT', 'ARRAY')), json_each(content) child
+        QUALIFY child.id = max(child.id) OVER (
+            PARTITION BY source_table, payload_id, place, child.key))
+    SELECT source_table, field_path,
+           CASE WHEN json_type(content) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL')
+                    THEN lower(json_type(content))
+                WHEN json_type(content) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
+           count(*) AS occurrences,
+           count(*) FILTER (content::VARCHAR IN ('""', '{{}}', '[]')) AS empty_values,
+           count(DISTINCT payload_id) AS payloads,
+           min(payload_id) AS first_id, max(payload_id) AS last_id
+    FROM nested WHERE is_member GROUP BY ALL"""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from sensorloom.schemas import BOOLEAN, TEXT, struct
 
 _OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
+# A field name that is drawn anew in every process, so that no payload can hold it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_payloads(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add ``is_json`` and one column for each field of ``schema``.
@@ -17,14 +22,9 @@ def parse_payloads(rows: DataFrame, schema: StructType) -> DataFrame:
     ``is_json`` tells whether the payload is exactly one JSON object, in double or single quotes.
     A field that is missing or of another type is null and leaves the other fields readable.
     """
-    # On its own the parser ignores whatever follows an object. Inside an envelope, only a payload
-    # that ends where its object ends lets the parser reach the closing mark.
-    envelope = F.concat(F.lit('{"documents":['), "payload", F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, struct(documents=ArrayType(schema), closed=BOOLEAN), _OPTIONS)
-    # Filters are not pushed through a generator, so each payload is parsed only once.
-    opened = rows.withColumn("_parsed", F.explode(F.array(parsed)))
-    whole = F.col("_parsed.closed") & (F.size("_parsed.documents") == 1)
-    document = F.when(whole, F.get("_parsed.documents", 0))
+    opened = _between_seals(rows, struct(schema, **{_SEAL: BOOLEAN}))
+    before, content, after = (F.get("_sealed", place) for place in range(3))
+    document = F.when(before[_SEAL] & after[_SEAL], content)
     return opened.select(
         *rows.columns,
         document.isNotNull().alias("is_json"),
@@ -32,6 +32,27 @@ def parse_payloads(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def parse_untyped(rows: DataFrame) -> DataFrame:
+    """Add ``document``: the payload as a variant if it is exactly one JSON value, else null."""
+    before, content, after = (F.get("_sealed", place) for place in range(3))
+    first, last = (F.try_variant_get(end, f"$.{_SEAL}", "boolean") for end in (before, after))
+    document = F.when(first & last, content).alias("document")
+    return _between_seals(rows, VariantType()).select(*rows.columns, document)
+
+
+def _between_seals(rows: DataFrame, kind: DataType) -> DataFrame:
+    """Add ``_sealed``: the payload parsed as the middle of an array that has a seal at each end.
+
+    On its own the parser ignores whatever follows a value. Here the seals come out first and third
+    only if the payload ends exactly where its value does.
+    """
+    seal = f'{{"{_SEAL}":true}}'
+    envelope = F.concat(F.lit(f'{{"documents":[{seal},'), "payload", F.lit(f",{seal}]}}"))
+    parsed = F.from_json(envelope, struct(documents=ArrayType(kind)), _OPTIONS)["documents"]
+    # Filters are not pushed through a generator, so each payload is parsed only once.
+    return rows.withColumn("_sealed", F.explode(F.array(parsed)))
+
+
 def _field(document: Column, field: StructField) -> Column:
     """One field of the document.
 
