@@ -7,11 +7,11 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.cli.options import (
+    DAYS,
     INPUTS,
     LOAD_NAME,
     TARGET,
     Commands,
-    day_options,
     day_range,
     inputs,
     message_options,
@@ -26,16 +26,15 @@ from sensorloom.plans.access import allowlist
 from sensorloom.plans.history import backfill, merge, pivot, reconcile
 from sensorloom.plans.history import export as history_export
 from sensorloom.plans.legacy import export as legacy_export
-from sensorloom.plans.legacy import migrate
-from sensorloom.plans.weather import hourly, wide
-from sensorloom.plans.webhook import archive, ingest, validation
+from sensorloom.plans.legacy import migrate, vendor_csv
+from sensorloom.plans.weather import csv_import, hourly, wide
+from sensorloom.plans.webhook import archive, fields, ingest, validation
 from sensorloom.settings import EXPORT_SETTINGS, LOAD_SETTINGS, MAIN_NETWORK, WEATHER_METRICS
 from sensorloom.sinks.table_set import Load, TableSet
 from sensorloom.sources.legacy import SOURCE_FORMATS, read_legacy
 
 commands = Commands()
 
-_HISTORY_DAYS = day_options(history_export.HISTORY_DAYS)
 _LEGACY_SOURCE = together(
     option("--source", required=True, help="path, or catalog name, of the old flat table"),
     option("--source-format", choices=SOURCE_FORMATS, default="parquet"),
@@ -70,14 +69,21 @@ def flatten_posts(spark: SparkSession, args: Namespace) -> TableSet:
     return archive.flatten_posts(*inputs(spark, args, "webhook_posts"), args.target)
 
 
-@commands.add(INPUTS, TARGET, _HISTORY_DAYS)
+@commands.add(INPUTS, TARGET)
+def profile_payloads(spark: SparkSession, args: Namespace) -> TableSet:
+    """Flatten all landed JSON to dotted column names, and profile every field."""
+    sources = dict(zip(fields.PAYLOAD_SOURCES, inputs(spark, args, *fields.PAYLOAD_SOURCES)))
+    return fields.profile_payloads(sources, args.target)
+
+
+@commands.add(INPUTS, TARGET, DAYS)
 def export_history(spark: SparkSession, args: Namespace) -> TableSet:
     """Turn history pages into flat CSV records."""
     [pages] = inputs(spark, args, "history_pages")
     return history_export.export_history(pages, args.target, day_range(args))
 
 
-@commands.add(INPUTS, TARGET, _HISTORY_DAYS)
+@commands.add(INPUTS, TARGET, DAYS)
 def merge_history(spark: SparkSession, args: Namespace) -> TableSet:
     """Merge the history pulls and add sensor and gateway details."""
     return merge.merge_history(*_history(spark, args), args.target, day_range(args))
@@ -86,7 +92,7 @@ def merge_history(spark: SparkSession, args: Namespace) -> TableSet:
 @commands.add(
     INPUTS,
     TARGET,
-    _HISTORY_DAYS,
+    DAYS,
     message_options(EXPORT_SETTINGS),
     option("--aggregate", choices=list(CELL_AGGREGATES), default="sum", help="for shared cells"),
 )
@@ -96,14 +102,14 @@ def pivot_history(spark: SparkSession, args: Namespace) -> TableSet:
     return pivot.pivot_history(*_history(spark, args), args.target, *settings)
 
 
-@commands.add(INPUTS, TARGET, _HISTORY_DAYS, message_options(LOAD_SETTINGS))
+@commands.add(INPUTS, TARGET, DAYS, message_options(LOAD_SETTINGS))
 def backfill_history(spark: SparkSession, args: Namespace) -> TableSet:
     """Load the history's messages that a star store lacks."""
     settings = message_settings(args), day_range(args)
     return backfill.backfill(*_history(spark, args), args.target, *settings)
 
 
-@commands.add(INPUTS, TARGET, _HISTORY_DAYS)
+@commands.add(INPUTS, TARGET, DAYS)
 def unify_messages(spark: SparkSession, args: Namespace) -> TableSet:
     """Write one log of the messages in the old table, the posts and the history."""
     sources = inputs(spark, args, "legacy_messages", "webhook_posts", "history_pages")
@@ -132,6 +138,17 @@ def import_sheets(spark: SparkSession, args: Namespace) -> TableSet:
     return migrate.import_sheets(spark, args.workbook, args.target, message_settings(args))
 
 
+@commands.add(
+    option("--files", nargs="+", required=True, help="CSV files, or folders of them"),
+    TARGET,
+    message_options(EXPORT_SETTINGS),
+)
+def import_vendor_csv(spark: SparkSession, args: Namespace) -> TableSet:
+    """Bring CSV files with the vendor's headings into one flat table, and export it per sensor."""
+    origins = {path: path for path in args.files}
+    return vendor_csv.import_vendor_files(spark, origins, args.target, message_settings(args))
+
+
 @commands.add(_LEGACY_SOURCE, TARGET, message_options(EXPORT_SETTINGS))
 def export_legacy(spark: SparkSession, args: Namespace) -> TableSet:
     """Export the old flat table as repaired, split CSV rows per sensor."""
@@ -148,7 +165,7 @@ def pivot_legacy(spark: SparkSession, args: Namespace) -> TableSet:
 @commands.add(
     INPUTS,
     TARGET,
-    day_options(wide.WEATHER_DAYS),
+    DAYS,
     option("--period-minutes", type=int, default=60, help="length of a period (default: 60)"),
 )
 def resample_weather(spark: SparkSession, args: Namespace) -> TableSet:
@@ -157,13 +174,19 @@ def resample_weather(spark: SparkSession, args: Namespace) -> TableSet:
     return wide.write_hourly_wide(polls, args.target, day_range(args), args.period_minutes)
 
 
+@commands.add(option("--folder", required=True, help="holds device_guid=…/metric=…/FILE"), TARGET)
+def import_weather_csv(spark: SparkSession, args: Namespace) -> TableSet:
+    """Load new two-column weather CSV files, keyed by Datetime, into a table of polls."""
+    return csv_import.import_series_files(spark, args.folder, args.target)
+
+
 @commands.add(named_paths("--series", WEATHER_METRICS, "CSV of one metric", required=True), TARGET)
 def join_weather(spark: SparkSession, args: Namespace) -> TableSet:
-    """Join CSV series of station, time and value on their exact times."""
+    """Join CSV series of time, value and perhaps station on their exact times."""
     return wide.join_series_files(spark, dict(args.series), args.target)
 
 
-@commands.add(INPUTS, TARGET, option("--fetch", type=int, required=True, help="rising number"))
+@commands.add(INPUTS, TARGET, option("--fetch", type=int, required=True, help="the fetch's number"))
 def merge_weather(spark: SparkSession, args: Namespace) -> TableSet:
     """Merge a numbered fetch of polls into the stored hourly means, once."""
     tables = TableSet(spark, args.target, hourly.HOURLY_TABLES)

@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.operators.frames import require
+from sensorloom.functions.text import if_matching
+from sensorloom.functions.times import within
+from sensorloom.operators.frames import require, union_all
 from sensorloom.operators.pivot import spread
 from sensorloom.operators.resample import fill_periods, period_means
 from sensorloom.operators.series_join import outer_join_series
 from sensorloom.schemas import DOUBLE, TEXT, TIMESTAMP, WEATHER_POLLS, struct
-from sensorloom.settings import WEATHER_METRICS, DayRange
+from sensorloom.settings import ALL_DAYS, WEATHER_METRICS, DayRange
 from sensorloom.sinks.table_set import Table, TableSet
-from sensorloom.sources.weather import read_series, timed_polls
-
-# The days for which the site's hourly weather is wanted.
-WEATHER_DAYS = DayRange(date(2021, 3, 1), date(2021, 9, 8))
+from sensorloom.sources.weather import SERIES_LINE, read_series, timed_polls
 
 _METRIC_COLUMNS = dict.fromkeys(WEATHER_METRICS, DOUBLE)
 
 HOURLY_WIDE_TABLES = {
-    "hourly": Table(struct(device_guid=TEXT, hour_start=TIMESTAMP, **_METRIC_COLUMNS), "csv"),
+    "hourly": Table(
+        struct(device_guid=TEXT, hour_start=TIMESTAMP, **_METRIC_COLUMNS), "csv", export=True
+    ),
     "polls_with_invalid_stamp": Table(WEATHER_POLLS),
 }
 
 
 def hourly_wide(
-    polls: DataFrame, days: DayRange = WEATHER_DAYS, period_minutes: int = 60
+    polls: DataFrame, days: DayRange = ALL_DAYS, period_minutes: int = 60
 ) -> DataFrame:
     """One row of plain means per station and period, with a column per metric.
 
@@ -38,21 +38,19 @@ def hourly_wide(
     """
     series = ["device_guid", "metric"]
     # Valid stamps sort like the times they spell, so the scan itself can apply the range.
-    stamp = F.col("poll_time_stamp")
-    in_range = (stamp >= days.start.isoformat()) & (stamp < days.end.isoformat())
-    wanted = polls.where(F.col("metric").isin(*WEATHER_METRICS) & in_range)
+    wanted = polls.where(F.col("metric").isin(*WEATHER_METRICS) & within("poll_time_stamp", days))
     timed = require(timed_polls(wanted), "poll_time")
-    # One shuffle by station serves both the gap filling and the spreading.
-    means = period_means(timed, series, "poll_time", "value", period_minutes).repartition(
-        "device_guid"
-    )
-    grid = fill_periods(means, series, "hour_start", period_minutes)
+    means = period_means(timed, series, "poll_time", "value", period_minutes)
+    # Within a closed range, one shuffle by station serves both the gap filling and the spreading.
+    # Without one, a wrong clock can open a gap of centuries, which many tasks must share.
+    by_station = means.repartition("device_guid")
+    grid = fill_periods(by_station, series, "hour_start", period_minutes, spread=not days.is_closed)
     columns = {metric: metric for metric in WEATHER_METRICS}
     return spread(grid, ["device_guid", "hour_start"], "metric", "mean_value", columns)
 
 
 def write_hourly_wide(
-    polls: DataFrame, target: str, days: DayRange = WEATHER_DAYS, period_minutes: int = 60
+    polls: DataFrame, target: str, days: DayRange = ALL_DAYS, period_minutes: int = 60
 ) -> TableSet:
     """Write ``hourly_wide`` as CSV files, and set the polls with invalid stamps aside."""
     output = TableSet(polls.sparkSession, target, HOURLY_WIDE_TABLES)
@@ -68,10 +66,26 @@ def write_hourly_wide(
 def join_series_files(spark: SparkSession, paths: Mapping[str, str], target: str) -> TableSet:
     """Combine CSV series, given by metric, on station and exact time, and write them as CSV.
 
-    Nothing is resampled: every time of any series is kept, and repeated polls multiply out.
+    Nothing is resampled: every time of any series is kept, and repeated polls multiply out. Files
+    that name no station count as of one and the same. Lines with an unreadable time are set aside.
     """
-    series = {metric: read_series(spark, path, metric) for metric, path in paths.items()}
+    poll_time = if_matching("time_text", "[0-9]{4}-[0-9]{2}-[0-9]{2}.*").try_cast("timestamp_ntz")
+    lines = {
+        name: read_series(spark, path).withColumns({"metric": F.lit(name), "poll_time": poll_time})
+        for name, path in paths.items()
+    }
+    value = F.col("value_text").try_cast("double")
+    series = {m: require(rows, "poll_time").withColumn(m, value) for m, rows in lines.items()}
     schema = struct(device_guid=TEXT, poll_time=TIMESTAMP, **dict.fromkeys(paths, DOUBLE))
-    output = TableSet(spark, target, {"joined": Table(schema, "csv")})
-    output.commit(replace={"joined": outer_join_series(series, ["device_guid", "poll_time"])})
+    tables = {
+        "joined": Table(schema, "csv", export=True),
+        "quarantined_lines": Table(struct(SERIES_LINE, metric=TEXT), export=True),
+    }
+    output = TableSet(spark, target, tables)
+    output.commit(
+        replace={
+            "joined": outer_join_series(series, ["device_guid", "poll_time"]),
+            "quarantined_lines": union_all(lines.values()).where(F.isnull("poll_time")),
+        }
+    )
     return output

@@ -7,8 +7,10 @@ quoted value may span lines.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from sensorloom.operators.frames import empty_frame, union_all
 from sensorloom.runtime import files
+from sensorloom.runtime.concurrent import run_each
 from sensorloom.schemas import TEXT, struct, texts
 
 _DIALECT = {
@@ -32,7 +35,9 @@ WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # made of Unicode non-characters and is never written.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\ufdd0null\ufdd0"}
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+Header = tuple[str, ...]
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
@@ -40,44 +45,55 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(paths)
 
 
+def read_headed_csv(spark: SparkSession, paths: Sequence[str]) -> dict[Header, DataFrame]:
+    """All CSV files at or below the paths, as one frame for each header that any of them has.
+
+    A frame has the cells as text in the order of its header, and then ``source_file``.
+    """
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup="true")
+    names = sorted(map(unquote, listing.inputFiles()))
+    files_by_header = defaultdict(list)
+    for name, header in run_each(spark, lambda name: _header(spark, name), names).items():
+        if header:
+            files_by_header[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
+    return {
+        header: read_csv(
+            spark, alike, texts(*(f"cell_{position}" for position in range(len(header))))
+        ).withColumn("source_file", F.col("_metadata.file_path"))
+        for header, alike in files_by_header.items()
+    }
+
+
+def named_cells(
+    cells: DataFrame, header: Header, schema: StructType, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Those columns of ``schema`` that a frame of :func:`read_headed_csv` has, and its file."""
+    names = [(renames or {}).get(heading, heading) for heading in header]
+    typed = (
+        cells[names.index(field.name)].try_cast(field.dataType).alias(field.name)
+        for field in schema
+        if field.name in names
+    )
+    return cells.select(*typed, "source_file")
+
+
 def read_csv_by_name(
     spark: SparkSession,
     paths: Sequence[str],
     schema: StructType,
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Unite CSV files, or folders of like files, whose columns may come in any order.
+    """Unite CSV files, or folders of them, whose columns may come in any order.
 
     Headings are renamed as given and then matched with ``schema``. Unknown columns are dropped,
     a value that does not fit its type is null, and a column that no file has is absent.
-    ``source_file`` tells where a row came from. Paths with equal headers share one scan.
+    ``source_file`` tells where a row came from. Files with equal headers share one scan.
     """
-    paths_by_header = defaultdict(list)
-    for path in paths:
-        if header := _header(spark, path):
-            paths_by_header[tuple((renames or {}).get(name, name) for name in header)].append(path)
-    if not paths_by_header:
+    headed = read_headed_csv(spark, paths)
+    if not headed:
         return empty_frame(spark, struct(schema, source_file=TEXT))
-    return union_all(
-        _read_headed(spark, alike, header, schema) for header, alike in paths_by_header.items()
-    )
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The headings of a file, or of the first file below a folder that has any."""
-    if files.is_folder(spark, path):
-        headers = (_header(spark, f"{path}/{name}") for name in files.names_in(spark, path))
-        return next(filter(None, headers), [])
-    return next(csv.reader([files.first_line(spark, path).removeprefix(_BYTE_ORDER_MARK)]))
+    return union_all(named_cells(headed[header], header, schema, renames) for header in headed)
 
 
-def _read_headed(
-    spark: SparkSession, paths: list[str], header: Sequence[str], schema: StructType
-) -> DataFrame:
-    cells = read_csv(spark, paths, texts(*(f"cell_{position}" for position in range(len(header)))))
-    typed = (
-        cells[header.index(field.name)].try_cast(field.dataType).alias(field.name)
-        for field in schema
-        if field.name in header
-    )
-    return cells.select(*typed, F.col("_metadata.file_path").alias("source_file"))
+def _header(spark: SparkSession, path: str) -> Header:
+    return tuple(next(csv.reader([files.first_line(spark, path).removeprefix(BYTE_ORDER_MARK)])))

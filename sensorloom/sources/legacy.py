@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.frames import with_defaults
 from sensorloom.runtime import files
+from sensorloom.runtime.scratch import written
 from sensorloom.schemas import LEGACY_MESSAGES
 from sensorloom.settings import MAIN_NETWORK
 from sensorloom.sources.csv_files import read_csv_by_name
+from sensorloom.sources.webhook import MESSAGE_FIELDS
 
 SOURCE_FORMATS = ("parquet", "csv", "table")
 
-# Headings in workbook sheets that differ from the table's column names.
-SHEET_HEADINGS = {"": "row_id", "Unnamed: 0": "row_id", "state": "sensor_state"}
+# Headings that differ from the table's column names: the vendor's, and those of a sheet's index.
+HEADINGS = {
+    **{field: name for name, field in MESSAGE_FIELDS.items()},
+    "battery": "battery_level",
+    "sensorState": "sensor_state",
+    "": "row_id",
+    "Unnamed: 0": "row_id",
+}
 
 
 def read_legacy(
@@ -23,12 +31,14 @@ def read_legacy(
     """Read the table from Parquet files, from a CSV copy or, by name, from the catalog.
 
     Early copies have no network or pending column. Their rows are taken to be on ``network_id``
-    with no change pending.
+    with no change pending. Messages in CSV files without an index are numbered as they come.
     """
     if source_format == "parquet":
         rows = spark.read.parquet(source)
     elif source_format == "csv":
-        rows = read_csv_by_name(spark, [source], LEGACY_MESSAGES)
+        rows = read_csv_by_name(spark, [source], LEGACY_MESSAGES, HEADINGS)
+        if "row_id" not in rows.columns and "data_message_guid" in rows.columns:
+            rows = written(rows.withColumn("row_id", F.monotonically_increasing_id()))
     elif source_format == "table":
         rows = spark.read.table(source)
     else:
@@ -45,8 +55,7 @@ def read_sheets(spark: SparkSession, workbook: str) -> DataFrame:
     """
     if not files.is_folder(spark, workbook):
         raise FileNotFoundError(f"no workbook folder at {workbook}")
-    sheets = [f"{workbook}/{name}" for name in files.names_in(spark, workbook)]
-    rows = read_csv_by_name(spark, sheets, LEGACY_MESSAGES, SHEET_HEADINGS)
+    rows = read_csv_by_name(spark, [workbook], LEGACY_MESSAGES, HEADINGS)
     return _as_declared(rows, "source_file")
 
 

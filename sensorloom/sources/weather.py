@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.text import finite
 from sensorloom.functions.times import iso_time
-from sensorloom.operators.frames import require
-from sensorloom.schemas import DOUBLE, TEXT, TIMESTAMP, struct
-from sensorloom.sources.csv_files import read_csv
+from sensorloom.operators.frames import empty_frame, require, union_all
+from sensorloom.schemas import texts
+from sensorloom.sources.csv_files import named_cells, read_headed_csv
+
+SERIES_LINE = texts("device_guid", "time_text", "value_text", "source_file")
+
+# The headings, in lower case, under which a series file may have its time and its station.
+SERIES_HEADINGS = {
+    **dict.fromkeys(["datetime", "time", "poll_time", "poll_time_stamp"], "time_text"),
+    **dict.fromkeys(["station", "device_guid"], "device_guid"),
+}
 
 
 def timed_polls(polls: DataFrame) -> DataFrame:
@@ -32,6 +40,15 @@ def station_polls(polls: DataFrame, station: str, metrics: Sequence[str]) -> Dat
     return usable_polls(polls.where(wanted))
 
 
-def read_series(spark: SparkSession, path: str, metric: str) -> DataFrame:
-    """One metric's CSV series of station, time and value; the value column takes its name."""
-    return read_csv(spark, path, struct(device_guid=TEXT, poll_time=TIMESTAMP, **{metric: DOUBLE}))
+def read_series(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one metric's CSV files as :data:`SERIES_LINE`, each file read by its headings.
+
+    A file has a time, one value under any heading, and perhaps a station.
+    """
+    frames = [empty_frame(spark, SERIES_LINE)]
+    for header, cells in read_headed_csv(spark, [path]).items():
+        names = {heading: SERIES_HEADINGS.get(heading.lower(), "value_text") for heading in header}
+        if sorted(n for n in names.values() if n != "device_guid") != ["time_text", "value_text"]:
+            raise ValueError(f"a series needs one time and one value, but {path} has {header}")
+        frames.append(named_cells(cells, header, SERIES_LINE, names))
+    return union_all(frames)

@@ -20,6 +20,7 @@ from sensorloom.plans.webhook.validation import validate_posts
 from sensorloom.settings import DayRange
 from sensorloom.sinks.table_set import TableSet
 from sensorloom.sinks.wide_tables import WIDE_TABLES, wide_table_lines
+from sensorloom.sources.legacy import read_legacy
 from sensorloom.sources.tables import read_tables
 from tests.support import rows
 from tests.support.compare import contents, rows_of
@@ -105,6 +106,20 @@ def test_a_sensor_export_has_a_folder_per_sensor_and_replaces_the_last(spark, ta
     for sensor, expected in ((1, []), (2, ["2", "2"]), (3, ["3", "3"])):
         found = csv_rows(output, "sensor_rows", f"vendor_sensor_id={sensor}")
         assert [row["row_id"] for row in found] == expected
+    assert spark.read.csv(f"{target}/sensor_rows", header=True).count() == 4
+    assert output.unused_paths() == [f"{target}/_replaced/sensor_rows"]
+
+
+def test_no_days_are_left_out_by_default(spark, target):
+    recent = at(days=1500)
+    pages = table(spark, "history_pages", [page(1, [record(1)], request_day=recent.date())])
+    merged = merge_history(pages, table(spark, "device_lists", rows.device_lists()), f"{target}/a")
+    polls = table(spark, "weather_polls", [poll("solar", recent, 1.0)])
+    assert rows_of(write_hourly_wide(polls, f"{target}/b").read("hourly"), "solar") == [(1.0,)]
+    assert merged.read("messages").count() == 1
+
+    exported = export_per_sensor(read_legacy(spark, f"{target}/a/messages", "csv"), f"{target}/c")
+    assert rows_of(exported.read("sensor_rows"), "plot_value") == [("20.25",), ("45.5",)]
 
 
 def test_each_wide_table_has_only_its_own_columns(spark, target):
@@ -145,8 +160,7 @@ def test_a_long_wide_table_is_divided_into_complete_parts(spark, target, tmp_pat
 
     parts = [csv_rows(divided, "wide", f"vendor_sensor_id=7/part={part}") for part in range(4)]
     assert all(0 < len(part) < 30 for part in parts)
-    rejoined = sorted((row for part in parts for row in part), key=lambda row: row["message_date"])
-    assert rejoined == csv_rows(whole, "wide_tables")
+    assert [row for part in parts for row in part] == csv_rows(whole, "wide_tables")
 
 
 def test_the_history_pivot_takes_its_aggregate_as_a_setting(spark, target):
@@ -205,6 +219,20 @@ def test_series_files_join_on_exact_times(spark, tmp_path, target):
     ]
 
 
+def test_series_are_read_by_heading_and_unreadable_times_do_not_multiply(spark, tmp_path, target):
+    contents = {
+        "solar": f"Datetime,Solar\n{at(0)},1\n" + "never,1\n" * 10,
+        "rainfall": f"Rain,Datetime\n2,{at(0).isoformat()}\n" + "2,\n" * 10,
+        "pressure": f"Datetime,value\n{at(1)},3\n" + "12,3\n" * 10,
+    }
+    for metric, content in contents.items():
+        (tmp_path / metric).write_text(content)
+    output = join_series_files(spark, {name: str(tmp_path / name) for name in contents}, target)
+    joined = [(None, at(0), 1.0, 2.0, None), (None, at(1), None, None, 3.0)]
+    assert rows_of(output.read("joined")) == joined
+    assert output.read("quarantined_lines").count() == 30
+
+
 def test_each_quantity_table_holds_only_its_own_messages(spark, target):
     measured = [("a", "Humidity"), ("a", "Celsius"), ("b", "Celsius"), ("c", "Lux")]
     readings = table(spark, "readings", [rows.reading(*series, at(0), 1) for series in measured])

@@ -37,6 +37,8 @@ def test_only_one_whole_object_is_json(spark):
             [None, "", "null", "5", "[{}]", "{", "{} x", "{}{}", "{}}", '{"a": NaN}'], False
         ),
         **dict.fromkeys(['{"a": tru}', '{"a": {"b": 1}', '{"a": 1,}', '{}, "a": 1'], False),
+        **dict.fromkeys(['{}],"x":[1', '{}],"closed":true} junk', '{}],"documents":[{},{}'], False),
+        **dict.fromkeys(["{},{}", "{}]}", '{"a":[1'], False),
     }
     posts = table(spark, "webhook_posts", [{"payload": payload} for payload in payloads])
     assert dict(rows_of(parse_posts(posts), "payload", "is_json")) == payloads
@@ -132,6 +134,17 @@ def test_landed_posts(spark, tmp_path):
     assert posts.select("post_id").distinct().count() == 2
 
 
+def test_landed_files_keep_their_ids_in_another_folder(spark, tmp_path):
+    for folder in ("here", "some where/else"):
+        for name, content in (("a/x.json", "{}"), ("b/x.json", ""), ("20210901T010000_7.json", "")):
+            land(tmp_path / folder, name, content)
+    here, elsewhere = (
+        landed.read_post_files(spark, str(tmp_path / name)) for name in ("here", "some where/else")
+    )
+    assert rows_of(here, "post_id", "payload") == rows_of(elsewhere, "post_id", "payload")
+    assert here.count() == 3 and (7, at(1), "") in rows_of(here)
+
+
 def test_landed_history_and_lists(spark, tmp_path):
     request = "pages/pull_no=2/network_id=9/request_day=2021-09-01"
     land(tmp_path, f"{request}/1.json", page(1, [record(1)])["payload"])
