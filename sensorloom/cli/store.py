@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from sensorloom.cli.options import INPUTS, TARGET, Commands, existing_store, inputs, option
-from sensorloom.plans.store import cascade, deploy, duplicates, flat, integrity, twins
+from sensorloom.plans.store import cascade, deploy, duplicates, flat, integrity, twins, vendor_ids
 from sensorloom.sinks.star import NUMBERED_DIMENSIONS, StarStore
 from sensorloom.sinks.table_set import TableSet, write_table
 from sensorloom.sources.tables import STORED_TABLES
@@ -83,15 +83,21 @@ def cascade_delete(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    option("dimension", choices=NUMBERED_DIMENSIONS),
-    option("old_id", type=int),
-    option("new_id", type=int),
-    _STORE,
+    option("dimension", choices=cascade.DIMENSIONS), option("old_id"), option("new_id"), _STORE
 )
 def renumber(spark: SparkSession, args: Namespace) -> TableSet:
-    """Give an application or a network a new id; its sensors follow."""
+    """Give a dimension row a new id; its sensors or readings follow."""
     store = existing_store(spark, args.target)
-    cascade.renumber(store, args.dimension, {args.old_id: args.new_id})
+    as_id = int if args.dimension in NUMBERED_DIMENSIONS else str
+    cascade.renumber(store, args.dimension, {as_id(args.old_id): as_id(args.new_id)})
+    return store
+
+
+@commands.add(INPUTS, _STORE)
+def recover_vendor_ids(spark: SparkSession, args: Namespace) -> TableSet:
+    """Give stored readings the vendor's sensor id, from the old flat table and the posts."""
+    store = vendor_ids.open_for_recovery(spark, existing_store(spark, args.target).root)
+    vendor_ids.recover_vendor_ids(store, *inputs(spark, args, "legacy_messages", "webhook_posts"))
     return store
 
 

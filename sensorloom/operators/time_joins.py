@@ -1,16 +1,19 @@
-"""Matching rows with one series by time.
+"""Matching rows with series by time.
 
-A bare range condition would compare every row with every point. Both joins copy each point into
-the few time slots that it can serve, join on the slot, and then apply the exact condition.
+A bare range condition would compare every row with every point. The joins of limited reach copy
+each point into the few time slots that it can serve, join on the slot, and then apply the exact
+condition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.functions.times import epoch_seconds, minutes
-from sensorloom.operators.joins import broadcast_if_small
+from sensorloom.functions.times import epoch_seconds, minutes, period_start
+from sensorloom.operators.joins import broadcast_if_small, lookup
 from sensorloom.operators.ordered import hour_blocks, with_next
 from sensorloom.runtime.scratch import checkpoint
 
@@ -59,3 +62,27 @@ def _join_slots(
     same_slot = _slot(row_time, slot_minutes) == F.col("_slot")
     covered = F.col(row_time).between(F.col("_from"), F.col("_to"))
     return rows.join(broadcast_if_small(checkpoint(slots)), same_slot & covered & also, how)
+
+
+def latest_known(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str
+) -> DataFrame:
+    """Add the ``value`` of the key's latest event at or before each row, the least among ties.
+
+    Events may be of any age. Distinct instants are put in order within their hour, and only one
+    row per hour meets the key's other hours, so a busy key is shared among many tasks.
+    """
+    asked = rows.select(*keys, time, F.lit(True).alias("_asked"))
+    both = asked.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
+    distinct = both.groupBy(*keys, time).agg(*(F.min(n).alias(n) for n in (value, "_asked")))
+    instants = checkpoint(distinct.withColumn("_hour", period_start(time)))
+
+    closing = F.max_by(value, F.when(F.isnotnull(value), F.col(time))).alias("_closing")
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy(*keys, "_hour").agg(closing)
+    openings = hours.withColumn("_opening", F.last("_closing", True).over(earlier))
+
+    so_far = F.last(value, True).over(Window.partitionBy(*keys, "_hour").orderBy(time))
+    opened = instants.join(openings, [*keys, "_hour"])
+    known = opened.withColumn(value, F.coalesce(so_far, "_opening"))
+    return lookup(rows, known.where("_asked").select(*keys, time, value), [*keys, time])

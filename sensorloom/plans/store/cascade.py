@@ -11,13 +11,9 @@ from sensorloom.operators.dedupe import first_per_key
 from sensorloom.operators.frames import union_all
 from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.runtime.scratch import checkpoint
-from sensorloom.sinks.star import (
-    FOREIGN_KEYS,
-    NUMBERED_DIMENSIONS,
-    PRIMARY_KEYS,
-    READING_KEY,
-    StarStore,
-)
+from sensorloom.sinks.star import FOREIGN_KEYS, PRIMARY_KEYS, READING_KEY, StarStore
+
+DIMENSIONS = tuple(table for table in PRIMARY_KEYS if table != "readings")
 
 
 def delete_parents(
@@ -74,29 +70,29 @@ def cascade_delete(store: StarStore, conditions: Mapping[str, Column]) -> DataFr
     return union_all(report)
 
 
-def renumber(store: StarStore, table: str, new_ids: Mapping[int, int]) -> None:
-    """Give applications or networks new ids, and let their sensors follow, in one commit.
+def renumber(store: StarStore, table: str, new_ids: Mapping[int | str, int | str]) -> None:
+    """Give rows of any dimension new ids, and let their sensors or readings follow, in one commit.
 
     A row whose new id is in use merges into the row that has it.
     """
-    if table not in NUMBERED_DIMENSIONS:
-        raise ValueError(f"only {NUMBERED_DIMENSIONS} can be renumbered, not {table!r}")
-    id_column, name_column = store.tables[table].schema.names
+    if table not in DIMENSIONS:
+        raise ValueError(f"only {DIMENSIONS} can be renumbered, not {table!r}")
+    id_column, *attributes = store.tables[table].schema.names
     old_id = F.col(id_column)
     new_id = F.coalesce(*(F.when(old_id == old, new) for old, new in new_ids.items()), old_id)
     moved = store.read(table).withColumns({id_column: new_id, "moved": new_id != old_id})
-    store.commit(
-        replace={
-            table: first_per_key(moved, [id_column], ["moved", name_column]),
-            "sensors": store.read("sensors").withColumn(id_column, new_id),
-        }
-    )
+    children = {
+        child: store.read(child).withColumn(id_column, new_id)
+        for child, parents in FOREIGN_KEYS.items()
+        if table in parents
+    }
+    parents = first_per_key(moved, [id_column], ["moved", *attributes])
+    store.commit(replace={table: parents, **children})
 
 
 def _row_key(table: str) -> list[str]:
     """The columns by which a table's rows are pointed to."""
-    is_dimension = table in PRIMARY_KEYS and table != "readings"
-    return [PRIMARY_KEYS[table]] if is_dimension else list(READING_KEY)
+    return [PRIMARY_KEYS[table]] if table in DIMENSIONS else list(READING_KEY)
 
 
 def _mark(rows: DataFrame, condition: Column, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from sensorloom.runtime.scratch import staged
 from sensorloom.schemas import TEXT, struct
 from sensorloom.sinks.star import (
     FOREIGN_KEYS,
+    LOAD_DETAILS,
     NAMED_DIMENSIONS,
     NUMBERED_DIMENSIONS,
     StarStore,
@@ -26,7 +27,7 @@ ORPHAN_TABLES = {
 
 
 def create_tables(store: StarStore) -> None:
-    """Create the star tables that do not exist yet."""
+    """Create the star tables that do not exist yet; the target records their schemas."""
     store.create(*store.star_tables)
 
 
@@ -45,7 +46,7 @@ def load_tables(store: StarStore, source: Frames) -> None:
 
     sound = F.isnull("reason")
     readings = _with_missing_parent(store, source["readings"], "readings")
-    placed = with_defaults(readings.where(sound), {"measurand_pos": F.lit(None)})
+    placed = with_defaults(readings.where(sound), dict.fromkeys(LOAD_DETAILS.names, F.lit(None)))
     store.commit(replace={"readings": placed, "orphaned_readings": readings.where(~sound)})
 
     with staged(_with_missing_parent(store, source["reading_status"], "reading_status")) as status:
@@ -66,7 +67,8 @@ def drop_tables(store: StarStore) -> None:
 
 
 def row_counts(store: StarStore) -> DataFrame:
-    """The ``row_count`` of each star table as it stands now; null if it does not exist."""
+    """The ``row_count`` of each star table as read anew from the target; null if it is absent."""
+    store = StarStore(store.spark, store.root)
     declared = F.array(
         *(
             F.struct(

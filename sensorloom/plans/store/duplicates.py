@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.dedupe import first_per_key
 from sensorloom.operators.joins import broadcast_if_small, lookup
 from sensorloom.operators.ordered import balanced_blocks, row_numbers
-from sensorloom.runtime.scratch import checkpoint
+from sensorloom.runtime.scratch import checkpoint, staged
 from sensorloom.sinks.star import READING_CONTENT, READING_KEY, StarStore
 
 
@@ -39,14 +40,17 @@ def duplicate_report(readings: DataFrame) -> DataFrame:
 
 
 def delete_duplicates(store: StarStore) -> None:
-    """Delete the surplus copies and their status rows in one commit, if there are any."""
-    surplus = checkpoint(surplus_copies(store.read("readings")).select(*READING_KEY))
-    if surplus.isEmpty():
-        return
-    doomed = broadcast_if_small(surplus)
-    store.commit(
-        replace={
-            table: store.read(table).join(doomed, list(READING_KEY), "left_anti")
-            for table in ("readings", *store.status_tables)
-        }
-    )
+    """Delete the surplus copies and their status rows in one commit, if there are any.
+
+    One aggregate gives the survivors, so whole readings are shuffled once however many repeat.
+    """
+    readings, key = store.read("readings"), list(READING_KEY)
+    with (
+        staged(first_per_key(readings, READING_CONTENT, ["reading_id"])) as survivors,
+        staged(readings.select(*key).join(survivors, key, "left_anti")) as surplus,
+    ):
+        if surplus.isEmpty():
+            return
+        doomed = broadcast_if_small(surplus)
+        status = {n: store.read(n).join(doomed, key, "left_anti") for n in store.status_tables}
+        store.commit(replace={"readings": survivors, **status})

@@ -16,14 +16,15 @@ from sensorloom.plans.store import (
     integrity,
     status,
     twins,
+    vendor_ids,
 )
 from sensorloom.runtime.scratch import new_folder
-from sensorloom.sinks.star import JOINT_STATUS, NAMED_DIMENSIONS, StarStore
+from sensorloom.sinks.star import JOINT_STATUS, LOAD_DETAILS, NAMED_DIMENSIONS, StarStore
 from sensorloom.sources.tables import read_stored_tables, read_table, read_tables
 
 PREVIEW_ROWS = 1000
 RETIRED_APPLICATION = 206
-MERGED_APPLICATIONS = {202: 201}
+RENUMBERED_APPLICATIONS = {202: 9202}
 
 
 def readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def readings_delete_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete surplus copies, and list the remaining readings with their number of status rows."""
     store = _working_copy(spark, data_dir)
     duplicates.delete_duplicates(store)
-    readings = store.read("readings").drop("measurand_pos")
+    readings = store.read("readings").drop(*LOAD_DETAILS.names)
     return status.with_status_rows(readings, store.read(JOINT_STATUS))
 
 
@@ -82,9 +83,9 @@ def store_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_cascade_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold one application into another, and list the sensors afterwards."""
+    """Give an application a new id, and list the sensors afterwards."""
     store = _working_copy(spark, data_dir)
-    cascade.renumber(store, "applications", MERGED_APPLICATIONS)
+    cascade.renumber(store, "applications", RENUMBERED_APPLICATIONS)
     return store.read("sensors")
 
 
@@ -113,6 +114,15 @@ def store_deploy_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(counts)
 
 
+def store_vendor_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the readings of a copy of the store the vendor's sensor ids, and read them back."""
+    store = vendor_ids.open_for_recovery(spark, new_folder(spark, "store"))
+    store.start_from(data_dir, joint_status=True)
+    sources = read_tables(spark, data_dir, "legacy_messages", "webhook_posts")
+    vendor_ids.recover_vendor_ids(store, *sources)
+    return vendor_ids.vendor_ids(store)
+
+
 def status_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the status rows to one per message, and read the written table back."""
     tables = read_tables(spark, data_dir, "readings", "reading_status")

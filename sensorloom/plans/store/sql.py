@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sensorloom.plans import sql
+from sensorloom.plans.webhook.sql import TYPED_MESSAGES
 
 _CONTENT = """data_message_guid, sensor_id, data_type_id, plot_label_id, message_date, raw_data,
     data_value, plot_value"""
@@ -132,7 +133,7 @@ CASCADED_DELETIONS = """
     GROUP BY ALL"""
 
 SENSORS_AFTER_RENUMBERING = """
-    SELECT * REPLACE (if(application_id = 202, 201, application_id) AS application_id)
+    SELECT * REPLACE (if(application_id = 202, 9202, application_id) AS application_id)
     FROM sensors"""
 
 IDS_AFTER_TWIN_MERGE = f"""
@@ -169,3 +170,24 @@ MESSAGE_STATUS = f"""
            count(DISTINCT (s.signal_strength, s.battery_level, s.pending_change, s.voltage)) = 1
                AS uniform
     FROM {sql.MATCHED_STATUS} s GROUP BY ALL"""
+
+_SIGHTING = "vendor_sensor_id, data_message_guid, sensor_name, message_date"
+
+RECOVERED_VENDOR_IDS = f"""
+    WITH sightings AS (
+        SELECT *, {sql.name_key("sensor_name")} AS name
+        FROM (SELECT {_SIGHTING} FROM legacy_messages
+              UNION ALL SELECT {_SIGHTING} FROM {TYPED_MESSAGES})
+        WHERE vendor_sensor_id IS NOT NULL AND message_date IS NOT NULL),
+    senders AS (
+        SELECT lower(data_message_guid) AS guid, min(vendor_sensor_id) AS sender
+        FROM sightings GROUP BY 1),
+    bearers AS (
+        SELECT name, message_date AS seen, min(vendor_sensor_id) AS bearer
+        FROM sightings WHERE name <> '' GROUP BY 1, 2)
+    SELECT reading_id, sensor_id, coalesce(sender, bearer) AS vendor_sensor_id,
+           CASE WHEN sender IS NOT NULL THEN 'guid' WHEN bearer IS NOT NULL THEN 'name'
+                ELSE 'none' END AS matched_by
+    FROM readings LEFT JOIN sensors USING (sensor_id)
+    LEFT JOIN senders ON guid = lower(data_message_guid)
+    ASOF LEFT JOIN bearers ON name = {sql.name_key("sensor_name")} AND message_date >= seen"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.operators.frames import union_all
+from sensorloom.runtime import files
 from sensorloom.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, struct, texts
-from sensorloom.sinks.table_set import Snapshot, Table, TableSet
+from sensorloom.sinks.table_set import Load, Snapshot, Table, TableSet
 from sensorloom.sources.tables import STORED_TABLES, read_table, table_path
 
 READING_KEY = ("reading_id", "data_message_guid")
@@ -26,14 +27,17 @@ STATUS_TABLES = {
     "sensor_voltage": Table(struct(texts(*READING_KEY), voltage=DOUBLE)),
 }
 
-# Parents come before their children. Readings stored by other means have no measurand_pos.
+# What this library's loads know of a reading, and readings stored by other means lack.
+LOAD_DETAILS = struct(measurand_pos=INT, vendor_sensor_id=LONG)
+
+# Parents come before their children.
 STAR_TABLES = {
     "applications": Table(struct(application_id=LONG, application_name=TEXT)),
     "networks": Table(struct(network_id=LONG, network_name=TEXT)),
     "sensors": Table(schemas.SENSORS),
     "data_types": Table(schemas.DATA_TYPES),
     "plot_labels": Table(schemas.PLOT_LABELS),
-    "readings": Table(struct(schemas.READINGS, measurand_pos=INT)),
+    "readings": Table(struct(schemas.READINGS, LOAD_DETAILS)),
     **STATUS_TABLES,
 }
 
@@ -113,15 +117,18 @@ class StarStore(TableSet):
 
         The copy reads the original files in place until a job replaces a table, so making it
         costs the same at any size. ``joint_status`` keeps the four status tables side by side in
-        one. A store that has readings is left as it is. Returns the resulting snapshot.
+        one. Making the same copy again changes nothing, and a store with other readings is
+        refused. Returns the resulting snapshot.
         """
-        if not self.paths("readings"):
-            sensors = read_table(self.spark, data_dir, "sensors")
-            self.commit(
-                replace={name: numbered_rows(sensors, name) for name in NUMBERED_DIMENSIONS}
-            )
-            sources = {name: name for name in STORED_TABLES}
-            if not joint_status:
-                sources |= dict.fromkeys(STATUS_TABLES, sources.pop(JOINT_STATUS))
-            self.link({name: table_path(data_dir, source) for name, source in sources.items()})
+        copy = Load(f"copy of {files.qualified(self.spark, data_dir)}")
+        if self.paths("readings"):
+            if not self.has_load(copy):
+                raise ValueError(f"{self.root} already has readings that are no copy of {data_dir}")
+            return self.snapshot
+        sensors = read_table(self.spark, data_dir, "sensors")
+        self.commit(replace={name: numbered_rows(sensors, name) for name in NUMBERED_DIMENSIONS})
+        sources = {name: name for name in STORED_TABLES}
+        if not joint_status:
+            sources |= dict.fromkeys(STATUS_TABLES, sources.pop(JOINT_STATUS))
+        self.link({name: table_path(data_dir, source) for name, source in sources.items()}, copy)
         return self.snapshot

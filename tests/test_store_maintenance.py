@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorloom.plans.store import cascade, deploy, duplicates, twins
+from sensorloom.plans.store import cascade, deploy, duplicates, twins, vendor_ids
 from sensorloom.plans.store.integrity import BrokenStoreError, check_integrity
 from sensorloom.sinks.star import STAR_TABLES, STATUS_TABLES, StarStore
 from sensorloom.sources.tables import read_stored_tables
@@ -84,6 +84,39 @@ def test_renumbering_into_a_used_id_merges(store):
     assert rows_of(store.read("sensors"), "network_id") == [(4100,), (4100,)]
 
 
+def test_a_new_sensor_id_cascades_to_the_readings(store):
+    cascade.renumber(store, "sensors", {"a": "z"})
+    assert rows_of(store.read("sensors"), "sensor_id", "sensor_name")[1:] == [("z", "Hall")]
+    per_sensor = store.read("readings").groupBy("sensor_id").count()
+    assert rows_of(per_sensor) == [("b", 1), ("nobody", 1), ("z", 3)]
+
+
+def test_a_store_with_other_readings_is_not_taken_for_a_copy(store, sample_dir):
+    with pytest.raises(ValueError, match="no copy of"):
+        store.start_from(sample_dir)
+
+
+def test_vendor_ids_come_from_the_message_or_the_last_bearer_of_the_name(spark, store, target):
+    sightings = [
+        rows.legacy_row(1, vendor_sensor_id=5, data_message_guid=f"A {at(0)}", sensor_name=None),
+        rows.legacy_row(2, vendor_sensor_id=6, message_date=at(-900)),
+        rows.legacy_row(3, vendor_sensor_id=8, message_date=at(-5)),
+        rows.legacy_row(4, vendor_sensor_id=1, message_date=at(1, seconds=1)),
+    ]
+    tie = rows.post(1, [rows.message(1, sensorName="HALL ", messageDate=str(at(-5)))])
+    posts = rows.table(spark, "webhook_posts", [tie])
+    sources = rows.table(spark, "legacy_messages", sightings), posts
+    opened = vendor_ids.open_for_recovery(spark, target)
+    for _ in range(2):
+        vendor_ids.recover_vendor_ids(opened, *sources)
+        assert opened.snapshot.version == store.snapshot.version + 1
+    assert rows_of(vendor_ids.vendor_ids(opened))[2:] == [
+        ("r3", "a", 5, "guid"),
+        ("r4", "b", 7, "name"),
+        ("r5", "nobody", None, "none"),
+    ]
+
+
 def test_twins_merge_into_the_lowest_id_once(store):
     version = store.snapshot.version
     for _ in range(2):
