@@ -1,11 +1,11 @@
-"""Commands that keep tables current from a folder in which Parquet files arrive."""
+"""Commands that keep tables current from a folder in which files arrive."""
 
 from __future__ import annotations
 
 from argparse import Namespace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sensorloom.cli.options import (
     INPUTS,
@@ -25,6 +25,8 @@ from sensorloom.plans.webhook.ingest import ingest_posts, open_for_posts
 from sensorloom.settings import LOAD_SETTINGS
 from sensorloom.sinks.table_set import TableSet
 from sensorloom.streaming import messages, pairing, silence
+from sensorloom.streaming.ingest import ingested_guids, open_for_files, start_file_ingest
+from sensorloom.streaming.memory import GuidMemory
 from sensorloom.streaming.runner import BatchStep, read_stream, start_stream
 
 commands = Commands()
@@ -37,19 +39,35 @@ _STREAM = together(
 )
 
 
-@commands.add(_STREAM, message_options(LOAD_SETTINGS))
+@commands.add(
+    _STREAM,
+    message_options(LOAD_SETTINGS),
+    option(
+        "--source-format",
+        choices=["parquet", "json"],
+        default="parquet",
+        help="rows of posts, or one raw payload per file (default: %(default)s)",
+    ),
+)
 def stream_ingest(spark: SparkSession, args: Namespace) -> TableSet:
     """Keep a star store current from arriving webhook posts."""
-    step = partial(ingest_posts, settings=message_settings(args))
+    settings = message_settings(args)
+    if args.source_format == "json":
+        store = open_for_files(spark, args.target)
+        pace = {"every": args.every, "max_files_per_batch": args.max_files}
+        start_file_ingest(store, args.source, settings, **pace).awaitTermination()
+        return store
     store = open_for_posts(spark, args.target, csv_log=False)
-    return _follow(store, "webhook_posts", step, args)
+    step = partial(ingest_posts, settings=settings)
+    return _follow(store, "webhook_posts", step, args, ingested_guids(settings.network_id))
 
 
 @commands.add(_STREAM)
 def stream_messages(spark: SparkSession, args: Namespace) -> TableSet:
     """Append each sensor message of arriving posts once."""
     tables = TableSet(spark, args.target, messages.MESSAGE_TABLES)
-    return _follow(tables, "webhook_posts", messages.pass_on_new_messages, args)
+    memory = messages.passed_on_guids()
+    return _follow(tables, "webhook_posts", messages.pass_on_new_messages, args, memory)
 
 
 @commands.add(_STREAM)
@@ -64,7 +82,7 @@ def stream_measurands(spark: SparkSession, args: Namespace) -> TableSet:
     """Keep hourly statistics per sensor and measurand from arriving posts."""
     tables = TableSet(spark, args.target, messages.MEASURAND_TABLES)
     step = partial(messages.update_hourly_measurands, network_id=args.network)
-    return _follow(tables, "webhook_posts", step, args)
+    return _follow(tables, "webhook_posts", step, args, messages.counted_guids(args.network))
 
 
 @commands.add(_STREAM, option("--silence-minutes", type=int, default=silence.SILENCE_MINUTES))
@@ -103,14 +121,17 @@ def stream_pairs(spark: SparkSession, args: Namespace) -> TableSet:
         args.station,
     )
     tables = TableSet(spark, args.target, pairing.PAIRING_TABLES)
-    return _run(both, tables, pairing.append_pairs, args)
+    start_stream(both, tables, pairing.append_pairs, every=args.every).awaitTermination()
+    return tables
 
 
-def _follow(tables: TableSet, source_table: str, step: BatchStep, args: Namespace) -> TableSet:
+def _follow(
+    tables: TableSet,
+    source_table: str,
+    step: BatchStep,
+    args: Namespace,
+    memory: GuidMemory | None = None,
+) -> TableSet:
     rows = read_stream(tables.spark, args.source, source_table, args.max_files)
-    return _run(rows, tables, step, args)
-
-
-def _run(rows: DataFrame, tables: TableSet, step: BatchStep, args: Namespace) -> TableSet:
-    start_stream(rows, tables, step, every=args.every).awaitTermination()
+    start_stream(rows, tables, step, every=args.every, memory=memory).awaitTermination()
     return tables

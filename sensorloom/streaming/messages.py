@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from sensorloom.settings import MAIN_NETWORK
 from sensorloom.sinks.table_set import Load, Table, TableSet
 from sensorloom.sinks.upsert import upsert
 from sensorloom.sources.webhook import ARRIVAL_ORDER, parse_posts, sensor_messages, typed_messages
+from sensorloom.streaming.memory import GuidMemory
 
 SENSOR = "vendor_sensor_id"
 
@@ -53,14 +55,34 @@ _STATE = struct(
     voltage=DOUBLE,
     pending_change=BOOLEAN,
 )
-STATE_TABLES = {STATES: Table(struct(_STATE, post_id=LONG, message_pos=INT))}
+STATE_TABLES = {
+    STATES: Table(
+        struct(_STATE, post_id=LONG, message_pos=INT),
+        combine=partial(last_per_key, keys=[SENSOR], order=["message_date", *ARRIVAL_ORDER[1:]]),
+    )
+}
 
 HOURLY = "hourly_measurands"
 COUNTED = "counted_messages"
 _HOUR = struct(vendor_sensor_id=LONG, plot_label=TEXT, hour_start=TIMESTAMP)
 _TOTALS = struct(value_count=LONG, min_value=DOUBLE, value_sum=DOUBLE, max_value=DOUBLE)
+
+
+def _add_up(partials: DataFrame) -> DataFrame:
+    return (
+        partials.groupBy(*_HOUR.names)
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.sum("value_sum").alias("value_sum"),
+            F.max("max_value").alias("max_value"),
+        )
+        .withColumn("day", day_of("hour_start"))
+    )
+
+
 MEASURAND_TABLES = {
-    HOURLY: Table(struct(_HOUR, _TOTALS, day=DATE), day_column="day"),
+    HOURLY: Table(struct(_HOUR, _TOTALS, day=DATE), day_column="day", combine=_add_up),
     COUNTED: Table(texts(GUID)),
 }
 _PLOTTED = {"plot_values": "plot_value", "plot_labels": "plot_label"}
@@ -72,20 +94,23 @@ def identified_messages(posts: DataFrame) -> DataFrame:
     return require(messages.withColumn(GUID, valid_guid(GUID)), GUID, "message_date")
 
 
-def pass_on_new_messages(tables: TableSet, posts: DataFrame, load: Load) -> None:
+def pass_on_new_messages(
+    tables: TableSet, posts: DataFrame, load: Load, new_guids: DataFrame | None = None
+) -> None:
     """Append the first copy of each message to ``MESSAGE_TABLES``, however late others come."""
     with staged(first_per_key(identified_messages(posts), [GUID], ARRIVAL_ORDER)) as firsts:
-        tables.commit(append={MESSAGES: tables.unseen(MESSAGES, firsts, [GUID])}, load=load)
+        tables.commit(append={MESSAGES: _fresh(tables, MESSAGES, firsts, new_guids)}, load=load)
 
 
-def update_sensor_states(tables: TableSet, posts: DataFrame, load: Load) -> None:
-    """Keep each device's latest message in ``STATE_TABLES``; a late, older one replaces nothing."""
+def passed_on_guids() -> GuidMemory:
+    """What a stream of :func:`pass_on_new_messages` has to remember."""
+    return GuidMemory(MESSAGES, identified_messages)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, [SENSOR], ["message_date", "post_id", "message_pos"])
 
+def update_sensor_states(tables: TableSet, posts: DataFrame, load: Load) -> None:
+    """Keep each device's latest message in ``STATE_TABLES``; a late, older one replaces nothing."""
     messages = require(typed_messages(_texts(posts, _STATE.names)), SENSOR, "message_date")
-    upsert(tables, STATES, messages.drop("received_at"), latest, load)
+    upsert(tables, STATES, messages.drop("received_at"), load)
 
 
 def sensor_states(tables: TableSet) -> DataFrame:
@@ -94,16 +119,21 @@ def sensor_states(tables: TableSet) -> DataFrame:
 
 
 def update_hourly_measurands(
-    tables: TableSet, posts: DataFrame, load: Load, network_id: int | None = MAIN_NETWORK
+    tables: TableSet,
+    posts: DataFrame,
+    load: Load,
+    network_id: int | None = MAIN_NETWORK,
+    new_guids: DataFrame | None = None,
 ) -> None:
     """Add the values of messages not counted before to their hours in ``MEASURAND_TABLES``."""
-    required = [GUID, SENSOR, "message_date"]
-    wanted = on_network(_texts(posts, [*required, "network_id", *_PLOTTED]), network_id)
-    keyed = require(typed_messages(wanted), *required).withColumn(GUID, F.lower(GUID))
-    with staged(first_per_key(keyed, [GUID], ARRIVAL_ORDER)) as firsts:
-        fresh = tables.unseen(COUNTED, firsts, [GUID])
-        changes = _add_up(_single_values(fresh))
-        upsert(tables, HOURLY, changes, _add_up, load, also_append={COUNTED: fresh})
+    with staged(first_per_key(_countable(posts, network_id), [GUID], ARRIVAL_ORDER)) as firsts:
+        fresh = _fresh(tables, COUNTED, firsts, new_guids)
+        upsert(tables, HOURLY, _single_values(fresh), load, also_append={COUNTED: fresh})
+
+
+def counted_guids(network_id: int | None = MAIN_NETWORK) -> GuidMemory:
+    """What a stream of :func:`update_hourly_measurands` has to remember."""
+    return GuidMemory(COUNTED, partial(_countable, network_id=network_id))
 
 
 def hourly_measurands(tables: TableSet) -> DataFrame:
@@ -116,6 +146,20 @@ def _texts(posts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sensor_messages(parse_posts(posts, columns))
 
 
+def _countable(posts: DataFrame, network_id: int | None) -> DataFrame:
+    required = [GUID, SENSOR, "message_date"]
+    wanted = on_network(_texts(posts, [*required, "network_id", *_PLOTTED]), network_id)
+    return require(typed_messages(wanted), *required).withColumn(GUID, F.lower(GUID))
+
+
+def _fresh(
+    tables: TableSet, name: str, firsts: DataFrame, new_guids: DataFrame | None
+) -> DataFrame:
+    if new_guids is None:
+        return tables.unseen(name, firsts, [GUID])
+    return firsts.join(new_guids, GUID, "left_semi")
+
+
 def _single_values(messages: DataFrame) -> DataFrame:
     pairs = split_rows(messages, _PLOTTED).withColumn("value", decimal_number("plot_value"))
     return require(pairs.where(F.col("plot_label") != ""), "value").select(
@@ -125,16 +169,3 @@ def _single_values(messages: DataFrame) -> DataFrame:
         F.lit(1).alias("value_count"),
         *(F.col("value").alias(name) for name in ("min_value", "value_sum", "max_value")),
     )
-
-
-def _add_up(partials: DataFrame) -> DataFrame:
-    return (
-        partials.groupBy(*_HOUR.names)
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.min("min_value").alias("min_value"),
-            F.sum("value_sum").alias("value_sum"),
-            F.max("max_value").alias("max_value"),
-        )
-        .withColumn("day", day_of("hour_start"))
-    )

@@ -16,6 +16,8 @@ from sensorloom.runtime.scratch import new_folder
 from sensorloom.sinks.table_set import Table, TableSet
 from sensorloom.sources.tables import read_table
 from sensorloom.streaming import messages, pairing, silence
+from sensorloom.streaming.ingest import ingested_guids
+from sensorloom.streaming.memory import GuidMemory
 from sensorloom.streaming.replay import replay
 from sensorloom.streaming.runner import BatchStep, start_stream
 
@@ -24,14 +26,15 @@ def webhook_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts into a copy of the store, and read back the readings that they add."""
     store = open_for_posts(spark, new_folder(spark, "store"), csv_log=False)
     before = store.start_from(data_dir)
-    _replay_into(store, data_dir, "webhook_posts", ingest_posts)
+    _replay_into(store, data_dir, "webhook_posts", ingest_posts, ingested_guids())
     return readings_added(store, before)
 
 
 def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each sensor message on once, although posts are retried and messages sent again."""
     tables = _fresh(spark, messages.MESSAGE_TABLES)
-    _replay_into(tables, data_dir, "webhook_posts", messages.pass_on_new_messages)
+    step, memory = messages.pass_on_new_messages, messages.passed_on_guids()
+    _replay_into(tables, data_dir, "webhook_posts", step, memory)
     return tables.read(messages.MESSAGES)
 
 
@@ -45,7 +48,8 @@ def stream_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_measurand_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly statistics per sensor and measurand current as posts arrive."""
     tables = _fresh(spark, messages.MEASURAND_TABLES)
-    _replay_into(tables, data_dir, "webhook_posts", messages.update_hourly_measurands)
+    step, memory = messages.update_hourly_measurands, messages.counted_guids()
+    _replay_into(tables, data_dir, "webhook_posts", step, memory)
     return messages.hourly_measurands(tables)
 
 
@@ -88,5 +92,8 @@ def _fresh(spark: SparkSession, tables: Mapping[str, Table]) -> TableSet:
     return TableSet(spark, new_folder(spark, "stream"), tables)
 
 
-def _replay_into(tables: TableSet, data_dir: str, source: str, step: BatchStep) -> None:
-    replay(tables.spark, data_dir, [source], lambda rows: start_stream(rows, tables, step))
+def _replay_into(
+    tables: TableSet, data_dir: str, source: str, step: BatchStep, memory: GuidMemory | None = None
+) -> None:
+    start = partial(start_stream, tables=tables, step=step, memory=memory)
+    replay(tables.spark, data_dir, [source], start)
