@@ -7,18 +7,38 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from sensorloom.cli.options import INPUTS, STATION, TARGET, Commands, day, day_range, inputs, option
+from sensorloom.cli.options import (
+    DAYS,
+    INPUTS,
+    LOAD_NAME,
+    STATION,
+    TARGET,
+    Commands,
+    day,
+    day_range,
+    inputs,
+    option,
+)
 from sensorloom.functions.times import moment
 from sensorloom.operators import packed
 from sensorloom.plans.access import allowlist
 from sensorloom.plans.analytics import activity, health, outdoors, quantities, rooms, summaries
 from sensorloom.plans.history import coverage, merge, reconcile
 from sensorloom.plans.legacy import audits, identity
-from sensorloom.plans.models import battery, faults, humidity, imputation, profiles, temperature
+from sensorloom.plans.models import (
+    battery,
+    calibration,
+    clocks,
+    faults,
+    humidity,
+    imputation,
+    profiles,
+    temperature,
+)
 from sensorloom.plans.store import duplicates, status
 from sensorloom.plans.weather import daily, hourly
 from sensorloom.plans.webhook import gateways
-from sensorloom.sinks.table_set import TableSet, write_table
+from sensorloom.sinks.table_set import Load, TableSet, write_table
 from sensorloom.sources import history
 
 commands = Commands()
@@ -65,6 +85,14 @@ REPORTS = {
     "stuck_value_runs": (health.stuck_runs, *_LABELLED),
     "reading_outliers": (health.outliers, *_LABELLED),
     "battery_life_forecast": (battery.battery_forecasts, *_WITH_STATUS),
+    "sensor_clock_faults": (clocks.clock_faults, "readings"),
+    "sensor_calibration_check": (
+        calibration.calibration_report,
+        "readings",
+        "annex_readings",
+        "plot_labels",
+        "spot_checks",
+    ),
 }
 
 # These also take the site's weather station.
@@ -120,18 +148,15 @@ def compact_status(spark: SparkSession, args: Namespace) -> TableSet:
     return status.compact_status(*inputs(spark, args, *_WITH_STATUS), args.target)
 
 
-@commands.add(INPUTS, TARGET)
+@commands.add(INPUTS, TARGET, LOAD_NAME)
 def sketch_days(spark: SparkSession, args: Namespace) -> TableSet:
-    """Store daily sketches from which distinct messages and sensors can be estimated."""
-    return activity.store_daily_sketches(*inputs(spark, args, "readings", "sensors"), args.target)
+    """Add a load of readings to daily sketches of distinct messages and sensors, once."""
+    tables = inputs(spark, args, "readings", "sensors")
+    return activity.store_daily_sketches(*tables, args.target, Load(args.load))
 
 
 @commands.add(
-    option("--sketches", required=True, help="target of sketch-days"),
-    TARGET,
-    _FORMAT,
-    day("--from-day", "first day"),
-    day("--until-day", "first day no longer wanted"),
+    option("--sketches", required=True, help="target of sketch-days"), TARGET, _FORMAT, DAYS
 )
 def count_distinct(spark: SparkSession, args: Namespace) -> TableSet:
     """Estimate each network's messages and sensors in a range of days, from stored sketches."""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.statistics import daily_cycle
-from sensorloom.operators.joins import lookup
+from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.operators.regression import with_linear_fit
 from sensorloom.plans.analytics.outdoors import hourly_weather
 from sensorloom.plans.analytics.values import SERIES
+from sensorloom.runtime.scratch import checkpoint
 
 WEATHER_FEATURES = ("temperature", "solar")
 
@@ -19,26 +20,47 @@ WEATHER_FEATURES = ("temperature", "solar")
 _SHRINKAGE = 0.05
 
 
+def site_weather(polls: DataFrame, station: str) -> DataFrame:
+    """The hourly weather features, computed once and ready to be joined."""
+    return broadcast_if_small(checkpoint(hourly_weather(polls, WEATHER_FEATURES, station)))
+
+
 def with_expectation(
-    hours: DataFrame, polls: DataFrame, station: str, own_features: Sequence[str] = ()
+    hours: DataFrame,
+    weather: DataFrame,
+    own_features: Sequence[str] = (),
+    trains: Column | None = None,
 ) -> DataFrame:
-    """Add ``expected`` and ``residual`` to hourly rows, from a linear model of each series.
+    """Add ``expected`` and ``residual`` to hourly rows, and the linear ``model`` of their series.
 
-    Hours without a ``mean_value`` are predicted but not learned from. Where the weather is
-    unknown, its average over the series stands in.
+    It learns from the hours that have a ``mean_value`` and for which ``trains`` holds. Where the
+    ``weather`` is unknown, its average over the series stands in.
     """
     series = Window.partitionBy(*SERIES)
     cycle = daily_cycle("hour_start")
-    weather = {
-        name: F.coalesce(name, F.avg(name).over(series), F.lit(0.0)) for name in WEATHER_FEATURES
-    }
-    cases = lookup(hours, hourly_weather(polls, WEATHER_FEATURES, station), ["hour_start"])
-    features = [*own_features, *weather, *cycle]
+    usual = {f"usual_{n}": F.coalesce(F.avg(n).over(series), F.lit(0.0)) for n in WEATHER_FEATURES}
+    known = {name: F.coalesce(name, f"usual_{name}") for name in WEATHER_FEATURES}
+    cases = hours.join(weather, "hour_start", "left").withColumns(usual).withColumns(known | cycle)
+    features = [*own_features, *known, *cycle]
     fits = with_linear_fit(
-        cases.withColumns(weather | cycle), SERIES, features, "mean_value", shrinkage=_SHRINKAGE
+        cases, SERIES, features, "mean_value", trains=trains, shrinkage=_SHRINKAGE
     )
     return fits.select(
         *hours.columns,
         F.col("fitted").alias("expected"),
         (F.col("mean_value") - F.col("fitted")).alias("residual"),
+        F.struct("intercept", *(f"{name}_weight" for name in features), *usual).alias("model"),
     )
+
+
+def with_prediction(hours: DataFrame, weather: DataFrame, own_features: Sequence[str]) -> DataFrame:
+    """Add ``expected`` to further hours, from the ``model`` that they carry."""
+    model = F.col("model")
+    features = {
+        **{name: F.col(name) for name in own_features},
+        **{name: F.coalesce(name, model[f"usual_{name}"]) for name in WEATHER_FEATURES},
+        **daily_cycle("hour_start"),
+    }
+    explained = sum(model[f"{name}_weight"] * value for name, value in features.items())
+    cases = hours.join(weather, "hour_start", "left")
+    return cases.select(*hours.columns, (model["intercept"] + explained).alias("expected"))

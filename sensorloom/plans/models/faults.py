@@ -2,29 +2,37 @@
 
 Every symptom is measured in standard deviations, so they compare, and the worst is the score.
 
-* ``drift``: the day's values sit above or below what the weather and the hour explain.
+* ``drift``: the day's values sit above or below what the weather and the hour explained in the
+  series' early baseline. The yardstick is the change from hour to hour, which no drift inflates.
 * ``spike``: a single value leaves the level of the rest of its day.
 * ``stuck``: more hours repeat the previous value exactly than is usual for the series.
 * ``garbled``: more readings than usual are not numbers.
-* ``silence``: fewer messages arrive than on a typical day.
+* ``silence``: fewer messages arrive than on a typical day, up to the store's last day.
 * ``weak_signal`` and ``low_voltage``: the status falls below that of a typical day.
 
-All windows run over one row per series and hour, or per sensor and day.
+A symptom that cannot be judged, for want of history or status, is null. Readings with a wrong
+clock are left out. All windows run over one row per series and hour, or per sensor and day.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.statistics import clamp
 from sensorloom.functions.text import decimal_number
 from sensorloom.functions.times import DAY_MINUTES, day_of, period_start
+from sensorloom.operators.joins import lookup
 from sensorloom.operators.resample import fill_periods
 from sensorloom.plans.analytics.health import MAD_TO_SIGMA, daily_health
 from sensorloom.plans.analytics.values import SERIES, distinct_readings, with_label
-from sensorloom.plans.models.expectation import with_expectation
-from sensorloom.settings import SITE_STATION
+from sensorloom.plans.models.clocks import rightly_timed
+from sensorloom.plans.models.expectation import site_weather, with_expectation
+from sensorloom.runtime.scratch import checkpoint
+from sensorloom.schemas import GUID
+from sensorloom.settings import SITE_STATION, DayRange
 
 VALUE_SYMPTOMS = ("drift", "spike", "stuck", "garbled")
 STATUS_SYMPTOMS = ("silence", "weak_signal", "low_voltage")
@@ -32,6 +40,10 @@ SENSOR_DAY = ["sensor_id", "reading_day"]
 
 # A series with fewer hours than this has no normal level to depart from.
 _FEWEST_HOURS = 24
+# The baseline is the first third of a series, within these numbers of hours. Its first hours set
+# the level, so that a sensor which creeps away from the start is judged by where it began.
+_BASELINE_HOURS = (12, 168)
+_LEVEL_HOURS = 48
 # The largest of a day's healthy values lies about this many standard deviations out.
 _ORDINARY_PEAK = 3.0
 # Rates are kept this far from never and always, so that one odd event is no fault.
@@ -55,9 +67,13 @@ def fault_scores(
     A day is ``suspect`` if that exceeds ``threshold``; ``main_symptom`` then names the cause.
     """
     symptoms = (*VALUE_SYMPTOMS, *STATUS_SYMPTOMS)
-    values = _value_symptoms(with_expectation(_series_hours(readings, plot_labels), polls, station))
-    both = values.join(_status_symptoms(daily_health(readings, status)), SENSOR_DAY, "full")
-    scores = {name: F.greatest(name, F.lit(0.0)) for name in symptoms}
+    hours, days = rightly_timed(_series_hours(readings, plot_labels))
+    values = _value_symptoms(_series_days(hours, site_weather(polls, station)))
+    calendar = _message_calendar(hours, days).join(
+        daily_health(readings, status).drop("messages"), SENSOR_DAY, "left"
+    )
+    both = _status_symptoms(calendar).join(values, SENSOR_DAY, "left")
+    scores = {name: clamp(F.col(name), 0.0, math.inf) for name in symptoms}
     worst = F.greatest(
         *(
             F.struct(score.alias("score"), F.lit(name).alias("name"))
@@ -84,6 +100,7 @@ def _series_hours(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "hour_start")
         .agg(
             F.count("*").alias("readings"),
+            F.count_distinct(GUID).alias("messages"),
             F.count_if(F.isnull("value")).alias("unreadable"),
             F.avg("value").alias("mean_value"),
             F.min("value").alias("least"),
@@ -92,18 +109,30 @@ def _series_hours(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
     )
 
 
-def _value_symptoms(hours: DataFrame) -> DataFrame:
+def _series_days(hours: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each day's departures from the baseline, with the series' ``centre`` and ``sigma``."""
     series = Window.partitionBy(*SERIES)
+    in_order = series.orderBy("hour_start")
+    numbered = hours.withColumns(
+        {"nth": F.count("mean_value").over(in_order), "length": F.count("mean_value").over(series)}
+    )
+    in_baseline = F.col("nth") <= clamp(F.col("length") / 3, *_BASELINE_HOURS)
     least, greatest, expected = F.col("least"), F.col("greatest"), F.col("expected")
-    repeats = (least == greatest) & (least == F.lag(greatest).over(series.orderBy("hour_start")))
-    deviation = F.abs(F.col("residual") - F.col("centre"))
-    # On-off series have no median deviation, so half the plain one serves as a floor.
+    compared = with_expectation(numbered, weather, trains=in_baseline).withColumns(
+        {
+            "repeats": (least == greatest) & (least == F.lag(greatest).over(in_order)),
+            "change": F.abs(F.col("residual") - F.lag("residual").over(in_order)),
+        }
+    )
+    early = F.when(in_baseline & (F.col("nth") <= _LEVEL_HOURS), F.col("residual"))
+    # On-off series have no median change, so half the mean one serves as a floor.
     sigma = F.greatest(
-        MAD_TO_SIGMA * F.median(deviation).over(series), F.stddev_pop("residual").over(series) / 2
+        MAD_TO_SIGMA * F.median("change").over(series) / math.sqrt(2),
+        F.avg("change").over(series) / 2,
     )
-    days = (
-        hours.withColumns({"centre": F.median("residual").over(series), "repeats": repeats})
-        .withColumn("sigma", F.when(F.count("residual").over(series) >= _FEWEST_HOURS, sigma))
+    return (
+        compared.withColumn("centre", F.median(early).over(series))
+        .withColumn("sigma", F.when(F.col("length") >= _FEWEST_HOURS, sigma))
         .groupBy(*SERIES, day_of("hour_start").alias("reading_day"), "centre", "sigma")
         .agg(
             F.median("residual").alias("level"),
@@ -115,12 +144,34 @@ def _value_symptoms(hours: DataFrame) -> DataFrame:
             F.sum("readings").alias("readings"),
         )
     )
-    level = F.col("level")
+
+
+def _with_wander(days: DataFrame) -> DataFrame:
+    """Add by how many times its ``sigma`` a sound series of this label moves from day to day.
+
+    Humidity wanders and temperature does not. The median over all sensors tells, and it is taken
+    from the scatter of the daily changes, which neither a step nor a steady creep adds to.
+    """
+    series = Window.partitionBy(*SERIES)
+    step = F.col("level") - F.lag("level").over(series.orderBy("reading_day"))
+    scatter = F.try_divide(F.abs(F.col("step") - F.median("step").over(series)), "sigma")
+    per_series = (
+        days.withColumn("step", step)
+        .withColumn("scatter", scatter)
+        .groupBy(*SERIES)
+        .agg((MAD_TO_SIGMA * F.median("scatter")).alias("wander"))
+    )
+    usual = F.greatest(F.percentile_approx("wander", 0.5), F.lit(1.0)).alias("wander")
+    return lookup(days, per_series.groupBy("plot_label").agg(usual), ["plot_label"])
+
+
+def _value_symptoms(series_days: DataFrame) -> DataFrame:
+    series, level = Window.partitionBy(*SERIES), F.col("level")
     peak = F.try_divide(F.greatest(F.col("highest") - level, level - F.col("lowest")), "sigma")
     usual_peak = F.greatest(F.median(peak).over(series), F.lit(_ORDINARY_PEAK))
-    scored = days.select(
+    scored = _with_wander(checkpoint(series_days)).select(
         *SENSOR_DAY,
-        F.try_divide(F.abs(level - F.col("centre")), "sigma").alias("drift"),
+        F.try_divide(F.abs(level - F.col("centre")) / F.col("wander"), "sigma").alias("drift"),
         (_ORDINARY_PEAK * (peak / usual_peak - 1)).alias("spike"),
         _excess_rate("repeated_hours", "hours", series).alias("stuck"),
         _excess_rate("unreadable", "readings", series).alias("garbled"),
@@ -137,26 +188,42 @@ def _excess_rate(events: str, trials: str, series: WindowSpec) -> Column:
     return (rate - usual) * F.sqrt(sample / (bounded * (1 - bounded)))
 
 
-def _status_symptoms(health: DataFrame) -> DataFrame:
-    """Shortfalls against the sensor's median day. Wholly silent days count as zero messages."""
+def _message_calendar(hours: DataFrame, days: DayRange) -> DataFrame:
+    """Each sensor's ``messages`` on every day from its first to the last that the store covers."""
+    per_hour = hours.groupBy("sensor_id", "hour_start").agg(F.max("messages").alias("messages"))
+    own = F.struct(day_of("hour_start").alias("day"), "messages")
+    closing = F.struct(F.date_sub(F.lit(days.end), 1).alias("day"), F.lit(0).alias("messages"))
+    per_day = (
+        per_hour.select("sensor_id", F.inline(F.array(own, closing)))
+        .groupBy("sensor_id", F.col("day").cast("timestamp_ntz").alias("day"))
+        .agg(F.sum("messages").alias("messages"))
+    )
+    calendar = fill_periods(per_day, ["sensor_id"], "day", DAY_MINUTES).fillna({"messages": 0})
+    return calendar.withColumn("reading_day", day_of("day"))
+
+
+def _status_symptoms(calendar: DataFrame) -> DataFrame:
+    """Shortfalls against the median of the days on which the sensor reported."""
     sensor = Window.partitionBy("sensor_id")
-    timed = health.withColumn("day", F.col("reading_day").cast("timestamp_ntz"))
-    calendar = fill_periods(timed, ["sensor_id"], "day", DAY_MINUTES).fillna({"messages": 0})
-    measures = ("messages", "mean_signal", "min_voltage")
-    typical = calendar.withColumns({f"usual_{n}": F.median(n).over(sensor) for n in measures})
+    typical = calendar.withColumns(
+        {
+            f"usual_{name}": F.median(F.when(F.col("messages") > 0, F.col(name))).over(sensor)
+            for name in ("messages", "mean_signal", "min_voltage")
+        }
+    )
 
     def shortfall(name: str, least_spread: Column | float) -> Column:
         below = F.col(f"usual_{name}") - F.col(name)
-        spread = MAD_TO_SIGMA * F.median(F.abs(below)).over(sensor)
+        spread = MAD_TO_SIGMA * F.median(F.when(F.col("messages") > 0, F.abs(below))).over(sensor)
         return below / F.greatest(spread, F.lit(least_spread))
 
-    # A sensor's first and last day are partial by nature.
-    whole_day = ~F.col("day").isin(F.min("day").over(sensor), F.max("day").over(sensor))
+    # The first and the last day may be partial; the last counts if a silence runs into it.
+    still_silent = F.col("messages") + F.lag("messages").over(sensor.orderBy("day")) == 0
+    at_edge = F.col("day").isin(F.min("day").over(sensor), F.max("day").over(sensor))
     message_spread = F.greatest(F.col("usual_messages") * _LEAST_MESSAGE_SHARE, F.lit(1.0))
     return typical.select(
-        "sensor_id",
-        day_of("day").alias("reading_day"),
-        F.when(whole_day, shortfall("messages", message_spread)).alias("silence"),
+        *SENSOR_DAY,
+        F.when(~at_edge | still_silent, shortfall("messages", message_spread)).alias("silence"),
         shortfall("mean_signal", _LEAST_SIGNAL_SPREAD).alias("weak_signal"),
         shortfall("min_voltage", _LEAST_VOLTAGE_SPREAD).alias("low_voltage"),
     )

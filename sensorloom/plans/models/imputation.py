@@ -2,7 +2,8 @@
 
 A series is modelled from its peers (the other sensors of its network that report the same
 label), the weather and the time of day. What the model missed just before and just after an
-outage is carried into it, fading as fast as that series' errors usually do.
+outage is carried into it, fading as fast as that series' errors usually do. Windows run over
+observed hours only; the hours of one long outage are shared among tasks.
 """
 
 from __future__ import annotations
@@ -11,12 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.statistics import clamp
-from sensorloom.functions.times import HOUR_SECONDS, seconds_between
-from sensorloom.operators.frames import require
-from sensorloom.operators.joins import lookup
-from sensorloom.operators.resample import fill_periods
+from sensorloom.functions.times import (
+    HOUR_MINUTES,
+    HOUR_SECONDS,
+    day_of,
+    minutes,
+    seconds_between,
+    within,
+)
+from sensorloom.operators.frames import repeat_rows, require
+from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.plans.analytics.values import SERIES, hourly_means
-from sensorloom.plans.models.expectation import with_expectation
+from sensorloom.plans.models.clocks import rightly_timed
+from sensorloom.plans.models.expectation import site_weather, with_expectation, with_prediction
 from sensorloom.runtime.scratch import checkpoint
 from sensorloom.settings import SITE_STATION
 
@@ -39,93 +47,94 @@ def outage_estimates(
     """One ``estimated_value`` per series and hour of an outage, within the series' own range.
 
     ``outage_hours`` is the outage's number of empty hours, ``peer_count`` the number of peers
-    that reported in the hour, and ``expected_error`` the estimate's standard error.
+    that reported in the hour, and ``expected_error`` the estimate's standard error. An outage that
+    has not ended runs to the site's latest hour. A wrong clock neither begins nor ends one.
     """
-    hours = hourly_means(readings, plot_labels).drop("value_count")
-    grid = _with_peer_anomaly(hours, sensors)
-    edged = _with_gap_edges(with_expectation(grid, polls, station, ["peer_anomaly"]))
-    correction, unexplained = _bridge(F.col("persistence"), F.col("since"), F.col("until"))
+    hours, days = rightly_timed(hourly_means(readings, plot_labels).drop("value_count"))
+    observed = checkpoint(_with_anomaly(hours, sensors))
+    totals = F.sum("anomaly").alias("group_total"), F.count("*").alias("group_size")
+    groups = require(observed, "anomaly", "network_id").groupBy(*_PEER_GROUP).agg(*totals)
+    peers, weather = broadcast_if_small(checkpoint(groups)), site_weather(polls, station)
+
+    latest = observed.where(within(day_of("hour_start"), days)).select(F.max("hour_start")).scalar()
+    fitted = with_expectation(_with_peers(observed, peers), weather, ["peer_anomaly"])
+    outages = _outages(fitted, latest + minutes(HOUR_MINUTES))
+
+    since = F.col("_step") + 1
+    empty_hours = repeat_rows(outages, "outage_hours", "_step", spread=True).withColumns(
+        {"hour_start": F.col("hour_start") + minutes(since * HOUR_MINUTES), "anomaly": F.lit(None)}
+    )
+    correction, unexplained = _bridge(since, F.col("outage_hours") + 1 - since)
     estimate = clamp(F.col("expected") + correction, F.col("least"), F.col("greatest"))
-    gap = F.col("since") + F.col("until")
-    return edged.where(F.isnull("mean_value") & (gap > OUTAGE_FACTOR * F.col("usual_step"))).select(
+    return with_prediction(_with_peers(empty_hours, peers), weather, ["peer_anomaly"]).select(
         *SERIES,
         "hour_start",
         estimate.alias("estimated_value"),
         (F.col("model_error") * F.sqrt(unexplained)).alias("expected_error"),
-        (gap - 1).cast("bigint").alias("outage_hours"),
+        "outage_hours",
         "peer_count",
     )
 
 
-def _with_peer_anomaly(hours: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The gap-free grid, with how unusual each hour was for the series' peers on average.
+def _with_anomaly(hours: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add the network, and how unusual each hour was for its series."""
+    series, value = Window.partitionBy(*SERIES), F.col("mean_value")
+    standardised = F.try_divide(value - F.avg(value).over(series), F.stddev_pop(value).over(series))
+    rated = hours.withColumn("anomaly", clamp(standardised, -_LARGEST_ANOMALY, _LARGEST_ANOMALY))
+    return rated.join(sensors.select("sensor_id", "network_id"), "sensor_id", "left")
+
+
+def _with_peers(hours: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add how many peers reported in each hour, and how unusual it was for them on average.
 
     A sensor's own share is taken out of its group's total, so sensors are never paired up.
     """
-    series = Window.partitionBy(*SERIES)
-    value = F.col("mean_value")
-    standardised = F.try_divide(value - F.avg(value).over(series), F.stddev_pop(value).over(series))
-    grid = checkpoint(
-        fill_periods(hours, SERIES, "hour_start")
-        .withColumn("anomaly", clamp(standardised, -_LARGEST_ANOMALY, _LARGEST_ANOMALY))
-        .join(sensors.select("sensor_id", "network_id"), "sensor_id", "left")
-    )
-    groups = (
-        require(grid, "anomaly", "network_id")
-        .groupBy(*_PEER_GROUP)
-        .agg(F.sum("anomaly").alias("group_total"), F.count("*").alias("group_size"))
-    )
     peers = F.coalesce("group_size", F.lit(0)) - F.isnotnull("anomaly").cast("int")
     others = F.col("group_total") - F.coalesce("anomaly", F.lit(0.0))
-    return lookup(grid, groups, _PEER_GROUP).select(
+    return hours.join(groups, _PEER_GROUP, "left").select(
         *hours.columns,
         peers.alias("peer_count"),
         F.when(peers > 0, others / peers).otherwise(0.0).alias("peer_anomaly"),
     )
 
 
-def _with_gap_edges(grid: DataFrame) -> DataFrame:
-    """Add the nearest observed hours on both sides, and what is usual for the series."""
+def _outages(fitted: DataFrame, end: Column) -> DataFrame:
+    """One row per outage, dated at the hour before it, with all that its estimates need."""
     series = Window.partitionBy(*SERIES)
-    observed = F.isnotnull("mean_value")
-
-    def nearest(order: Column) -> Column:
-        passed = series.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(F.when(observed, F.struct("hour_start", "residual")), True).over(passed)
-
-    def hours_between(earlier: str, later: str) -> Column:
-        return seconds_between(earlier, later).cast("double") / HOUR_SECONDS
-
-    residual, earlier = F.col("residual"), F.col("before.residual")
-    usual_step = F.median(F.when(observed, F.col("since"))).over(series)
-    carried = F.try_divide(F.sum(residual * earlier).over(series), F.sum(residual**2).over(series))
+    in_order = series.orderBy("hour_start")
+    next_hour = F.coalesce(F.lead("hour_start").over(in_order), F.col("end"))
+    linked = fitted.withColumn("end", end).withColumns(
+        {
+            "gap": seconds_between("hour_start", next_hour).cast("double") / HOUR_SECONDS,
+            "residual_after": F.lead("residual").over(in_order),
+        }
+    )
+    residual, after = F.col("residual"), F.col("residual_after")
+    usual_step = F.median(F.when(after.isNotNull(), F.col("gap"))).over(series)
+    carried = F.try_divide(F.sum(residual * after).over(series), F.sum(residual**2).over(series))
     hourly_carry = F.pow(F.greatest(carried, F.lit(0.0)), 1 / usual_step)
-    return (
-        grid.withColumns(
-            {"before": nearest(F.asc("hour_start")), "after": nearest(F.desc("hour_start"))}
-        )
-        .withColumns(
-            {
-                "since": hours_between("before.hour_start", "hour_start"),
-                "until": hours_between("hour_start", "after.hour_start"),
-            }
-        )
-        .withColumns(
-            {
-                "usual_step": usual_step,
-                "persistence": F.least(hourly_carry, F.lit(_HIGHEST_PERSISTENCE)),
-                "model_error": F.sqrt(F.avg(residual**2).over(series)),
-                "least": F.min("mean_value").over(series),
-                "greatest": F.max("mean_value").over(series),
-            }
-        )
+    described = linked.select(
+        *SERIES,
+        "network_id",
+        "hour_start",
+        "model",
+        residual,
+        after,
+        (F.col("gap") - 1).cast("bigint").alias("outage_hours"),
+        (F.col("gap") > OUTAGE_FACTOR * usual_step).alias("is_outage"),
+        F.least(hourly_carry, F.lit(_HIGHEST_PERSISTENCE)).alias("persistence"),
+        F.sqrt(F.avg(residual**2).over(series)).alias("model_error"),
+        F.min("mean_value").over(series).alias("least"),
+        F.max("mean_value").over(series).alias("greatest"),
     )
+    return described.where("is_outage")
 
 
-def _bridge(persistence: Column, since: Column, until: Column) -> tuple[Column, Column]:
-    """A first-order autoregressive error between two known ends: its mean and variance share."""
-    back, ahead = persistence**since, persistence**until
+def _bridge(since: Column, until: Column) -> tuple[Column, Column]:
+    """A first-order autoregressive error from its known ends: its mean and its variance share."""
+    persistence, after = F.col("persistence"), F.col("residual_after")
+    back, ahead = persistence**since, F.when(after.isNull(), 0.0).otherwise(persistence**until)
     scale = 1 - (back * ahead) ** 2
-    from_before = back * (1 - ahead**2) * F.col("before.residual")
-    from_after = ahead * (1 - back**2) * F.col("after.residual")
+    from_before = back * (1 - ahead**2) * F.col("residual")
+    from_after = ahead * (1 - back**2) * F.coalesce(after, F.lit(0.0))
     return (from_before + from_after) / scale, (1 - back**2) * (1 - ahead**2) / scale

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.times import moment
 from sensorloom.operators.frames import require
-from sensorloom.plans.models import battery, faults, humidity, imputation, profiles, temperature
+from sensorloom.plans.models import (
+    battery,
+    calibration,
+    clocks,
+    faults,
+    humidity,
+    imputation,
+    profiles,
+    temperature,
+)
 from sensorloom.runtime.scratch import checkpoint, new_folder
 from sensorloom.sources.tables import read_tables
 
@@ -53,3 +62,20 @@ def sensor_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hourly values during long outages from peers, weather and the outage's edges."""
     names = ("readings", "sensors", "plot_labels", "weather_polls")
     return imputation.outage_estimates(*read_tables(spark, data_dir, *names))
+
+
+def annex_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the days of the older sensors in the annex, like those of the store's own."""
+    annex, *others = read_tables(spark, data_dir, "annex_readings", "plot_labels", "weather_polls")
+    return faults.fault_scores(*calibration.as_stored(annex), *others)
+
+
+def sensor_calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every temperature sensor with the spot checks, and tell which need calibrating."""
+    names = ("readings", "annex_readings", "plot_labels", "spot_checks")
+    return calibration.calibration_report(*read_tables(spark, data_dir, *names))
+
+
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sensors whose clock has dated readings outside the days that the store covers."""
+    return clocks.clock_faults(*read_tables(spark, data_dir, "readings"))

@@ -101,6 +101,19 @@ LOGON_EVENTS = struct(logon_id=LONG, logon_at=TIMESTAMP, client_host=TEXT, login
 
 IP_ALLOWLIST = texts("ip_address", "ip_id", "ip_name", "ip_description")
 
+ANNEX_READINGS = struct(
+    annex_row_id=LONG,
+    sensor_id=TEXT,
+    plot_label_id=TEXT,
+    message_date=TIMESTAMP,
+    plot_value=TEXT,
+    signal_strength=DOUBLE,
+    battery_level=INT,
+    voltage=DOUBLE,
+)
+
+SPOT_CHECKS = struct(check_id=LONG, sensor_id=TEXT, checked_at=TIMESTAMP, reference_celsius=DOUBLE)
+
 INPUT_TABLES = {
     "webhook_posts": WEBHOOK_POSTS,
     "history_pages": HISTORY_PAGES,
@@ -114,4 +127,6 @@ INPUT_TABLES = {
     "weather_polls": WEATHER_POLLS,
     "logon_events": LOGON_EVENTS,
     "ip_allowlist": IP_ALLOWLIST,
+    "annex_readings": ANNEX_READINGS,
+    "spot_checks": SPOT_CHECKS,
 }

@@ -95,7 +95,7 @@ JOBS = {
     "resample-readings --data @ --period-minutes 30": ("resampled", "parquet", 118),
     "quantity-tables --data @": ("humidity", "parquet", 30),
     "compact-status --data @": ("message_status", "parquet", 30),
-    "sketch-days --data @": ("daily_sketches", "parquet", 2),
+    "sketch-days --data @ --load all": ("daily_sketches", "parquet", 2),
     "fit-temperature --data @ --test-from 2021-09-02": ("temperature_fits", "parquet", 1),
     "cluster-rooms --data @": ("cluster_members", "parquet", 1),
     "stream-ingest --source @/webhook_posts --network all": ("readings", "parquet", 4),
@@ -174,7 +174,7 @@ def test_forecasting_from_a_saved_model(spark, run, data_dir, tmp_path):
 
 
 def test_counting_from_stored_sketches(spark, run, target):
-    run("sketch-days --data @")
+    run("sketch-days --data @ --load all")
     days = "--from-day 2021-09-02 --until-day 2021-09-09"
     counts = run(f"count-distinct --sketches {target} {days}").split()[1]
     assert rows_of(spark.read.parquet(counts), "approx_messages") == [(6,), (6,)]

@@ -10,9 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorloom.functions.times import moment
+from sensorloom.operators.resample import interpolate_hours
 from sensorloom.plans.analytics.sql import HOURLY_MEANS
 from sensorloom.plans.analytics.values import SERIES, hourly_means
-from sensorloom.plans.models import faults, humidity, imputation, profiles, queries
+from sensorloom.plans.models import (
+    calibration,
+    clocks,
+    faults,
+    humidity,
+    imputation,
+    profiles,
+    queries,
+)
 from sensorloom.sinks.table_set import TableSet
 from sensorloom.sources.tables import read_tables
 from tests.support import rows
@@ -164,6 +173,57 @@ def test_planted_faults_are_named_and_a_hot_day_is_no_fault(spark):
     assert suspects == [(name, at(24 * faulty_day).date(), name) for name in sorted(symptoms)]
 
 
+def test_lasting_faults_flag_the_days_from_their_onset(spark):
+    dice = Random(3)
+    errors = {
+        "healthy": lambda day: 0,
+        "no status": lambda day: 0,
+        "dead": lambda day: 0 if day < 20 else None,
+        "short": lambda day: 0 if day >= 27.5 else None,
+        "step": lambda day: 10 * (day >= 12),
+        "late ramp": lambda day: 20 * max(day - 12, 0) / 16,
+        "ramp": lambda day: 20 * day / 28,
+    }
+    readings = [
+        reading(room, "Celsius", at(hour), 20 + daily_wave(hour) + dice.gauss(0, 0.2) + error)
+        for room, error_on in errors.items()
+        for hour in range(28 * 24)
+        if (error := error_on(hour / 24)) is not None
+    ]
+    readings.append(reading("healthy", "Celsius", at(-900), 20.0))
+    status = [rows.status(row) for row in readings if row["sensor_id"] != "no status"]
+    scores = faults.fault_scores(
+        table(spark, "readings", readings),
+        table(spark, "reading_status", status),
+        table(spark, "plot_labels", rows.labels("Celsius")),
+        table(spark, "weather_polls", []),
+    ).collect()
+
+    def flagged(room):
+        own = (row for row in scores if row.sensor_id == room and row.suspect)
+        return {(row.reading_day - at(0).date()).days for row in own}
+
+    assert flagged("healthy") == flagged("no status") == flagged("short") == set()
+    assert flagged("step") == set(range(12, 28)) and flagged("dead") == set(range(20, 28))
+    assert set(range(13, 28)) <= flagged("late ramp") <= set(range(12, 28))
+    assert set(range(3, 28)) <= flagged("ramp") <= set(range(1, 28))
+    assert [row.drift_score for row in scores if row.sensor_id == "short"] == [None]
+
+
+def test_drift_scores_agree_with_the_thermometer(spark, sample_dir):
+    annex, labels, checks = read_tables(
+        spark, sample_dir, "annex_readings", "plot_labels", "spot_checks"
+    )
+    offsets = calibration.spot_check_offsets(calibration.as_stored(annex)[0], labels, checks)
+    days = offsets.groupBy("sensor_id", F.to_date("checked_at").alias("reading_day"))
+    judged = days.agg(F.abs(F.median("offset")).alias("off")).join(
+        queries.annex_fault_scores(spark, sample_dir), faults.SENSOR_DAY
+    )
+    found = rows_of(judged.select("off", F.col("drift_score") > 4))
+    assert np.mean([bool(drifts) for off, drifts in found if off > 2]) > 0.8
+    assert np.mean([bool(drifts) for off, drifts in found if off < 0.7]) < 0.1
+
+
 def test_fault_scores_are_finite_on_awkward_tables(spark, awkward_dir):
     scores = rows_of(
         queries.sensor_fault_scores(spark, awkward_dir), *faults.SENSOR_DAY, "fault_score"
@@ -202,21 +262,50 @@ def test_an_outage_is_filled_from_what_the_peers_saw(spark):
     ]
 
 
-def test_estimates_of_hidden_hours_beat_the_series_mean(spark, sample_dir):
+def test_a_wrong_clock_is_no_outage_and_an_open_outage_is_estimated(spark):
+    readings = table(
+        spark,
+        "readings",
+        [
+            *(reading("a", "Celsius", at(h), 20 + daily_wave(h)) for h in (-450_000, *range(90))),
+            *(reading("b", "Celsius", at(h), 15 + daily_wave(h)) for h in (*range(100), 5_000)),
+        ],
+    )
+    estimates = imputation.outage_estimates(
+        readings,
+        table(spark, "sensors", [rows.sensor(name, name) for name in "ab"]),
+        table(spark, "plot_labels", rows.labels("Celsius")),
+        table(spark, "weather_polls", []),
+    )
+    assert rows_of(estimates, "sensor_id", "hour_start", "estimated_value") == [
+        ("a", at(hour), pytest.approx(20 + daily_wave(hour), abs=0.1)) for hour in range(90, 100)
+    ]
+    misdated = [("a", 1, at(-450_000), at(-450_000)), ("b", 1, at(5_000), at(5_000))]
+    assert rows_of(clocks.clock_faults(readings)) == misdated
+
+
+def test_estimates_of_hidden_hours_beat_simpler_ones_and_know_their_error(spark, sample_dir):
     readings, sensors, labels, polls = read_tables(
         spark, sample_dir, "readings", "sensors", "plot_labels", "weather_polls"
     )
     in_outage = (F.col("message_date") >= moment(at(54))) & (F.col("message_date") < moment(at(72)))
     hidden = in_outage & (F.pmod(F.hash("sensor_id"), 3) == 0)
-    usual = hourly_means(readings.where(~hidden), labels).groupBy(*SERIES).avg("mean_value")
+    known = hourly_means(readings.where(~hidden), labels)
+    usual = known.groupBy(*SERIES).agg(F.avg("mean_value").alias("usual"))
+    line = interpolate_hours(known, SERIES, "hour_start", "mean_value", 99)
     judged = (
         imputation.outage_estimates(readings.where(~hidden), sensors, labels, polls)
-        .join(hourly_means(readings.where(hidden), labels, ["Celsius"]), [*SERIES, "hour_start"])
-        .join(usual.toDF(*SERIES, "usual"), list(SERIES))
-    )
-    assert mean_error(judged, "estimated_value", "mean_value") < 0.7 * mean_error(
-        judged, "usual", "mean_value"
+        .join(hourly_means(readings.where(hidden), labels), [*SERIES, "hour_start"])
+        .join(line.withColumnRenamed("mean_value", "line"), [*SERIES, "hour_start"])
+        .join(usual, list(SERIES))
+        .toPandas()
     )
+    misses = judged[["estimated_value", "usual", "line"]].sub(judged.mean_value, axis=0).abs()
+    errors = misses.groupby(judged.plot_label).mean()
+    celsius = errors.loc["Celsius"]
+    assert celsius.estimated_value < 0.7 * min(celsius.usual, celsius.line)
+    assert (errors.estimated_value <= 1.2 * errors.line).all(), errors
+    assert 0.8 < (misses.estimated_value <= 2 * judged.expected_error).mean() < 0.995
 
 
 def test_estimates_are_finite_on_awkward_tables(spark, awkward_dir):
