@@ -28,7 +28,10 @@ _LINE_KEY = ("line_hash", "line_check")
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take every line that occurs on ``min_sites`` sites or more out of ``text``.
 

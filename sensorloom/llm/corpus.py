@@ -11,6 +11,8 @@ from sensorloom.sources.tables import table_path
 # Ids may be null or repeated, so rows are told apart by their id together with their text.
 ROW_KEY = ("doc_id", "text_hash")
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus's tables with all the columns that it has."""
@@ -18,12 +20,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``documents``. A lone file that cannot keep all cores busy is dealt out over them."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    cores = spark.sparkContext.defaultParallelism
-    if files.is_folder(spark, table_path(data_dir, "documents")):
+    """Read ``documents``. A small lone file, which one task would read, goes to all cores."""
+    docs, path = read_corpus_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
+    if files.is_folder(spark, path) or files.file_bytes(spark, path) > _ROW_GROUP_BYTES:
         return docs
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+    return docs.repartition(spark.sparkContext.defaultParallelism)
 
 
 def whole_text() -> Column:

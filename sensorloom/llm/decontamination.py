@@ -20,7 +20,7 @@ from sensorloom.runtime.scratch import staged, written
 def contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """How much of each row of ``docs`` repeats windows of the ``benchmark`` (``item_id``, ``text``).
+    """How much of each row of ``docs`` repeats the ``benchmark`` (``item_id``, ``text``).
 
     Gives the row key, ``n_words``, the ``matches`` as (start, end, item_id) in words, ``n_hit``
     words within any of them, the sorted ``item_ids`` and ``contaminated``. Null and empty texts

@@ -26,7 +26,7 @@ class ByteGru(NamedTuple):
 
     @classmethod
     def initial(cls, units: int, labels: int, random: np.random.Generator) -> ByteGru:
-        """Small random weights, with update gates that start out nearly closed so as to remember."""
+        """Small random weights, with update gates that start out inclined to remember."""
         inputs = random.normal(0, 0.3, (3, 2 * _SYMBOLS, units))
         inputs[0] -= np.linspace(0, 1.5, units)
         recurrent = random.normal(0, 0.5 / np.sqrt(units), (3, 2, units, units))

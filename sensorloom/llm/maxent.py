@@ -90,7 +90,7 @@ class MaxEnt:
             cells = (rows * (WIDTH // 2))[..., None] + np.arange(WIDTH // 2)
             np.add.at(pairs, cells.ravel(), changes.ravel())
 
-    def _choices(self, tokens: Ragged) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    def _choices(self, tokens: Ragged) -> Iterator[tuple]:
         """Per batch and level: the active rows, the probabilities, and the right cells of those."""
         positions, ones = tokens.positions(), np.ones((WIDTH, WIDTH), np.float32)
         shift = np.uint64(65 - len(self.weights).bit_length())
@@ -117,6 +117,7 @@ class MaxEnt:
         for number, template in enumerate(self.templates):
             contexts[number] = number + 1
             for back in template:
-                earlier = np.where(positions >= back, bins.take(places - back, mode="clip"), END_BIN)
+                earlier = bins.take(places - back, mode="clip")
+                earlier[positions < back] = END_BIN
                 contexts[number] = contexts[number] * GOLDEN + earlier.view(np.uint64)
         return mix(contexts)

@@ -165,7 +165,7 @@ def _patterns(before: Column, after: Column) -> Column:
 
 
 def _bootstrap(mentions: DataFrame, rules: Bootstrapping, tables: ExitStack) -> DataFrame:
-    """Each ``value`` that is a seed or follows a trusted pattern, with ``kind`` and ``confidence``."""
+    """Each ``value`` that is a seed or follows a trusted pattern, with kind and confidence."""
 
     def stage(frame: DataFrame) -> DataFrame:
         return tables.enter_context(staged(frame))

@@ -40,7 +40,7 @@ def in_fold(fold: int, *, of: int) -> Column:
 
 
 def round_trip(docs: DataFrame, ranks_path: str, *kept: str) -> DataFrame:
-    """Encode and decode documents; give digests of both, and the ``kept`` columns of the encoding."""
+    """Encode and decode documents; give digests of both, and the ``kept`` columns."""
     ranks = bpe.load_ranks(ranks_path)
     encoded = bpe.encode(docs, ranks).select(
         "doc_id",
@@ -53,7 +53,7 @@ def round_trip(docs: DataFrame, ranks_path: str, *kept: str) -> DataFrame:
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's number of byte-level BPE tokens, with digests of the ids and of their decoding."""
+    """Each text's number of byte-level BPE tokens, with digests of the ids and their decoding."""
     return round_trip(read_documents(spark, data_dir), vocabulary_path(BYTE_RANKS_FILE))
 
 
@@ -64,7 +64,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's validated identifiers, counted and digested, and all spans with discovered ones."""
+    """Each text's validated identifiers, counted and digested, and all spans found."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -83,7 +83,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each text lie in ten-word windows of benchmark items, and of which items."""
+    """How many words of each text lie in ten-word windows of benchmark items, and of which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(read_documents(spark, data_dir), benchmark).select(

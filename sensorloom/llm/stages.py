@@ -15,8 +15,8 @@ from sensorloom.llm.toxicity import drop_toxic, train_toxicity
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model, trained on the folder's labelled documents, rejects; empty texts stay."""
-    examples, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return drop_toxic(docs, train_toxicity(examples, labels))
+    labelled = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, train_toxicity(*labelled))
 
 
 def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -21,27 +22,30 @@ from sensorloom.runtime.scratch import new_folder
 
 BATCH_BYTES = 8 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PACKAGE = Path(sensorloom.__file__).parent
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and bound Arrow batches unless the session does."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _supplied:
-        archive = files.qualified(spark, f"{new_folder(spark, 'library')}.zip")
-        files.write_bytes(spark, archive, _zipped_library())
-        spark.sparkContext.addPyFile(archive)
-        _supplied.add(spark.sparkContext)
+    with _supplying:
+        # A library that was itself loaded from an archive came with the job.
+        if spark.sparkContext not in _supplied and _PACKAGE.is_dir():
+            archive = files.qualified(spark, f"{new_folder(spark, 'library')}.zip")
+            files.write_bytes(spark, archive, _zipped_library())
+            spark.sparkContext.addPyFile(archive)
+            _supplied.add(spark.sparkContext)
 
 
 def _zipped_library() -> bytes:
-    package = Path(sensorloom.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
     return content.getvalue()
 
 
