@@ -9,11 +9,13 @@ empty table stays empty.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.llm import stages
 from sensorloom.llm.corpus import read_documents
-from sensorloom.runtime.scratch import written
+from sensorloom.runtime.scratch import staged, written
 
 STAGES = [
     ("toxicity", stages.without_toxic_documents),
@@ -25,8 +27,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder."""
+    """Apply all stages to the ``documents`` table in the folder; only the last result is kept."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, encode) = STAGES
+    with ExitStack() as tables:
+        for _, stage in filters:
+            docs = tables.enter_context(staged(stage(spark, docs, sf_dir)))
+        return written(encode(spark, docs, sf_dir))
