@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.boilerplate import remove_boilerplate
-from sensorloom.llm.corpus import boxed, read_corpus_table, unboxed
+from sensorloom.llm.corpus import read_corpus_table, unboxed
 from sensorloom.llm.decontamination import drop_contaminated
 from sensorloom.llm.near_duplicates import drop_near_duplicates
 from sensorloom.llm.queries import BYTE_RANKS_FILE, round_trip, vocabulary_path
@@ -24,7 +24,8 @@ def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: st
 
     A document that had nothing else goes. One that was null or blank to begin with stays.
     """
-    rows = boxed(docs).withColumns({name: F.col("row")[name] for name in ("text", "source")})
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.select("doc_id", "text", "source", others)
     untouched = F.col("n_removed") == 0
     cleaned = remove_boilerplate(rows).where(untouched | F.col("text").rlike(r"\S"))
     changes = {"text": F.col("text")}
