@@ -1,7 +1,8 @@
 """The files of a token store, which a training job can read without Spark.
 
 * ``shard-*.bin``: nothing but ids, little-endian, one document after another.
-* ``index-*.npz``: a perfect hash over a share of the keys, and one :data:`SLOT` per key.
+* ``index-*.bin``: for a share of the keys, the lengths of the three arrays of a perfect hash, those
+  arrays (all as 64-bit numbers), and then one :data:`SLOT` per key.
 * ``manifest.json``: the id type, and the names of the shards and indexes in order.
 
 Every file has a fresh name and the manifest is written last. So a task that is run twice does no
@@ -12,7 +13,6 @@ where ``copy`` numbers the rows that share an id, and a null id is left out with
 from __future__ import annotations
 
 import hashlib
-import io
 import json
 import uuid
 from dataclasses import dataclass
@@ -31,7 +31,8 @@ SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("
 # So many leading bytes of a key, read as one big-endian number, choose its index file.
 ROUTING_BYTES = 4
 
-_CACHED_INDEXES = 16
+_ARRAY_TYPES = ("<u8", "<i8", "<i8")
+_CACHED_FUNCTIONS = 64
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,13 @@ class Manifest:
 
 
 class TokenFiles:
-    """Keyed access to a finished store: one probe of an index, and one read of a shard."""
+    """Keyed access to a finished store: one read of a slot, and one of a shard."""
 
     def __init__(self, uri: str, manifest: Manifest | None = None) -> None:
         self._system, self._folder = _locate(uri)
-        self.manifest = manifest or Manifest(**json.loads(self._content(MANIFEST)))
-        self._index = lru_cache(_CACHED_INDEXES)(self._load_index)
+        self.manifest = manifest or self._read_manifest()
+        self._function = lru_cache(_CACHED_FUNCTIONS)(self._read_function)
+        self._all_slots = lru_cache(1)(self._read_slots)
 
     def get(self, doc_id: int | str | None, copy: int = 0) -> np.ndarray | None:
         """A document's ids, or None if the store does not hold it."""
@@ -67,8 +69,11 @@ class TokenFiles:
         found = np.zeros(len(keys), SLOT)
         found["shard"] = ABSENT
         if self.manifest.indexes[part]:
-            function, slots = self._index(part)
-            candidates = slots[function.numbers(keys)]
+            numbers = self._function(part).numbers(keys).clip(0)
+            if len(keys) == 1:
+                candidates = self._read_slots(part, first=int(numbers[0]), count=1)
+            else:
+                candidates = self._all_slots(part)[numbers]
             is_stored = candidates["fingerprint"] == keys[:, 1]
             found[is_stored] = candidates[is_stored]
         return found
@@ -79,23 +84,34 @@ class TokenFiles:
         starts, ends = offsets * id_type.itemsize, (offsets + lengths) * id_type.itemsize
         opens = np.concatenate([[True], starts[1:] != ends[:-1]])
         reads = zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist())
-        with self._system.open_input_file(f"{self._folder}/{self.manifest.shards[shard]}") as file:
+        with self._open(self.manifest.shards[shard]) as file:
             content = b"".join(file.read_at(end - start, start) for start, end in reads)
         return np.frombuffer(content, id_type, lengths.sum())
 
-    def _load_index(self, part: int) -> tuple[PerfectHash, np.ndarray]:
-        with np.load(io.BytesIO(self._content(self.manifest.indexes[part]))) as arrays:
-            return PerfectHash(*(arrays[name] for name in PerfectHash._fields)), arrays["slots"]
+    def _read_manifest(self) -> Manifest:
+        with self._open(MANIFEST) as file:
+            return Manifest(**json.loads(file.read()))
 
-    def _content(self, name: str) -> bytes:
-        with self._system.open_input_file(f"{self._folder}/{name}") as file:
-            return file.read()
+    def _read_function(self, part: int) -> PerfectHash:
+        with self._open(self.manifest.indexes[part]) as file:
+            lengths = np.frombuffer(file.read(8 * len(_ARRAY_TYPES)), "<i8").tolist()
+            contents = [file.read(8 * length) for length in lengths]
+        return PerfectHash(*map(np.frombuffer, contents, _ARRAY_TYPES))
 
+    def _read_slots(self, part: int, first: int = 0, count: int | None = None) -> np.ndarray:
+        function_bytes = sum(8 + array.nbytes for array in self._function(part))
+        with self._open(self.manifest.indexes[part]) as file:
+            file.seek(function_bytes + first * SLOT.itemsize)
+            return np.frombuffer(file.read(count and count * SLOT.itemsize), SLOT)
 
-def create_file(uri: str, kind: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
+    def _open(self, name: str) -> pa.NativeFile:
+        return self._system.open_input_file(f"{self._folder}/{name}")
+
+
+def create_file(uri: str, kind: str, number: int) -> tuple[str, pa.NativeFile]:
     """Open a file of the store under a fresh name, and give that name too."""
     system, folder = _locate(uri)
-    name = f"{kind}-{number:06d}-{uuid.uuid4().hex}.{suffix}"
+    name = f"{kind}-{number:06d}-{uuid.uuid4().hex}.bin"
     return name, system.open_output_stream(f"{folder}/{name}", compression=None)
 
 
@@ -106,11 +122,10 @@ def write_index(uri: str, part: int, keys: np.ndarray, places: pa.Table) -> str:
     slots["fingerprint"][numbers] = keys[:, 1]
     for field in SLOT.names[1:]:
         slots[field][numbers] = places[field].to_numpy()
-    content = io.BytesIO()
-    np.savez(content, slots=slots, **function._asdict())
-    name, file = create_file(uri, "index", part, "npz")
+    name, file = create_file(uri, "index", part)
     with file:
-        file.write(content.getbuffer())
+        for array in (np.array(list(map(len, function)), "<i8"), *function, slots):
+            file.write(array.tobytes())
     return name
 
 

@@ -36,7 +36,7 @@ from sensorloom.operators.joins import lookup
 from sensorloom.runtime import files
 from sensorloom.runtime.scratch import staged
 
-KEYS_PER_INDEX = 1 << 16
+KEYS_PER_INDEX = 1 << 20
 
 _PLACE = ("offset", "shard", "n_tokens")
 _PLACE_COLUMNS = "offset bigint, shard int, n_tokens int"
@@ -68,7 +68,7 @@ def write_token_store(
             names=["partition", "shard", "first_row"],
         )
         placed = lookup(entries, spark.createDataFrame(numbering), ["partition"], "inner")
-        parts = int(first_rows[-1]) // keys_per_index + 1
+        parts = int(first_rows[-1]) // keys_per_index + spark.sparkContext.defaultParallelism
         indexes = _write_indexes(_with_keys(_with_copy_numbers(placed), parts), uri)
 
     manifest = Manifest(
@@ -133,7 +133,7 @@ def _write_shards(docs: DataFrame, tokenizer: DocumentTokenizer, uri: str) -> Da
         if (first := next(runs, None)) is None:
             return
         partition, rows_before, ids_before = TaskContext.get().partitionId(), 0, 0
-        name, file = create_file(uri, "shard", partition, "bin")
+        name, file = create_file(uri, "shard", partition)
         with file:
             for rows in itertools.chain([first], runs):
                 ids = shared.value.encode(rows["text"])
