@@ -48,7 +48,7 @@ _SUM_COLUMNS = "n_tokens bigint, n_known bigint, base double, model double"
 
 @dataclass(frozen=True)
 class ModelTraining:
-    """The model's shape, and in how many ``rounds`` the corpus is gone through once.
+    """The model's shape, and in how many ``phases`` the corpus is gone through once.
 
     The default features are the last word, the last two, and the last but one (a skip). There are
     ``16 ** levels`` bins and ``2 ** table_bits`` rows of 64 bytes, which bounds what is broadcast.
@@ -57,7 +57,7 @@ class ModelTraining:
     templates: tuple[Template, ...] = ((1,), (1, 2), (2,))
     levels: int = 2
     table_bits: int = 16
-    rounds: int = 2
+    phases: int = 2
     broadcast_bytes: int = FREQUENT_WORDS_BYTES
 
 
@@ -99,9 +99,9 @@ def train_language_model(
         n_distinct += words
 
     maxent = MaxEnt.untrained(edges, masses, training.templates, training.table_bits)
-    turn = F.pmod(F.xxhash64("text"), F.lit(training.rounds))
-    for number in range(training.rounds):
-        _learn_round(docs.select("text").where(turn == number), maxent)
+    turn = F.pmod(F.xxhash64("text"), F.lit(training.phases))
+    for number in range(training.phases):
+        _learn_phase(docs.select("text").where(turn == number), maxent)
     n_tokens = int(masses.sum()) - len(masses)
     return LanguageModel(maxent, lexicon, masses, n_texts, n_tokens, n_distinct)
 
@@ -135,7 +135,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _learn_round(texts: DataFrame, maxent: MaxEnt) -> None:
+def _learn_phase(texts: DataFrame, maxent: MaxEnt) -> None:
     """Have every task descend from the current weights, and merge what they learnt into them.
 
     Each change is weighted by the evidence behind it. So the changes of a rare feature add up, and
