@@ -45,16 +45,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold ``frame`` as a Parquet table for the length of a ``with`` block.
 
     This suits a job with several outputs: the costly step runs once, and each output reads
-    only the columns that it needs.
+    only the columns that it needs. ``reader`` reads the table, if not the frame's own session.
     """
     spark = frame.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "staged")
     try:
-        yield _write_and_read(frame, folder.path)
+        yield _write_and_read(frame, folder.path, reader or spark)
     finally:
         folder.discard()
 
@@ -64,12 +64,11 @@ def written(frame: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, it is stored by column and has a true size for the planner to go by.
     """
-    return _write_and_read(frame, new_folder(frame.sparkSession, "table"))
+    return _write_and_read(frame, new_folder(frame.sparkSession, "table"), frame.sparkSession)
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def _write_and_read(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     """Write a table. Unless the session says otherwise, the shuffle files behind it go at once."""
-    spark = frame.sparkSession
-    with setting_by_default(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with setting_by_default(frame.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
