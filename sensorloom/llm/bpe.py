@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import Ragged, list_offsets, pack_varints, struct_of, unpack_varints
+from sensorloom.llm.arrays import (
+    Ragged,
+    list_offsets,
+    offsets_of,
+    pack_varints,
+    ranges,
+    slices_within,
+    struct_of,
+    unpack_varints,
+)
 from sensorloom.llm.corpus import ROW_KEY, keyed
 from sensorloom.llm.lexicon import (
     FREQUENT_WORDS_BYTES,
@@ -28,7 +37,7 @@ from sensorloom.llm.lexicon import (
 )
 from sensorloom.llm.pretokens import split_pretokens
 from sensorloom.llm.token_ids import ID_COLUMNS, id_columns
-from sensorloom.llm.workers import prepare_workers, text_function
+from sensorloom.llm.workers import prepare_workers, releasing_memory, text_function, text_slices
 from sensorloom.operators.joins import join_null_safe
 from sensorloom.runtime.scratch import staged, written
 
@@ -37,6 +46,10 @@ Ranks = Mapping[bytes, int]
 # A vocabulary is sent to every executor, so its size is bounded.
 MAX_VOCABULARY_BYTES = 16 << 20
 
+# An outline grows tenfold when it is filled, so both directions work in short runs.
+_OUTLINE_RUN_BYTES = 1 << 17
+_DECODING_RUN_IDS = 1 << 19
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: a token in Base64 and its id on each line."""
@@ -92,8 +105,11 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = FREQUENT_WORDS_
         return pack_varints(rows.with_values(rows.values - RARE))
 
     @F.arrow_udf(ID_COLUMNS)
-    def reassemble(outlines: pa.Array, gaps: pa.Array) -> pa.Array:
-        return _fill_outlines(outlines, frequent.value["ids"], gaps.flatten())
+    def reassemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        frequent_ids = Ragged.of_lists(frequent.value["ids"].combine_chunks())
+        for outlines, gaps in releasing_memory(batches):
+            for run in text_slices(outlines, _OUTLINE_RUN_BYTES):
+                yield _fill_outlines(outlines[run], frequent_ids, gaps[run].flatten())
 
     outlines = keyed(docs, text_function(spark, outline, "binary")("text").alias("outline"))
     joined = join_null_safe(outlines, rare_ids, ROW_KEY, "left")
@@ -114,12 +130,10 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     token_table = encoded.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("binary")
-    def join_tokens(ids: pa.Array) -> pa.Array:
-        offsets = list_offsets(ids)
-        matches = pc.index_in(ids.flatten(), value_set=token_table.value["id"])
-        tokens = token_table.value["token"].combine_chunks().take(matches)
-        unknown = Ragged(matches.is_null().to_numpy(zero_copy_only=False), offsets).sums()
-        return pc.if_else(unknown, None, Ragged.of_bytes(tokens).merged(offsets).to_binary())
+    def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in releasing_memory(batches):
+            for run in slices_within(np.diff(list_offsets(ids)), _DECODING_RUN_IDS):
+                yield _joined_tokens(ids[run], token_table.value)
 
     return encoded.withColumn("decoded", join_tokens("ids"))
 
@@ -144,12 +158,25 @@ def _encoded_words(docs: DataFrame, ranks: Ranks) -> DataFrame:
     return count_words(docs, split_pretokens).withColumn("ids", merge("word"))
 
 
-def _fill_outlines(
-    outlines: pa.Array, frequent_ids: pa.ChunkedArray, rare_ids: pa.Array
-) -> pa.Array:
+def _fill_outlines(outlines: pa.Array, frequent_ids: Ragged, rare_ids: pa.Array) -> pa.Array:
     """Replace each word of the outlines by its ids; the rare ones come in order of position."""
-    words = unpack_varints(outlines)
+    words, rare = unpack_varints(outlines), Ragged.of_lists(rare_ids)
     rows = words.values + RARE
-    rows[rows == RARE] = len(frequent_ids) + np.arange(len(rare_ids))
-    all_ids = pa.concat_arrays([*frequent_ids.chunks, rare_ids.cast(frequent_ids.type)])
-    return struct_of(**id_columns(Ragged.of_lists(all_ids.take(rows)).merged(words.offsets)))
+    is_rare = rows == RARE
+    starts = frequent_ids.offsets[rows]
+    sizes = frequent_ids.offsets[rows + 1] - starts
+    sizes[is_rare] = rare.lengths
+
+    from_rare = np.repeat(is_rare, sizes)
+    ids = np.empty(len(from_rare), np.int32)
+    ids[from_rare] = rare.values
+    ids[~from_rare] = frequent_ids.values[ranges(starts[~is_rare], sizes[~is_rare]).values]
+    return struct_of(**id_columns(Ragged(ids, offsets_of(sizes)).merged(words.offsets)))
+
+
+def _joined_tokens(ids: pa.Array, token_table: pa.Table) -> pa.Array:
+    offsets = list_offsets(ids)
+    matches = pc.index_in(ids.flatten(), value_set=token_table["id"])
+    tokens = token_table["token"].combine_chunks().take(matches)
+    unknown = Ragged(matches.is_null().to_numpy(zero_copy_only=False), offsets).sums()
+    return pc.if_else(unknown, None, Ragged.of_bytes(tokens).merged(offsets).to_binary())

@@ -54,6 +54,13 @@ def text_slices(texts: pa.Array, max_bytes: int = 2 * BATCH_BYTES) -> Iterator[s
     return slices_within(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), max_bytes)
 
 
+def releasing_memory[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Pass a task's batches on, handing back what Arrow has freed; workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_function(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],
@@ -63,7 +70,9 @@ def text_function(
     """A column function that has ``compute`` turn runs of texts into one value per text."""
     prepare_workers(spark)
 
-    def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run]) for run in text_slices(texts, max_bytes)])
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in releasing_memory(batches):
+            for run in text_slices(texts, max_bytes):
+                yield compute(texts[run])
 
     return F.arrow_udf(per_text, result_type)
