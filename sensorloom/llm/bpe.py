@@ -29,9 +29,9 @@ from sensorloom.llm.arrays import (
 from sensorloom.llm.corpus import ROW_KEY, keyed
 from sensorloom.llm.lexicon import (
     FREQUENT_WORDS_BYTES,
+    LOOKUP_RUN_BYTES,
     RARE,
     count_words,
-    frequent_rows,
     rare_occurrences,
     split_lexicon,
 )
@@ -101,17 +101,18 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = FREQUENT_WORDS_
 
     # A document travels to its rare words as an outline, which is a third the size of its text.
     def outline(texts: pa.Array) -> pa.Array:
-        rows = frequent_rows(split_pretokens(texts), frequent.value)
+        rows = frequent.value.rows_of(split_pretokens(texts))
         return pack_varints(rows.with_values(rows.values - RARE))
 
     @F.arrow_udf(ID_COLUMNS)
     def reassemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        frequent_ids = Ragged.of_lists(frequent.value["ids"].combine_chunks())
+        frequent_ids = Ragged.of_lists(frequent.value.table["ids"])
         for outlines, gaps in releasing_memory(batches):
             for run in text_slices(outlines, _OUTLINE_RUN_BYTES):
                 yield _fill_outlines(outlines[run], frequent_ids, gaps[run].flatten())
 
-    outlines = keyed(docs, text_function(spark, outline, "binary")("text").alias("outline"))
+    outline_of = text_function(spark, outline, "binary", LOOKUP_RUN_BYTES)
+    outlines = keyed(docs, outline_of("text").alias("outline"))
     joined = join_null_safe(outlines, rare_ids, ROW_KEY, "left")
     assembled = joined.select("doc_id", reassemble("outline", "rare_ids").alias("encoded"))
     return assembled.select("doc_id", "encoded.*")

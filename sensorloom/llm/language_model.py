@@ -21,10 +21,10 @@ from sensorloom.llm.arrays import Ragged, struct_of
 from sensorloom.llm.corpus import ROW_KEY, boxed, unboxed
 from sensorloom.llm.lexicon import (
     FREQUENT_WORDS_BYTES,
+    LOOKUP_RUN_BYTES,
     RARE,
     SplitLexicon,
     count_words,
-    frequent_rows,
     rare_occurrences,
     split_lexicon,
 )
@@ -147,7 +147,7 @@ def _learn_phase(texts: DataFrame, maxent: MaxEnt) -> None:
         start = shared.value
         own = copy.deepcopy(start)
         for batch in batches:
-            for run in text_slices(batch["text"]):
+            for run in text_slices(batch["text"], LOOKUP_RUN_BYTES):
                 own.learn(own.tokens(split_words(batch["text"][run])))
         rows = np.flatnonzero(own.visits > start.visits)
         changes = (own.weights[rows] - start.weights[rows]).T * (PRIOR_VISITS + own.visits[rows])
@@ -175,11 +175,12 @@ def _local_sums(docs: DataFrame, model: LanguageModel) -> Column:
         words = split_words(texts)
         tokens = shared.value.tokens(words)
         per_count = shared.value.log10_probabilities(tokens) - log_masses[tokens.values]
-        rows = frequent_rows(words, frequent.value)
-        known, counts = rows.where(rows.values != RARE), frequent.value["count"].to_numpy()
+        rows = frequent.value.rows_of(words)
+        known = rows.where(rows.values != RARE)
+        counts = frequent.value.table["count"].to_numpy()[known.values]
 
         def log_sums(of_words: np.ndarray, of_end: int) -> np.ndarray:
-            return known.with_values(np.log10(of_words)[known.values]).sums() + math.log10(of_end)
+            return known.with_values(np.log10(of_words)).sums() + math.log10(of_end)
 
         return struct_of(
             n_tokens=tokens.lengths,
@@ -188,4 +189,4 @@ def _local_sums(docs: DataFrame, model: LanguageModel) -> Column:
             model=log_sums(counts, max(n_ends, 1)) + tokens.with_values(per_count).sums(),
         )
 
-    return text_function(docs.sparkSession, add_up, _SUM_COLUMNS)("row.text")
+    return text_function(docs.sparkSession, add_up, _SUM_COLUMNS, LOOKUP_RUN_BYTES)("row.text")

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import Ragged, lists_of, struct_of
+from sensorloom.llm.arrays import Ragged, hash_spans, lists_of, struct_of
 from sensorloom.llm.corpus import ROW_KEY, keyed
 from sensorloom.llm.words import Words
 from sensorloom.llm.workers import prepare_workers, text_function, text_slices
@@ -29,13 +31,44 @@ FREQUENT_WORDS_BYTES = 64 << 20
 # A word that is seen less often costs more to send to every executor than to shuffle.
 MIN_FREQUENT_COUNT = 4
 RARE = -1
+# Texts are looked up in runs that are short enough for the processor's cache.
+LOOKUP_RUN_BYTES = 1 << 20
+
+
+@dataclass(frozen=True)
+class FrequentWords:
+    """The lexicon's rows for the frequent words, commonest first."""
+
+    table: pa.RecordBatch
+
+    def rows_of(self, words: Words) -> Ragged:
+        """For each word of each text, its row in the table, or :data:`RARE`.
+
+        Words are looked up by hash and then compared, so a collision costs time but is harmless.
+        """
+        index, rows_by_hash = self._by_hash
+        rows = rows_by_hash[index.get_indexer(words.hashes().values)]
+        spellings, known = words.spellings.to_binary(), self.table["word"]
+        differs = pc.not_equal(known.take(pa.array(rows, mask=rows == RARE)), spellings)
+        if len(collided := pc.indices_nonzero(differs).to_numpy()):
+            exact = pc.index_in(spellings.take(collided), value_set=known)
+            rows[collided] = exact.fill_null(RARE).to_numpy()
+        return Ragged(rows, words.offsets)
+
+    @cached_property
+    def _by_hash(self) -> tuple[pd.Index, np.ndarray]:
+        """A hash table that each worker builds once. A miss picks the last row, which is RARE."""
+        known = Ragged.of_bytes(self.table["word"])
+        hashes = pd.Index(hash_spans(known.values, known.offsets[:-1], known.offsets[1:]))
+        rows = np.flatnonzero(~hashes.duplicated())
+        return hashes[rows], np.append(rows, RARE).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class SplitLexicon:
-    """A lexicon as an Arrow table of ``frequent`` words, commonest first, and the ``rare`` rest."""
+    """A lexicon as its broadcast ``frequent`` words and the ``rare`` rest."""
 
-    frequent: Broadcast[pa.Table]
+    frequent: Broadcast[FrequentWords]
     rare: DataFrame
 
 
@@ -64,17 +97,12 @@ def split_lexicon(lexicon: DataFrame, max_bytes: int = FREQUENT_WORDS_BYTES) ->
             threshold = max(threshold, 2 << doublings)
             break
     frequent = lexicon.where(F.col("count") >= threshold).toArrow()
-    ordered = frequent.sort_by([("count", "descending")]).combine_chunks()
-    shared = lexicon.sparkSession.sparkContext.broadcast(ordered)
+    whole = pa.record_batch([column.combine_chunks() for column in frequent], frequent.schema)
+    ordered = whole.sort_by([("count", "descending")])
+    shared = lexicon.sparkSession.sparkContext.broadcast(FrequentWords(ordered))
     return SplitLexicon(shared, lexicon.where(F.col("count") < threshold))
 
 
-def frequent_rows(words: Words, frequent: pa.Table) -> Ragged:
-    """For each word of each text, its row among the frequent words, or :data:`RARE`."""
-    rows = pc.index_in(words.spellings.to_binary(), value_set=frequent["word"])
-    return Ragged(pc.fill_null(rows, RARE).to_numpy(), words.offsets)
-
-
 def rare_occurrences(docs: DataFrame, split: Splitter, lexicon: SplitLexicon) -> DataFrame:
     """Each use of a rare word: the row key, its ``position`` and the lexicon's columns.
 
@@ -84,12 +112,13 @@ def rare_occurrences(docs: DataFrame, split: Splitter, lexicon: SplitLexicon) ->
 
     def find(texts: pa.Array) -> pa.Array:
         words = split(texts)
-        rows = frequent_rows(words, frequent.value)
+        rows = frequent.value.rows_of(words)
         is_rare = rows.values == RARE
         positions = rows.with_values(rows.positions().astype(np.int32)).where(is_rare)
         spellings = words.spellings.to_binary().filter(is_rare)
         return lists_of(struct_of(position=positions.values, word=spellings), positions.offsets)
 
-    rare_words = text_function(docs.sparkSession, find, "array<struct<position:int,word:binary>>")
+    uses = "array<struct<position: int, word: binary>>"
+    rare_words = text_function(docs.sparkSession, find, uses, LOOKUP_RUN_BYTES)
     occurrences = keyed(docs, "text").select(*ROW_KEY, F.inline(rare_words("text")))
     return occurrences.join(lexicon.rare, "word")

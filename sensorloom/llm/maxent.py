@@ -81,14 +81,16 @@ class MaxEnt:
         """Take a gradient step for each batch of tokens. Only the rows in use are touched."""
         # As complex numbers, two weights are added in one operation.
         pairs = self.weights.view(np.complex64).reshape(-1)
+        within_row = np.tile(np.arange(WIDTH // 2), len(self.templates) * BATCH_TOKENS)
         for _, rows, errors, chosen in self._choices(tokens):
             errors.reshape(-1)[chosen] -= 1
             before = self.visits[rows]
             np.add.at(self.visits, rows.ravel(), 1.0)
             steps = -RATE / (PRIOR_VISITS + before + BATCH_DAMPING * (self.visits[rows] - before))
-            changes = (steps.astype(np.float32)[..., None] * errors).view(np.complex64)
-            cells = (rows * (WIDTH // 2))[..., None] + np.arange(WIDTH // 2)
-            np.add.at(pairs, cells.ravel(), changes.ravel())
+            changes = np.einsum("ft,tc->ftc", steps.astype(np.float32), errors, order="C")
+            cells = np.repeat(rows.ravel() * (WIDTH // 2), WIDTH // 2)
+            cells += within_row[: len(cells)]
+            np.add.at(pairs, cells, changes.view(np.complex64).ravel())
 
     def _choices(self, tokens: Ragged) -> Iterator[tuple]:
         """Per batch and level: the active rows, the probabilities, and the right cells of those."""

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorloom.llm.arrays import Ragged, pack_varints, slices_within, unpack_varints
+from sensorloom.llm.lexicon import RARE, FrequentWords
 from sensorloom.llm.words import split_words
 from tests.llm.support import plain_words
 
@@ -42,3 +43,11 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 def test_slices_respect_the_limit_and_keep_heavy_items():
     runs = slices_within(np.array([2, 3, 9, 0, 5, 1]), 5)
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+
+
+def test_frequent_words_are_found_even_if_all_hashes_collide(monkeypatch):
+    for module in ("lexicon", "words"):
+        monkeypatch.setattr(f"sensorloom.llm.{module}.hash_spans", lambda _, starts, __: starts * 0)
+    frequent = FrequentWords(pa.record_batch({"word": [b"the", b"of"]}))
+    rows = frequent.rows_of(split_words(pa.array(["of the rest", None])))
+    assert rows.to_lists().to_pylist() == [[1, 0, RARE], []]
