@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 from pathlib import Path
 
@@ -52,6 +53,8 @@ class DocumentTokenizer:
 
     @cached_property
     def _library(self) -> Tokenizer:
+        # Spark already runs a task on every core; a thread pool in each would only add overhead.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = Tokenizer.from_str(self._definition)
         library.no_truncation()
         library.no_padding()
