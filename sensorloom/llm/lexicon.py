@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sensorloom.llm.arrays import Ragged, hash_spans, lists_of, struct_of
 from sensorloom.llm.corpus import ROW_KEY, keyed
 from sensorloom.llm.words import Words
-from sensorloom.llm.workers import prepare_workers, text_function, text_slices
+from sensorloom.llm.workers import prepare_workers, releasing_memory, text_function, text_slices
 from sensorloom.operators.joins import row_bytes
 
 Splitter = Callable[[pa.Array], Words]
@@ -33,6 +33,7 @@ MIN_FREQUENT_COUNT = 4
 RARE = -1
 # Texts are looked up in runs that are short enough for the processor's cache.
 LOOKUP_RUN_BYTES = 1 << 20
+_COUNTING_RUN_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,8 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     """Each distinct ``word`` with its ``count``. Batches are counted before they are shuffled."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_slices(batch["text"]):
+        for batch in releasing_memory(batches):
+            for run in text_slices(batch["text"], _COUNTING_RUN_BYTES):
                 tally = pc.value_counts(split(batch["text"][run]).spellings.to_binary())
                 yield pa.record_batch(tally.flatten(), names=["word", "count"])
 
@@ -96,10 +97,8 @@ def split_lexicon(lexicon: DataFrame, max_bytes: int = FREQUENT_WORDS_BYTES) ->
         if total > max_bytes:
             threshold = max(threshold, 2 << doublings)
             break
-    frequent = lexicon.where(F.col("count") >= threshold).toArrow()
-    whole = pa.record_batch([column.combine_chunks() for column in frequent], frequent.schema)
-    ordered = whole.sort_by([("count", "descending")])
-    shared = lexicon.sparkSession.sparkContext.broadcast(FrequentWords(ordered))
+    shared = _broadcast_words(lexicon.where(F.col("count") >= threshold))
+    pa.default_memory_pool().release_unused()
     return SplitLexicon(shared, lexicon.where(F.col("count") < threshold))
 
 
@@ -122,3 +121,10 @@ def rare_occurrences(docs: DataFrame, split: Splitter, lexicon: SplitLexicon) ->
     rare_words = text_function(docs.sparkSession, find, uses, LOOKUP_RUN_BYTES)
     occurrences = keyed(docs, "text").select(*ROW_KEY, F.inline(rare_words("text")))
     return occurrences.join(lexicon.rare, "word")
+
+
+def _broadcast_words(rows: DataFrame) -> Broadcast[FrequentWords]:
+    table = rows.toArrow().sort_by([("count", "descending")])
+    table = pa.record_batch([column.combine_chunks() for column in table], table.schema)
+    pa.default_memory_pool().release_unused()
+    return rows.sparkSession.sparkContext.broadcast(FrequentWords(table))

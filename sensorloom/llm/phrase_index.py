@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from sensorloom.llm.corpus import ROW_KEY, keyed
 from sensorloom.llm.postings import Phrases, Segment, find_phrases, invert
 from sensorloom.llm.words import NOT_ALPHANUMERIC, split_words
-from sensorloom.llm.workers import prepare_workers, text_slices
+from sensorloom.llm.workers import prepare_workers, releasing_memory, text_slices
 from sensorloom.operators.frames import union_all
 from sensorloom.operators.joins import lookup
 
@@ -84,7 +84,7 @@ def search(
 
 def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segments = itertools.count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for run in text_slices(batch["text"]):
             yield from _index_segment(batch[run], next(segments)).to_batches()
 

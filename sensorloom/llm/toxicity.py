@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import Ragged, hash_spans, offsets_of, ranges, slices_within
+from sensorloom.llm.arrays import Ragged, hash_spans, offsets_of, ranges
 from sensorloom.llm.corpus import boxed, unboxed
 from sensorloom.llm.training import Adam, SampleBound, collect_sample, softmax, thin_by_label
 from sensorloom.llm.words import NOT_ALPHANUMERIC, split_words
@@ -32,6 +32,8 @@ _NEUTRAL_WORDS = 20
 # Averages are per hundred words, which gives useful embeddings a size of about one.
 _PER_WORDS = 100
 _SPELLING_BYTES_AT_ONCE = 1 << 15
+_TRAINING_RUN_BYTES = 1 << 19
+_SCORING_RUN_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -88,15 +90,20 @@ def train_toxicity(
     chosen, _ = thin_by_label(present, "doc_id", training.sample.rows)
     examples = lookup(docs.select("doc_id", "text"), chosen, ["doc_id"], "inner")
     sample = collect_sample(examples, training.sample)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    model = fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. A text without words gets the score of a neutral one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = text_function(
-        docs.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double"
-    )
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
+
+    score = text_function(docs.sparkSession, scores, "double", _SCORING_RUN_BYTES)
     return docs.withColumn("toxicity", score("text"))
 
 
@@ -109,10 +116,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
     """Train embeddings and softmax together, on batches that are half toxic."""
-    spellings, words = split_words(texts, NOT_ALPHANUMERIC).numbered()
-    subwords = subword_buckets(spellings)
-    buckets = _telling_buckets(words, subwords, labels, training)
-    bags = _bags(words, _embedding_rows(subwords, buckets), len(buckets))
+    buckets = _telling_buckets(_subword_tallies(texts, labels), training)
+    bags = np.zeros((len(texts), len(buckets)), np.float32)
+    for run in text_slices(texts, _TRAINING_RUN_BYTES):
+        bags[run] = _bags(texts[run], buckets)
 
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((len(buckets), training.dimensions))
@@ -164,34 +171,39 @@ def _word_weights(words: Ragged) -> np.ndarray:
     return (_PER_WORDS / (words.lengths + _NEUTRAL_WORDS))[:, None]
 
 
-def _telling_buckets(
-    words: Ragged, subwords: Ragged, labels: np.ndarray, training: ToxicityTraining
-) -> np.ndarray:
-    """The sorted buckets that toxic texts use most clearly more; a word counts once per text."""
-    uses = np.sort(words.owners() * len(subwords) + words.values)
-    text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(len(subwords), 1))
-
-    def tally(label: int) -> np.ndarray:
-        texts_per_word = np.bincount(word[labels[text] == label], minlength=len(subwords))
-        weights = np.repeat(texts_per_word, subwords.lengths)
-        return np.bincount(subwords.values, weights, 1 << BUCKET_BITS)
-
-    clean, toxic = tally(0), tally(1)
-    share = toxic.sum() / max(clean.sum() + toxic.sum(), 1)
-    leaning = np.flatnonzero(toxic * (1 - share) > clean * share)
-    seen = np.stack([clean[leaning], toxic[leaning]])
+def _subword_tallies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """How often clean and toxic texts use each bucket; a word counts once per text."""
+    tallies = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for run in text_slices(texts, _TRAINING_RUN_BYTES):
+        spellings, words = split_words(texts[run], NOT_ALPHANUMERIC).numbered()
+        subwords = subword_buckets(spellings)
+        uses = np.sort(words.owners() * len(subwords) + words.values)
+        text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(len(subwords), 1))
+        for label, tally in enumerate(tallies):
+            per_word = np.bincount(word[labels[run][text] == label], minlength=len(subwords))
+            np.add.at(tally, subwords.values, per_word.astype(np.int32).repeat(subwords.lengths))
+    return tallies
+
+
+def _telling_buckets(tallies: np.ndarray, training: ToxicityTraining) -> np.ndarray:
+    """The sorted buckets that toxic texts use most clearly more than clean ones."""
+    share = tallies[1].sum() / max(tallies.sum(), 1)
+    used = np.flatnonzero(tallies[1])
+    leaning = used[tallies[1, used] * (1 - share) > tallies[0, used] * share]
+    seen = tallies[:, leaning]
     expected = np.outer([1 - share, share], seen.sum(axis=0))
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
     return np.sort(leaning[best[evidence[best] >= training.min_evidence]])
 
 
-def _bags(words: Ragged, rows: Ragged, width: int) -> np.ndarray:
+def _bags(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
     """The weight of each embedding in the average of each text."""
-    bags = np.zeros((len(words), width), np.float32)
-    texts, sizes = words.owners(), rows.lengths[words.values]
-    for run in slices_within(sizes, 1 << 20):
-        used = rows.values[ranges(rows.offsets[words.values[run]], sizes[run]).values]
-        np.add.at(bags, (np.repeat(texts[run], sizes[run]), used), 1)
+    spellings, words = split_words(texts, NOT_ALPHANUMERIC).numbered()
+    rows = _embedding_rows(subword_buckets(spellings), buckets)
+    sizes = rows.lengths[words.values]
+    used = rows.values[ranges(rows.offsets[words.values], sizes).values]
+    bags = np.zeros((len(words), len(buckets)), np.float32)
+    np.add.at(bags, (words.owners().repeat(sizes), used), 1)
     bags *= _word_weights(words)
     return bags

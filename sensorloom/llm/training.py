@@ -49,7 +49,9 @@ def collect_sample(rows: DataFrame, bound: SampleBound) -> pa.Table:
     in_turn = Window.partitionBy("label").orderBy("draw")
     fits = (F.row_number().over(in_turn) <= max_rows) & (F.sum(size).over(in_turn) <= max_bytes)
     sample = usable.withColumn("draw", F.xxhash64("text")).withColumn("fits", fits).where("fits")
-    return sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    ordered = sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    pa.default_memory_pool().release_unused()
+    return ordered
 
 
 def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
