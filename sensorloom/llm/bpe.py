@@ -113,7 +113,8 @@ def encode(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = FREQUENT_WORDS_
 
     outline_of = text_function(spark, outline, "binary", LOOKUP_RUN_BYTES)
     outlines = keyed(docs, outline_of("text").alias("outline"))
-    joined = join_null_safe(outlines, rare_ids, ROW_KEY, "left")
+    # Both sides have a row for nearly every document, so neither is to be broadcast.
+    joined = join_null_safe(outlines, rare_ids.hint("merge"), ROW_KEY, "left")
     assembled = joined.select("doc_id", reassemble("outline", "rare_ids").alias("encoded"))
     return assembled.select("doc_id", "encoded.*")
 

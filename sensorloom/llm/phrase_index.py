@@ -27,6 +27,7 @@ from sensorloom.operators.frames import union_all
 from sensorloom.operators.joins import lookup
 
 WINDOW_WORDS = 10
+SEGMENT_BYTES = 5 << 20
 # Items are searched for in blocks of about this much text, which bounds what is broadcast.
 ITEM_BLOCK_BYTES = 8 << 20
 
@@ -85,7 +86,7 @@ def search(
 def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segments = itertools.count(TaskContext.get().partitionId() << 32)
     for batch in releasing_memory(batches):
-        for run in text_slices(batch["text"]):
+        for run in text_slices(batch["text"], SEGMENT_BYTES):
             yield from _index_segment(batch[run], next(segments)).to_batches()
 
 

@@ -39,22 +39,26 @@ def in_fold(fold: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
 
 
-def round_trip(docs: DataFrame, ranks_path: str, *kept: str) -> DataFrame:
-    """Encode and decode documents; give digests of both, and the ``kept`` columns."""
-    ranks = bpe.load_ranks(ranks_path)
-    encoded = bpe.encode(docs, ranks).select(
+def digested_ids(docs: DataFrame, ranks: bpe.Ranks) -> DataFrame:
+    """Each document's byte-level BPE ``ids``, with their number and their digest."""
+    return bpe.encode(docs, ranks).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
         "ids",
     )
+
+
+def with_decoded_digest(encoded: DataFrame, ranks: bpe.Ranks) -> DataFrame:
+    """The rows of :func:`digested_ids`, with the digest of what their ids decode to."""
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return bpe.decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", digest, *kept)
+    return bpe.decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", digest, "ids")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of byte-level BPE tokens, with digests of the ids and their decoding."""
-    return round_trip(read_documents(spark, data_dir), vocabulary_path(BYTE_RANKS_FILE))
+    docs, ranks = read_documents(spark, data_dir), bpe.load_ranks(vocabulary_path(BYTE_RANKS_FILE))
+    return with_decoded_digest(digested_ids(docs, ranks), ranks).drop("ids")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.boilerplate import remove_boilerplate
+from sensorloom.llm.bpe import load_ranks
 from sensorloom.llm.corpus import read_corpus_table, unboxed
 from sensorloom.llm.decontamination import drop_contaminated
 from sensorloom.llm.near_duplicates import drop_near_duplicates
-from sensorloom.llm.queries import BYTE_RANKS_FILE, round_trip, vocabulary_path
+from sensorloom.llm.queries import (
+    BYTE_RANKS_FILE,
+    digested_ids,
+    vocabulary_path,
+    with_decoded_digest,
+)
 from sensorloom.llm.toxicity import drop_toxic, train_toxicity
+from sensorloom.runtime.scratch import written
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,4 +53,6 @@ def without_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's byte-level BPE ``ids``, none for a null text, with digests of a round trip."""
-    return round_trip(docs, vocabulary_path(BYTE_RANKS_FILE), "ids")
+    ranks = load_ranks(vocabulary_path(BYTE_RANKS_FILE))
+    # A table in between spares every core a second Python worker, which would stay in memory.
+    return with_decoded_digest(written(digested_ids(docs, ranks)), ranks)
