@@ -29,12 +29,14 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out the lines that many sources share, and bring ``n_chars`` up to date.
 
-    A document that had nothing else goes. One that was null or blank to begin with stays.
+    A document that had nothing else goes. One that was null or blank to begin with stays. Equal
+    texts count for one source, so that the next stage still finds a copy of them to keep.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.select("doc_id", "text", "source", others)
     untouched = F.col("n_removed") == 0
-    cleaned = remove_boilerplate(rows).where(untouched | F.col("text").rlike(r"\S"))
+    stripped = remove_boilerplate(rows, copies_count_once=True)
+    cleaned = stripped.where(untouched | F.col("text").rlike(r"\S"))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))

@@ -34,6 +34,17 @@ def test_sites_are_counted_and_not_occurrences(spark):
     assert keeps_extra_columns(rows) and "Python" not in plan_of(cleaned)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_mirrored_text_can_count_for_one_site(spark):
+    mirrors = [(n, "Menu\nthe article", site) for n, site in enumerate(["a", "b", "c", "d", None])]
+    pages = [(5, "Menu\nown one", "b"), (6, "Menu\nown two", "c"), (7, None, "a"), (8, None, "b")]
+    docs = documents(spark, [*mirrors, *pages], "source string")
+    others = {("own one",): 1, ("own two",): 1, (None,): 2}
+    assert tally(remove_boilerplate(docs, min_sites=3), "text") == {("",): 5, **others}
+    spared = remove_boilerplate(docs, min_sites=3, copies_count_once=True)
+    assert tally(spared, "text") == {("the article",): 5, **others}
+
+
 def test_a_coarse_sketch_still_decides_exactly(spark):
     spreads = [1, 20, *range(190, 211), 600]
     texts = ["\n".join(f"on {n} sites" for n in spreads if site < n) for site in range(600)]

@@ -14,6 +14,7 @@ BANNER = "Accept all cookies"
 QUESTION = "Which of the following planets is closest to the sun in most years?"
 TOXIC, CLEAN = range(20), range(20, 60)
 BANNER_ONLY, COPY, NEAR_COPY, QUOTING = range(60, 64)
+MIRRORED = range(64, 72)
 
 
 def write_corpus(spark, folder: str, rows: list[tuple], labels: list[tuple]) -> None:
@@ -37,12 +38,13 @@ def test_each_stage_removes_its_own_cases(spark, target, library_encoding):
         (COPY, prose(20, 90)),
         (NEAR_COPY, f"{prose(21, 90)} and more"),
         (QUOTING, f"{prose(63, 30)} {QUESTION.upper()}"),
+        *((n, f"{BANNER}\n{prose(64, 90)}") for n in MIRRORED),
         *ODD_ROWS,
     ]
     write_corpus(spark, target, rows, [(n, int(n in TOXIC)) for n in [*TOXIC[2:], *CLEAN]])
     docs = original = spark.read.parquet(f"{target}/documents.parquet")
 
-    losses = [TOXIC, [BANNER_ONLY], [COPY, NEAR_COPY, 9008], [QUOTING]]
+    losses = [TOXIC, [BANNER_ONLY], [COPY, NEAR_COPY, *MIRRORED[1:], 9008], [QUOTING]]
     *filters, (_, encode) = corpus_pipeline.STAGES
     for (name, stage), lost in zip(filters, losses, strict=True):
         before, docs = tally(docs, "doc_id"), written(stage(spark, docs, target))
