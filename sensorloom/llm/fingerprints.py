@@ -22,8 +22,9 @@ from sensorloom.llm.workers import text_function
 WINDOW_BYTES = 7
 MIN_BLOCK_SIZE = 3
 # A text starts with the smallest block size that promises at most TARGET_PIECES, and halves it
-# while it has fewer than MIN_PIECES. Piece number MAX_PIECES takes in all the rest of the text.
-MIN_PIECES, TARGET_PIECES, MAX_PIECES = 12, 64, 128
+# while it has fewer than MIN_PIECES. Too many pieces do not raise it: they come from a repeated
+# passage, and a larger block size would thin out the cuts in all the rest of the text.
+MIN_PIECES, TARGET_PIECES = 12, 64
 
 _ALPHABET = np.frombuffer(
     (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8
@@ -36,8 +37,8 @@ _ROLL_BYTES = 1 << 15
 def with_fingerprints(docs: DataFrame, **texts: str) -> DataFrame:
     """Add the ``fingerprint`` of ``text`` or, under each given name, that of the given column.
 
-    Equal texts have equal fingerprints, and null and empty ones have ``3::``. Every byte of a text
-    counts, but a signature never has more than :data:`MAX_PIECES` characters.
+    Equal texts have equal fingerprints, and null and empty ones have ``3::``. Every piece of a text
+    has its own character, so a passage that is cut each time it repeats makes a long signature.
     """
     fingerprint = text_function(docs.sparkSession, fingerprint_texts, "string", _RUN_BYTES)
     wanted = texts or {"fingerprint": "text"}
@@ -48,7 +49,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     """How alike two fingerprints are, from 0 to 1, and null if either is null.
 
     It is one less the edit distance over the longer length, for the signatures of the finest block
-    size that both have. Fingerprints without a common block size have likeness 0.
+    size that both have. Pieces weigh the same whatever their length. Fingerprints without a common
+    block size have likeness 0.
     """
     left_size, left_fine, left_coarse = _fields(left)
     right_size, right_fine, right_coarse = _fields(right)
@@ -96,11 +98,10 @@ def _rolling_hashes(raw: Ragged) -> Ragged:
 
 
 def _boundaries(rolled: Ragged, block_sizes: np.ndarray) -> Ragged:
-    """Where each text is cut: on average once per block size, and at most into MAX_PIECES."""
+    """Where each text is cut: on average once per block size."""
     limits = np.repeat((_NEVER // block_sizes).astype(np.uint32), rolled.lengths)
     places = np.flatnonzero(rolled.values < limits)
-    cuts = Ragged(places, np.searchsorted(places, rolled.offsets))
-    return cuts.where(cuts.positions() < MAX_PIECES - 1)
+    return Ragged(places, np.searchsorted(places, rolled.offsets))
 
 
 def _signatures(raw: Ragged, boundaries: Ragged) -> pa.Array:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorloom.llm.fingerprints import MAX_PIECES, fingerprint_texts, likeness, with_fingerprints
+from sensorloom.llm.fingerprints import fingerprint_texts, likeness, with_fingerprints
 from tests.llm.support import ODD_ROWS, documents, keeps_extra_columns, prose
 
 
@@ -36,6 +36,20 @@ def test_likeness_falls_as_edits_grow(spark):
     assert same == 1 and shifted > 0.9 and 0.3 < halved < 0.7 and other < 0.2
 
 
+def test_an_edit_after_a_repetitive_opening_lowers_the_likeness(spark):
+    opening = "offer 1 " * 200
+    text, edited = opening * 2, opening + prose(2, 800)[: len(opening)]
+    [halved] = likenesses(spark, [(fingerprint(text), fingerprint(edited))])
+    assert 0.3 < halved < 0.7
+
+
+def test_a_repetitive_opening_leaves_the_later_pieces_as_they_are():
+    text = prose(1, 1_300)
+    size, alone, _ = fingerprint(text).split(":")
+    same_size, after_opening, _ = fingerprint("offer 1 " * 200 + text).split(":")
+    assert size == same_size and after_opening.endswith(alone[1:])
+
+
 def test_signatures_are_compared_at_a_common_block_size(spark):
     pairs = [
         ("6:abcd:xy", "6:abXd:zz"),
@@ -53,5 +67,5 @@ def test_odd_rows_have_short_fingerprints(spark):
     rows = with_fingerprints(documents(spark, [*ODD_ROWS, (1, "ab" * 9_000)])).collect()
     assert keeps_extra_columns(rows) and [row.fingerprint for row in rows[:2]] == ["3::", "3::"]
     assert all(row.fingerprint == fingerprint(row.text) for row in rows)
-    assert max(len(part) for row in rows for part in row.fingerprint.split(":")) <= MAX_PIECES
+    assert max(len(part) for row in rows for part in row.fingerprint.split(":")) <= 128
     assert with_fingerprints(documents(spark, [])).collect() == []
