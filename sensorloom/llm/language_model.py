@@ -1,8 +1,7 @@
 """Scoring texts with a language model that is trained on the whole corpus.
 
-A token's probability is that of its bin in context (:mod:`sensorloom.llm.maxent`) times the word's
-share of the bin, which comes from exact counts of all words. Tokens are the lower-cased words
-between white space, and then one end of text.
+Every word of the corpus is predicted in context (:mod:`sensorloom.llm.maxent`), starting from its
+exact count. Tokens are the lower-cased words between white space, and then one end of text.
 """
 
 from __future__ import annotations
@@ -18,56 +17,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.arrays import Ragged, struct_of
-from sensorloom.llm.corpus import ROW_KEY, boxed, unboxed
+from sensorloom.llm.corpus import ROW_KEY, boxed, keyed, unboxed
 from sensorloom.llm.lexicon import (
     FREQUENT_WORDS_BYTES,
     LOOKUP_RUN_BYTES,
     RARE,
+    FrequentWords,
     SplitLexicon,
     count_words,
     rare_occurrences,
     split_lexicon,
 )
-from sensorloom.llm.maxent import (
-    END_BIN,
-    PRIOR_VISITS,
-    WIDTH,
-    MaxEnt,
-    Template,
-    bin_edges,
-    bins_of,
-)
-from sensorloom.llm.words import split_words
-from sensorloom.llm.workers import text_function, text_slices
+from sensorloom.llm.maxent import PRIOR_VISITS, MaxEnt, Template, table_bits_for
+from sensorloom.llm.word_tree import WIDTH, WordTree
+from sensorloom.llm.words import Words, split_words
+from sensorloom.llm.workers import releasing_memory, text_slices
 from sensorloom.operators.joins import lookup
+from sensorloom.operators.ordered import balanced_blocks, row_numbers
 from sensorloom.runtime.scratch import staged, written
 
 _CHANGES = [f"change_{choice}" for choice in range(WIDTH)]
 _SUM_COLUMNS = "n_tokens bigint, n_known bigint, base double, model double"
+_RARE_COLUMNS = ("position", "count", "path")
+# Changes to the weight table travel in parts, so that no process holds several copies of it.
+_SENT_ROWS, _COLLECTED_ROWS = 1 << 15, 1 << 18
 
 
 @dataclass(frozen=True)
 class ModelTraining:
     """The model's shape, and in how many ``phases`` the corpus is gone through once.
 
-    The default features are the last word, the last two, and the last but one (a skip). There are
-    ``16 ** levels`` bins and ``2 ** table_bits`` rows of 64 bytes, which bounds what is broadcast.
+    The default features are the last word, the last two, and the last but one (a skip). They are
+    hashed to ``2 ** table_bits`` rows of 64 bytes; by default that follows the size of the corpus.
     """
 
     templates: tuple[Template, ...] = ((1,), (1, 2), (2,))
-    levels: int = 2
-    table_bits: int = 16
+    table_bits: int | None = None
     phases: int = 2
     broadcast_bytes: int = FREQUENT_WORDS_BYTES
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context model, the word counts, each bin's mass, and totals over the training texts."""
+    """The context model, each word's count and path, and totals over the training texts."""
 
     maxent: MaxEnt
     lexicon: SplitLexicon
-    masses: np.ndarray
     n_texts: int
     n_tokens: int
     n_distinct: int
@@ -79,31 +74,24 @@ def train_language_model(
     """Count and learn from every row of ``docs``; a repeated row counts each time.
 
     The counts are exact. The weights depend slightly on how the rows are partitioned. Without any
-    rows, all bins are equally likely.
+    rows, an unseen word and the end of the text are equally likely.
     """
-    counts = written(count_words(docs, split_words))
-    lexicon = split_lexicon(counts, training.broadcast_bytes)
-    common = counts.orderBy(F.desc("count"), "word").limit(WIDTH**training.levels).toArrow()
-    edges = bin_edges(Ragged.of_bytes(common["word"].combine_chunks()), training.levels)
-
-    bin_of = text_function(
-        docs.sparkSession, lambda words: pa.array(bins_of(Ragged.of_bytes(words), edges)), "bigint"
-    )
-    per_bin = counts.groupBy(bin_of("word")).agg(F.sum("count"), F.count("*")).collect()
     n_texts = docs.count()
-    # Besides its words, each bin holds one count for whichever word was never seen.
-    masses, n_distinct = np.ones(WIDTH**training.levels, np.int64), min(n_texts, 1)
-    masses[END_BIN] += n_texts
-    for number, tokens, words in per_bin:
-        masses[number] += tokens
-        n_distinct += words
-
-    maxent = MaxEnt.untrained(edges, masses, training.templates, training.table_bits)
-    turn = F.pmod(F.xxhash64("text"), F.lit(training.phases))
+    with staged(count_words(docs, split_words)) as counts:
+        words_by_count = dict(counts.groupBy("count").agg(F.count("*")).collect())
+        tree = WordTree.of_counts(words_by_count, n_texts)
+        lexicon = split_lexicon(written(_with_paths(counts, tree)), training.broadcast_bytes)
+    n_tokens = n_texts + sum(count * words for count, words in words_by_count.items())
+    n_distinct = min(n_texts, 1) + sum(words_by_count.values())
+
+    table_bits = training.table_bits or table_bits_for(n_tokens, len(training.templates))
+    maxent = MaxEnt.untrained(tree, training.templates, table_bits)
+    texts = lookup(keyed(docs, "text"), _rare_words(docs, lexicon), ROW_KEY, null_safe=True)
+    turn = F.pmod("text_hash", F.lit(training.phases))
     for number in range(training.phases):
-        _learn_phase(docs.select("text").where(turn == number), maxent)
-    n_tokens = int(masses.sum()) - len(masses)
-    return LanguageModel(maxent, lexicon, masses, n_texts, n_tokens, n_distinct)
+        _learn_phase(texts.where(turn == number).select("text", *_RARE_COLUMNS), lexicon, maxent)
+    maxent.shrink()
+    return LanguageModel(maxent, lexicon, n_texts, n_tokens, n_distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,80 +101,109 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that was seen once. ``base_score`` is that of a unigram model with add-one smoothing, to compare
     it with. A null or empty text is a lone end token.
     """
-    count = F.col("count")
-    rare = rare_occurrences(docs, split_words, model.lexicon).drop("word").distinct()
-    rare_sums = rare.groupBy(*ROW_KEY).agg(
-        F.count("*").alias("n_known"),
-        F.sum(F.log10(count + 1)).alias("base"),
-        F.sum(F.log10(count)).alias("model"),
+    rows = lookup(boxed(docs), _rare_words(docs, model.lexicon), ROW_KEY, null_safe=True)
+    sums, log_total = F.col("sums"), math.log10(model.n_tokens + model.n_distinct + 1)
+    return unboxed(
+        rows.withColumn("sums", _sums(docs, model)),
+        n_tokens=sums["n_tokens"],
+        n_known=sums["n_known"],
+        base_score=sums["base"] - sums["n_tokens"] * log_total,
+        score=sums["model"],
     )
-    rows = boxed(docs).withColumn("local", _local_sums(docs, model))
 
-    def total(name: str) -> Column:
-        return F.col("local")[name] + F.coalesce(name, F.lit(0))
 
-    n_tokens = F.col("local.n_tokens")
-    return unboxed(
-        lookup(rows, rare_sums, ROW_KEY, null_safe=True),
-        n_tokens=n_tokens,
-        n_known=total("n_known"),
-        base_score=total("base") - n_tokens * math.log10(model.n_tokens + model.n_distinct + 1),
-        score=total("model"),
-    )
+def _with_paths(counts: DataFrame, tree: WordTree) -> DataFrame:
+    """Add the ``path`` of each word's leaf."""
+
+    def paths(count: pa.Array, number: pa.Array) -> pa.Array:
+        return pa.array(tree.paths(count.to_numpy(), number.to_numpy() - 1))
+
+    blocked = balanced_blocks(counts.withColumnRenamed("count", "uses"), ["uses"], ["word"])
+    numbered = row_numbers(blocked, ["uses"], ["word"], "number")
+    path = F.arrow_udf(paths, "bigint")("uses", "number")
+    return numbered.select("word", F.col("uses").alias("count"), path.alias("path"))
 
 
-def _learn_phase(texts: DataFrame, maxent: MaxEnt) -> None:
-    """Have every task descend from the current weights, and merge what they learnt into them.
+def _rare_words(docs: DataFrame, lexicon: SplitLexicon) -> DataFrame:
+    """Per row key, parallel lists for those words of the text that are not broadcast."""
+    uses = F.collect_set(F.struct(*_RARE_COLUMNS)).alias("uses")
+    gathered = rare_occurrences(docs, split_words, lexicon).groupBy(*ROW_KEY).agg(uses)
+    return gathered.select(*ROW_KEY, *(F.col("uses")[name].alias(name) for name in _RARE_COLUMNS))
+
+
+def _looked_up(
+    batches: Iterator[pa.RecordBatch], frequent: FrequentWords, tree: WordTree
+) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """Per run of texts that come with their rare words: all words, their counts and their paths."""
+
+    def column(name: str, of_unseen: int) -> np.ndarray:
+        values = np.full(len(rows), of_unseen, np.int64)
+        values[is_frequent] = frequent.table[name].to_numpy()[rows[is_frequent]]
+        values[rare_places] = Ragged.of_lists(texts[name]).values
+        return values
+
+    for batch in releasing_memory(batches):
+        for run in text_slices(batch["text"], LOOKUP_RUN_BYTES):
+            texts = batch[run]
+            words, positions = split_words(texts["text"]), Ragged.of_lists(texts["position"])
+            rows = frequent.rows_of(words).values
+            is_frequent = rows != RARE
+            rare_places = words.offsets[positions.owners()] + positions.values
+            yield words, column("count", 0), column("path", tree.unseen_path)
+
+
+def _learn_phase(texts: DataFrame, lexicon: SplitLexicon, maxent: MaxEnt) -> None:
+    """Have every core descend from the current weights, and merge what they learnt into them.
 
     Each change is weighted by the evidence behind it. So the changes of a rare feature add up, and
     those of a common one are averaged.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+    context, frequent = texts.sparkSession.sparkContext, lexicon.frequent
+    shared = context.broadcast(maxent)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
         own = copy.deepcopy(start)
-        for batch in batches:
-            for run in text_slices(batch["text"], LOOKUP_RUN_BYTES):
-                own.learn(own.tokens(split_words(batch["text"][run])))
-        rows = np.flatnonzero(own.visits > start.visits)
-        changes = (own.weights[rows] - start.weights[rows]).T * (PRIOR_VISITS + own.visits[rows])
-        visits = own.visits[rows] - start.visits[rows]
-        columns = [rows, visits, *changes.astype(np.float32)]
-        yield pa.record_batch(columns, names=["row", "visits", *_CHANGES])
+        for words, _, paths in _looked_up(batches, frequent.value, own.tree):
+            own.learn(own.tokens(words, paths))
+        touched = np.flatnonzero(own.visits > start.visits)
+        for first in range(0, len(touched), _SENT_ROWS):
+            rows = touched[first : first + _SENT_ROWS]
+            evidence = PRIOR_VISITS + own.visits[rows]
+            changes = (own.weights[rows] - start.weights[rows]).T * evidence
+            columns = [rows, own.visits[rows] - start.visits[rows], *changes.astype(np.float32)]
+            yield pa.record_batch(columns, names=["row", "visits", *_CHANGES])
 
     schema = ", ".join(["row bigint", "visits double", *(f"{name} float" for name in _CHANGES)])
-    sums = (F.sum(name).alias(name) for name in ["visits", *_CHANGES])
-    with staged(texts.mapInArrow(descend, schema).groupBy("row").agg(*sums)) as table:
-        merged = table.toArrow()
-    shared.unpersist()
-    rows = merged["row"].to_numpy()
-    maxent.visits[rows] += merged["visits"].to_numpy()
-    changes = np.stack([merged[name].to_numpy() for name in _CHANGES], axis=1)
-    maxent.weights[rows] += changes / (PRIOR_VISITS + maxent.visits[rows, None])
-
-
-def _local_sums(docs: DataFrame, model: LanguageModel) -> Column:
-    """All that a text's scores owe to its context, its frequent words and its end."""
+    learnt = texts.coalesce(context.defaultParallelism).mapInArrow(descend, schema)
+    sums = (F.sum(name).cast("float").alias(name) for name in ["visits", *_CHANGES])
+    # A task sends each row once, so there is nothing to add up before the shuffle.
+    with staged(learnt.repartition("row").groupBy("row").agg(*sums)) as table:
+        for first in range(0, len(maxent.visits), _COLLECTED_ROWS):
+            merged = table.where(F.col("row").between(first, first + _COLLECTED_ROWS - 1)).toArrow()
+            rows = merged["row"].to_numpy()
+            maxent.visits[rows] += merged["visits"].to_numpy()
+            changes = np.stack([merged[name].to_numpy() for name in _CHANGES], axis=1)
+            maxent.weights[rows] += changes / (PRIOR_VISITS + maxent.visits[rows, None])
+    shared.destroy()
+
+
+def _sums(docs: DataFrame, model: LanguageModel) -> Column:
+    """The counts and log-probabilities of a text's tokens, added up."""
     shared = docs.sparkSession.sparkContext.broadcast(model.maxent)
-    frequent, log_masses, n_ends = model.lexicon.frequent, np.log10(model.masses), model.n_texts
-
-    def add_up(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        tokens = shared.value.tokens(words)
-        per_count = shared.value.log10_probabilities(tokens) - log_masses[tokens.values]
-        rows = frequent.value.rows_of(words)
-        known = rows.where(rows.values != RARE)
-        counts = frequent.value.table["count"].to_numpy()[known.values]
-
-        def log_sums(of_words: np.ndarray, of_end: int) -> np.ndarray:
-            return known.with_values(np.log10(of_words)).sums() + math.log10(of_end)
-
-        return struct_of(
-            n_tokens=tokens.lengths,
-            n_known=known.lengths + (n_ends > 0),
-            base=log_sums(counts + 1, n_ends + 1),
-            model=log_sums(counts, max(n_ends, 1)) + tokens.with_values(per_count).sums(),
-        )
-
-    return text_function(docs.sparkSession, add_up, _SUM_COLUMNS, LOOKUP_RUN_BYTES)("row.text")
+    frequent, n_ends = model.lexicon.frequent, model.n_texts
+
+    def add_up(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        maxent, batches = shared.value, map(pa.RecordBatch.from_struct_array, rows)
+        for words, counts, paths in _looked_up(batches, frequent.value, maxent.tree):
+            tokens, seen = maxent.tokens(words, paths), Ragged(counts, words.offsets)
+            yield struct_of(
+                n_tokens=tokens.hashes.lengths,
+                n_known=seen.where(counts > 0).lengths + (n_ends > 0),
+                base=seen.with_values(np.log10(counts + 1)).sums() + math.log10(n_ends + 1),
+                model=tokens.hashes.with_values(maxent.log10_probabilities(tokens)).sums(),
+            )
+
+    return F.arrow_udf(add_up, _SUM_COLUMNS)(
+        F.struct(F.col("row.text").alias("text"), *_RARE_COLUMNS)
+    )

@@ -1,83 +1,80 @@
-"""A hashed maximum-entropy model of which word bin comes next.
+"""A hashed maximum-entropy model of which word comes next.
 
 It follows Mikolov et al., "Strategies for training large scale neural network language models"
-(2011). Words are sorted into bins: each common word has its own, and the words that are spelt
-between two of those share one. The softmax is factored into choices among :data:`WIDTH` classes,
-then among their subclasses, down to the bin. Each feature of the context is hashed, together with
-the class chosen so far, to one row of a weight table that scores the next choice.
+(2011). The softmax is factored into choices among :data:`WIDTH` classes, then among their
+subclasses, down to the word (:mod:`sensorloom.llm.word_tree`). Each feature of the context is
+hashed from whole words, together with the class chosen so far, to one row of a weight table that
+scores the next choice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from sensorloom.llm.arrays import GOLDEN, Ragged, leading_bytes, mix
+from sensorloom.llm.arrays import GOLDEN, Ragged, mix
+from sensorloom.llm.word_tree import CHOICE_BITS, WIDTH, WordTree
 from sensorloom.llm.words import Words
 
-WIDTH = 16
-END_BIN = 0
+# The hash of the empty word, which no text has.
+END_HASH = np.uint64(0)
 
 # A row's step is RATE / (PRIOR_VISITS + visits so far + BATCH_DAMPING * visits in this batch). So a
 # rare feature stays small, and a common one neither overshoots nor keeps swinging.
 RATE, PRIOR_VISITS, BATCH_DAMPING = 24.0, 120.0, 12.0
 BATCH_TOKENS = 4096
 
+# Like a vocabulary, the weight table grows with the square root of the number of tokens.
+ROWS_PER_ROOT, MIN_TABLE_BITS = 32, 16
+
 Template = tuple[int, ...]
 
 
-def bin_edges(common_words: Ragged, levels: int) -> np.ndarray:
-    """Sort keys that fence off the end of text, and as many of the words as there are bins for."""
-    keys = leading_bytes(common_words)[: WIDTH**levels // 2 - 1]
-    return np.unique(np.concatenate([np.ones(1, np.uint64), keys, keys + np.uint64(1)]).clip(1))
+def table_bits_for(n_tokens: int, n_templates: int) -> int:
+    """The size of the weight table for a corpus, as a power of two."""
+    return max((n_templates * ROWS_PER_ROOT * math.isqrt(n_tokens)).bit_length(), MIN_TABLE_BITS)
+
 
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of several texts: their ``hashes`` as context, and their ``paths`` as targets."""
 
-def bins_of(spellings: Ragged, edges: np.ndarray) -> np.ndarray:
-    """The bin of each word, whether or not it was ever seen."""
-    return np.searchsorted(edges, leading_bytes(spellings), "right")
+    hashes: Ragged
+    paths: np.ndarray
 
 
 @dataclass
 class MaxEnt:
-    """The bins, the feature ``templates`` (how far back each looks), and what has been learnt.
-
-    ``priors`` holds for each level the log-probabilities of the choices without any context.
-    """
+    """The classes, the feature ``templates`` (how far back each looks), and what was learnt."""
 
-    edges: np.ndarray
+    tree: WordTree
     templates: tuple[Template, ...]
-    priors: list[np.ndarray]
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(
-        cls, edges: np.ndarray, masses: np.ndarray, templates: tuple[Template, ...], table_bits: int
-    ) -> MaxEnt:
-        """A model that gives each bin a probability in proportion to its mass."""
-        priors = []
-        while len(masses) > 1:
-            choices = masses.reshape(-1, WIDTH)
-            masses = choices.sum(axis=1)
-            priors.insert(0, np.log(choices / masses[:, None]).astype(np.float32))
+    def untrained(cls, tree: WordTree, templates: tuple[Template, ...], table_bits: int) -> MaxEnt:
+        """A model that gives each word a probability in proportion to its count."""
         rows = 1 << table_bits
-        return cls(edges, templates, priors, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
-
-    def tokens(self, words: Words) -> Ragged:
-        """The bins of each text's words, followed by that of the end."""
-        bins = np.insert(bins_of(words.spellings, self.edges), words.offsets[1:], END_BIN)
-        return Ragged(bins, words.offsets + np.arange(len(words.offsets)))
-
-    def log10_probabilities(self, tokens: Ragged) -> np.ndarray:
-        """The log-probability of each token's bin, given the tokens before it in its text."""
-        logs = np.zeros(len(tokens.values))
-        for run, _, probabilities, chosen in self._choices(tokens):
-            logs[run] += np.log10(probabilities.take(chosen))
+        return cls(tree, templates, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
+
+    def tokens(self, words: Words, paths: np.ndarray) -> Tokens:
+        """Each text's words, whose leaves are ``paths``, followed by its end."""
+        ends, offsets = words.offsets[1:], words.offsets + np.arange(len(words.offsets))
+        hashes = np.insert(words.hashes().values, ends, END_HASH)
+        return Tokens(Ragged(hashes, offsets), np.insert(paths, ends, self.tree.end_path))
+
+    def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """The log-probability of each token, given the tokens before it in its text."""
+        logs = np.zeros(len(tokens.paths))
+        for places, _, probabilities, chosen in self._choices(tokens):
+            logs[places] += np.log10(probabilities.take(chosen))
         return logs
 
-    def learn(self, tokens: Ragged) -> None:
+    def learn(self, tokens: Tokens) -> None:
         """Take a gradient step for each batch of tokens. Only the rows in use are touched."""
         # As complex numbers, two weights are added in one operation.
         pairs = self.weights.view(np.complex64).reshape(-1)
@@ -92,34 +89,49 @@ class MaxEnt:
             cells += within_row[: len(cells)]
             np.add.at(pairs, cells, changes.view(np.complex64).ravel())
 
-    def _choices(self, tokens: Ragged) -> Iterator[tuple]:
-        """Per batch and level: the active rows, the probabilities, and the right cells of those."""
-        positions, ones = tokens.positions(), np.ones((WIDTH, WIDTH), np.float32)
+    def shrink(self) -> None:
+        """Scale each row down by the share of it that chance explains, as James and Stein do.
+
+        Most features are rare, and their steps add up to a random walk that predicts nothing.
+        """
+        by_chance = self.visits * (RATE / (PRIOR_VISITS + self.visits)) ** 2
+        learnt = np.einsum("rc,rc->r", self.weights, self.weights)
+        noise = np.divide(by_chance, learnt, out=np.ones_like(learnt), where=learnt > by_chance)
+        self.weights *= 1 - noise[:, None]
+
+    def _choices(self, tokens: Tokens) -> Iterator[tuple]:
+        """Per batch and level: the tokens still choosing, their rows, probabilities and choices."""
+        positions, ones = tokens.hashes.positions(), np.ones((WIDTH, WIDTH), np.float32)
         shift = np.uint64(65 - len(self.weights).bit_length())
         for first in range(0, len(positions), BATCH_TOKENS):
             run = slice(first, first + BATCH_TOKENS)
-            contexts = self._contexts(tokens.values, first, positions[run])
-            for level, prior in enumerate(self.priors):
-                below = WIDTH ** (len(self.priors) - level - 1)
-                subclasses = tokens.values[run] // below
-                classes = subclasses // WIDTH
-                node = (classes + len(prior)).view(np.uint64)
-                rows = (((contexts + node) * GOLDEN) >> shift).view(np.int64)
-                logits = prior.take(classes, axis=0)
+            contexts = self._contexts(tokens.hashes.values, first, positions[run])
+            paths = tokens.paths[run]
+            places = np.arange(first, first + len(paths))
+            classes = np.full(len(paths), len(self.tree.priors) - 1)
+            while len(paths):
+                choices, paths = paths & (WIDTH - 1), paths >> CHOICE_BITS
+                rows = (contexts >> shift).view(np.int64)
+                logits = self.tree.priors.take(classes, axis=0)
                 for feature in rows:
                     logits += self.weights.take(feature, axis=0)
                 odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
                 odds /= odds @ ones
-                yield run, rows, odds, subclasses + (np.arange(len(odds)) - classes) * WIDTH
+                yield places, rows, odds, choices + np.arange(len(odds)) * WIDTH
+
+                deeper = np.flatnonzero(paths > 1)
+                places, paths, choices = places[deeper], paths[deeper], choices[deeper]
+                classes = self.tree.subclasses.take(classes[deeper] * WIDTH + choices)
+                contexts = (contexts.take(deeper, axis=1) + choices.view(np.uint64)) * GOLDEN
 
-    def _contexts(self, bins: np.ndarray, first: int, positions: np.ndarray) -> np.ndarray:
+    def _contexts(self, hashes: np.ndarray, first: int, positions: np.ndarray) -> np.ndarray:
         """A hash per template and token. Before its first word, a text looks back on ends."""
         places = np.arange(first, first + len(positions))
         contexts = np.empty((len(self.templates), len(places)), np.uint64)
         for number, template in enumerate(self.templates):
             contexts[number] = number + 1
             for back in template:
-                earlier = bins.take(places - back, mode="clip")
-                earlier[positions < back] = END_BIN
-                contexts[number] = contexts[number] * GOLDEN + earlier.view(np.uint64)
+                earlier = hashes.take(places - back, mode="clip")
+                earlier[positions < back] = END_HASH
+                contexts[number] = contexts[number] * GOLDEN + earlier
         return mix(contexts)

@@ -7,10 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sensorloom.llm.arrays import Ragged
 from sensorloom.llm.language_model import ModelTraining, score_texts, train_language_model
+from sensorloom.llm.maxent import MaxEnt, table_bits_for
+from sensorloom.llm.word_tree import WordTree
+from sensorloom.llm.words import split_words
 from tests.llm.support import ODD_ROWS, documents, keeps_extra_columns, plain_words
 
 PAIRS = {"salt": "pepper", "bread": "butter", "rock": "roll", "give": "take"}
@@ -44,11 +47,40 @@ def test_counts_and_base_scores_are_exact(spark, model):
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
 
 
-def test_the_next_bin_has_probabilities_that_add_up_to_one(model):
-    bins = len(model.masses)
-    tokens = np.column_stack([np.full(bins, 5), np.full(bins, 40), np.arange(bins)])
-    logs = model.maxent.log10_probabilities(Ragged(tokens.ravel(), 3 * np.arange(bins + 1)))
-    assert (10 ** logs[2::3]).sum() == pytest.approx(1, abs=1e-4)
+def test_the_next_word_has_probabilities_that_add_up_to_one(model):
+    maxent, lexicon = model.maxent, model.lexicon
+    known = [table["path"] for table in (lexicon.frequent.value.table, lexicon.rare.toArrow())]
+    leaves = np.concatenate([*known, [maxent.tree.end_path, maxent.tree.unseen_path]])
+    assert len(set(leaves)) == model.n_distinct + 1
+    words = split_words(pa.array(["salt link5 next"] * len(leaves)))
+    logs = maxent.log10_probabilities(maxent.tokens(words, np.repeat(leaves, 3)))
+    assert (10 ** logs[2::4]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_an_untrained_model_follows_the_counts():
+    words_by_count = {1: 5_000, 2: 256, 3: 17, **dict.fromkeys(range(10, 400), 1)}
+    tree = WordTree.of_counts(words_by_count, n_texts=7)
+    counts = np.repeat(list(words_by_count), list(words_by_count.values()))
+    paths = tree.paths(counts, np.concatenate([np.arange(n) for n in words_by_count.values()]))
+    maxent = MaxEnt.untrained(tree, ((1,),), table_bits=4)
+    tokens = maxent.tokens(split_words(pa.array(["word " * len(paths)])), paths)
+    shares = np.append(counts, 7) / (counts.sum() + 7 + 1)
+    assert 10 ** maxent.log10_probabilities(tokens) == pytest.approx(shares, rel=1e-4)
+
+
+def test_the_weight_table_grows_with_the_corpus():
+    assert table_bits_for(10**6, 3) < table_bits_for(10**8, 3) < table_bits_for(10**10, 3)
+
+
+def test_uncommon_words_that_begin_alike_predict_their_own_partners(spark):
+    common = " ".join(f"common{n}" for n in range(200))
+    pairs = [f"samestart-first{n} samestart-second{n}" for n in range(20)]
+    crossed = [f"samestart-first{n} samestart-second{(n + 1) % 20}" for n in range(20)]
+    docs = documents(spark, enumerate([common, common, *pairs] * 60))
+    model = train_language_model(docs, ModelTraining(broadcast_bytes=0))
+    scored = score_texts(documents(spark, enumerate([*pairs, *crossed])), model)
+    scores = np.array([row.score for row in sorted(scored.collect())])
+    assert (scores[:20] > scores[20:] + 0.5).all()
 
 
 def test_held_out_order_and_skips_raise_the_score(spark, model):
@@ -65,5 +97,5 @@ def test_a_model_without_training_texts_still_scores(spark):
     untaught = train_language_model(documents(spark, []))
     [row] = score_texts(documents(spark, [(1, "two words")]), untaught).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
-    assert row.score == pytest.approx(-3 * math.log10(len(untaught.masses)))
+    assert row.score == pytest.approx(-3 * math.log10(len(untaught.maxent.tree.masses)))
     assert score_texts(documents(spark, []), untaught).collect() == []
