@@ -41,12 +41,14 @@ def remove_boilerplate(
     cleaned like the rest. Null and empty texts have no lines and stay as they are; a text that
     loses all its lines becomes empty. Every row is kept, repeated ones too.
 
-    With ``copies_count_once`` all equal texts count for one site. A text then does not turn into
-    boilerplate just by being mirrored, and a later deduplication can keep one copy of it.
+    With ``copies_count_once`` a line must also occur in ``min_sites`` different texts. A text then
+    does not turn into boilerplate just by being mirrored, and a later deduplication can keep one
+    copy of it.
     """
     with staged(hashed_lines(docs, site)) as lines:
-        counted = _on_one_site_per_text(lines) if copies_count_once else lines
-        widespread = widespread_lines(counted, min_sites, sketch_bits)
+        widespread = widespread_lines(lines, min_sites, sketch_bits)
+        if copies_count_once:
+            widespread = _in_enough_texts(lines, widespread, min_sites, sketch_bits)
         doomed = lookup(lines, widespread, _LINE_KEY, "left_semi")
         removals = doomed.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("removed"))
         marked = lookup(boxed(docs), removals, ROW_KEY, null_safe=True)
@@ -95,11 +97,12 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
         return written(suspects.where(is_certain).unionByName(confirmed).select(*_LINE_KEY))
 
 
-def _on_one_site_per_text(lines: DataFrame) -> DataFrame:
-    """Credit the lines of a text that several sites have to the lowest of those sites."""
-    sites = lines.groupBy("text_hash").agg(F.min("site").alias("home"), F.max("site").alias("last"))
-    mirrored = sites.where(F.col("home") != F.col("last")).drop("last")
-    return lookup(lines, mirrored, ["text_hash"]).withColumn("site", F.coalesce("home", "site"))
+def _in_enough_texts(
+    lines: DataFrame, candidates: DataFrame, min_texts: int, sketch_bits: int
+) -> DataFrame:
+    """The ``candidates`` that occur in ``min_texts`` different texts, counted just as sites are."""
+    uses = lookup(lines, candidates, _LINE_KEY, "left_semi")
+    return widespread_lines(uses.withColumn("site", F.col("text_hash")), min_texts, sketch_bits)
 
 
 def _lines_of(text: Column | str) -> Column:

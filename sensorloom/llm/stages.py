@@ -29,8 +29,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out the lines that many sources share, and bring ``n_chars`` up to date.
 
-    A document that had nothing else goes. One that was null or blank to begin with stays. Equal
-    texts count for one source, so that the next stage still finds a copy of them to keep.
+    A document that had nothing else goes. One that was null or blank to begin with stays. A line
+    must also be in many different texts, so that the next stage finds a mirrored text to keep.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.select("doc_id", "text", "source", others)

@@ -45,6 +45,16 @@ def test_a_mirrored_text_can_count_for_one_site(spark):
     assert tally(spared, "text") == {("the article",): 5, **others}
 
 
+def test_a_banner_goes_even_if_only_mirrored_texts_have_it(spark):
+    mirrored = [(n, f"Banner\narticle {n}", site) for n in range(3) for site in "abc"]
+    local = [(n, f"Two sites\nnote {n}", site) for n in range(3, 9) for site in "ab"]
+    docs = documents(spark, [*mirrored, *local], "source string")
+    cleaned = remove_boilerplate(docs, min_sites=3, copies_count_once=True)
+    assert tally(cleaned, "text") == Counter(
+        (text.removeprefix("Banner\n"),) for _, text, _ in [*mirrored, *local]
+    )
+
+
 def test_a_coarse_sketch_still_decides_exactly(spark):
     spreads = [1, 20, *range(190, 211), 600]
     texts = ["\n".join(f"on {n} sites" for n in spreads if site < n) for site in range(600)]
