@@ -22,11 +22,23 @@ FEWEST_GENUINE_HOURS = 24
 
 
 def covered_days(hours: DataFrame) -> DayRange:
-    """From the first to the last day on which the site as a whole reported; open without rows."""
+    """From the first to the last day on which the site as a whole reported; open without rows.
+
+    The range takes in adjoining days with any rows, since a store may begin or end within a day.
+    Only days beyond a gap lie outside it.
+    """
     per_day = dict(hours.groupBy(day_of("hour_start")).count().collect())
     least = LEAST_COVERAGE * max(per_day.values(), default=0)
     covered = [day for day, rows in per_day.items() if rows >= least]
-    return DayRange(min(covered), max(covered) + timedelta(days=1)) if covered else DayRange()
+    if not covered:
+        return DayRange()
+    one_day = timedelta(days=1)
+    start, end = min(covered), max(covered) + one_day
+    while start - one_day in per_day:
+        start -= one_day
+    while end in per_day:
+        end += one_day
+    return DayRange(start, end)
 
 
 def with_wrong_clock(hours: DataFrame, days: DayRange) -> DataFrame:

@@ -284,6 +284,16 @@ def test_a_wrong_clock_is_no_outage_and_an_open_outage_is_estimated(spark):
     assert rows_of(clocks.clock_faults(readings)) == misdated
 
 
+def test_a_store_that_begins_and_ends_within_a_day_has_no_wrong_clock_there(spark):
+    sound, beyond_a_gap = range(-1, 49), 100
+    readings = table(
+        spark, "readings", [reading("a", "Celsius", at(h), 20) for h in (*sound, beyond_a_gap)]
+    )
+    hours, _ = clocks.rightly_timed(readings.withColumnRenamed("message_date", "hour_start"))
+    assert sorted(rows_of(hours, "hour_start")) == [(at(h),) for h in sound]
+    assert rows_of(clocks.clock_faults(readings)) == [("a", 1, at(beyond_a_gap), at(beyond_a_gap))]
+
+
 def test_estimates_of_hidden_hours_beat_simpler_ones_and_know_their_error(spark, sample_dir):
     readings, sensors, labels, polls = read_tables(
         spark, sample_dir, "readings", "sensors", "plot_labels", "weather_polls"
