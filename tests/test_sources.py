@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import json
 import os
+import zlib
 from datetime import UTC, date
 
 import pytest
@@ -134,6 +137,22 @@ def test_landed_posts(spark, tmp_path):
     assert posts.select("post_id").distinct().count() == 2
 
 
+def test_landed_posts_may_be_compressed(spark, tmp_path):
+    payload = '{"room": "Küche"}'
+    packers = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}
+    for suffix, pack in packers.items():
+        (tmp_path / f"post.json{suffix}").write_bytes(pack(payload.encode()))
+    assert rows_of(landed.read_post_files(spark, str(tmp_path)), "payload") == [(payload,)] * 4
+
+
+def test_reading_landed_posts_leaves_the_session_as_it_was(spark, tmp_path):
+    land(tmp_path, "post.json", "{}")
+    before = spark.conf.getAll
+    posts = landed.read_post_files(spark, str(tmp_path))
+    assert posts.sparkSession is spark and posts.count() == 1
+    assert spark.conf.getAll == before and spark.catalog.listTables("global_temp", "source_*") == []
+
+
 def test_landed_files_keep_their_ids_in_another_folder(spark, tmp_path):
     for folder in ("here", "some where/else"):
         for name, content in (("a/x.json", "{}"), ("b/x.json", ""), ("20210901T010000_7.json", "")):
