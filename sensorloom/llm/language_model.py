@@ -6,10 +6,11 @@ exact count. Tokens are the lower-cased words between white space, and then one
 
 from __future__ import annotations
 
-import copy
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,15 @@ from sensorloom.llm.maxent import PRIOR_VISITS, MaxEnt, Template, table_bits_for
 from sensorloom.llm.word_tree import WIDTH, WordTree
 from sensorloom.llm.words import Words, split_words
 from sensorloom.llm.workers import releasing_memory, text_slices
-from sensorloom.operators.joins import lookup
+from sensorloom.operators.joins import broadcast_if_small, join_null_safe
 from sensorloom.operators.ordered import balanced_blocks, row_numbers
-from sensorloom.runtime.scratch import staged, written
+from sensorloom.runtime.scratch import checkpoint, staged, written
 
-_CHANGES = [f"change_{choice}" for choice in range(WIDTH)]
 _SUM_COLUMNS = "n_tokens bigint, n_known bigint, base double, model double"
 _RARE_COLUMNS = ("position", "count", "path")
+_BLOCK_COLUMNS = "first bigint, cells binary"
 # Changes to the weight table travel in parts, so that no process holds several copies of it.
-_SENT_ROWS, _COLLECTED_ROWS = 1 << 15, 1 << 18
+_BLOCK_ROWS, _COLLECTED_ROWS = 1 << 10, 1 << 18
 
 
 @dataclass(frozen=True)
@@ -59,25 +60,31 @@ class ModelTraining:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context model, each word's count and path, and totals over the training texts."""
+    """The context model, each word's count and path, and totals over the training texts.
+
+    The ``rare_words`` of the ``corpus`` that was given for training are kept for scoring it.
+    """
 
     maxent: MaxEnt
     lexicon: SplitLexicon
     n_texts: int
     n_tokens: int
     n_distinct: int
+    corpus: DataFrame
+    rare_words: DataFrame
 
 
 def train_language_model(
-    docs: DataFrame, training: ModelTraining = ModelTraining()
+    docs: DataFrame, training: ModelTraining = ModelTraining(), *, held_out: Column | None = None
 ) -> LanguageModel:
-    """Count and learn from every row of ``docs``; a repeated row counts each time.
+    """Count and learn from every row that is not ``held_out``; a repeated row counts each time.
 
     The counts are exact. The weights depend slightly on how the rows are partitioned. Without any
     rows, an unseen word and the end of the text are equally likely.
     """
-    n_texts = docs.count()
-    with staged(count_words(docs, split_words)) as counts:
+    taught = docs if held_out is None else docs.where(~held_out)
+    n_texts = taught.count()
+    with staged(count_words(taught, split_words)) as counts:
         words_by_count = dict(counts.groupBy("count").agg(F.count("*")).collect())
         tree = WordTree.of_counts(words_by_count, n_texts)
         lexicon = split_lexicon(written(_with_paths(counts, tree)), training.broadcast_bytes)
@@ -86,12 +93,13 @@ def train_language_model(
 
     table_bits = training.table_bits or table_bits_for(n_tokens, len(training.templates))
     maxent = MaxEnt.untrained(tree, training.templates, table_bits)
-    texts = lookup(keyed(docs, "text"), _rare_words(docs, lexicon), ROW_KEY, null_safe=True)
+    rare_words = _rare_words(docs, lexicon)
+    texts = join_null_safe(keyed(taught, "text"), rare_words, ROW_KEY, "left")
     turn = F.pmod("text_hash", F.lit(training.phases))
     for number in range(training.phases):
         _learn_phase(texts.where(turn == number).select("text", *_RARE_COLUMNS), lexicon, maxent)
     maxent.shrink()
-    return LanguageModel(maxent, lexicon, n_texts, n_tokens, n_distinct)
+    return LanguageModel(maxent, lexicon, n_texts, n_tokens, n_distinct, docs, rare_words)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,7 +109,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that was seen once. ``base_score`` is that of a unigram model with add-one smoothing, to compare
     it with. A null or empty text is a lone end token.
     """
-    rows = lookup(boxed(docs), _rare_words(docs, model.lexicon), ROW_KEY, null_safe=True)
+    rare_words = model.rare_words if docs is model.corpus else _rare_words(docs, model.lexicon)
+    rows = join_null_safe(boxed(docs), rare_words, ROW_KEY, "left")
     sums, log_total = F.col("sums"), math.log10(model.n_tokens + model.n_distinct + 1)
     return unboxed(
         rows.withColumn("sums", _sums(docs, model)),
@@ -128,7 +137,8 @@ def _rare_words(docs: DataFrame, lexicon: SplitLexicon) -> DataFrame:
     """Per row key, parallel lists for those words of the text that are not broadcast."""
     uses = F.collect_set(F.struct(*_RARE_COLUMNS)).alias("uses")
     gathered = rare_occurrences(docs, split_words, lexicon).groupBy(*ROW_KEY).agg(uses)
-    return gathered.select(*ROW_KEY, *(F.col("uses")[name].alias(name) for name in _RARE_COLUMNS))
+    lists = gathered.select(*ROW_KEY, *(F.col("uses")[name].alias(name) for name in _RARE_COLUMNS))
+    return broadcast_if_small(checkpoint(lists))
 
 
 def _looked_up(
@@ -163,31 +173,44 @@ def _learn_phase(texts: DataFrame, lexicon: SplitLexicon, maxent: MaxEnt) -> Non
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        own = copy.deepcopy(start)
+        own = replace(start, visits=start.visits.copy())
         for words, _, paths in _looked_up(batches, frequent.value, own.tree):
             own.learn(own.tokens(words, paths))
-        touched = np.flatnonzero(own.visits > start.visits)
-        for first in range(0, len(touched), _SENT_ROWS):
-            rows = touched[first : first + _SENT_ROWS]
-            evidence = PRIOR_VISITS + own.visits[rows]
-            changes = (own.weights[rows] - start.weights[rows]).T * evidence
-            columns = [rows, own.visits[rows] - start.visits[rows], *changes.astype(np.float32)]
-            yield pa.record_batch(columns, names=["row", "visits", *_CHANGES])
-
-    schema = ", ".join(["row bigint", "visits double", *(f"{name} float" for name in _CHANGES)])
-    learnt = texts.coalesce(context.defaultParallelism).mapInArrow(descend, schema)
-    sums = (F.sum(name).cast("float").alias(name) for name in ["visits", *_CHANGES])
-    # A task sends each row once, so there is nothing to add up before the shuffle.
-    with staged(learnt.repartition("row").groupBy("row").agg(*sums)) as table:
-        for first in range(0, len(maxent.visits), _COLLECTED_ROWS):
-            merged = table.where(F.col("row").between(first, first + _COLLECTED_ROWS - 1)).toArrow()
-            rows = merged["row"].to_numpy()
-            maxent.visits[rows] += merged["visits"].to_numpy()
-            changes = np.stack([merged[name].to_numpy() for name in _CHANGES], axis=1)
-            maxent.weights[rows] += changes / (PRIOR_VISITS + maxent.visits[rows, None])
+        for first in range(0, len(own.visits), _BLOCK_ROWS):
+            rows = slice(first, first + _BLOCK_ROWS)
+            evidence = PRIOR_VISITS + own.visits[rows, None]
+            changes = (own.weights[rows] - start.weights[rows]) * evidence
+            yield _block(first, np.column_stack([own.visits[rows] - start.visits[rows], changes]))
+
+    learnt = texts.coalesce(context.defaultParallelism).mapInArrow(descend, _BLOCK_COLUMNS)
+    by_block = learnt.repartition("first").sortWithinPartitions("first")
+    with staged(by_block.mapInArrow(_added_blocks, _BLOCK_COLUMNS)) as table:
+        for lowest in range(0, len(maxent.visits), _COLLECTED_ROWS):
+            part = table.where(F.col("first").between(lowest, lowest + _COLLECTED_ROWS - 1))
+            for first, cells in _blocks_in(part.toArrow().to_batches()):
+                rows = slice(first, first + len(cells))
+                maxent.visits[rows] += cells[:, 0]
+                maxent.weights[rows] += cells[:, 1:] / (PRIOR_VISITS + maxent.visits[rows, None])
     shared.destroy()
 
 
+def _block(first: int, cells: np.ndarray) -> pa.RecordBatch:
+    """One record for the rows from ``first`` on: each row's new visits, then its changes."""
+    return pa.record_batch({"first": [first], "cells": [cells.astype(np.float32).tobytes()]})
+
+
+def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for first, cells in zip(batch["first"].to_pylist(), batch["cells"]):
+            yield first, np.frombuffer(cells.as_buffer(), np.float32).reshape(-1, 1 + WIDTH)
+
+
+def _added_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each run of blocks that begin at the same row."""
+    for first, blocks in groupby(_blocks_in(releasing_memory(batches)), itemgetter(0)):
+        yield _block(first, sum(cells.astype(np.float64) for _, cells in blocks))
+
+
 def _sums(docs: DataFrame, model: LanguageModel) -> Column:
     """The counts and log-probabilities of a text's tokens, added up."""
     shared = docs.sparkSession.sparkContext.broadcast(model.maxent)

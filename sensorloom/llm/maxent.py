@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -32,6 +33,9 @@ ROWS_PER_ROOT, MIN_TABLE_BITS = 32, 16
 
 Template = tuple[int, ...]
 
+# A row of weights as a single item. It is as long as a line of the processor's cache.
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+
 
 def table_bits_for(n_tokens: int, n_templates: int) -> int:
     """The size of the weight table for a corpus, as a power of two."""
@@ -46,6 +50,21 @@ class Tokens:
     paths: np.ndarray
 
 
+class _Level(NamedTuple):
+    """The tokens of a batch that make a choice at one depth of the tree.
+
+    ``rows`` and their ``weights`` are per template and token. The probabilities of a token's
+    choices are ``odds / totals``, and ``chosen`` is the flat index of the one that it makes.
+    """
+
+    places: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
+
+
 @dataclass
 class MaxEnt:
     """The classes, the feature ``templates`` (how far back each looks), and what was learnt."""
@@ -55,6 +74,14 @@ class MaxEnt:
     weights: np.ndarray
     visits: np.ndarray
 
+    def __post_init__(self) -> None:
+        """Every model has its own copy of the weights."""
+        self.weights = _aligned(self.weights)
+
+    def __reduce__(self) -> tuple:
+        """Unpickle through the constructor, so that the weights are aligned in workers too."""
+        return MaxEnt, (self.tree, self.templates, self.weights, self.visits)
+
     @classmethod
     def untrained(cls, tree: WordTree, templates: tuple[Template, ...], table_bits: int) -> MaxEnt:
         """A model that gives each word a probability in proportion to its count."""
@@ -70,24 +97,31 @@ class MaxEnt:
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The log-probability of each token, given the tokens before it in its text."""
         logs = np.zeros(len(tokens.paths))
-        for places, _, probabilities, chosen in self._choices(tokens):
-            logs[places] += np.log10(probabilities.take(chosen))
+        for level in self._levels(tokens):
+            shares = level.odds.take(level.chosen) / level.totals.take(level.chosen)
+            logs[level.places] += np.log10(shares)
         return logs
 
     def learn(self, tokens: Tokens) -> None:
         """Take a gradient step for each batch of tokens. Only the rows in use are touched."""
-        # As complex numbers, two weights are added in one operation.
-        pairs = self.weights.view(np.complex64).reshape(-1)
-        within_row = np.tile(np.arange(WIDTH // 2), len(self.templates) * BATCH_TOKENS)
-        for _, rows, errors, chosen in self._choices(tokens):
+        for _, rows, weights, odds, totals, chosen in self._levels(tokens):
+            errors = np.divide(odds, totals, out=odds)
             errors.reshape(-1)[chosen] -= 1
-            before = self.visits[rows]
+            before = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), 1.0)
-            steps = -RATE / (PRIOR_VISITS + before + BATCH_DAMPING * (self.visits[rows] - before))
-            changes = np.einsum("ft,tc->ftc", steps.astype(np.float32), errors, order="C")
-            cells = np.repeat(rows.ravel() * (WIDTH // 2), WIDTH // 2)
-            cells += within_row[: len(cells)]
-            np.add.at(pairs, cells, changes.view(np.complex64).ravel())
+            uses = self.visits.take(rows) - before
+            steps = (-RATE / (PRIOR_VISITS + before + BATCH_DAMPING * uses)).astype(np.float32)
+
+            # Most rows are used once and are written back whole; only the others need adding up.
+            repeated = np.flatnonzero(uses > 1)
+            changes = errors.take(repeated, axis=0, mode="wrap")
+            changes *= steps.take(repeated)[:, None]
+            steps.put(repeated, 0)
+            for feature, old, step in zip(rows, weights, steps):
+                new = np.einsum("t,tc->tc", step, errors, out=totals)
+                new += old
+                self.weights.view(_ROW).put(feature, new.view(_ROW))
+            _add_rows(self.weights, rows.take(repeated), changes)
 
     def shrink(self) -> None:
         """Scale each row down by the share of it that chance explains, as James and Stein do.
@@ -99,10 +133,11 @@ class MaxEnt:
         noise = np.divide(by_chance, learnt, out=np.ones_like(learnt), where=learnt > by_chance)
         self.weights *= 1 - noise[:, None]
 
-    def _choices(self, tokens: Tokens) -> Iterator[tuple]:
-        """Per batch and level: the tokens still choosing, their rows, probabilities and choices."""
+    def _levels(self, tokens: Tokens) -> Iterator[_Level]:
+        """Each batch from the root down. A level's arrays are overwritten by the next one."""
         positions, ones = tokens.hashes.positions(), np.ones((WIDTH, WIDTH), np.float32)
         shift = np.uint64(65 - len(self.weights).bit_length())
+        space = _empty_rows((len(self.templates) + 2) * BATCH_TOKENS)
         for first in range(0, len(positions), BATCH_TOKENS):
             run = slice(first, first + BATCH_TOKENS)
             contexts = self._contexts(tokens.hashes.values, first, positions[run])
@@ -112,12 +147,19 @@ class MaxEnt:
             while len(paths):
                 choices, paths = paths & (WIDTH - 1), paths >> CHOICE_BITS
                 rows = (contexts >> shift).view(np.int64)
-                logits = self.tree.priors.take(classes, axis=0)
-                for feature in rows:
-                    logits += self.weights.take(feature, axis=0)
-                odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-                odds /= odds @ ones
-                yield places, rows, odds, choices + np.arange(len(odds)) * WIDTH
+                work = space[: (len(rows) + 2) * len(paths)].reshape(-1, len(paths), WIDTH)
+                # Reading one cell of every row first lets the processor fetch many at a time.
+                self.weights.take(rows * WIDTH, mode="clip")
+                weights = self.weights.take(rows, axis=0, out=work[2:], mode="clip")
+                logits = self.tree.priors.take(classes, axis=0, out=work[0], mode="clip")
+                for feature in weights:
+                    logits += feature
+                if logits.min() < -40 or logits.max() > 40:
+                    logits.clip(-40, 40, out=logits)
+                odds = np.exp(logits, out=logits)
+                totals = np.matmul(odds, ones, out=work[1])
+                chosen = choices + np.arange(0, odds.size, WIDTH)
+                yield _Level(places, rows, weights, odds, totals, chosen)
 
                 deeper = np.flatnonzero(paths > 1)
                 places, paths, choices = places[deeper], paths[deeper], choices[deeper]
@@ -135,3 +177,23 @@ class MaxEnt:
                 earlier[positions < back] = END_HASH
                 contexts[number] = contexts[number] * GOLDEN + earlier
         return mix(contexts)
+
+
+def _empty_rows(count: int) -> np.ndarray:
+    """Rows that each fill one cache line. As numpy allocates them, each would straddle two."""
+    space = np.empty((count + 1) * _ROW.itemsize, np.uint8)
+    return np.ndarray((count, WIDTH), np.float32, space, -space.ctypes.data % _ROW.itemsize)
+
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    copy = _empty_rows(len(weights))
+    copy[:] = weights
+    return copy
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Add a change to each of the rows, which may repeat."""
+    # As complex numbers, two weights are added in one operation.
+    pairs, firsts = weights.view(np.complex64).reshape(-1), rows * (WIDTH // 2)
+    for pair, change in enumerate(changes.view(np.complex64).T):
+        np.add.at(pairs[pair:], firsts, change)

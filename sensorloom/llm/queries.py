@@ -129,7 +129,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability, from a model that never saw a seventh of the documents."""
     docs, held_out = read_documents(spark, data_dir), in_fold(2, of=7)
-    model = train_language_model(docs.where(~held_out))
+    model = train_language_model(docs, held_out=held_out)
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

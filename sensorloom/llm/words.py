@@ -6,6 +6,7 @@ Only ASCII characters separate words and only A-Z are folded, so both can be don
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,11 @@ class Words:
     offsets: np.ndarray
 
     def hashes(self) -> Ragged:
-        """A row of 64-bit word hashes for each text."""
+        """A row of 64-bit word hashes for each text, computed once."""
+        return self._hashes
+
+    @cached_property
+    def _hashes(self) -> Ragged:
         letters, edges = self.spellings.values, self.spellings.offsets
         return Ragged(hash_spans(letters, edges[:-1], edges[1:]), self.offsets)
 

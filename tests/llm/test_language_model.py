@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from sensorloom.llm import language_model
 from sensorloom.llm.language_model import ModelTraining, score_texts, train_language_model
-from sensorloom.llm.maxent import MaxEnt, table_bits_for
+from sensorloom.llm.maxent import BATCH_DAMPING, PRIOR_VISITS, RATE, MaxEnt, table_bits_for
 from sensorloom.llm.word_tree import WordTree
 from sensorloom.llm.words import split_words
 from tests.llm.support import ODD_ROWS, documents, keeps_extra_columns, plain_words
@@ -93,6 +97,40 @@ def test_held_out_order_and_skips_raise_the_score(spark, model):
     assert natural.score > mismatched.score + 5 > reversed_.score
 
 
+def test_a_corpus_is_looked_up_once_for_training_and_scoring(spark):
+    docs, held_out = documents(spark, TRAINING_ROWS[-60:]), F.col("doc_id") % 3 == 0
+    training, find = ModelTraining(broadcast_bytes=900), language_model.rare_occurrences
+    with patch.object(language_model, "rare_occurrences", wraps=find) as lookups:
+        together = score_texts(docs, train_language_model(docs, training, held_out=held_out))
+    apart = score_texts(docs, train_language_model(docs.where(~held_out), training))
+    assert lookups.call_count == 1
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
+
+
+def test_a_step_adds_up_the_changes_of_single_and_repeated_rows():
+    tree = WordTree.of_counts({5: 600}, n_texts=1)
+    numbers = np.random.default_rng(0).integers(600, size=3_000)
+    fast, plain = (MaxEnt.untrained(tree, ((1,), (1, 2)), table_bits=13) for _ in range(2))
+    words = split_words(pa.array([" ".join(map(str, numbers))]))
+    tokens = fast.tokens(words, tree.paths(np.full(len(numbers), 5), numbers))
+    fast.learn(tokens)
+    for level in plain._levels(tokens):
+        rows, errors = level.rows, level.odds / level.odds.sum(axis=1, keepdims=True)
+        errors.flat[level.chosen] -= 1
+        uses = np.bincount(rows.ravel(), minlength=len(plain.visits))
+        steps = -RATE / (PRIOR_VISITS + plain.visits + BATCH_DAMPING * uses)
+        np.add.at(plain.weights, rows, steps[rows, None] * errors)
+        plain.visits += uses
+    assert (fast.visits == plain.visits).all()
+    np.testing.assert_allclose(fast.weights, plain.weights, atol=1e-6)
+
+
+def test_rows_of_weights_begin_on_cache_lines_also_when_unpickled():
+    maxent = MaxEnt.untrained(WordTree.of_counts({1: 3}, n_texts=1), ((1,),), table_bits=20)
+    for copy in (maxent, pickle.loads(pickle.dumps(maxent, protocol=5))):
+        assert copy.weights.ctypes.data % 64 == 0
+
+
 def test_a_model_without_training_texts_still_scores(spark):
     untaught = train_language_model(documents(spark, []))
     [row] = score_texts(documents(spark, [(1, "two words")]), untaught).collect()
