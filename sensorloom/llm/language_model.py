@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.arrays import Ragged, struct_of
+from sensorloom.llm.arrays import Ragged, offsets_of, struct_of
 from sensorloom.llm.corpus import ROW_KEY, boxed, keyed, unboxed
 from sensorloom.llm.lexicon import (
     FREQUENT_WORDS_BYTES,
@@ -34,7 +34,6 @@ from sensorloom.llm.word_tree import WIDTH, WordTree
 from sensorloom.llm.words import Words, split_words
 from sensorloom.llm.workers import releasing_memory, text_slices
 from sensorloom.operators.joins import broadcast_if_small, join_null_safe
-from sensorloom.operators.ordered import balanced_blocks, row_numbers
 from sensorloom.runtime.scratch import checkpoint, staged, written
 
 _SUM_COLUMNS = "n_tokens bigint, n_known bigint, base double, model double"
@@ -122,15 +121,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _with_paths(counts: DataFrame, tree: WordTree) -> DataFrame:
-    """Add the ``path`` of each word's leaf."""
+    """Add the ``path`` of each word's leaf. The leaves are in the order of count and word."""
+    # Spark sorts fast where the first key's leading bytes differ, but most words share a low count.
+    low = F.concat(F.unhex(F.hex("count")), "word")
+    lead = F.when(F.col("count") < 0xFF, low).otherwise(F.lit(b"\xff"))
+    ranged = counts.repartitionByRange("count", "word").withColumn("lead", lead)
+    ordered = ranged.sortWithinPartitions("lead", "count", "word").drop("lead")
+    marks = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    marked = checkpoint(ordered.withColumns(marks))
+    parts = sorted(marked.groupBy("part").agg(F.min("id"), F.count("*")).collect())
+    _, first_ids, sizes = np.array(parts, np.int64).reshape(-1, 3).T
 
-    def paths(count: pa.Array, number: pa.Array) -> pa.Array:
-        return pa.array(tree.paths(count.to_numpy(), number.to_numpy() - 1))
+    def paths(column: pa.Array) -> pa.Array:
+        ids = column.to_numpy()
+        part = np.searchsorted(first_ids, ids, "right") - 1
+        return pa.array(tree.paths_in_order(offsets_of(sizes)[part] + ids - first_ids[part]))
 
-    blocked = balanced_blocks(counts.withColumnRenamed("count", "uses"), ["uses"], ["word"])
-    numbered = row_numbers(blocked, ["uses"], ["word"], "number")
-    path = F.arrow_udf(paths, "bigint")("uses", "number")
-    return numbered.select("word", F.col("uses").alias("count"), path.alias("path"))
+    return marked.select("word", "count", F.arrow_udf(paths, "bigint")("id").alias("path"))
 
 
 def _rare_words(docs: DataFrame, lexicon: SplitLexicon) -> DataFrame:
@@ -142,13 +149,17 @@ def _rare_words(docs: DataFrame, lexicon: SplitLexicon) -> DataFrame:
 
 
 def _looked_up(
-    batches: Iterator[pa.RecordBatch], frequent: FrequentWords, tree: WordTree
-) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    """Per run of texts that come with their rare words: all words, their counts and their paths."""
+    batches: Iterator[pa.RecordBatch], frequent: FrequentWords, **of_unseen: int
+) -> Iterator[tuple[Words, list[np.ndarray]]]:
+    """Per run of texts that come with their rare words: all words, and the named lexicon columns.
 
-    def column(name: str, of_unseen: int) -> np.ndarray:
-        values = np.full(len(rows), of_unseen, np.int64)
-        values[is_frequent] = frequent.table[name].to_numpy()[rows[is_frequent]]
+    A word that the lexicon lacks gets the value that is given with the name.
+    """
+
+    def column(name: str) -> np.ndarray:
+        known = frequent.table[name].to_numpy()
+        values = known.take(rows) if len(known) else np.empty(len(rows), np.int64)
+        values[rows == RARE] = of_unseen[name]
         values[rare_places] = Ragged.of_lists(texts[name]).values
         return values
 
@@ -157,9 +168,8 @@ def _looked_up(
             texts = batch[run]
             words, positions = split_words(texts["text"]), Ragged.of_lists(texts["position"])
             rows = frequent.rows_of(words).values
-            is_frequent = rows != RARE
             rare_places = words.offsets[positions.owners()] + positions.values
-            yield words, column("count", 0), column("path", tree.unseen_path)
+            yield words, [column(name) for name in of_unseen]
 
 
 def _learn_phase(texts: DataFrame, lexicon: SplitLexicon, maxent: MaxEnt) -> None:
@@ -174,7 +184,7 @@ def _learn_phase(texts: DataFrame, lexicon: SplitLexicon, maxent: MaxEnt) -> Non
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
         own = replace(start, visits=start.visits.copy())
-        for words, _, paths in _looked_up(batches, frequent.value, own.tree):
+        for words, [paths] in _looked_up(batches, frequent.value, path=own.tree.unseen_path):
             own.learn(own.tokens(words, paths))
         for first in range(0, len(own.visits), _BLOCK_ROWS):
             rows = slice(first, first + _BLOCK_ROWS)
@@ -218,7 +228,8 @@ def _sums(docs: DataFrame, model: LanguageModel) -> Column:
 
     def add_up(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         maxent, batches = shared.value, map(pa.RecordBatch.from_struct_array, rows)
-        for words, counts, paths in _looked_up(batches, frequent.value, maxent.tree):
+        runs = _looked_up(batches, frequent.value, count=0, path=maxent.tree.unseen_path)
+        for words, [counts, paths] in runs:
             tokens, seen = maxent.tokens(words, paths), Ragged(counts, words.offsets)
             yield struct_of(
                 n_tokens=tokens.hashes.lengths,

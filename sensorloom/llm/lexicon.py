@@ -46,16 +46,25 @@ class FrequentWords:
         """For each word of each text, its row in the table, or :data:`RARE`.
 
         Words are looked up by hash and then compared, so a collision costs time but is harmless.
+        For short words, which are most, it is enough to compare the lengths.
         """
         index, rows_by_hash = self._by_hash
         rows = rows_by_hash[index.get_indexer(words.hashes().values)]
-        spellings, known = words.spellings.to_binary(), self.table["word"]
-        differs = pc.not_equal(known.take(pa.array(rows, mask=rows == RARE)), spellings)
+        is_settled = (self._short_lengths.take(rows) == words.spellings.lengths) | (rows == RARE)
+        unsure = np.flatnonzero(~is_settled)
+        spellings, known = words.spellings.to_binary().take(unsure), self.table["word"]
+        differs = pc.not_equal(known.take(rows[unsure]), spellings)
         if len(collided := pc.indices_nonzero(differs).to_numpy()):
             exact = pc.index_in(spellings.take(collided), value_set=known)
-            rows[collided] = exact.fill_null(RARE).to_numpy()
+            rows[unsure[collided]] = exact.fill_null(RARE).to_numpy()
         return Ragged(rows, words.offsets)
 
+    @cached_property
+    def _short_lengths(self) -> np.ndarray:
+        """Lengths of up to eight bytes, or -1. Words of one such length never share a hash."""
+        lengths = pc.binary_length(self.table["word"]).to_numpy()
+        return np.append(np.where(lengths <= 8, lengths, -1), -1).astype(np.int8)
+
     @cached_property
     def _by_hash(self) -> tuple[pd.Index, np.ndarray]:
         """A hash table that each worker builds once. A miss picks the last row, which is RARE."""

@@ -35,6 +35,8 @@ Template = tuple[int, ...]
 
 # A row of weights as a single item. It is as long as a line of the processor's cache.
 _ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+# So many scattered rows stay in that cache between being fetched and being copied.
+_FETCHED_ROWS = 1024
 
 
 def table_bits_for(n_tokens: int, n_templates: int) -> int:
@@ -53,13 +55,12 @@ class Tokens:
 class _Level(NamedTuple):
     """The tokens of a batch that make a choice at one depth of the tree.
 
-    ``rows`` and their ``weights`` are per template and token. The probabilities of a token's
-    choices are ``odds / totals``, and ``chosen`` is the flat index of the one that it makes.
+    ``rows`` are per template and token. The probabilities of a token's choices are
+    ``odds / totals``, and ``chosen`` is the flat index of the one that it makes.
     """
 
     places: np.ndarray
     rows: np.ndarray
-    weights: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
     chosen: np.ndarray
@@ -77,6 +78,8 @@ class MaxEnt:
     def __post_init__(self) -> None:
         """Every model has its own copy of the weights."""
         self.weights = _aligned(self.weights)
+        # An unpickled array has only a copy of numpy's dtype, which makes np.add.at far slower.
+        self.visits = self.visits.view(np.float64)
 
     def __reduce__(self) -> tuple:
         """Unpickle through the constructor, so that the weights are aligned in workers too."""
@@ -98,29 +101,27 @@ class MaxEnt:
         """The log-probability of each token, given the tokens before it in its text."""
         logs = np.zeros(len(tokens.paths))
         for level in self._levels(tokens):
-            shares = level.odds.take(level.chosen) / level.totals.take(level.chosen)
-            logs[level.places] += np.log10(shares)
+            shares = level.odds.take(level.chosen) / level.totals[:, 0]
+            np.add.at(logs, level.places, np.log10(shares).astype(np.float64))
         return logs
 
     def learn(self, tokens: Tokens) -> None:
         """Take a gradient step for each batch of tokens. Only the rows in use are touched."""
-        for _, rows, weights, odds, totals, chosen in self._levels(tokens):
+        for _, rows, odds, totals, chosen in self._levels(tokens):
             errors = np.divide(odds, totals, out=odds)
-            errors.reshape(-1)[chosen] -= 1
-            before = self.visits.take(rows)
+            np.subtract.at(errors.reshape(-1), chosen, np.float32(1))
+            before = self.visits[rows]
             np.add.at(self.visits, rows.ravel(), 1.0)
-            uses = self.visits.take(rows) - before
-            steps = (-RATE / (PRIOR_VISITS + before + BATCH_DAMPING * uses)).astype(np.float32)
+            uses = self.visits[rows] - before
+            steps = -RATE / (PRIOR_VISITS + before + BATCH_DAMPING * uses).astype(np.float32)
 
             # Most rows are used once and are written back whole; only the others need adding up.
             repeated = np.flatnonzero(uses > 1)
-            changes = errors.take(repeated, axis=0, mode="wrap")
-            changes *= steps.take(repeated)[:, None]
-            steps.put(repeated, 0)
-            for feature, old, step in zip(rows, weights, steps):
-                new = np.einsum("t,tc->tc", step, errors, out=totals)
-                new += old
-                self.weights.view(_ROW).put(feature, new.view(_ROW))
+            changes = _scaled(errors.take(repeated, axis=0, mode="wrap"), steps.take(repeated))
+            for feature, step, is_single in zip(rows, steps, uses == 1):
+                (single,) = is_single.nonzero()
+                own = _scaled(errors.take(single, axis=0), step[single])
+                _add_distinct_rows(self.weights, feature[single], own)
             _add_rows(self.weights, rows.take(repeated), changes)
 
     def shrink(self) -> None:
@@ -137,7 +138,7 @@ class MaxEnt:
         """Each batch from the root down. A level's arrays are overwritten by the next one."""
         positions, ones = tokens.hashes.positions(), np.ones((WIDTH, WIDTH), np.float32)
         shift = np.uint64(65 - len(self.weights).bit_length())
-        space = _empty_rows((len(self.templates) + 2) * BATCH_TOKENS)
+        space = _empty_rows(2 * BATCH_TOKENS)
         for first in range(0, len(positions), BATCH_TOKENS):
             run = slice(first, first + BATCH_TOKENS)
             contexts = self._contexts(tokens.hashes.values, first, positions[run])
@@ -147,35 +148,38 @@ class MaxEnt:
             while len(paths):
                 choices, paths = paths & (WIDTH - 1), paths >> CHOICE_BITS
                 rows = (contexts >> shift).view(np.int64)
-                work = space[: (len(rows) + 2) * len(paths)].reshape(-1, len(paths), WIDTH)
-                # Reading one cell of every row first lets the processor fetch many at a time.
-                self.weights.take(rows * WIDTH, mode="clip")
-                weights = self.weights.take(rows, axis=0, out=work[2:], mode="clip")
+                work = space[: 2 * len(paths)].reshape(2, len(paths), WIDTH)
                 logits = self.tree.priors.take(classes, axis=0, out=work[0], mode="clip")
-                for feature in weights:
-                    logits += feature
+                for feature in rows:
+                    for part, weights in _fetched(self.weights, feature):
+                        logits[part] += weights
                 if logits.min() < -40 or logits.max() > 40:
                     logits.clip(-40, 40, out=logits)
                 odds = np.exp(logits, out=logits)
                 totals = np.matmul(odds, ones, out=work[1])
                 chosen = choices + np.arange(0, odds.size, WIDTH)
-                yield _Level(places, rows, weights, odds, totals, chosen)
+                yield _Level(places, rows, odds, totals, chosen)
 
-                deeper = np.flatnonzero(paths > 1)
+                (deeper,) = (paths > 1).nonzero()
                 places, paths, choices = places[deeper], paths[deeper], choices[deeper]
                 classes = self.tree.subclasses.take(classes[deeper] * WIDTH + choices)
-                contexts = (contexts.take(deeper, axis=1) + choices.view(np.uint64)) * GOLDEN
+                contexts = contexts.take(deeper, axis=1, mode="clip")
+                contexts += choices.view(np.uint64)
+                contexts *= GOLDEN
 
     def _contexts(self, hashes: np.ndarray, first: int, positions: np.ndarray) -> np.ndarray:
         """A hash per template and token. Before its first word, a text looks back on ends."""
         places = np.arange(first, first + len(positions))
+        earlier = {
+            back: np.where(positions < back, END_HASH, hashes.take(places - back, mode="clip"))
+            for back in set().union(*self.templates)
+        }
         contexts = np.empty((len(self.templates), len(places)), np.uint64)
-        for number, template in enumerate(self.templates):
-            contexts[number] = number + 1
+        for number, (context, template) in enumerate(zip(contexts, self.templates)):
+            context.fill(number + 1)
             for back in template:
-                earlier = hashes.take(places - back, mode="clip")
-                earlier[positions < back] = END_HASH
-                contexts[number] = contexts[number] * GOLDEN + earlier
+                context *= GOLDEN
+                context += earlier[back]
         return mix(contexts)
 
 
@@ -191,6 +195,30 @@ def _aligned(weights: np.ndarray) -> np.ndarray:
     return copy
 
 
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Multiply each row in place. Broadcasting along rows this short would be slower."""
+    rows *= factors.repeat(WIDTH).reshape(-1, WIDTH)
+    return rows
+
+
+def _fetched(weights: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Parts of the rows, each with a copy of its weights."""
+    cells = weights[:, 0]
+    for first in range(0, len(rows), _FETCHED_ROWS):
+        part = slice(first, first + _FETCHED_ROWS)
+        # Reading one cell of every row first lets the processor fetch many at a time.
+        _ = cells[rows[part]]
+        yield part, weights.take(rows[part], axis=0, mode="clip")
+
+
+def _add_distinct_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Add a change to each of the rows, none of which may repeat."""
+    table = weights.view(_ROW)[:, 0]
+    for part, new in _fetched(weights, rows):
+        new += changes[part]
+        table[rows[part]] = new.view(_ROW)[:, 0]
+
+
 def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
     """Add a change to each of the rows, which may repeat."""
     # As complex numbers, two weights are added in one operation.

@@ -92,6 +92,11 @@ class WordTree:
     def paths(self, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The leaves of words, given their counts and their places among those of equal count."""
         leaves = self.count_starts[np.searchsorted(self.counts, counts)] + places
+        return self.paths_in_order(leaves - _FIRST_WORD)
+
+    def paths_in_order(self, places: np.ndarray) -> np.ndarray:
+        """The leaves of words, given their places among all words by ascending count."""
+        leaves = _FIRST_WORD + places
         blocks = np.searchsorted(self.block_starts, leaves, "right") - 1
         within = leaves - self.block_starts[blocks]
         return self.block_paths[blocks] + within * self.block_steps[blocks]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorloom.llm.arrays import Ragged, pack_varints, slices_within, unpack_varints
+from sensorloom.llm.arrays import Ragged, hash_spans, pack_varints, slices_within, unpack_varints
 from sensorloom.llm.lexicon import RARE, FrequentWords
 from sensorloom.llm.words import split_words
 from tests.llm.support import plain_words
@@ -51,3 +51,16 @@ def test_frequent_words_are_found_even_if_all_hashes_collide(monkeypatch):
     frequent = FrequentWords(pa.record_batch({"word": [b"the", b"of"]}))
     rows = frequent.rows_of(split_words(pa.array(["of the rest", None])))
     assert rows.to_lists().to_pylist() == [[1, 0, RARE], []]
+
+
+def test_frequent_words_are_told_from_others_with_the_same_first_eight_bytes(monkeypatch):
+    def of_beginnings(data, starts, ends):
+        return hash_spans(data, starts, np.minimum(ends, starts + 8))
+
+    for module in ("lexicon", "words"):
+        monkeypatch.setattr(f"sensorloom.llm.{module}.hash_spans", of_beginnings)
+    known = [b"a", b"measured", b"measuredly", b"humidifier", b"humidified"]
+    frequent = FrequentWords(pa.record_batch({"word": known}))
+    text = "a measuredly measures measured measured. humidified humidifies humidifier"
+    rows = frequent.rows_of(split_words(pa.array([text])))
+    assert rows.values.tolist() == [0, 2, RARE, 1, RARE, 4, RARE, 3]

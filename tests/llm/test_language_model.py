@@ -18,7 +18,9 @@ from sensorloom.llm.language_model import ModelTraining, score_texts, train_lang
 from sensorloom.llm.maxent import BATCH_DAMPING, PRIOR_VISITS, RATE, MaxEnt, table_bits_for
 from sensorloom.llm.word_tree import WordTree
 from sensorloom.llm.words import split_words
+from sensorloom.llm.workers import prepare_workers
 from tests.llm.support import ODD_ROWS, documents, keeps_extra_columns, plain_words
+from tests.support.session import settings
 
 PAIRS = {"salt": "pepper", "bread": "butter", "rock": "roll", "give": "take"}
 
@@ -72,6 +74,18 @@ def test_an_untrained_model_follows_the_counts():
     assert 10 ** maxent.log10_probabilities(tokens) == pytest.approx(shares, rel=1e-4)
 
 
+def test_leaves_follow_count_and_word_across_partitions(spark):
+    uses = [1, 2, 15, 16, 127, 128, 254, 255, 256, 70_000]
+    rows = [(f"{'éz'[n % 3 > 0]}{n}".encode(), uses[n % 10]) for n in range(200)]
+    tree = WordTree.of_counts(dict.fromkeys(uses, 20), n_texts=1)
+    counts = spark.createDataFrame(rows, "word binary, count bigint")
+    prepare_workers(spark)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = language_model._with_paths(counts, tree).orderBy("count", "word").collect()
+    expected = tree.paths(np.repeat(uses, 20), np.tile(np.arange(20), 10))
+    assert [row.path for row in found] == expected.tolist()
+
+
 def test_the_weight_table_grows_with_the_corpus():
     assert table_bits_for(10**6, 3) < table_bits_for(10**8, 3) < table_bits_for(10**10, 3)
 
@@ -131,6 +145,14 @@ def test_rows_of_weights_begin_on_cache_lines_also_when_unpickled():
         assert copy.weights.ctypes.data % 64 == 0
 
 
+def test_an_unpickled_model_counts_visits_with_the_dtype_that_numpy_adds_quickly():
+    maxent = MaxEnt.untrained(WordTree.of_counts({1: 3}, n_texts=1), ((1,),), table_bits=4)
+    maxent.visits[:] = range(16)
+    copy = pickle.loads(pickle.dumps(maxent, protocol=5))
+    assert copy.visits.dtype is np.dtype(np.float64)
+    assert copy.visits.tolist() == list(range(16))
+
+
 def test_a_model_without_training_texts_still_scores(spark):
     untaught = train_language_model(documents(spark, []))
     [row] = score_texts(documents(spark, [(1, "two words")]), untaught).collect()
